@@ -1,0 +1,52 @@
+"""Addressing columns by name or position, and keeping their names apart."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
+
+ColumnRef = str | int
+
+
+def position_of(rows: DataFrame, column: ColumnRef) -> int:
+    """The position from 0 of a column that is given by position or by its exact name."""
+    if isinstance(column, int):
+        if not 0 <= column < len(rows.columns):
+            raise IndexError(f"no column at position {column} of {rows.columns}")
+        return column
+    if column not in rows.columns:
+        raise KeyError(f"no column {column!r} among {rows.columns}")
+    return rows.columns.index(column)
+
+
+def field_of(rows: DataFrame, column: ColumnRef) -> StructField:
+    """The name and type of a column that is given by position or by its exact name."""
+    return rows.schema[position_of(rows, column)]
+
+
+def aliased(rows: DataFrame, alias: str) -> DataFrame:
+    """Prefix every column with ``alias`` and an underscore, as the sides of a self-join need."""
+    return rows.toDF(*[f"{alias}_{name}" for name in rows.columns])
+
+
+def unique_names(names: Iterable[str]) -> list[str]:
+    """``names`` with repeats numbered: ``x``, ``x_2``, ``x_3``. Like Spark, this ignores case."""
+    taken: dict[str, str] = {}
+    for name in names:
+        candidates = chain([name], (f"{name}_{copy}" for copy in count(2)))
+        free = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``select``, for costly expressions that are filtered on afterwards.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, so a
+    regular expression would run again for every test. It moves no filter below a generator.
+    """
+    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))

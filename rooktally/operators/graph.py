@@ -1,0 +1,293 @@
+"""Iterative algorithms on graphs that are given as ``(source, target)`` rows.
+
+Each round is a join and an aggregate whose result goes to shared scratch space, so plans stay
+short and a lost executor costs one round at most.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rooktally.functions.linear import weighted_sum
+from rooktally.operators.shares import with_group_total
+from rooktally.operators.sizing import shuffle_partitions
+from rooktally.operators.skew import every_piece, hot_keys, salt, skew_join, with_pieces
+from rooktally.sources.scratch import materialize, materialize_measuring
+
+_LINKS_PER_TASK = 50_000
+
+
+class Links:
+    """Links that are joined with new values for their sources in round after round.
+
+    They are partitioned and sorted once, and cached for the length of a ``with`` block. The links
+    of a hub are divided among tasks, and only the hub's value is copied.
+    """
+
+    def __init__(self, links: DataFrame) -> None:
+        self.rows, measured = materialize_measuring(links, links=F.count("*"))
+        tasks = math.ceil(max(measured["links"], 1) / _LINKS_PER_TASK)
+        self._hubs = hot_keys(self.rows, "source") if tasks > 1 else None
+        self._keys = ["source"] if self._hubs is None else ["source", "_piece"]
+        self._cached = (
+            self._in_pieces(self.rows, salt(self.rows, F.col("_pieces")))
+            .repartition(min(tasks, shuffle_partitions(links.sparkSession)), *self._keys)
+            .sortWithinPartitions(*self._keys)
+        )
+
+    def __enter__(self) -> Links:
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        self._cached.persist().count()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._cached.unpersist()
+
+    def leaving(self, vertices: DataFrame) -> DataFrame:
+        """The links that start at a ``vertex`` of ``vertices``, with that row's other columns."""
+        sources = vertices.withColumnRenamed("vertex", "source")
+        copies = self._in_pieces(sources, every_piece(F.col("_pieces")))
+        return self._cached.join(copies.hint("merge"), self._keys).drop("_piece")
+
+    def _in_pieces(self, rows: DataFrame, piece: Column) -> DataFrame:
+        if self._hubs is None:
+            return rows
+        divided = with_pieces(rows, "source", self._hubs, "_pieces")
+        return divided.withColumn("_piece", piece).drop("_pieces")
+
+
+def undirected(links: DataFrame) -> DataFrame:
+    """Each linked pair of different vertices, once in each direction."""
+    pairs = links.where(F.col("source") != F.col("target")).select(
+        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    )
+    backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return pairs.distinct().select(F.inline(F.array(F.struct("source", "target"), backward)))
+
+
+def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """``(vertex, distance, via)`` for all that can be reached from the vertices ``starts``.
+
+    ``via`` is the least vertex that comes just before on a shortest path, and null for a start.
+    The search is breadth-first, with one round per step of distance.
+    """
+    no_vertex = F.lit(None).cast(starts.schema["vertex"].dataType)
+    reached = materialize(starts.select("vertex", F.lit(0).alias("distance"), no_vertex.alias("via")))
+    best = F.min(F.struct("distance", "via")).alias("best")
+    with Links(links) as graph:
+        for distance in itertools.count(1):
+            frontier = reached.where(F.col("distance") == distance - 1).select("vertex")
+            offers = graph.leaving(frontier).select("target", F.lit(distance), "source")
+            reached, measured = materialize_measuring(
+                reached.union(offers).groupBy("vertex").agg(best).select("vertex", "best.*"),
+                new=F.count_if(F.col("distance") == distance),
+            )
+            if not measured["new"]:
+                return reached
+
+
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 0.009, cycle_steps: int = 10
+) -> DataFrame:
+    """``(vertex, score)`` for links with a ``weight``, each score within ``tolerance``, relatively.
+
+    Scores sum to 1, and a vertex without outgoing links shares its score with all. They are
+    proportional to what each vertex receives if all start with one unit and keep passing a
+    ``damping`` part of each receipt along their links. Once no vertex has more than a part e of a
+    unit pending, each total is within e of its limit, which makes the tolerance a guarantee.
+
+    Every ``cycle_steps`` steps, the steps are mixed so as to cancel as much of what is pending as
+    possible (reduced rank extrapolation), which saves more than half of the steps.
+    """
+    weighted = with_group_total(links, ["source"], "weight", "outgoing")
+    part = (damping * F.col("weight") / F.col("outgoing")).alias("part")
+    passed_on = F.sum(F.col("pending") * F.col("part")).alias("pending")
+    with Links(weighted.select("source", "target", part)) as graph:
+        vertices = graph.rows.select(F.explode(F.array("source", "target")).alias("vertex"))
+        state = materialize(
+            vertices.distinct().withColumns({"received": F.lit(0.0), "pending": F.lit(1.0)})
+        )
+        most_pending = 1.0
+        while most_pending > tolerance / (2 + tolerance):
+            steps = [state]
+            for _ in range(cycle_steps):
+                sent = graph.leaving(steps[-1].select("vertex", "pending"))
+                steps.append(materialize(sent.groupBy(F.col("target").alias("vertex")).agg(passed_on)))
+            state, most_pending = _extrapolate(steps)
+    score = F.col("received") / state.agg(F.sum("received")).scalar()
+    return state.select("vertex", score.alias("score"))
+
+
+def _extrapolate(steps: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+    """The best mixture of consecutive PageRank steps, and the most that a vertex has pending."""
+    names = [f"pending_{i}" for i in range(len(steps))]
+    stacked = reduce(
+        lambda first, second: first.unionByName(second, allowMissingColumns=True),
+        [step.withColumnRenamed("pending", name) for step, name in zip(steps, names)],
+    )
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["received", *names]]
+    history = materialize(stacked.groupBy("vertex").agg(*sums))
+    products = history.selectExpr(*[f"sum({a} * {b})" for a in names for b in names]).first()
+    gram = np.reshape(products, (len(names), len(names))).astype(float)
+    if np.isnan(gram).any():
+        return steps[0], 0.0
+
+    # Least squares over mixtures that sum to 1, written as the last step plus differences from it.
+    last = np.eye(len(names))[-1]
+    differences = np.eye(len(names))[:-1] - last
+    shift = np.linalg.lstsq(differences @ gram @ differences.T, -differences @ gram @ last)[0]
+    mixtures = [last + shift @ differences, last]
+    # The plain last step is sure to shrink the sum of what is pending, so never do worse than it.
+    sizes = [F.abs(weighted_sum(names, mixture)) for mixture in mixtures]
+    norms = history.agg(*[F.struct(F.sum(size), F.max(size)) for size in sizes]).first()
+    mixture, (_, most_pending) = min(zip(mixtures, norms), key=lambda option: option[1][0])
+    received = F.col("received") + weighted_sum(names, 1 - np.cumsum(mixture))
+    pending = weighted_sum(names, mixture)
+    return history.select("vertex", received.alias("received"), pending.alias("pending")), most_pending
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(vertex, group, group_size)``, where a group is named after its least vertex.
+
+    In each round, every vertex merges into the neighbor, or itself, with the least hash. That
+    shrinks any graph by a constant factor, so even long chains take logarithmically many rounds
+    (Bögeholz, Brand and Todor, 2020).
+    """
+    merges = []
+    links, measured = materialize_measuring(undirected(links), links=F.count("*"))
+    while measured["links"] or not merges:
+        seed = F.lit(len(merges))
+        own, other = (
+            F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("vertex"))
+            for end in ("source", "target")
+        )
+        chosen = links.groupBy("source").agg(F.min(F.least(own, other))["vertex"])
+        merges.append(materialize(chosen.toDF("vertex", "group")))
+        links, measured = materialize_measuring(
+            _between_groups(links, merges[-1]).distinct(), links=F.count("*")
+        )
+    return _final_groups(merges)
+
+
+def communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+    """``(vertex, degree, group)`` for groups of high modularity, named after their least vertex.
+
+    This is the Louvain method (Blondel et al., 2008) in synchronous form: for some ``sweeps``,
+    vertices move to the neighboring group that suits them best, and then each group becomes one
+    vertex. That is repeated until it adds less than ``min_gain`` to the modularity.
+    """
+    links = materialize(undirected(links).withColumn("weight", F.lit(1)))
+    degrees = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("degree"))
+    squares = F.sum(F.pow("degree", 2))
+    degrees, measured = materialize_measuring(degrees, total=F.sum("degree"), squares=squares)
+    vertices, total = degrees, measured["total"]
+
+    merges = []
+    modularity = -measured["squares"] / total**2 if total else 0.0
+    gain = math.inf if total else -math.inf
+    while gain >= min_gain:
+        moved = _move_vertices(links, degrees, total, sweeps, seed=len(merges))
+        groups = moved.select("vertex", "group")
+        between = _between_groups(links, groups).groupBy("source", "target")
+        links, outside = materialize_measuring(
+            between.agg(F.sum("weight").alias("weight")), weight=F.sum("weight")
+        )
+        degrees, measured = materialize_measuring(
+            moved.groupBy(F.col("group").alias("vertex")).agg(F.sum("degree").alias("degree")),
+            squares=squares,
+        )
+        gain = 1 - (outside["weight"] or 0) / total - measured["squares"] / total**2 - modularity
+        if gain > 0:
+            merges.append(groups)
+            modularity += gain
+    if not merges:
+        return vertices.withColumn("group", F.col("vertex"))
+    return vertices.join(_final_groups(merges).drop("group_size"), "vertex")
+
+
+def _move_vertices(
+    links: DataFrame, degrees: DataFrame, total: int, sweeps: int, seed: int
+) -> DataFrame:
+    """``(vertex, degree, group)`` after some sweeps in which vertices pick their best group."""
+    targets = degrees.toDF("_target", "target_degree")
+    state = degrees.withColumn("group", F.col("vertex"))
+    staying = ["vertex", "degree", "group", "volume - degree AS volume", "0 AS weight", "true AS own"]
+    moving = ["target", "target_degree", "group", "volume", "weight", "false"]
+    gain = F.sum("weight") - F.col("degree") * (F.min("volume") / total)
+    choice = F.max(F.struct("gain", "own", "group"))["group"].alias("group")
+    with Links(skew_join(links, targets, "target", "_target").drop("_target")) as graph:
+        for sweep in range(sweeps):
+            state = with_group_total(state, ["group"], "degree", "volume")
+            # If all moved at once, neighbors would keep swapping groups, so a third sit out.
+            may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "target"), F.lit(3)) > 0
+            offers = graph.leaving(state).where(may_move).selectExpr(*moving)
+            state = materialize(
+                state.selectExpr(*staying)
+                .union(offers)
+                .groupBy("vertex", "degree", "group")
+                .agg(gain.alias("gain"), F.max("own").alias("own"))
+                .groupBy("vertex", "degree")
+                .agg(choice)
+            )
+    return state
+
+
+def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links between different groups, with each end replaced by its group."""
+    relabeled = links
+    for end in ("source", "target"):
+        joined = skew_join(relabeled, groups, end, "vertex", sample_from=links)
+        relabeled = joined.withColumn(end, F.col("group")).select(*links.columns)
+    return relabeled.where(F.col("source") != F.col("target"))
+
+
+def _final_groups(merges: Sequence[DataFrame]) -> DataFrame:
+    """Follow each vertex through successive ``(vertex, group)`` merges, then name the groups."""
+    groups = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        joined = skew_join(earlier, groups.toDF("merged", "into"), "group", "merged", "left")
+        groups = materialize(joined.select("vertex", F.coalesce("into", "group").alias("group")))
+    names = groups.groupBy("group").agg(F.min("vertex"), F.count("*"))
+    named = skew_join(groups, materialize(names.toDF("label", "name", "group_size")), "group", "label")
+    return named.select("vertex", F.col("name").alias("group"), "group_size")
+
+
+def three_cycles(links: DataFrame) -> DataFrame:
+    """``(a, b, c)`` for each cycle of links a to b, b to c and c to a, with ``a`` the least vertex.
+
+    Vertices are ranked by degree and list only their higher-ranked neighbors, of which even a hub
+    has at most the square root of twice the number of links. Each cycle is then found once, from
+    the link opposite its top vertex, by intersecting two such lists (Chiba and Nishizeki, 1985).
+    """
+    different = F.col("source") != F.col("target")
+    links = materialize(links.select("source", "target").where(different).distinct())
+    ends = links.select(F.explode(F.array("source", "target")).alias("vertex"))
+    ranked = _with_both_ends(links, materialize(ends.groupBy("vertex").count()), "count", "count")
+    rises = F.expr("(of_source, source) < (of_target, target)")
+    higher = ranked.groupBy(F.when(rises, F.col("source")).otherwise(F.col("target")).alias("vertex")).agg(
+        F.collect_list(F.when(rises, F.col("target"))).alias("successors"),
+        F.collect_list(F.when(~rises, F.col("source"))).alias("predecessors"),
+    )
+    listed = _with_both_ends(links, materialize(higher), "predecessors", "successors")
+    trios = listed.withColumn("top", F.explode(F.array_intersect("of_source", "of_target")))
+    ring = F.array("source", "target", "top", "source", "target")
+    start = F.array_position(ring, F.least("source", "target", "top")).cast("int") - 1
+    return trios.select(*[ring[start + i].alias(name) for i, name in enumerate("abc")])
+
+
+def _with_both_ends(
+    links: DataFrame, vertices: DataFrame, source_column: str, target_column: str
+) -> DataFrame:
+    """Add a column of ``vertices`` for each end of the links, as ``of_source`` and ``of_target``."""
+    joined = links
+    for end, column in (("source", source_column), ("target", target_column)):
+        values = vertices.select("vertex", F.col(column).alias(f"of_{end}"))
+        joined = skew_join(joined, values, end, "vertex", sample_from=links).drop("vertex")
+    return joined

@@ -1,0 +1,35 @@
+"""Landing tables, which hold delivered text as Parquet rows, unpacked for jobs that read files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rooktally.functions.pgn import RECORD_START
+from rooktally.sources.text import keep_leading_mark
+
+
+def unpack_lines(lines: DataFrame, folder: str) -> str:
+    """Write the readable values of the column ``line`` to text files in the new ``folder``.
+
+    Lines are not regrouped into their original files: that would take a shuffle, with the largest
+    file as its straggler, and no line-based job depends on it. Returns the folder.
+    """
+    line = F.col("line")
+    lines.where(line.isNotNull()).select(keep_leading_mark(line)).write.text(folder)
+    return folder
+
+
+def unpack_archives(deliveries: DataFrame, folder: str) -> str:
+    """Write the ``content`` of each delivery to archive files in the new ``folder``.
+
+    Archives that open with a game are packed into a few large files, since a record ends there
+    anyway. Any other archive would run into the game before it, so it gets a file of its own.
+    Returns the folder.
+    """
+    content = F.col("content")
+    opens_with_game = content.startswith(RECORD_START)
+    deliveries.where(opens_with_game).select(content).write.text(folder)
+    others = deliveries.where(~opens_with_game & (content != "")).select(keep_leading_mark(content))
+    others.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+    return folder
