@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rooktally.chess.sides import DECLARED_COMPUTER, by_side, finished, own
 from rooktally.functions.linear import weighted_sum
 from rooktally.functions.results import BLACK, DRAW, WHITE, outcome
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint
 
 _OUTCOMES = (WHITE, BLACK, DRAW)
 
@@ -70,7 +70,7 @@ def predict_outcomes(games: DataFrame, cutoff: date) -> DataFrame:
     earlier, later = (part.withColumns(features) for part in _split(finished(games), cutoff))
     label = (F.array_position(F.lit(list(_OUTCOMES)), F.col("outcome")) - 1).alias("label")
     grid = [(F.rint(F.col(name) * 20) / 20).alias(name) for name in features]
-    cells = materialize(earlier.groupBy(label, *grid).agg(F.count("*").alias("weight")))
+    cells = checkpoint(earlier.groupBy(label, *grid).agg(F.count("*").alias("weight")))
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, tol=1e-4)
     model = learner.fit(_examples(cells, list(features), imaginary=range(len(_OUTCOMES))))
 
@@ -136,7 +136,7 @@ def computer_scores(games: DataFrame, min_appearances: int = 10, folds: int = 3)
         "regularity": F.hypot(F.avg(F.sin(hour_angle)), F.avg(F.cos(hour_angle))) - 0.5,
     }
     is_declared = own("white_is_comp", "black_is_comp").eqNullSafe(DECLARED_COMPUTER)
-    players = materialize(
+    players = checkpoint(
         by_side(games)
         .where(F.col("player").isNotNull())
         .groupBy("player")

@@ -11,7 +11,7 @@ from rooktally.functions.results import BLACK, WHITE, outcome_counts
 from rooktally.operators.columns import select_once
 from rooktally.operators.ordering import SLICE, sliced
 from rooktally.operators.skew import skew_join
-from rooktally.sources.scratch import materialize, materialize_measuring
+from rooktally.sources.scratch import materialize, measuring
 
 
 def miscounted_games(games: DataFrame) -> DataFrame:
@@ -27,22 +27,17 @@ def move_frequencies(games: DataFrame) -> DataFrame:
     A side's moves are followed by its distinct moves, which count the games. That way one partial
     aggregate does it all, where counting distinct games would shuffle every move played.
     """
-    line = F.array_join(plies(F.col("moves")), " ").alias("line")
-    # Each match is one full move: White's ply and, unless the game ends there, Black's.
-    full_move = F.lit(r"([^ ]++) ?([^ ]*+)")
-    sides = [
-        F.struct(
-            F.lit(color).alias("color"),
-            F.array_remove(F.regexp_extract_all("line", full_move, group), "").alias("played"),
-        )
-        for group, color in enumerate((WHITE, BLACK), start=1)
-    ]
+
+    def side(color: str, parity: int) -> Column:
+        played = F.filter("plies", lambda _, i: i % 2 == parity)
+        return F.struct(F.lit(color).alias("color"), played.alias("played"))
+
     entries = F.posexplode(F.concat("played", F.array_distinct("played"))).alias("index", "move")
     is_occurrence = F.col("index") < F.col("count")
     ply_no = 2 * F.col("index") + F.when(F.col("color") == WHITE, 1).otherwise(2)
     return (
-        games.select(line)
-        .select(F.inline(F.array(*sides)))
+        games.select(plies(F.col("moves")).alias("plies"))
+        .select(F.inline(F.array(side(WHITE, 0), side(BLACK, 1))))
         .select("color", F.size("played").alias("count"), entries)
         .groupBy("color", "move")
         .agg(
@@ -150,5 +145,5 @@ def _opening_starts(openings: DataFrame) -> tuple[DataFrame, int]:
         .select(F.col("start").alias("_start"), so_far.alias("_opening"), "depth")
         .distinct()
     )
-    starts, measured = materialize_measuring(starts, deepest=F.max("depth"))
+    starts, measured = measuring(materialize, starts, deepest=F.max("depth"))
     return starts.drop("depth"), measured["deepest"] or 0

@@ -13,7 +13,7 @@ from rooktally.operators.aggregates import count_by
 from rooktally.operators.ordering import rank_within, top_within
 from rooktally.operators.shares import with_share_of_group, with_share_of_total
 from rooktally.operators.skew import skew_join
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint, materialize
 
 VOLUMES = "ABCDE"
 
@@ -34,7 +34,7 @@ def cluster_players(games: DataFrame, min_games: int = 10, max_rounds: int = 30)
         F.avg(F.col("eco").startswith(volume).cast("int")).alias(name)
         for volume, name in zip(VOLUMES, _SHARES)
     ]
-    players = materialize(
+    players = checkpoint(
         coded.groupBy(F.col("white").alias("player"))
         .agg(F.count("*").alias("games"), *shares)
         .where(F.col("games") >= min_games)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rooktally.chess.sides import by_side, contested, finished, own, played_month, points
 from rooktally.functions.results import BLACK, WHITE
 from rooktally.operators.skew import skew_join
-from rooktally.sources.scratch import materialize, materialize_measuring
+from rooktally.sources.scratch import materialize, measuring
 
 # Elo's system: everyone's first rating, the lead that makes for odds of ten to one, the most that
 # one game moves a rating, and the most that all of a month's games move it together.
@@ -116,7 +116,7 @@ def strengths(games: DataFrame, tolerance: float = 0.019, max_rounds: int = 500)
     guesses = None
     for _ in range(max_rounds):
         fit = _rated_sides(pairings, guesses, 1.0).groupBy("player").agg(*columns)
-        fit, measured = materialize_measuring(fit, worst=F.max("error"))
+        fit, measured = measuring(materialize, fit, worst=F.max("error"))
         if (measured["worst"] or 0.0) <= tolerance:
             return fit.select("player", "games", "points", "strength")
         guesses = fit.select("player", "next_strength")

@@ -10,7 +10,7 @@ from rooktally.chess.sides import DECLARED_COMPUTER
 from rooktally.functions import pgn
 from rooktally.functions.strings import strict_integer
 from rooktally.operators.columns import select_once
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint
 
 # The results that the notation allows. The asterisk marks an unfinished game.
 VALID_RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
@@ -19,8 +19,9 @@ VALID_RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
 def with_tags(records: DataFrame) -> DataFrame:
     """The records that have any tag, with the map ``tags`` from each name to its first value."""
     found = select_once(records, "*", pgn.all_tags(F.col("record")).alias("_found"))
-    tagged = found.where(F.size("_found") > 0)
-    return tagged.select(*records.columns, pgn.tag_map(F.col("_found")).alias("tags"))
+    tagged = found.where(F.size("_found") > 0).withColumn("_names", pgn.tag_names(F.col("_found")))
+    tags = pgn.tag_map(F.col("_found"), F.col("_names"))
+    return tagged.select(*records.columns, tags.alias("tags"))
 
 
 def parse_games(records: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def tag_profile(records: DataFrame) -> DataFrame:
     values = tags.groupBy(F.col("key").alias("tag_name"), "value").agg(
         F.count("*").alias("records"), F.count_if(F.col("pos") == 0).alias("opened")
     )
-    names = materialize(
+    names = checkpoint(
         values.groupBy("tag_name").agg(
             F.sum("records").alias("records"),
             F.sum("opened").alias("opened"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _COMMENT = r"\{[^}]*+\}?"
 
 # A token that starts with a letter, up to the last character that is not a check or quality mark.
-_PLY = r"[A-Za-z](?<![^ \t\n\r][A-Za-z])(?:[^ \t\n\r]*[^ \t\n\r+#!?])?"
+_PLY = r"[A-Za-z](?<![^ \t\n\r].)[^ \t\n\r]*(?<![+#!?])"
 
 # A comment after which only the result and white space are left.
 _CLOSING_COMMENT = r"\{([^{}]*+)\}[0-9/* \t\r\n-]*+\z"

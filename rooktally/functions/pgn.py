@@ -54,27 +54,25 @@ def all_tags(record: Column) -> Column:
     return F.regexp_extract_all(record, F.lit(pattern), 1)
 
 
-def tag_map(tags: Column) -> Column:
-    """A map from each name among :func:`all_tags` to its first value."""
+def tag_names(tags: Column) -> Column:
+    """The name of each of :func:`all_tags`."""
+    return F.transform(tags, lambda text: F.substring_index(text, " ", 1))
 
-    def first_values(names: Column) -> Column:
-        def value(name: Column) -> Column:
-            first = F.element_at(tags, F.array_position(names, name).cast("int"))
-            return F.substr(first, F.length(name) + len(' "') + 1)
 
-        return F.map_from_entries(
-            F.transform(F.array_distinct(names), lambda name: F.struct(name, value(name)))
-        )
-
-    # Passing the names through a one-element array computes them once instead of once per tag.
-    names = F.transform(tags, lambda text: F.substring_index(text, " ", 1))
-    return F.transform(F.array(names), first_values)[0]
+def tag_map(tags: Column, names: Column) -> Column:
+    """A map from each name to its first value, given :func:`all_tags` and their ``names``."""
+    values = F.zip_with(tags, names, lambda text, name: F.substr(text, F.octet_length(name) + 3))
+    distinct = F.array_distinct(names)
+    firsts = F.filter(values, lambda _, i: F.array_position(names, names[i]) == i + 1)
+    has_repeats = F.size(distinct) < F.size(names)
+    return F.map_from_arrays(distinct, F.when(has_repeats, firsts).otherwise(values))
 
 
 def move_text(record: Column) -> Column:
     """The lines of the record that open no tag, joined by spaces."""
-    lines = F.regexp_extract_all(record, F.lit(r"(?:\A|[\r\n])[ \t]*+([^\[\r\n][^\r\n]*+)"), 1)
-    return F.array_join(lines, " ")
+    # With LF as the only line end, a dot can stand for the rest of a line, which is twice as fast.
+    text = F.concat(F.lit("\n"), F.replace(record, F.lit("\r"), F.lit("\n")))
+    return F.array_join(F.regexp_extract_all(text, F.lit(r"(?d)\n[ \t]*+([^\[\n].*)"), 1), " ")
 
 
 def tag_date(text: Column) -> Column:

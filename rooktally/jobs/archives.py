@@ -23,8 +23,8 @@ from rooktally.sources.tables import StoredTable
 from rooktally.sources.text import write_lines
 
 
-def store_games(deliveries: DataFrame, table: StoredTable) -> DataFrame:
-    """Make the typed games of the deliveries, with all their tags, the content of ``table``."""
+def store_games(deliveries: DataFrame, table: StoredTable) -> int:
+    """Fill ``table`` with the deliveries' typed games and all their tags. Returns their number."""
     return table.replace(parse_games(split_records(deliveries.select("file_id", "content"))))
 
 

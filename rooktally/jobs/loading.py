@@ -17,10 +17,10 @@ _log = logging.getLogger(__name__)
 
 
 class Load(NamedTuple):
-    """The rows that a load stored, and the lines that it refused."""
+    """How many lines a load stored, and how many it refused."""
 
-    rows: DataFrame
-    rejected: DataFrame
+    loaded: int
+    rejected: int
 
 
 def load_table(
@@ -42,12 +42,12 @@ def load_table(
     return Load(table.replace(lines.accepted()), rejected)
 
 
-def quarantine(table: StoredTable, rejected: DataFrame) -> DataFrame:
-    """Keep what the latest change to ``table`` refused, log its number, and return it as stored."""
-    stored = table.quarantine.replace(rejected)
-    if count := stored.count():
+def quarantine(table: StoredTable, rejected: DataFrame) -> int:
+    """Keep what the latest change to ``table`` refused, and log and return its number."""
+    count = table.quarantine.replace(rejected)
+    if count:
         _log.warning("%d input rows were refused; see %s", count, table.quarantine.folder)
-    return stored
+    return count
 
 
 def export_rows(rows: DataFrame, output_folder: str, separator: str = " ") -> DataFrame:

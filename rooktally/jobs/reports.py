@@ -17,7 +17,7 @@ from rooktally.chess import reports
 from rooktally.functions.pgn import tag_lines
 from rooktally.sources.archives import read_records
 from rooktally.sources.folders import exists, require_apart, touch
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint
 from rooktally.sources.text import read_lines, write_lines
 
 
@@ -66,7 +66,7 @@ def write_report(
         records = lines.where(F.col("record").startswith(f"[{report.only_tag} "))
     else:
         records = read_records(spark, input_folder)
-    rows = report.summarize(materialize(report.count(records)))
+    rows = checkpoint(report.summarize(report.count(records)))
     write_lines(rows, report.line(), output_folder)
     return rows
 
@@ -83,7 +83,7 @@ def write_all_reports(spark: SparkSession, input_folder: str, output_folder: str
     missing = [report for report in ALL_REPORTS if not exists(spark, f"{folders[report]}/{marker}")]
     if missing:
         essentials = tag_lines(F.col("record"), reports.REPORT_TAGS).alias("record")
-        records = materialize(read_records(spark, input_folder).select(essentials))
+        records = checkpoint(read_records(spark, input_folder).select(essentials))
         for report in missing:
             write_lines(report.summarize(report.count(records)), report.line(), folders[report])
             touch(spark, f"{folders[report]}/{marker}")

@@ -13,8 +13,8 @@ ROSTER_NAMES = ("handle", "country", "rating", "about")
 ROSTER_TYPES = ("string", "string", "int", "string")
 
 
-def apply_roster(lines: DataFrame, players: StoredTable) -> DataFrame:
-    """Apply ``handle,country,rating,about`` lines to ``players``, and return the new content.
+def apply_roster(lines: DataFrame, players: StoredTable) -> None:
+    """Apply ``handle,country,rating,about`` lines to the stored ``players``.
 
     ``lines`` has ``line_id`` and ``line``, and the last valid line of a handle wins. New handles are
     added. Invalid lines, those with an empty handle included, go to the table's quarantine.
@@ -24,4 +24,4 @@ def apply_roster(lines: DataFrame, players: StoredTable) -> DataFrame:
     quarantine(players, parsed.rejected())
     order = ["line_id", "place"]
     updates = latest_per_key(parsed.accepted(*order), ["handle"], order).drop(*order)
-    return upsert(players, updates, "handle")
+    upsert(players, updates, "handle")

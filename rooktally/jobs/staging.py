@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.sources.folders import qualified
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint, materialize
 
 _STORED = pa.schema(
     {"file_name": pa.string(), "file_id": pa.int64(), "size_bytes": pa.int64(), "skipped": pa.int64()}
@@ -43,7 +43,7 @@ def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
     )
     chosen = arrived.select("file_id", "content").join(firsts, "file_id")
     store = _file_storer(qualified(deliveries.sparkSession, store_folder))
-    return materialize(chosen.mapInArrow(store, _STORED_COLUMNS))
+    return checkpoint(chosen.mapInArrow(store, _STORED_COLUMNS))
 
 
 def _file_storer(store_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

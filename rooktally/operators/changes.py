@@ -1,7 +1,6 @@
 """Inserts, deletes and merges on a :class:`~rooktally.sources.tables.StoredTable`.
 
-Each call makes its change at once and as a whole. Counts come from what was stored, so retried
-tasks cannot inflate them.
+Each call makes its change at once, and either as a whole or not at all.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ def insert(table: StoredTable, rows: DataFrame) -> int:
 
     Raises ``TypeError`` before anything is written if the column types differ from the table's.
     """
-    inserted = table.append(_conformed(rows, table.read())).count()
+    inserted = table.append(_conformed(rows, table.read()))
     _log.info("inserted %d rows into %s", inserted, table.folder)
     return inserted
 
@@ -56,8 +55,8 @@ def merge(table: StoredTable, changes: DataFrame, key: str) -> None:
     table.replace(_without_keys(rows, [key], changes.select(key)).union(changes))
 
 
-def upsert(table: StoredTable, updates: DataFrame, key: str) -> DataFrame:
-    """Overwrite the columns that ``updates`` has, by ``key``, and return the table's new content.
+def upsert(table: StoredTable, updates: DataFrame, key: str) -> None:
+    """Overwrite the columns that ``updates`` has in the rows with the same ``key``.
 
     Both sides have one row per key. A new key gets nulls in the columns that ``updates`` lacks.
     """
@@ -69,7 +68,7 @@ def upsert(table: StoredTable, updates: DataFrame, key: str) -> DataFrame:
         name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name))
         for name in updates.columns
     }
-    return table.replace(paired.withColumns(overwritten).select(*rows.columns))
+    table.replace(paired.withColumns(overwritten).select(*rows.columns))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -83,7 +82,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _keep_only(table: StoredTable, rows: DataFrame, survivors: DataFrame) -> int:
-    deleted = rows.count() - table.replace(survivors).count()
+    deleted = rows.count() - table.replace(survivors)
     _log.info("deleted %d rows from %s", deleted, table.folder)
     return deleted
 

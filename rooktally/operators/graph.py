@@ -19,9 +19,9 @@ from rooktally.functions.linear import weighted_sum
 from rooktally.operators.shares import with_group_total
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.operators.skew import every_piece, hot_keys, salt, skew_join, with_pieces
-from rooktally.sources.scratch import materialize, materialize_measuring
+from rooktally.sources.scratch import checkpoint, materialize, measuring
 
-_LINKS_PER_TASK = 50_000
+LINKS_PER_TASK = 50_000
 
 
 class Links:
@@ -32,13 +32,15 @@ class Links:
     """
 
     def __init__(self, links: DataFrame) -> None:
-        self.rows, measured = materialize_measuring(links, links=F.count("*"))
-        tasks = math.ceil(max(measured["links"], 1) / _LINKS_PER_TASK)
+        self.rows, measured = measuring(checkpoint, links, links=F.count("*"))
+        tasks = math.ceil(max(measured["links"], 1) / LINKS_PER_TASK)
         self._hubs = hot_keys(self.rows, "source") if tasks > 1 else None
         self._keys = ["source"] if self._hubs is None else ["source", "_piece"]
+        # The planner would shuffle a single partition again.
+        partitions = max(2, min(tasks, shuffle_partitions(links.sparkSession)))
         self._cached = (
             self._in_pieces(self.rows, salt(self.rows, F.col("_pieces")))
-            .repartition(min(tasks, shuffle_partitions(links.sparkSession)), *self._keys)
+            .repartition(partitions, *self._keys)
             .sortWithinPartitions(*self._keys)
         )
 
@@ -79,13 +81,14 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     The search is breadth-first, with one round per step of distance.
     """
     no_vertex = F.lit(None).cast(starts.schema["vertex"].dataType)
-    reached = materialize(starts.select("vertex", F.lit(0).alias("distance"), no_vertex.alias("via")))
+    reached = checkpoint(starts.select("vertex", F.lit(0).alias("distance"), no_vertex.alias("via")))
     best = F.min(F.struct("distance", "via")).alias("best")
     with Links(links) as graph:
         for distance in itertools.count(1):
             frontier = reached.where(F.col("distance") == distance - 1).select("vertex")
             offers = graph.leaving(frontier).select("target", F.lit(distance), "source")
-            reached, measured = materialize_measuring(
+            reached, measured = measuring(
+                checkpoint,
                 reached.union(offers).groupBy("vertex").agg(best).select("vertex", "best.*"),
                 new=F.count_if(F.col("distance") == distance),
             )
@@ -109,17 +112,19 @@ def page_rank(
     weighted = with_group_total(links, ["source"], "weight", "outgoing")
     part = (damping * F.col("weight") / F.col("outgoing")).alias("part")
     passed_on = F.sum(F.col("pending") * F.col("part")).alias("pending")
+    allowed = tolerance / (2 + tolerance)
     with Links(weighted.select("source", "target", part)) as graph:
         vertices = graph.rows.select(F.explode(F.array("source", "target")).alias("vertex"))
-        state = materialize(
-            vertices.distinct().withColumns({"received": F.lit(0.0), "pending": F.lit(1.0)})
-        )
-        most_pending = 1.0
-        while most_pending > tolerance / (2 + tolerance):
+        start = {"received": F.lit(0.0), "pending": F.lit(1.0)}
+        state, most_pending = checkpoint(vertices.distinct().withColumns(start)), 1.0
+        while most_pending > allowed:
             steps = [state]
-            for _ in range(cycle_steps):
+            while len(steps) <= cycle_steps and most_pending > allowed:
                 sent = graph.leaving(steps[-1].select("vertex", "pending"))
-                steps.append(materialize(sent.groupBy(F.col("target").alias("vertex")).agg(passed_on)))
+                arrived = sent.groupBy(F.col("target").alias("vertex")).agg(passed_on)
+                step, measured = measuring(checkpoint, arrived, most=F.max(F.abs("pending")))
+                steps.append(step)
+                most_pending = measured["most"] or 0.0
             state, most_pending = _extrapolate(steps)
     score = F.col("received") / state.agg(F.sum("received")).scalar()
     return state.select("vertex", score.alias("score"))
@@ -133,9 +138,9 @@ def _extrapolate(steps: Sequence[DataFrame]) -> tuple[DataFrame, float]:
         [step.withColumnRenamed("pending", name) for step, name in zip(steps, names)],
     )
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ["received", *names]]
-    history = materialize(stacked.groupBy("vertex").agg(*sums))
-    products = history.selectExpr(*[f"sum({a} * {b})" for a in names for b in names]).first()
-    gram = np.reshape(products, (len(names), len(names))).astype(float)
+    products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a in names for b in names)})")
+    history, measured = measuring(checkpoint, stacked.groupBy("vertex").agg(*sums), gram=products)
+    gram = np.array(list(measured["gram"]), dtype=float).reshape(len(names), -1)
     if np.isnan(gram).any():
         return steps[0], 0.0
 
@@ -161,7 +166,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020).
     """
     merges = []
-    links, measured = materialize_measuring(undirected(links), links=F.count("*"))
+    links, measured = measuring(materialize, undirected(links), links=F.count("*"))
     while measured["links"] or not merges:
         seed = F.lit(len(merges))
         own, other = (
@@ -170,71 +175,73 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         chosen = links.groupBy("source").agg(F.min(F.least(own, other))["vertex"])
         merges.append(materialize(chosen.toDF("vertex", "group")))
-        links, measured = materialize_measuring(
-            _between_groups(links, merges[-1]).distinct(), links=F.count("*")
+        links, measured = measuring(
+            materialize, _between_groups(links, merges[-1]).distinct(), links=F.count("*")
         )
     return _final_groups(merges)
 
 
-def communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+def communities(links: DataFrame, sweeps: Sequence[int] = (6, 2)) -> DataFrame:
     """``(vertex, degree, group)`` for groups of high modularity, named after their least vertex.
 
-    This is the Louvain method (Blondel et al., 2008) in synchronous form: for some ``sweeps``,
-    vertices move to the neighboring group that suits them best, and then each group becomes one
-    vertex. That is repeated until it adds less than ``min_gain`` to the modularity.
+    This is the Louvain method (Blondel et al., 2008) in synchronous form, with one level for each
+    number of ``sweeps``. In a sweep, vertices move to the neighboring group that suits them best.
+    After a level, each group becomes one vertex. A level that lowers the modularity is discarded.
     """
     links = materialize(undirected(links).withColumn("weight", F.lit(1)))
     degrees = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("degree"))
-    squares = F.sum(F.pow("degree", 2))
-    degrees, measured = materialize_measuring(degrees, total=F.sum("degree"), squares=squares)
-    vertices, total = degrees, measured["total"]
+    vertices, measured = measuring(materialize, degrees, total=F.sum("degree"))
+    total = measured["total"]
+    if total is None:
+        return vertices.withColumn("group", F.col("vertex"))
 
-    merges = []
-    modularity = -measured["squares"] / total**2 if total else 0.0
-    gain = math.inf if total else -math.inf
-    while gain >= min_gain:
-        moved = _move_vertices(links, degrees, total, sweeps, seed=len(merges))
+    degrees, merges, best = vertices, [], -math.inf
+    for level, sweep_count in enumerate(sweeps):
+        moved = materialize(_move_vertices(links, degrees, total, sweep_count, seed=level))
         groups = moved.select("vertex", "group")
-        between = _between_groups(links, groups).groupBy("source", "target")
-        links, outside = materialize_measuring(
-            between.agg(F.sum("weight").alias("weight")), weight=F.sum("weight")
-        )
-        degrees, measured = materialize_measuring(
-            moved.groupBy(F.col("group").alias("vertex")).agg(F.sum("degree").alias("degree")),
-            squares=squares,
-        )
-        gain = 1 - (outside["weight"] or 0) / total - measured["squares"] / total**2 - modularity
-        if gain > 0:
-            merges.append(groups)
-            modularity += gain
-    if not merges:
-        return vertices.withColumn("group", F.col("vertex"))
+        between = _between_groups(links, groups).groupBy("source", "target").sum("weight")
+        links, outside = measuring(materialize, between.toDF(*links.columns), sum=F.sum("weight"))
+        volumes = moved.groupBy("group").sum("degree").toDF(*degrees.columns)
+        degrees, squares = measuring(materialize, volumes, sum=F.sum(F.pow("degree", 2)))
+        modularity = 1 - (outside["sum"] or 0) / total - squares["sum"] / total**2
+        if modularity <= best:
+            break
+        merges.append(groups)
+        best = modularity
     return vertices.join(_final_groups(merges).drop("group_size"), "vertex")
 
 
 def _move_vertices(
     links: DataFrame, degrees: DataFrame, total: int, sweeps: int, seed: int
 ) -> DataFrame:
-    """``(vertex, degree, group)`` after some sweeps in which vertices pick their best group."""
+    """``(vertex, degree, group)`` after some sweeps in which vertices pick their best group.
+
+    A group's volume is the sum of its degrees, and ``total`` is that of the whole graph.
+    """
+    volume = F.min("volume")
+    # Large groups get a bonus of less than one link. Settling near ties alike everywhere lets
+    # groups form in half as many sweeps.
+    bonus = F.log1p(volume) / math.log1p(total)
+    gain = F.sum("weight") - F.col("degree") * (volume / total) + bonus
+    choice = F.max(F.struct("gain", "group"))["group"]
+
+    state = degrees.withColumns({"group": F.col("vertex"), "volume": F.col("degree")})
     targets = degrees.toDF("_target", "target_degree")
-    state = degrees.withColumn("group", F.col("vertex"))
-    staying = ["vertex", "degree", "group", "volume - degree AS volume", "0 AS weight", "true AS own"]
-    moving = ["target", "target_degree", "group", "volume", "weight", "false"]
-    gain = F.sum("weight") - F.col("degree") * (F.min("volume") / total)
-    choice = F.max(F.struct("gain", "own", "group"))["group"].alias("group")
     with Links(skew_join(links, targets, "target", "_target").drop("_target")) as graph:
         for sweep in range(sweeps):
-            state = with_group_total(state, ["group"], "degree", "volume")
-            # If all moved at once, neighbors would keep swapping groups, so a third sit out.
-            may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "target"), F.lit(3)) > 0
-            offers = graph.leaving(state).where(may_move).selectExpr(*moving)
-            state = materialize(
-                state.selectExpr(*staying)
-                .union(offers)
+            if sweep:
+                state = with_group_total(state, ["group"], "degree", "volume")
+            staying = state.selectExpr("vertex", "degree", "group", "volume - degree", "0")
+            # If all moved at once, neighbors would keep swapping groups, so a fifth sit out.
+            may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "target"), F.lit(5)) > 0
+            offers = graph.leaving(state).where(may_move)
+            state = checkpoint(
+                staying.union(offers.select("target", "target_degree", "group", "volume", "weight"))
+                .toDF("vertex", "degree", "group", "volume", "weight")
                 .groupBy("vertex", "degree", "group")
-                .agg(gain.alias("gain"), F.max("own").alias("own"))
+                .agg(gain.alias("gain"))
                 .groupBy("vertex", "degree")
-                .agg(choice)
+                .agg(choice.alias("group"))
             )
     return state
 
@@ -250,10 +257,11 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _final_groups(merges: Sequence[DataFrame]) -> DataFrame:
     """Follow each vertex through successive ``(vertex, group)`` merges, then name the groups."""
-    groups = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        joined = skew_join(earlier, groups.toDF("merged", "into"), "group", "merged", "left")
-        groups = materialize(joined.select("vertex", F.coalesce("into", "group").alias("group")))
+    groups, *later = merges
+    for merge in later:
+        joined = groups.join(merge.toDF("group", "into"), "group", "left")
+        groups = joined.select("vertex", F.coalesce("into", "group").alias("group"))
+    groups = materialize(groups)
     names = groups.groupBy("group").agg(F.min("vertex"), F.count("*"))
     named = skew_join(groups, materialize(names.toDF("label", "name", "group_size")), "group", "label")
     return named.select("vertex", F.col("name").alias("group"), "group_size")

@@ -12,7 +12,7 @@ from rooktally.functions.comparison import checked_operator, compare
 from rooktally.operators.ordering import Running, with_running_totals
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.operators.skew import every_piece, salt
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint
 
 INEQUALITIES = (">", ">=", "<", "<=")
 
@@ -76,7 +76,7 @@ def _block_cuts(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     keys = F.col("keys")
     cuts = [F.get(keys, (F.size(keys) * i / blocks).cast("int")) for i in range(1, blocks)]
     ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    return materialize(ordered.select(F.array(*cuts)))
+    return checkpoint(ordered.select(F.array(*cuts)))
 
 
 def summarize_matches(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator
 from rooktally.operators.ordering import Running, with_running_totals
-from rooktally.sources.scratch import materialize_measuring
+from rooktally.sources.scratch import materialize, measuring
 
 # At sampling rate p, the estimate of J pairs has a variance of at most 0.162 * J / p**2, however
 # the keys are distributed. Demanding this value of J * p**2 keeps its standard error under 1.3%.
@@ -99,7 +99,7 @@ def _sampled_pairs(
     """The scaled ``pairs`` of each sampled key, or ``None`` if the sample is too large."""
     sides = [left.select(left_key).toDF("key"), right.select(right_key).toDF("key")]
     sample = sides[0].union(sides[1]).sample(rate, seed=0).dropna().distinct()
-    sample, measured = materialize_measuring(sample, keys=F.count("*"))
+    sample, measured = measuring(materialize, sample, keys=F.count("*"))
     if measured["keys"] > _MAX_SAMPLED_KEYS:
         return None
     left, right = (side.join(F.broadcast(sample), "key", "semi") for side in sides)

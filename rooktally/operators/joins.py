@@ -17,8 +17,8 @@ STRATEGIES = ("auto", "broadcast", "block", "merge", "hash")
 _SHUFFLE_HINTS = {"merge": "merge", "hash": "shuffle_hash"}
 
 # The most right rows that are broadcast: for a hash table, and for a loop over them per left row.
-_MAX_HASHED_ROWS = 1_000_000
-_MAX_LOOPED_ROWS = 2_000
+MAX_HASHED_ROWS = 1_000_000
+MAX_LOOPED_ROWS = 2_000
 
 
 def join(
@@ -60,7 +60,7 @@ def join(
 
     loops_by_default = strategy == "auto" and op not in ("=", "like")
     if strategy == "broadcast" or loops_by_default:
-        if is_small(right, _MAX_HASHED_ROWS if op == "=" else _MAX_LOOPED_ROWS):
+        if is_small(right, MAX_HASHED_ROWS if op == "=" else MAX_LOOPED_ROWS):
             return left.join(F.broadcast(right), compare(F.col(left_key), op, F.col(right_key)))
     if op == "=":
         return skew_join(left, right, left_key, right_key, hint=_SHUFFLE_HINTS.get(strategy))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooktally.operators.columns import ColumnRef, position_of
+from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -36,6 +37,11 @@ def sort_rows(
 
 
 def sliced(rows: DataFrame, order: SortKeys) -> DataFrame:
+    """Add the column ``SLICE``, ready for windows and aggregates that are partitioned by it."""
+    return _ranged(rows, order).repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
+def _ranged(rows: DataFrame, order: SortKeys) -> DataFrame:
     """Partition ``rows`` into consecutive ranges of ``order``, numbered in the column ``SLICE``.
 
     Ties are ordered by the partition that they came from. So even a huge group of equal rows is
@@ -53,7 +59,7 @@ def with_position(rows: DataFrame, order: SortKeys, name: str = "position") -> D
     """
     row_index = F.monotonically_increasing_id() % (1 << _ROW_INDEX_BITS)
     slices = checkpoint(
-        sliced(rows, order).sortWithinPartitions(*order).withColumn("_row_index", row_index)
+        _ranged(rows, order).sortWithinPartitions(*order).withColumn("_row_index", row_index)
     )
     sizes = _slice_summaries(slices, {"size": F.count("*")})["size"]
     first_positions = list(accumulate((size or 0 for size in sizes), initial=1))
@@ -94,7 +100,7 @@ def with_running_totals(
 
     As in SQL, nulls are skipped and a total is null until its first value.
     """
-    slices = checkpoint(sliced(rows, order))
+    slices = checkpoint(_ranged(rows, order))
     aggregates = {
         name: _RUNNING_FUNCTIONS[function][0](column) for name, (function, column) in totals.items()
     }

@@ -9,7 +9,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 # A Parquet row group is read by one task. These bound the input that is worth a task of its own
 # and the input at which a task is sure to get a row group.
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 64 << 20
 
 

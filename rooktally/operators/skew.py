@@ -7,7 +7,6 @@ in a sample and salted. The sample only shapes the work: the result is exact wha
 
 from __future__ import annotations
 
-import math
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from rooktally.operators.sizing import shuffle_partitions, under_broadcast_threshold
-from rooktally.sources.scratch import materialize_measuring
 
 # A key is not divided into pieces of fewer rows than this.
 MIN_PIECE_ROWS = 5_000
+# Any further key has under 0.4% of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 256
 
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 # Pieces land on tasks by hash. Making them smaller than a task evens out the collisions.
 _PIECES_PER_TASK = 4
 
@@ -42,19 +42,28 @@ def salt(rows: DataFrame, pieces: Column | int) -> Column:
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """``(hot_key, pieces)`` for the keys that outgrow a piece of a task, or ``None`` if none does.
 
-    Null can be such a key. There are at most four per shuffle partition, so they can be broadcast.
+    Null can be such a key. There are at most ``MAX_HOT_KEYS``, so they can be broadcast.
     """
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*"))
-    counts = counts.toDF("hot_key", "sampled")
-    piece_count = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    piece_size = F.greatest(
-        counts.agg(F.sum("sampled")).scalar() / piece_count,
-        F.lit(math.ceil(MIN_PIECE_ROWS * _SAMPLE_FRACTION)),
+    spark = rows.sparkSession
+    sampled = F.col("sampled")
+    min_piece = MIN_PIECE_ROWS * SAMPLE_FRACTION
+    # The total's row has a null key, which Arrow takes only if nested fields can be null as well.
+    nullable_key = F.col(key).cast(rows.schema.toNullable()[key].dataType)
+    sample = rows.select(nullable_key.alias("hot_key")).sample(SAMPLE_FRACTION, seed=0)
+    largest = (
+        sample.rollup("hot_key")
+        .agg(F.count("*").alias("sampled"), F.grouping_id().alias("is_total"))
+        .where(sampled > min_piece)
+        .orderBy(F.desc("is_total"), F.desc(sampled))
+        .limit(1 + MAX_HOT_KEYS)
+        .toArrow()
     )
-    pieces = F.ceil(F.col("sampled") / piece_size).cast("int").alias("pieces")
-    hot = counts.select("hot_key", pieces).where(F.col("pieces") > 1)
-    hot, found = materialize_measuring(hot, keys=F.count("*"))
-    return hot if found["keys"] else None
+    total, top = (*largest["sampled"].to_pylist(), 0, 0)[:2]
+    piece = max(total / (_PIECES_PER_TASK * shuffle_partitions(spark)), min_piece)
+    if top <= piece:
+        return None
+    hot = spark.createDataFrame(largest.slice(1)).where(sampled > piece)
+    return hot.select("hot_key", F.ceil(sampled / piece).cast("int").alias("pieces"))
 
 
 def with_pieces(rows: DataFrame, key: str, hot: DataFrame | None, name: str) -> DataFrame:

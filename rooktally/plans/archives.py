@@ -49,7 +49,8 @@ READ_RECORDS_SQL = f"WITH {sql.RECORDS} SELECT file_id, record_no, record FROM r
 def parse_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the typed table of games that the archives are stored as."""
     table = StoredTable(spark, scratch_folder(spark, "parsed-games"))
-    return archives.store_games(_deliveries(spark, data_dir), table).select(
+    archives.store_games(_deliveries(spark, data_dir), table)
+    return table.read().select(
         "file_id",
         "game_no",
         "white",

@@ -110,7 +110,8 @@ FROM delivered
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """All players after applying the roster's profile updates."""
     table = _stored_copy(spark, data_dir, "players", "updated_players")
-    return apply_roster(spread(read_table(spark, data_dir, "roster_lines")), table)
+    apply_roster(spread(read_table(spark, data_dir, "roster_lines")), table)
+    return scan(spark, table.name)
 
 
 UPSERT_PLAYERS_SQL = f"""

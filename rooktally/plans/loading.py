@@ -22,7 +22,7 @@ from rooktally.sources.text import count_text, read_counts, write_lines
 
 
 def _text_folder(spark: SparkSession, data_dir: str, table: str) -> str:
-    return unpack_lines(spread(read_table(spark, data_dir, table)), scratch_folder(spark, table))
+    return unpack_lines(read_table(spark, data_dir, table), scratch_folder(spark, table))
 
 
 def _new_table(spark: SparkSession, name: str) -> StoredTable:
@@ -52,7 +52,9 @@ FROM parsed WHERE len(ints) = 4 AND list_count(ints) = 4
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load of four integers refuses, with their source and the reason."""
-    return _new_table(spark, "refused_lines").replace(_int_lines(spark, data_dir).rejected())
+    table = _new_table(spark, "refused_lines")
+    table.replace(_int_lines(spark, data_dir).rejected())
+    return table.read()
 
 
 LOAD_REJECTS_SQL = f"""
@@ -65,8 +67,9 @@ FROM parsed WHERE len(ints) <> 4 OR list_count(ints) <> 4
 
 def bulk_load_ints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that results from loading text files, given only that it has four columns."""
-    input_folder = _text_folder(spark, data_dir, "int_lines")
-    return loading.load_table(input_folder, _new_table(spark, "loaded_ints"), 4).rows
+    table = _new_table(spark, "loaded_ints")
+    loading.load_table(_text_folder(spark, data_dir, "int_lines"), table, 4)
+    return table.read()
 
 
 BULK_LOAD_INTS_SQL = f"SELECT c0, c1, c2, c3 FROM ({READ_DELIMITED_SQL})"
@@ -76,7 +79,8 @@ def bulk_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that results from loading the roster files with declared column types."""
     input_folder = _text_folder(spark, data_dir, "roster_lines")
     table = _new_table(spark, "loaded_roster")
-    return loading.load_table(input_folder, table, 4, ROSTER_TYPES, ROSTER_NAMES).rows
+    loading.load_table(input_folder, table, 4, ROSTER_TYPES, ROSTER_NAMES)
+    return table.read()
 
 
 ROSTER_ROWS = f"""{sql.delimited_lines("roster_lines")},

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rooktally.jobs import reports
-from rooktally.operators.sizing import spread
 from rooktally.plans import sql_parts as sql
 from rooktally.sources.dataset import read_table
 from rooktally.sources.landing import unpack_archives
@@ -13,7 +12,7 @@ from rooktally.sources.scratch import scratch_folder
 
 
 def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    deliveries = spread(read_table(spark, data_dir, "pgn_files"))
+    deliveries = read_table(spark, data_dir, "pgn_files")
     return unpack_archives(deliveries, scratch_folder(spark, "archives"))
 
 

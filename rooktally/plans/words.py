@@ -20,7 +20,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_folder(spark: SparkSession, data_dir: str) -> str:
-    return unpack_lines(_lines(spark, data_dir), scratch_folder(spark, "text"))
+    return unpack_lines(read_table(spark, data_dir, "text_lines"), scratch_folder(spark, "text"))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

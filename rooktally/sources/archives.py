@@ -41,8 +41,10 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, record)`` for the archive files in ``folder``, which may have any size.
 
-    The reader consumes each cut and does not say which piece opened its file. So a record lacks the
-    LF before the next one, and gets its ``[Event `` back only if the tag's opening quote follows.
+    A record lacks the LF before the next one. Spark's reader consumes each cut and does not say
+    which piece opened its file, so a piece is taken for a file's start, and stays as it is, unless
+    it begins with the Event tag's opening quote. That changes a record's tags only if its first
+    line reads like ``[Event [White "x"]``, whose second half then passes for a tag.
     """
     piece = F.col("piece")
     record = F.when(piece.startswith('"'), F.concat(F.lit(RECORD_START), piece)).otherwise(piece)

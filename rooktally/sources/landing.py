@@ -24,12 +24,16 @@ def unpack_archives(deliveries: DataFrame, folder: str) -> str:
     """Write the ``content`` of each delivery to archive files in the new ``folder``.
 
     Archives that open with a game are packed into a few large files, since a record ends there
-    anyway. Any other archive would run into the game before it, so it gets a file of its own.
-    Returns the folder.
+    anyway. Any other archive would run into the game before it, so it starts a file of its own. So
+    does the one kind of record that :func:`~rooktally.sources.archives.read_records` can tell from
+    a file's start only by standing there. Returns the folder.
     """
     content = F.col("content")
-    opens_with_game = content.startswith(RECORD_START)
-    deliveries.where(opens_with_game).select(content).write.text(folder)
-    others = deliveries.where(~opens_with_game & (content != "")).select(keep_leading_mark(content))
+    ambiguous = RECORD_START + "["
+    packable = content.startswith(RECORD_START + '"') & ~content.contains("\n" + ambiguous)
+    deliveries.where(packable).select(content).write.text(folder)
+
+    parts = F.explode(F.split(keep_leading_mark(content), rf"\n(?=\Q{ambiguous}\E)"))
+    others = deliveries.where(~packable & (content != "")).select(parts)
     others.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
     return folder

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,7 +44,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, in no particular order.
 
-    Unlike a checkpoint, this tells the optimizer the true size, and lets readers skip columns.
+    This takes a little longer to set up than a checkpoint. But it is compressed, readers can skip
+    columns, and the optimizer learns the true size, by which it chooses how to join.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
@@ -52,8 +53,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate the aggregates ``metrics`` in the same pass."""
+def measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store`` the rows, and evaluate the aggregates ``metrics`` on them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get

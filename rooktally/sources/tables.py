@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooktally.sources.folders import Versions
@@ -60,36 +61,32 @@ class StoredTable:
             paths.append(path)
             if label == _FULL:
                 break
-        if paths:
-            return self._read(*paths)
-        if self._schema is None:
+        if self._schema is not None:
+            return self.spark.read.schema(self._schema).parquet(*paths)
+        if not paths:
             raise FileNotFoundError(f"no table is stored in {self.folder}")
-        return self.spark.createDataFrame([], self._schema)
+        return self.spark.read.parquet(*paths)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
-        self._schema = rows.schema
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table's whole content, and return their number."""
         return self._write(rows, _FULL)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows``, which must have the table's columns, and return them as stored.
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+        """Add ``rows``, which must have the table's columns, and return how many were added.
 
-        A ``batch_id`` makes the call safe to repeat: a batch that is already there is left alone.
+        A ``batch_id`` makes the call safe to repeat: a batch that is already there adds nothing.
         """
         if batch_id is None:
             return self._write(rows, _APPEND)
         label = f"{_APPEND}-{batch_id}"
-        for _, path in self._versions.newest_first(label):
-            return self._read(path)
-        return self._write(rows, label)
+        return 0 if any(self._versions.newest_first(label)) else self._write(rows, label)
 
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, label: str) -> int:
+        # Spark counts each task of a job's last stage once, however often it is attempted.
+        written = Observation()
         with self._versions.adding(label) as path:
-            rows.write.parquet(path)
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        self._schema = rows.schema
         if self.name:
             self.read().createOrReplaceTempView(self.name)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _read(self, *paths: str) -> DataFrame:
-        reader = self.spark.read
-        return (reader if self._schema is None else reader.schema(self._schema)).parquet(*paths)
+        return written.get["rows"]

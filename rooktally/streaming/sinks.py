@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rooktally.operators.changes import latest_per_key
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import checkpoint
 from rooktally.sources.tables import StoredTable
 
 BATCH_COLUMN = "batch_id"
@@ -67,7 +67,7 @@ def keep_report(
 
     def write_batch(batch: DataFrame, _: int) -> None:
         # A report may look at its input several times, and the state must be updated only once.
-        table.replace(summarize(materialize(batch)))
+        table.replace(summarize(checkpoint(batch)))
 
     def read() -> DataFrame:
         return table.read() if table.exists() else summarize(spark.createDataFrame([], counts.schema))

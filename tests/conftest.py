@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from rooktally.operators import graph, skew
 from rooktally.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.awkward_data import awkward_tables, write_dataset
+from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tiny inputs never repay the optimizing compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -37,3 +40,35 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_dataset(str(tmp_path_factory.mktemp("awkward")), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_dataset(str(tmp_path_factory.mktemp("empty")), {})
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the ways of large ones: many partitions, no broadcast, salted keys."""
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 5)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", 20)
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, changes):
+        yield
+
+
+@pytest.fixture(params=["small_data", "awkward_data", "empty_data"])
+def any_data(request) -> str:
+    """Each dataset in turn. The awkward one is also treated as if it were large."""
+    if request.param == "awkward_data":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,33 @@ def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of an SQL statement on a dataset folder."""
+    with open_dataset(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files, with their line ends as given, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def written_text(folder: Path | str) -> str:
+    """The text of a job's output files, in file order."""
+    return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))
+
+
+def game_text(white: str, black: str, result: str, plies: int | str = 40, **tags: str) -> str:
+    """A made-up game in Portable Game Notation."""
+    tags = {"Event": "Club night", "White": white, "Black": black, **tags}
+    tags |= {"PlyCount": plies, "Result": result}
+    header = "".join(f'[{name} "{value}"]\n' for name, value in tags.items())
+    return f"{header}\n1. e4 e5 {{White gives up}} {result}\n\n"
+
+
 def _in_order(rows: Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

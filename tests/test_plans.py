@@ -11,5 +11,5 @@ WITH_SQL = [query for query in all_queries().values() if equivalent_sql(query)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_sql_on_sample_data(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), equivalent_sql(query), small_data)
+def test_query_matches_its_sql(spark, any_data, query):
+    assert_matches_sql(query(spark, any_data), equivalent_sql(query), any_data)
