@@ -52,7 +52,7 @@ def _split(games: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _examples(rows: DataFrame, features: Sequence[str], imaginary: Sequence[float]) -> DataFrame:
-    """``rows`` with ``label`` and ``weight`` in MLlib's form, and one row per ``imaginary`` label."""
+    """``rows`` with ``label`` and ``weight`` in MLlib's form, plus the ``imaginary`` labels."""
     neutral = rows.sparkSession.range(1, numPartitions=1).select(
         F.lit([0.0] * len(features)), F.explode(F.lit(list(imaginary))), F.lit(1.0)
     )

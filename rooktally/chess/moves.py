@@ -10,7 +10,7 @@ from rooktally.functions.moves import plies
 from rooktally.functions.results import BLACK, WHITE, outcome_counts
 from rooktally.operators.columns import select_once
 from rooktally.operators.ordering import SLICE, sliced
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
 from rooktally.sources.scratch import materialize, measuring
 
 
@@ -24,26 +24,27 @@ def miscounted_games(games: DataFrame) -> DataFrame:
 def move_frequencies(games: DataFrame) -> DataFrame:
     """``(color, move, occurrences, games, avg_ply)``: how often and how early each move is played.
 
-    A side's moves are followed by its distinct moves, which count the games. That way one partial
-    aggregate does it all, where counting distinct games would shuffle every move played.
+    A game counts where a side plays the move for the first time. That way one partial aggregate
+    does it all, where counting distinct games would shuffle every move played.
     """
-
-    def side(color: str, parity: int) -> Column:
-        played = F.filter("plies", lambda _, i: i % 2 == parity)
-        return F.struct(F.lit(color).alias("color"), played.alias("played"))
-
-    entries = F.posexplode(F.concat("played", F.array_distinct("played"))).alias("index", "move")
-    is_occurrence = F.col("index") < F.col("count")
-    ply_no = 2 * F.col("index") + F.when(F.col("color") == WHITE, 1).otherwise(2)
+    by_white = F.col("index") % 2 == 0
+    own_plies = F.when(by_white, F.col("white_plies")).otherwise(F.col("black_plies"))
+    is_first = F.array_position(own_plies, F.col("move")) == F.shiftright("index", 1) + 1
+    sides = {
+        "white_plies": F.filter("plies", lambda _, index: index % 2 == 0),
+        "black_plies": F.filter("plies", lambda _, index: index % 2 == 1),
+    }
     return (
         games.select(plies(F.col("moves")).alias("plies"))
-        .select(F.inline(F.array(side(WHITE, 0), side(BLACK, 1))))
-        .select("color", F.size("played").alias("count"), entries)
-        .groupBy("color", "move")
+        .withColumns(sides)
+        # A plain explode would make Catalyst parse the text again, to filter out empty games.
+        .select(*sides, F.posexplode_outer("plies").alias("index", "move"))
+        .where(F.col("move").isNotNull())
+        .groupBy(F.when(by_white, WHITE).otherwise(BLACK).alias("color"), "move")
         .agg(
-            F.count_if(is_occurrence).alias("occurrences"),
-            F.count_if(~is_occurrence).alias("games"),
-            F.avg(F.when(is_occurrence, ply_no)).alias("avg_ply"),
+            F.count("*").alias("occurrences"),
+            F.count_if(is_first).alias("games"),
+            F.avg(F.col("index") + 1).alias("avg_ply"),
         )
     )
 
@@ -61,7 +62,7 @@ def _with_every_start(lines: DataFrame, line: str) -> DataFrame:
 
 
 def opening_tree(games: DataFrame, min_games: int = 5) -> DataFrame:
-    """Every starting ``line`` of any ``depth`` that at least ``min_games`` follow, with its results.
+    """Every starting ``line`` of any ``depth`` that ``min_games`` or more follow, with results.
 
     Counting every start of every game would be quadratic in a game's length, and nearly all of them
     occur once. But in sorted order, games with a common start are neighbors. So each game is first
@@ -121,12 +122,9 @@ def classify_openings(games: DataFrame, openings: DataFrame) -> DataFrame:
     for bit in reversed(range(deepest.bit_length())):
         depth = F.col("_depth") + (1 << bit)
         probe = F.when(F.size("_plies") >= depth, F.array_join(F.slice("_plies", 1, depth), " "))
-        probed = skew_join(matched.withColumn("_probe", probe), starts, "_probe", "_start", "left")
+        probed = look_up(matched.withColumn("_probe", probe), "_probe", starts, "left")
         matched = probed.withColumns(
-            {
-                "_depth": F.when(F.col("_start").isNotNull(), depth).otherwise(F.col("_depth")),
-                "_best": F.coalesce("_opening", "_best"),
-            }
+            {"_depth": F.coalesce("_reached", "_depth"), "_best": F.coalesce("_opening", "_best")}
         ).select(*matched.columns)
     best = F.col("_best")
     return matched.select(
@@ -135,15 +133,18 @@ def classify_openings(games: DataFrame, openings: DataFrame) -> DataFrame:
 
 
 def _opening_starts(openings: DataFrame) -> tuple[DataFrame, int]:
-    """Every start of an opening with the longest opening that it completes, and the most plies."""
+    """The lookup table of :func:`classify_openings`, and the most plies that an opening has.
+
+    It has each start of an opening, with its depth and the longest opening that it completes.
+    """
     lines = openings.dropna(subset="plies").groupBy("plies").agg(F.min("eco").alias("eco"))
     completed = F.when(F.col("eco").isNotNull(), F.struct("eco", "depth"))
     so_far = F.last(completed, ignorenulls=True).over(Window.partitionBy("plies").orderBy("depth"))
     starts = (
         _with_every_start(lines.select("plies"), "plies")
         .join(lines.toDF("start", "eco"), "start", "left")
-        .select(F.col("start").alias("_start"), so_far.alias("_opening"), "depth")
+        .select("start", F.col("depth").alias("_reached"), so_far.alias("_opening"))
         .distinct()
     )
-    starts, measured = measuring(materialize, starts, deepest=F.max("depth"))
-    return starts.drop("depth"), measured["deepest"] or 0
+    starts, measured = measuring(materialize, starts, deepest=F.max("_reached"))
+    return starts, measured["deepest"] or 0

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rooktally.chess.sides import contested, finished
 from rooktally.functions.results import DRAW, WHITE
-from rooktally.operators import graph
+from rooktally.graphs.groups import communities, connected_components
+from rooktally.graphs.paths import distances, three_cycles
+from rooktally.graphs.rank import page_rank
 from rooktally.operators.aggregates import count_by
 from rooktally.sources.scratch import materialize
 
@@ -35,7 +37,7 @@ def _loser_to_winner(games: DataFrame) -> DataFrame:
 
 def win_cycles(games: DataFrame) -> DataFrame:
     """Trios in which ``player_a`` beat ``player_b``, who beat ``player_c``, who beat the first."""
-    cycles = graph.three_cycles(_victories(games).toDF("source", "target"))
+    cycles = three_cycles(_victories(games).toDF("source", "target"))
     return cycles.toDF("player_a", "player_b", "player_c")
 
 
@@ -44,7 +46,7 @@ def win_rank(games: DataFrame) -> DataFrame:
     links = _loser_to_winner(games)
     ends = links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight)")
     totals = ends.toDF("vertex", "wins", "losses").groupBy("vertex").sum("wins", "losses")
-    return totals.join(graph.page_rank(links), "vertex").toDF("player", "wins", "losses", "score")
+    return totals.join(page_rank(links), "vertex").toDF("player", "wins", "losses", "score")
 
 
 def win_distances(games: DataFrame) -> DataFrame:
@@ -52,15 +54,15 @@ def win_distances(games: DataFrame) -> DataFrame:
     links = _loser_to_winner(games)
     wins = links.groupBy(F.col("target").alias("vertex")).agg(F.sum("weight").alias("wins"))
     champion = wins.orderBy(F.desc("wins"), "vertex").limit(1)
-    return graph.distances(links.drop("weight"), champion).withColumnRenamed("vertex", "player")
+    return distances(links.drop("weight"), champion).withColumnRenamed("vertex", "player")
 
 
 def opponent_components(games: DataFrame) -> DataFrame:
     """``(player, component, component_size)``: who is connected by any chain of games."""
-    components = graph.connected_components(_meetings(games))
+    components = connected_components(_meetings(games))
     return components.toDF("player", "component", "component_size")
 
 
 def player_communities(games: DataFrame) -> DataFrame:
     """``(player, opponents, community)``: groups of players who mostly play among themselves."""
-    return graph.communities(_meetings(games)).toDF("player", "opponents", "community")
+    return communities(_meetings(games)).toDF("player", "opponents", "community")

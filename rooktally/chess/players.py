@@ -29,10 +29,10 @@ def head_to_head(games: DataFrame) -> DataFrame:
     """The record of every pair who met, over both colors. ``player_a`` is the lesser name."""
     result = F.col("outcome")
     color_of_a = F.when(F.col("white") < F.col("black"), WHITE).otherwise(BLACK)
-    pair = F.least("white", "black").alias("player_a"), F.greatest("white", "black").alias("player_b")
+    lesser, greater = F.least("white", "black"), F.greatest("white", "black")
     return (
         finished(contested(games))
-        .groupBy(*pair)
+        .groupBy(lesser.alias("player_a"), greater.alias("player_b"))
         .agg(
             F.count_if(result == color_of_a).alias("a_wins"),
             F.count_if((result != color_of_a) & (result != DRAW)).alias("b_wins"),
@@ -220,7 +220,10 @@ def active_players(games: DataFrame, sketch_bits: int = 14) -> DataFrame:
     months = (
         games.where(F.col("played_at").isNotNull())
         .groupBy(played_month())
-        .agg(F.count("*").alias("games"), F.hll_union(sketch("white"), sketch("black")).alias("names"))
+        .agg(
+            F.count("*").alias("games"),
+            F.hll_union(sketch("white"), sketch("black")).alias("names"),
+        )
     )
     # This window has no partition, but it sees only one row per month.
     so_far = F.hll_union_agg("names").over(Window.orderBy("played_month"))

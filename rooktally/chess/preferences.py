@@ -12,7 +12,7 @@ from rooktally.functions.linear import weighted_sum
 from rooktally.operators.aggregates import count_by
 from rooktally.operators.ordering import rank_within, top_within
 from rooktally.operators.shares import with_share_of_group, with_share_of_total
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
 from rooktally.sources.scratch import checkpoint, materialize
 
 VOLUMES = "ABCDE"
@@ -23,7 +23,7 @@ _SHARES = [f"share_{volume.lower()}" for volume in VOLUMES]
 _ALL_VOLUMES = "all"
 
 
-def cluster_players(games: DataFrame, min_games: int = 10, max_rounds: int = 30) -> DataFrame:
+def cluster_players(games: DataFrame, min_games: int = 10, max_steps: int = 30) -> DataFrame:
     """Each regular player's ``games``, share of each volume, and ``cluster_id`` from 0 to 4.
 
     This is k-means, started from the five pure tastes. Unlike a random start, that gives the same
@@ -41,7 +41,7 @@ def cluster_players(games: DataFrame, min_games: int = 10, max_rounds: int = 30)
     )
 
     centers = np.eye(len(VOLUMES))
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         previous = centers.copy()
         for cluster_id, *mean in players.groupBy(_nearest(previous)).avg(*_SHARES).collect():
             centers[cluster_id] = mean
@@ -75,26 +75,22 @@ def recommend_openings(
     """
     earlier = games.where(F.col("white").isNotNull() & (F.col("played_at") < F.lit(cutoff)))
     counts = count_by(earlier.withColumnRenamed("white", "player"), ["player", "eco"], "games")
-    tried = materialize(skew_join(counts, openings.select("eco").toDF("code"), "eco", "code", "semi"))
+    tried = materialize(look_up(counts, "eco", openings.select("eco"), "semi"))
 
-    shelves = F.explode(F.array(F.substring("eco", 1, 1), F.lit(_ALL_VOLUMES))).alias("shelf")
+    # However many of a shelf's top places a player has tried, `count` more places are untried.
     regulars = tried.groupBy("player").agg(F.sum("games").alias("total"))
     places = F.sequence(F.lit(1), F.size("tried") + count)
     wanted = (
-        tried.join(regulars.where(F.col("total") >= min_games), "player", "semi")
-        .select("*", shelves)
+        _on_shelves(tried.join(regulars.where(F.col("total") >= min_games), "player", "semi"))
         .groupBy("player", "shelf")
         .agg(F.sum("games").alias("games"), F.collect_list("eco").alias("tried"))
         .withColumn("place", F.explode(places))
-        .withColumn("slot", F.struct("shelf", "place"))
+        .withColumn("slot", F.concat_ws(" ", "shelf", "place"))
     )
-    offered = rank_within(
-        _popularity(tried, openings).select("*", shelves), ["shelf"], [F.desc("fans"), "eco"], "place"
-    ).select(F.struct("shelf", "place").alias("offered_slot"), "eco", "in_volume", "overall")
 
     taste = F.when(F.col("shelf") != _ALL_VOLUMES, F.col("games") * F.col("in_volume")).otherwise(0)
     scores = (
-        skew_join(wanted, materialize(offered), "slot", "offered_slot")
+        look_up(wanted, "slot", _offers(tried, openings))
         .where(~F.array_contains("tried", F.col("eco")))
         .groupBy("player", "eco")
         .agg(F.max(taste + prior_games * F.col("overall")).alias("score"))
@@ -103,8 +99,19 @@ def recommend_openings(
     return best.select("player", "position", "eco")
 
 
-def _popularity(tried: DataFrame, openings: DataFrame) -> DataFrame:
-    """Each opening's ``fans``, one more than tried it, and its share ``in_volume`` and ``overall``."""
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    """Each row twice: on the ``shelf`` of its opening's volume, and on that of all volumes."""
+    shelves = F.array(F.substring("eco", 1, 1), F.lit(_ALL_VOLUMES))
+    return rows.withColumn("shelf", F.explode(shelves))
+
+
+def _offers(tried: DataFrame, openings: DataFrame) -> DataFrame:
+    """The opening at each ``slot`` of each shelf, with its popularity ``in_volume`` and overall."""
+    # Every opening gets one fan more than it has, so that unplayed ones can be offered too.
     fans = count_by(tried.select("eco").union(openings.select("eco")), ["eco"], "fans")
-    shares = with_share_of_total(fans, "fans", "overall").withColumn("volume", F.substring("eco", 1, 1))
-    return with_share_of_group(shares, ["volume"], "fans", "in_volume")
+    volumes = fans.withColumn("volume", F.substring("eco", 1, 1))
+    shares = with_share_of_group(volumes, ["volume"], "fans", "in_volume")
+    shelved = _on_shelves(with_share_of_total(shares, "fans", "overall"))
+    placed = rank_within(shelved, ["shelf"], [F.desc("fans"), "eco"], "place")
+    slot = F.concat_ws(" ", "shelf", "place").alias("slot")
+    return materialize(placed.select(slot, "eco", "in_volume", "overall"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooktally.chess.sides import by_side, contested, finished, own, played_month, points
 from rooktally.functions.results import BLACK, WHITE
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
 from rooktally.sources.scratch import materialize, measuring
 
 # Elo's system: everyone's first rating, the lead that makes for odds of ten to one, the most that
@@ -45,9 +45,8 @@ def _rated_sides(pairings: DataFrame, ratings: DataFrame | None, default: float)
         if ratings is None:
             rated = rated.withColumn(name, F.lit(default))
         else:
-            values = ratings.toDF("_player", name)
-            rated = skew_join(rated, values, side, "_player", "left", sample_from=pairings)
-            rated = rated.drop("_player").fillna(default, name)
+            rated = look_up(rated, side, ratings.toDF("player", name), "left", sample_from=pairings)
+            rated = rated.fillna(default, name)
     return by_side(rated).select(
         "player",
         "games",
@@ -88,13 +87,13 @@ def elo_by_month(games: DataFrame) -> DataFrame:
     return ratings
 
 
-def strengths(games: DataFrame, tolerance: float = 0.019, max_rounds: int = 500) -> DataFrame:
+def strengths(games: DataFrame, tolerance: float = 0.019, max_steps: int = 500) -> DataFrame:
     """``(player, games, points, strength)`` in the model of Bradley and Terry.
 
-    Strength s expects s / (s + t) points from a game against strength t. Two imaginary draws against
-    strength 1 keep unbeaten and winless players finite. The fit ends when every player's expected
-    points are within ``tolerance`` of their true ones, relatively. It uses the fixed-point iteration
-    of Newman (2023), which needs far fewer rounds than the classic one.
+    Strength s expects s / (s + t) points from a game against strength t. Two imaginary draws
+    against strength 1 keep unbeaten and winless players finite. The fit ends when every player's
+    expected points are within ``tolerance`` of their true ones, relatively. It uses the fixed-point
+    iteration of Newman (2023), which needs far fewer steps than the classic one.
     """
     pairings = materialize(_pairings(games))
 
@@ -114,10 +113,10 @@ def strengths(games: DataFrame, tolerance: float = 0.019, max_rounds: int = 500)
     ]
 
     guesses = None
-    for _ in range(max_rounds):
+    for _ in range(max_steps):
         fit = _rated_sides(pairings, guesses, 1.0).groupBy("player").agg(*columns)
         fit, measured = measuring(materialize, fit, worst=F.max("error"))
         if (measured["worst"] or 0.0) <= tolerance:
             return fit.select("player", "games", "points", "strength")
         guesses = fit.select("player", "next_strength")
-    raise RuntimeError(f"the strengths did not settle within {max_rounds} iterations")
+    raise RuntimeError(f"the strengths did not settle within {max_steps} steps")

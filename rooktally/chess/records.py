@@ -74,7 +74,7 @@ def with_problems(records: DataFrame) -> DataFrame:
 
 
 def strong_human_games(records: DataFrame, min_elo: int) -> DataFrame:
-    """The whole games in which both players are rated ``min_elo`` or more and neither is a computer.
+    """The whole games in which both players are human and rated ``min_elo`` or more.
 
     Their text loses its trailing line ends and is otherwise unchanged.
     """

@@ -38,8 +38,12 @@ def count_outcomes(
 def outcome_summary(counts: DataFrame) -> DataFrame:
     """``(position, outcome, games, share, share_text)``: three rows, or none without any game."""
     entries = [
-        F.struct(F.lit(i).alias("position"), F.lit(label).alias("outcome"), F.col(label).alias("games"))
-        for i, label in enumerate(RESULT_PREFIXES, start=1)
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(label).alias("outcome"),
+            F.col(label).alias("games"),
+        )
+        for position, label in enumerate(RESULT_PREFIXES, start=1)
     ]
     games, total = F.col("games"), F.col("total")
     return (
@@ -57,9 +61,11 @@ def outcome_line() -> Column:
 
 
 def archived_results(records: DataFrame, unfinished: Unfinished = "draw") -> DataFrame:
-    """``(player, color, outcome)`` for both sides of each ``record`` with White, Black and Result."""
-    tags = [pgn.tag(F.col("record"), name).alias(name.lower()) for name in ("White", "Black", "Result")]
-    return player_results(select_once(records, *tags), unfinished).select("player", "color", "outcome")
+    """``(player, color, outcome)`` for both sides of each ``record`` with names and a result."""
+    record = F.col("record")
+    tags = [pgn.tag(record, name).alias(name.lower()) for name in ("White", "Black", "Result")]
+    results = player_results(select_once(records, *tags), unfinished)
+    return results.select("player", "color", "outcome")
 
 
 def count_player_outcomes(records: DataFrame, unfinished: Unfinished = "draw") -> DataFrame:

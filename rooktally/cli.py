@@ -130,7 +130,8 @@ def stream(
 ) -> None:
     """Keep a table current from a dataset's arriving files. Without an interval, stop when done."""
     source, start = _choose(_STREAMS, name)
-    start(stream_table(spark, data_dir, source), Destination(table, interval)).query.awaitTermination()
+    live = start(stream_table(spark, data_dir, source), Destination(table, interval))
+    live.query.awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

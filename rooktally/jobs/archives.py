@@ -29,7 +29,7 @@ def store_games(deliveries: DataFrame, table: StoredTable) -> int:
 
 
 class Validation(NamedTuple):
-    """All records of the deliveries, as ``(file_id, record_no, record, problems)``, in two parts."""
+    """All delivered records, as ``(file_id, record_no, record, problems)``, in two parts."""
 
     sound: DataFrame
     faulty: DataFrame
@@ -77,7 +77,5 @@ def merge_games(deliveries: DataFrame, table: StoredTable) -> DataFrame:
     latest = latest_per_key(records.where(F.col("game_no").isNotNull()), ["game_no"], order)
     games = parse_games(latest).withColumn("loaded_at", F.col("arrived_at"))
     changes = materialize(games.select(*before.columns))
-    merge(table, changes, "game_no")
-
-    known = before.select("game_no", F.lit("updated").alias("merge_action")).distinct()
-    return changes.select("game_no").join(known, "game_no", "left").fillna("inserted")
+    updated = merge(table, changes, "game_no").withColumn("merge_action", F.lit("updated"))
+    return changes.select("game_no").join(updated, "game_no", "left").fillna("inserted")

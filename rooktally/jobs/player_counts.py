@@ -34,9 +34,10 @@ def refresh_player_counts(deliveries: DataFrame, folder: str) -> DataFrame:
     if previous:
         results = results.unionByName(_read_version(spark, previous))
     counts = results.groupBy(*_KEY).agg(F.sum("games").alias("games"))
+    lines = counts.select(count_text(F.concat_ws(" ", *_KEY), F.col("games")))
 
     with versions.adding("refresh") as path:
-        counts.select(count_text(F.concat_ws(" ", *_KEY), F.col("games"))).write.text(f"{path}/counts")
+        lines.write.text(f"{path}/counts")
         counted.union(fresh.select("file_id")).write.parquet(f"{path}/deliveries")
     return _read_version(spark, path)
 

@@ -18,7 +18,7 @@ from rooktally.functions.pgn import tag_lines
 from rooktally.sources.archives import read_records
 from rooktally.sources.folders import exists, require_apart, touch
 from rooktally.sources.scratch import checkpoint
-from rooktally.sources.text import read_lines, write_lines
+from rooktally.sources.text import keep_leading_mark, read_lines, write_lines
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,14 @@ class Report:
     line: Callable[[], Column]
     only_tag: str | None = None
 
+    def rows(self, records: DataFrame) -> DataFrame:
+        """The report on ``records``."""
+        return self.summarize(self.count(records))
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the report's ``rows`` as text."""
+        write_lines(rows, keep_leading_mark(self.line()), folder)
+
 
 OUTCOME_SUMMARY = Report(
     "outcome_summary",
@@ -66,8 +74,8 @@ def write_report(
         records = lines.where(F.col("record").startswith(f"[{report.only_tag} "))
     else:
         records = read_records(spark, input_folder)
-    rows = checkpoint(report.summarize(report.count(records)))
-    write_lines(rows, report.line(), output_folder)
+    rows = checkpoint(report.rows(records))
+    report.write(rows, output_folder)
     return rows
 
 
@@ -85,13 +93,13 @@ def write_all_reports(spark: SparkSession, input_folder: str, output_folder: str
         essentials = tag_lines(F.col("record"), reports.REPORT_TAGS).alias("record")
         records = checkpoint(read_records(spark, input_folder).select(essentials))
         for report in missing:
-            write_lines(report.summarize(report.count(records)), report.line(), folders[report])
+            report.write(report.rows(records), folders[report])
             touch(spark, f"{folders[report]}/{marker}")
     written = [
         read_lines(spark, folder).select(F.lit(report.name).alias("report"), "line")
         for report, folder in folders.items()
     ]
-    return reduce(DataFrame.union, written)
+    return reduce(DataFrame.union, written).where(F.col("line") != "")
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:

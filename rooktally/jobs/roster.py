@@ -16,8 +16,8 @@ ROSTER_TYPES = ("string", "string", "int", "string")
 def apply_roster(lines: DataFrame, players: StoredTable) -> None:
     """Apply ``handle,country,rating,about`` lines to the stored ``players``.
 
-    ``lines`` has ``line_id`` and ``line``, and the last valid line of a handle wins. New handles are
-    added. Invalid lines, those with an empty handle included, go to the table's quarantine.
+    ``lines`` has ``line_id`` and ``line``, and the last valid line of a handle wins. New handles
+    are added. Invalid lines, those with an empty handle included, go to the table's quarantine.
     """
     schema = declare_schema(len(ROSTER_NAMES), ROSTER_TYPES, ROSTER_NAMES)
     parsed = DelimitedLines(split_lines(lines), schema, required=("handle",))

@@ -11,14 +11,19 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rooktally.sources.folders import qualified
 from rooktally.sources.scratch import checkpoint, materialize
 
-_STORED = pa.schema(
-    {"file_name": pa.string(), "file_id": pa.int64(), "size_bytes": pa.int64(), "skipped": pa.int64()}
+_STORED_FILE = (
+    StructType()
+    .add("file_name", "string")
+    .add("file_id", "long")
+    .add("size_bytes", "long")
+    .add("skipped", "long")
 )
-_STORED_COLUMNS = "file_name string, file_id bigint, size_bytes bigint, skipped bigint"
 
 _MAX_NAME_LENGTH = 200
 
@@ -43,11 +48,12 @@ def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
     )
     chosen = arrived.select("file_id", "content").join(firsts, "file_id")
     store = _file_storer(qualified(deliveries.sparkSession, store_folder))
-    return checkpoint(chosen.mapInArrow(store, _STORED_COLUMNS))
+    return checkpoint(chosen.mapInArrow(store, _STORED_FILE))
 
 
 def _file_storer(store_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that stores deliveries. It is self-contained, so workers need only ``pyarrow``."""
+    schema = to_arrow_schema(_STORED_FILE)
     scheme, _, location = store_uri.partition(":")
     arrow_uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
 
@@ -86,6 +92,6 @@ def _file_storer(store_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             }
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([store_one(row) for row in batch.to_pylist()], _STORED)
+            yield pa.RecordBatch.from_pylist([store_one(row) for row in batch.to_pylist()], schema)
 
     return store

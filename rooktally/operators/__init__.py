@@ -1 +1 @@
-"""General DataFrame operators: selections, aggregates, joins, sorts, sketches and graphs."""
+"""General DataFrame operators: selections, aggregates, joins, sorts and sketches."""

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import IntegralType, LongType, NumericType, StructField
 
 from rooktally.functions.ratios import truncated_quotient
 from rooktally.operators.columns import ColumnRef, field_of
@@ -45,17 +45,27 @@ def _apply(function: str, field: StructField) -> Column:
         raise ValueError(f"unknown aggregate {function!r}; use one of {', '.join(_FUNCTIONS)}")
     if function != "count" and not isinstance(field.dataType, NumericType):
         raise TypeError(f"{field.simpleString()} can only be counted, {function} needs numbers")
+    if function == "avg" and isinstance(field.dataType, LongType):
+        wide_sum = F.sum(F.col(field.name).cast("decimal(28, 0)"))
+        return truncated_quotient(wide_sum, F.count(field.name))
     if function == "avg" and isinstance(field.dataType, IntegralType):
         return integer_mean(F.col(field.name)).cast(field.dataType)
     return _FUNCTIONS[function](field.name)
 
 
 def integer_mean(values: Column) -> Column:
-    """The mean of integers, truncated toward zero.
+    """The exact mean of 32-bit integers, truncated toward zero.
 
-    The sum is kept as a decimal: a few billion large values pass 64 bits though their mean fits.
+    The sum of a few billion of them can pass 64 bits, and a decimal sum is much slower. So the two
+    16-bit halves are summed apart, and then divided like the two digits of a long division.
     """
-    return truncated_quotient(F.sum(values.cast("decimal(20, 0)")), F.count(values))
+    count = F.nullif(F.count(values), F.lit(0))
+    high, low = F.sum(F.shiftright(values, 16)), F.sum(values.bitwiseAND(0xFFFF))
+    rest = F.shiftleft(high % count, 16) + low
+    remainder = F.pmod(rest, count)
+    high_digit = F.call_function("div", high, count)
+    floor = F.shiftleft(high_digit, 16) + F.call_function("div", rest - remainder, count)
+    return F.when((floor < 0) & (remainder > 0), floor + 1).otherwise(floor)
 
 
 def count_by(rows: DataFrame, keys: Sequence[ColumnRef], name: str = "row_count") -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator
 from rooktally.operators.relational import Predicate, condition
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
+from rooktally.sources.scratch import materialize, measuring
 from rooktally.sources.tables import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -44,15 +45,25 @@ def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame)
     return _keep_only(table, rows, _without_keys(rows, columns, keys))
 
 
-def merge(table: StoredTable, changes: DataFrame, key: str) -> None:
+def merge(table: StoredTable, changes: DataFrame, key: str) -> DataFrame:
     """Let ``changes`` take the place of all rows with the same ``key``, and add its new keys.
 
-    ``changes`` has the table's columns and is read more than once, so materialize it if it is
-    costly. Merging the same changes again leaves the same rows.
+    Returns the keys that were replaced. They are found first, from the key columns alone: usually
+    they are few enough to be broadcast, so that the table's rows need no shuffle. If there are
+    none, the changes are simply appended.
+
+    ``changes`` has the table's columns and is read twice, so materialize it if it is costly.
+    Merging the same changes again leaves the same rows.
     """
     rows = table.read()
     changes = _conformed(changes, rows)
-    table.replace(_without_keys(rows, [key], changes.select(key)).union(changes))
+    shared_keys = rows.select(key).distinct().join(changes.select(key).distinct(), key)
+    replaced, measured = measuring(materialize, shared_keys, keys=F.count("*"))
+    if measured["keys"]:
+        table.replace(_without_keys(rows, [key], replaced).union(changes))
+    else:
+        table.append(changes)
+    return replaced
 
 
 def upsert(table: StoredTable, updates: DataFrame, key: str) -> None:
@@ -96,9 +107,8 @@ def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _without_keys(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
-    unwanted = keys.toDF("_key").distinct()
     survivors = rows
     for column in columns:
         checked_operator(rows.schema[column].dataType, "=", keys.schema[0].dataType)
-        survivors = skew_join(survivors, unwanted, column, "_key", "anti", sample_from=rows)
+        survivors = look_up(survivors, column, keys.distinct(), "anti", sample_from=rows)
     return survivors

@@ -67,12 +67,14 @@ def block_join(
     # A cell is small in bytes and large in work, so adaptive execution must not merge the cells.
     cell = ["_stripe", "_block"]
     visits, blocks = (side.repartition(grid * grid, *cell) for side in (visits, blocks))
-    return visits.join(blocks, cell).where(compare(F.col(left_key), op, F.col(right_key))).drop(*cell)
+    candidates = visits.join(blocks, cell).drop(*cell)
+    return candidates.where(compare(F.col(left_key), op, F.col(right_key)))
 
 
 def _block_cuts(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """One row with the sorted array of the keys that divide ``rows`` into blocks of equal size."""
-    sample = rows.select(key).orderBy(F.rand(seed=0)).limit(blocks * _SAMPLED_KEYS_PER_BLOCK)
+    wanted = blocks * _SAMPLED_KEYS_PER_BLOCK
+    sample = rows.select(key).sample(wanted / max(rows.count(), wanted), seed=0)
     keys = F.col("keys")
     cuts = [F.get(keys, (F.size(keys) * i / blocks).cast("int")) for i in range(1, blocks)]
     ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
@@ -111,4 +113,5 @@ def summarize_matches(
         [key_order, tie_order],
         {name: Running(function, name) for name, (function, _) in summaries.items()},
     ).rows
-    return merged.where(F.col("_is_left") & (F.col("matches") > 0)).select(*left.columns, *summaries)
+    matched = merged.where(F.col("_is_left") & (F.col("matches") > 0))
+    return matched.select(*left.columns, *summaries)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator
 from rooktally.operators.ordering import Running, with_running_totals
-from rooktally.sources.scratch import materialize, measuring
+from rooktally.operators.sizing import is_small
+from rooktally.sources.scratch import materialize
 
 # At sampling rate p, the estimate of J pairs has a variance of at most 0.162 * J / p**2, however
 # the keys are distributed. Demanding this value of J * p**2 keeps its standard error under 1.3%.
@@ -20,6 +21,7 @@ _REQUIRED_EVIDENCE = 1_000
 # Beyond these, sampling saves too little, or its keys are too many to broadcast.
 _MAX_RATE = 0.1
 _MAX_SAMPLED_KEYS = 20_000_000
+_MAX_SAMPLE_BYTES = 512 << 20
 
 
 def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -98,9 +100,8 @@ def _sampled_pairs(
 ) -> DataFrame | None:
     """The scaled ``pairs`` of each sampled key, or ``None`` if the sample is too large."""
     sides = [left.select(left_key).toDF("key"), right.select(right_key).toDF("key")]
-    sample = sides[0].union(sides[1]).sample(rate, seed=0).dropna().distinct()
-    sample, measured = measuring(materialize, sample, keys=F.count("*"))
-    if measured["keys"] > _MAX_SAMPLED_KEYS:
+    sample = materialize(sides[0].union(sides[1]).sample(rate, seed=0).dropna().distinct())
+    if not is_small(sample, _MAX_SAMPLED_KEYS, _MAX_SAMPLE_BYTES):
         return None
     left, right = (side.join(F.broadcast(sample), "key", "semi") for side in sides)
     left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")

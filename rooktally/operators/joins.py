@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator, compare
 from rooktally.operators.columns import ColumnRef, position_of, unique_names
-from rooktally.operators.inequality import block_join
+from rooktally.operators.inequality import INEQUALITIES, block_join
 from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import skew_join
-from rooktally.operators.substring import anchored_join, substring_join
+from rooktally.operators.substring import piecewise_join, substring_join
 
 STRATEGIES = ("auto", "broadcast", "block", "merge", "hash")
 
 _SHUFFLE_HINTS = {"merge": "merge", "hash": "shuffle_hash"}
 
-# The most right rows that are broadcast: for a hash table, and for a loop over them per left row.
+# The most rows that are broadcast: for a hash table, and for a loop over them per other row.
 MAX_HASHED_ROWS = 1_000_000
 MAX_LOOPED_ROWS = 2_000
 
@@ -39,8 +39,8 @@ def join(
     All strategies give the same rows:
 
     * ``auto`` chooses by the operator and the size of the inputs.
-    * ``broadcast`` copies the right side to every task, which loops over it or looks keys up in it.
-      A right side that is too large for this is joined in blocks.
+    * ``broadcast`` copies a small side to every task, which loops over it or looks keys up in it.
+      If neither side is small enough for this, they are joined in blocks.
     * ``block`` divides both sides, and brings together only the blocks that can match.
     * ``merge`` and ``hash`` ask for a sort-merge or shuffled hash join, and need equality.
     """
@@ -58,13 +58,16 @@ def join(
     left, right = left.toDF(*names[:width]), right.toDF(*names[width:])
     left_key, right_key = names[left_position], names[width + right_position]
 
-    loops_by_default = strategy == "auto" and op not in ("=", "like")
-    if strategy == "broadcast" or loops_by_default:
-        if is_small(right, MAX_HASHED_ROWS if op == "=" else MAX_LOOPED_ROWS):
-            return left.join(F.broadcast(right), compare(F.col(left_key), op, F.col(right_key)))
+    if strategy == "broadcast" or (strategy == "auto" and op in INEQUALITIES):
+        holds = compare(F.col(left_key), op, F.col(right_key))
+        max_rows = MAX_HASHED_ROWS if op == "=" else MAX_LOOPED_ROWS
+        if is_small(right, max_rows):
+            return left.join(F.broadcast(right), holds)
+        if is_small(left, max_rows):
+            return F.broadcast(left).join(right, holds)
     if op == "=":
         return skew_join(left, right, left_key, right_key, hint=_SHUFFLE_HINTS.get(strategy))
     if op == "like":
-        join_texts = substring_join if strategy == "auto" else anchored_join
+        join_texts = substring_join if strategy == "auto" else piecewise_join
         return join_texts(left, right, left_key, right_key)
     return block_join(left, right, left_key, op, right_key)

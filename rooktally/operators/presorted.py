@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.operators.sizing import shuffle_partitions
-from rooktally.operators.skew import hot_keys, salt, with_pieces
+from rooktally.operators.skew import find_hot_keys, salt
 
 _IS_HOT = "is_hot_key"
 
@@ -51,18 +50,16 @@ def store_presorted(
     """
     spark = next(iter(tables.values())).sparkSession
     buckets = buckets or shuffle_partitions(spark)
-    found = [hot for rows in tables.values() if (hot := hot_keys(rows, key)) is not None]
-    hot = reduce(DataFrame.union, found).groupBy("hot_key").max("pieces") if found else None
+    pieces = [find_hot_keys(rows, key).piece_count(key) for rows in tables.values()]
+    is_hot = F.greatest(F.lit(1), *pieces) > 1
 
     stored = []
     for name, rows in tables.items():
-        is_hot = F.col("_pieces") > 1
         # Each task gets the ordinary rows of one bucket, which then make one file.
         task = F.when(is_hot, salt(rows, buckets)).otherwise(F.pmod(F.hash(key), F.lit(buckets)))
         table = PresortedTable(spark, name, f"{folder}/{name}")
         (
-            with_pieces(rows, key, hot, "_pieces")
-            .select(*rows.columns, is_hot.cast("int").alias(_IS_HOT), task.alias("_task"))
+            rows.withColumns({_IS_HOT: is_hot.cast("int"), "_task": task})
             .repartitionById(buckets, "_task")
             .drop("_task")
             .write.partitionBy(_IS_HOT)

@@ -7,72 +7,87 @@ in a sample and salted. The sample only shapes the work: the result is exact wha
 
 from __future__ import annotations
 
-from typing import Literal
+import math
+from dataclasses import dataclass, field
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import AtomicType, DataType, NullType, VariantType
 
 from rooktally.operators.sizing import shuffle_partitions, under_broadcast_threshold
 
+SAMPLE_FRACTION = 0.01
 # A key is not divided into pieces of fewer rows than this.
 MIN_PIECE_ROWS = 5_000
 # Any further key has under 0.4% of the rows, and is left to adaptive execution.
 MAX_HOT_KEYS = 256
-
-SAMPLE_FRACTION = 0.01
 # Pieces land on tasks by hash. Making them smaller than a task evens out the collisions.
-_PIECES_PER_TASK = 4
+PIECES_PER_TASK = 4
 
 
-def salt(rows: DataFrame, pieces: Column | int) -> Column:
-    """A number below ``pieces`` that spreads the rows of one key, exact copies included.
+@dataclass(frozen=True)
+class HotKeys:
+    """Key values, possibly null, each with the number of pieces that its rows are divided into."""
 
-    Unlike a random number, it is the same when a lost task runs again, so no row is lost or
-    doubled between the old and the new shuffle output.
-    """
-    hashable = [
-        rows[i]
-        for i, field in enumerate(rows.schema)
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(pieces)).cast("int")
+    pieces: list[tuple[Any, int]] = field(default_factory=list)
+    key_type: DataType = field(default_factory=NullType)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def piece_count(self, key: str) -> Column:
+        """The number of pieces for each row's value in the column ``key``: 1 unless it is hot."""
+        if not self:
+            return F.lit(1)
+        column = F.col(key)
+        values = [F.lit(value).cast(self.key_type) for value, _ in self.pieces]
+        counts = [F.when(column.eqNullSafe(v), count) for v, (_, count) in zip(values, self.pieces)]
+        # One set lookup spares most rows the comparisons with each value.
+        may_be_hot = column.isNull() | column.isin(values)
+        return F.when(may_be_hot, F.coalesce(*counts, F.lit(1))).otherwise(1)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """``(hot_key, pieces)`` for the keys that outgrow a piece of a task, or ``None`` if none does.
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of ``key`` that outgrow a piece of a task, judging by a sample.
 
-    Null can be such a key. There are at most ``MAX_HOT_KEYS``, so they can be broadcast.
+    Keys of nested types are left to adaptive execution.
     """
-    spark = rows.sparkSession
-    sampled = F.col("sampled")
+    key_type = rows.schema[key].dataType
+    if not _is_plain(key_type):
+        return HotKeys()
     min_piece = MIN_PIECE_ROWS * SAMPLE_FRACTION
-    # The total's row has a null key, which Arrow takes only if nested fields can be null as well.
-    nullable_key = F.col(key).cast(rows.schema.toNullable()[key].dataType)
-    sample = rows.select(nullable_key.alias("hot_key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = (
-        sample.rollup("hot_key")
-        .agg(F.count("*").alias("sampled"), F.grouping_id().alias("is_total"))
-        .where(sampled > min_piece)
-        .orderBy(F.desc("is_total"), F.desc(sampled))
-        .limit(1 + MAX_HOT_KEYS)
-        .toArrow()
+    counts = (
+        rows.select(F.col(key).alias("value"))
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup("value")
+        .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+        .where(F.col("rows") > min_piece)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    total, top = (*largest["sampled"].to_pylist(), 0, 0)[:2]
-    piece = max(total / (_PIECES_PER_TASK * shuffle_partitions(spark)), min_piece)
-    if top <= piece:
-        return None
-    hot = spark.createDataFrame(largest.slice(1)).where(sampled > piece)
-    return hot.select("hot_key", F.ceil(sampled / piece).cast("int").alias("pieces"))
+    if not counts:
+        return HotKeys()
+    total, *largest = counts
+    piece = max(total.rows / (PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), min_piece)
+    hot = [(row.value, math.ceil(row.rows / piece)) for row in largest if row.rows > piece]
+    return HotKeys(hot, key_type)
 
 
-def with_pieces(rows: DataFrame, key: str, hot: DataFrame | None, name: str) -> DataFrame:
-    """Add the number of pieces that each row's key is divided into, which is 1 for most keys."""
-    if hot is None:
-        return rows.withColumn(name, F.lit(1))
-    lookup = F.broadcast(hot.toDF("_hot_key", name))
-    matched = rows.join(lookup, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return matched.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")
+def _is_plain(data_type: DataType) -> bool:
+    return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)
+
+
+def salt(rows: DataFrame, pieces: Column | int) -> Column:
+    """A number below ``pieces`` that spreads the rows of one key, exact copies included.
+
+    Unlike a random number, it is the same when a lost task runs again, so no row is lost or
+    doubled between the old and the new shuffle output. It reads every plain column of ``rows``, so
+    drop those that are not needed first.
+    """
+    hashable = [rows[i] for i, column in enumerate(rows.schema) if _is_plain(column.dataType)]
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(pieces)).cast("int")
+    return F.when(F.lit(pieces) > 1, piece).otherwise(0)
 
 
 def every_piece(pieces: Column | int) -> Column:
@@ -88,6 +103,7 @@ def skew_join(
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     hint: str | None = None,
     sample_from: DataFrame | None = None,
+    right_is_unique: bool = False,
 ) -> DataFrame:
     """Join on equal keys. The two sides must not share a column name.
 
@@ -99,39 +115,46 @@ def skew_join(
         hint: the name of a shuffle join strategy.
         sample_from: a table with about the same ``left_key`` values as ``left``, to be sampled in
             its place. When joins are chained, this saves running the earlier ones for the sample.
+        right_is_unique: the right side has one row per key, so it need not be sampled.
     """
-    same_key = F.col(left_key) == F.col(right_key)
+    conditions = [F.col(left_key) == F.col(right_key)]
     copyable = [right, left] if how == "inner" else [right]
     if hint is None and any(map(under_broadcast_threshold, copyable)):
-        return left.join(right, same_key, how)
+        return left.join(right, conditions, how)
 
     # Null keys match nothing, and must not be copied to the pieces of the other side's nulls.
     right = right.where(F.col(right_key).isNotNull())
     if how == "inner":
         left = left.where(F.col(left_key).isNotNull())
-    left_hot = hot_keys(sample_from or left, left_key)
-    right_hot = hot_keys(right, right_key) if how == "inner" else None
-
-    helpers = []
-    if left_hot is not None:
-        left, right = _divide(left, left_key, right, right_key, left_hot, "_left_piece")
-        helpers.append("_left_piece")
-    if right_hot is not None:
-        right, left = _divide(right, right_key, left, left_key, right_hot, "_right_piece")
-        helpers.append("_right_piece")
-    same_piece = [F.col(name) == F.col(f"{name}_copy") for name in helpers]
-    joined = left.join(right.hint(hint) if hint else right, [same_key, *same_piece], how)
-    return joined.drop(*helpers, *[f"{name}_copy" for name in helpers])
-
-
-def _divide(
-    rows: DataFrame, key: str, partners: DataFrame, partner_key: str, hot: DataFrame, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row one piece number ``name``, and each partner all of them as ``<name>_copy``."""
-    pieces = F.col("_pieces")
-    rows = with_pieces(rows, key, hot, "_pieces")
-    partners = with_pieces(partners, partner_key, hot, "_pieces")
-    return (
-        rows.withColumn(name, F.when(pieces > 1, salt(rows, pieces)).otherwise(0)).drop("_pieces"),
-        partners.withColumn(f"{name}_copy", every_piece(pieces)).drop("_pieces"),
+    left_hot = find_hot_keys(left if sample_from is None else sample_from, left_key)
+    may_divide_right = how == "inner" and not right_is_unique
+    right_hot = find_hot_keys(right, right_key) if may_divide_right else HotKeys()
+
+    if left_hot:
+        left = left.withColumn("_left_piece", salt(left, left_hot.piece_count(left_key)))
+        right = right.withColumn("_for_left", every_piece(left_hot.piece_count(right_key)))
+        conditions.append(F.col("_left_piece") == F.col("_for_left"))
+    if right_hot:
+        right = right.withColumn("_right_piece", salt(right, right_hot.piece_count(right_key)))
+        left = left.withColumn("_for_right", every_piece(right_hot.piece_count(left_key)))
+        conditions.append(F.col("_right_piece") == F.col("_for_right"))
+    joined = left.join(right.hint(hint) if hint else right, conditions, how)
+    return joined.drop("_left_piece", "_for_left", "_right_piece", "_for_right")
+
+
+def look_up(
+    rows: DataFrame,
+    key: str,
+    values: DataFrame,
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`skew_join` of ``key`` with the first column of ``values``, which has no repeats.
+
+    The other columns of ``values`` are added to the rows.
+    """
+    keyed = values.toDF("_lookup_key", *values.columns[1:])
+    joined = skew_join(
+        rows, keyed, key, "_lookup_key", how, sample_from=sample_from, right_is_unique=True
     )
+    return joined.drop("_lookup_key")

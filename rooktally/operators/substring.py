@@ -7,12 +7,12 @@ The two sides must not share a column name.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import skew_join
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import materialize, measuring
 
 try:
     import ahocorasick
@@ -23,17 +23,15 @@ except ImportError:
 MAX_AUTOMATON_TERMS = 200_000
 MAX_AUTOMATON_BYTES = 8 << 20
 
-_ANCHOR_LENGTHS = (0, 1, 2, 4, 8, 16, 32, 64)
-
 
 def substring_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
     """Pair each row of ``texts`` with every row of ``terms`` whose term its text contains.
 
     A small list of terms is found in one pass over each text, with no shuffle. Larger lists, and
-    installations without ``pyahocorasick``, use :func:`anchored_join`.
+    installations without ``pyahocorasick``, use :func:`piecewise_join`.
     """
     if ahocorasick is None or not is_small(terms, MAX_AUTOMATON_TERMS, MAX_AUTOMATON_BYTES):
-        return anchored_join(texts, terms, text, term)
+        return piecewise_join(texts, terms, text, term)
     wanted = {row[0] for row in terms.select(term).dropna().collect()}
     found = _term_finder(texts, wanted)(text)
     hits = texts.where(F.col(text).isNotNull()).withColumn("_found", F.explode(found))
@@ -59,46 +57,36 @@ def _term_finder(texts: DataFrame, terms: set[str]):
     return find_terms
 
 
-def anchored_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
+def piecewise_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
     """:func:`substring_join` for any number of terms, as equality joins.
 
-    A term is indexed by its *anchor*, the longest start of it that has one of a few fixed lengths.
-    Each text offers the hashes of all its pieces of those lengths. Equal hashes give candidates,
-    which are then checked against the whole term and the whole text.
+    Each distinct text offers the hashes of all its pieces that are as long as some term. So the
+    work grows with the number of different term lengths, and not with the number of terms. Pairs
+    with equal hashes are checked against the texts themselves.
     """
     present = texts.where(F.col(text).isNotNull()).withColumn("_text_hash", F.xxhash64(text))
-    fitting = F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda length: length <= F.length("_term"))
-    anchors = materialize(
-        terms.select(F.col(term).alias("_term"))
-        .dropna()
-        .distinct()
-        .withColumn("_length", F.array_max(fitting))
-        .withColumn("_anchor", _piece_hash(_code_points(F.col("_term")), F.lit(0)))
+    wanted, measured = measuring(
+        materialize,
+        terms.select(F.col(term).alias("_term")).dropna().distinct(),
+        lengths=F.collect_set(F.octet_length("_term")),
     )
-    lengths = [row[0] for row in anchors.select("_length").distinct().collect()]
-
-    last_start = F.col("_size") - F.col("_length")
-    hashes = F.transform(F.sequence(F.lit(0), last_start), lambda i: _piece_hash(F.col("_wide"), i))
-    pieces = (
-        present.select("_text_hash", text)
+    wanted = wanted.withColumn("_term_hash", F.xxhash64(F.col("_term").cast("binary")))
+
+    # Bytes can be cut out in constant time, and UTF-8 matches only at character boundaries.
+    content, length = F.col("_bytes"), F.col("_length")
+    starts = F.sequence(F.lit(1), F.length(content) - length + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(content, start, length)))
+    pieces = materialize(
+        present.select("_text_hash", F.col(text).cast("binary"))
+        .toDF("_source", "_bytes")
         .distinct()
-        .select("_text_hash", F.length(text).alias("_size"), _code_points(F.col(text)).alias("_wide"))
-        .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(last_start >= 0)
-        .select(F.col("_text_hash").alias("_source"), F.explode(F.array_distinct(hashes)).alias("_piece"))
-    )
-    candidates = materialize(
-        skew_join(pieces, anchors, "_piece", "_anchor").select("_source", "_term").distinct()
+        .withColumn("_length", F.explode(F.lit(list(measured["lengths"])).cast("array<int>")))
+        .where(length <= F.length(content))
+        .select("_source", F.explode(F.array_distinct(hashes)).alias("_piece_hash"))
     )
+
+    found = skew_join(pieces, wanted, "_piece_hash", "_term_hash", right_is_unique=True)
+    candidates = materialize(found.select("_source", "_term").distinct())
     hits = skew_join(present, candidates, "_text_hash", "_source")
     hits = materialize(hits.where(F.col(text).contains(F.col("_term"))))
     return skew_join(hits, terms, "_term", term).select(*texts.columns, *terms.columns)
-
-
-def _code_points(text: Column) -> Column:
-    """``text`` with four bytes per character, so that a piece is cut out in constant time."""
-    return F.encode(text, "UTF-32")
-
-
-def _piece_hash(code_points: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(code_points, start * 4 + 1, F.col("_length") * 4))

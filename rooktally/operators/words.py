@@ -45,7 +45,7 @@ def rank_words(lines: DataFrame) -> DataFrame:
 
 
 def top_words(lines: DataFrame, per: str, count: int = 10) -> DataFrame:
-    """The ``count`` most frequent words for each value of ``per``, with their share of its words."""
+    """The ``count`` most frequent words for each value of ``per``, with their ``share``."""
     counts = count_words(lines, [per])
     top = top_within(counts, [per], [F.desc("occurrences"), "word"], count)
     shares = with_share_of_group(top, [per], "occurrences", whole=counts)

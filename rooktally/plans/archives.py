@@ -27,7 +27,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in a new input store once all deliveries have reached it."""
-    return stage_deliveries(read_table(spark, data_dir, "pgn_files"), scratch_folder(spark, "store"))
+    deliveries = read_table(spark, data_dir, "pgn_files")
+    return stage_deliveries(deliveries, scratch_folder(spark, "store"))
 
 
 STAGE_ARCHIVE_FILES_SQL = """

@@ -10,7 +10,7 @@ from rooktally.jobs.roster import apply_roster
 from rooktally.operators import changes
 from rooktally.operators.relational import Predicate, where
 from rooktally.operators.sizing import spread
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
 from rooktally.plans import sql_parts as sql
 from rooktally.plans.loading import ROSTER_ROWS
 from rooktally.sources.catalog import scan
@@ -20,7 +20,8 @@ from rooktally.sources.tables import StoredTable
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, source: str, name: str) -> StoredTable:
-    return StoredTable.create(read_table(spark, data_dir, source), scratch_folder(spark, name), name)
+    rows = read_table(spark, data_dir, source)
+    return StoredTable.create(rows, scratch_folder(spark, name), name)
 
 
 def _total(column: str) -> Column:
@@ -87,8 +88,7 @@ def merge_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_copy(spark, data_dir, "games", "merged_games")
     actions = merge_games(spread(read_table(spark, data_dir, "pgn_files")), table)
     games = scan(spark, table.name).select("game_no", "white", "black", "result")
-    labeled = skew_join(games, actions.toDF("merged", "merge_action"), "game_no", "merged", "left")
-    return labeled.drop("merged").fillna("kept", "merge_action")
+    return look_up(games, "game_no", actions, "left").fillna("kept", "merge_action")
 
 
 MERGE_ARCHIVE_GAMES_SQL = f"""

@@ -14,9 +14,11 @@ from rooktally.operators.joins import join
 from rooktally.operators.ordering import Running
 from rooktally.operators.presorted import combine_by_key, store_presorted
 from rooktally.operators.sizing import spread
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up
+from rooktally.operators.words import split_words
+from rooktally.plans import sql_parts as sql
 from rooktally.sources.dataset import read_table
-from rooktally.sources.scratch import scratch_folder, unique_name
+from rooktally.sources.scratch import materialize, scratch_folder, unique_name
 
 
 def _tuples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +104,21 @@ SELECT line_id, term_id, term FROM text_lines JOIN search_terms ON contains(line
 """
 
 
+def join_contains_large(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the text with every other word that it contains. Both sides can be large."""
+    lines = spread(read_table(spark, data_dir, "text_lines"))
+    vocabulary = materialize(split_words(lines).select("word").distinct())
+    pairs = join(vocabulary, vocabulary.toDF("part"), "word", "like", "part", "block")
+    return pairs.where(F.col("word") != F.col("part"))
+
+
+JOIN_CONTAINS_LARGE_SQL = f"""
+WITH {sql.WORDS}, vocabulary AS (SELECT DISTINCT word FROM words)
+SELECT word, part FROM vocabulary JOIN vocabulary parts(part) ON contains(word, part)
+WHERE word <> part
+"""
+
+
 def join_small_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the names of its opening."""
     games = read_table(spark, data_dir, "games").select("game_no", "result", "eco")
@@ -129,16 +146,14 @@ SELECT game_no, white, white_elo, handle, country, rating FROM games JOIN player
 
 def join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with both players' countries and its family of openings."""
-    games = read_table(spark, data_dir, "games").select("game_no", "white", "black", "result", "eco")
+    game_columns = ["game_no", "white", "black", "result"]
+    games = read_table(spark, data_dir, "games").select(*game_columns, "eco")
     countries = read_table(spark, data_dir, "players").select("handle", "country")
     families = read_table(spark, data_dir, "openings").select("eco", "family")
-    joined = join(games, families, "eco", "=", "eco")
+    joined = look_up(games, "eco", families)
     for side in ("white", "black"):
-        profiles = aliased(countries, side)
-        joined = skew_join(joined, profiles, side, f"{side}_handle", sample_from=games)
-    return joined.select(
-        "game_no", "white", "black", "result", "white_country", "black_country", "family"
-    )
+        joined = look_up(joined, side, aliased(countries, side), sample_from=games)
+    return joined.select(*game_columns, "white_country", "black_country", "family")
 
 
 JOIN_CHAIN_SQL = """
@@ -222,5 +237,7 @@ def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many rows an equality join on ``c0``, ``c1`` or ``c2`` would give."""
     left, right = _tuples(spark, data_dir)
     input_rows = left.union(right).count()
-    estimates = {key: estimate_matches(left, right, key, key, input_rows) for key in ("c0", "c1", "c2")}
-    return _by_join_column(estimates).withColumn("approx_matches", F.col("approx_matches").cast("bigint"))
+    estimates = _by_join_column(
+        {key: estimate_matches(left, right, key, key, input_rows) for key in ("c0", "c1", "c2")}
+    )
+    return estimates.withColumn("approx_matches", F.col("approx_matches").cast("bigint"))

@@ -17,7 +17,8 @@ def win_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 WIN_CYCLES_SQL = f"""
 WITH {sql.VICTORIES}, beat AS (SELECT DISTINCT * FROM victories)
 SELECT a.winner AS player_a, b.winner AS player_b, c.winner AS player_c
-FROM beat a JOIN beat b ON a.loser = b.winner JOIN beat c ON b.loser = c.winner AND c.loser = a.winner
+FROM beat a JOIN beat b ON a.loser = b.winner
+JOIN beat c ON b.loser = c.winner AND c.loser = a.winner
 WHERE a.winner < b.winner AND a.winner < c.winner
 """
 

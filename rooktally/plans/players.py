@@ -19,13 +19,14 @@ def player_results(spark: SparkSession, data_dir: str) -> DataFrame:
 PLAYER_RESULTS_SQL = f"""
 WITH {sql.SIDES}
 SELECT game_no, color, player, if(color = 'White', black, white) AS opponent,
-    CASE WHEN outcome = color THEN 'win' WHEN outcome <> 'Draw' THEN 'lose' ELSE 'draw' END AS outcome
+    CASE WHEN outcome = color THEN 'win' WHEN outcome <> 'Draw' THEN 'lose' ELSE 'draw' END
+        AS outcome
 FROM sides WHERE white IS NOT NULL AND black IS NOT NULL AND result IS NOT NULL
 """
 
 
 def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's openings as White, most played first, with their share of the player's games."""
+    """Each player's openings as White, most played first, with their shares."""
     return players.repertoires(read_table(spark, data_dir, "games"))
 
 
@@ -62,17 +63,19 @@ COUNTRY_LEADERBOARD_SQL = f"""
 WITH {sql.SIDES},
 scores AS (
     SELECT player, count(*) AS games,
-        (count(*) FILTER (outcome = color) + count(*) FILTER (outcome = 'Draw') / 2) / count(*) AS score
+        (count(*) FILTER (outcome = color) + count(*) FILTER (outcome = 'Draw') / 2)
+            / count(*) AS score
     FROM sides WHERE white <> black AND outcome IS NOT NULL GROUP BY player HAVING count(*) >= 10)
 SELECT country,
-    row_number() OVER (PARTITION BY country ORDER BY score DESC, games DESC, player)::INT AS position,
+    row_number() OVER (PARTITION BY country ORDER BY score DESC, games DESC, player)::INT
+        AS position,
     player, games, score
 FROM scores JOIN players ON player = handle WHERE country IS NOT NULL QUALIFY position <= 10
 """
 
 
 def filter_join_aggregate_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries ranked by the mean length of their players' games as White, of ten plies or more."""
+    """Countries by the mean length of their players' games as White, of ten plies or more."""
     games = where(read_table(spark, data_dir, "games"), Predicate("ply_count", ">=", 10))
     return players.countries_by_game_length(games, read_table(spark, data_dir, "players"))
 
@@ -101,7 +104,8 @@ numbered AS (
     FROM results),
 runs AS (
     SELECT player, kind, run, count(*) AS size
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY player, kind ORDER BY n) AS run FROM numbered)
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY player, kind ORDER BY n) AS run
+          FROM numbered)
     GROUP BY ALL)
 SELECT player, sum(size)::BIGINT AS games, max(if(kind = 'win', size, 0)) AS longest_win_streak,
     max(if(kind = 'loss', size, 0)) AS longest_loss_streak
@@ -123,8 +127,8 @@ breaks AS (
     FROM sides WHERE white <> black AND played_at IS NOT NULL)
 SELECT player, min(played_at) AS started_at, max(played_at) AS last_game_at, count(*) AS games,
     count(*) FILTER (won) AS wins
-FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY player ORDER BY played_at) AS sitting
-      FROM breaks)
+FROM (SELECT *, count(*) FILTER (after_break) OVER timeline AS sitting
+      FROM breaks WINDOW timeline AS (PARTITION BY player ORDER BY played_at))
 GROUP BY player, sitting
 """
 

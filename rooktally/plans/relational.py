@@ -107,6 +107,7 @@ def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_BY_SQL = """
-SELECT row_number() OVER (ORDER BY ply_count DESC NULLS LAST, game_no) AS position, game_no, ply_count
+SELECT row_number() OVER (ORDER BY ply_count DESC NULLS LAST, game_no) AS position,
+    game_no, ply_count
 FROM games
 """

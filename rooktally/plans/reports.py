@@ -30,7 +30,8 @@ OUTCOME_SUMMARY_SQL = f"""
 WITH {sql.ARCHIVE_LINES},
 counts AS (
     SELECT position, outcome, count(line) AS games, sum(count(line)) OVER () AS total
-    FROM (VALUES (1, 'Black', '0'), (2, 'White', '1-'), (3, 'Draw', '1/')) o(position, outcome, start)
+    FROM (VALUES (1, 'Black', '0'), (2, 'White', '1-'), (3, 'Draw', '1/'))
+        outcomes(position, outcome, start)
     LEFT JOIN archive_lines ON starts_with(line, '[Result "' || start)
     GROUP BY position, outcome)
 SELECT position, outcome, games, games / total AS share,

@@ -6,7 +6,8 @@ OUTCOME = """CASE WHEN result LIKE '1-%' THEN 'White' WHEN result LIKE '0%' THEN
     WHEN result LIKE '1/%' THEN 'Draw' END"""
 
 OUTCOME_COUNTS = """count(*) FILTER (outcome = 'White') AS white_wins,
-    count(*) FILTER (outcome = 'Black') AS black_wins, count(*) FILTER (outcome = 'Draw') AS draws"""
+    count(*) FILTER (outcome = 'Black') AS black_wins,
+    count(*) FILTER (outcome = 'Draw') AS draws"""
 
 FINISHED_GAMES = f"""finished AS (
     SELECT * FROM (SELECT *, {OUTCOME} AS outcome FROM games) WHERE outcome IS NOT NULL)"""
@@ -23,7 +24,8 @@ VICTORIES = """victories AS (
 
 WORDS = r"""words AS (
     SELECT * FROM (
-        SELECT file_name, unnest(regexp_split_to_array(line, '[ \t\n\r\f]')) AS word FROM text_lines)
+        SELECT file_name, unnest(regexp_split_to_array(line, '[ \t\n\r\f]')) AS word
+        FROM text_lines)
     WHERE word <> '')"""
 
 PLIES = r"""[rtrim(token, '+#!?')
@@ -89,5 +91,6 @@ def delimited_lines(table: str) -> str:
     SELECT *, [{trimmed("field")} FOR field IN string_split(line, ',')] AS fields
     FROM (
         SELECT line_id, file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
-        FROM (SELECT line_id, file_name, regexp_split_to_array(line, '[\r\n]') AS lines FROM {table}))
+        FROM (SELECT line_id, file_name, regexp_split_to_array(line, '[\r\n]') AS lines
+              FROM {table}))
     WHERE line <> '')"""

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has worked off a whole table. They return its final state."""
+"""The final states of the streaming jobs, once each has worked off a whole table."""
 
 from __future__ import annotations
 

@@ -38,8 +38,8 @@ class Destination:
     ) -> StreamingQuery:
         """Start handing the batches of ``rows`` to ``write_batch``, or resume doing so."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
-        return writer.foreachBatch(write_batch).start(checkpointLocation=f"{self.folder}/_checkpoint")
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoint")
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,9 @@ def keep_report(
         table.replace(summarize(checkpoint(batch)))
 
     def read() -> DataFrame:
-        return table.read() if table.exists() else summarize(spark.createDataFrame([], counts.schema))
+        if table.exists():
+            return table.read()
+        return summarize(spark.createDataFrame([], counts.schema))
 
     return LiveTable(destination.start(counts, "complete", write_batch), read)
 
@@ -88,7 +90,8 @@ def keep_keyed_rows(
     def tagged(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
 
-    table = StoredTable(aggregate.sparkSession, destination.folder, schema=tagged(aggregate, 0).schema)
+    schema = tagged(aggregate, 0).schema
+    table = StoredTable(aggregate.sparkSession, destination.folder, schema=schema)
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         table.append(tagged(changed, batch_id))

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from rooktally.operators import graph, skew
+from rooktally.graphs import links
+from rooktally.operators import skew
 from rooktally.session import build_session
 from tests.awkward_data import awkward_tables, write_dataset
 from tests.helpers import settings
@@ -57,7 +58,7 @@ def as_if_large(spark, monkeypatch):
     """Make small inputs take the ways of large ones: many partitions, no broadcast, salted keys."""
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 5)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(graph, "LINKS_PER_TASK", 20)
+    monkeypatch.setattr(links, "LINKS_PER_TASK", 20)
     changes = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -42,7 +42,7 @@ def test_length_quantiles_lie_near_their_true_places(spark, any_data):
         WHERE ply_count IS NOT NULL GROUP BY time_control"""
     lengths = dict(fetch(any_data, statement))
     rows = outcomes.approx_length_quantiles(spark, any_data).collect()
-    assert {row[0]: row.games for row in rows} == {key: len(group) for key, group in lengths.items()}
+    assert dict(row[:2] for row in rows) == {key: len(group) for key, group in lengths.items()}
     for time_control, games, *estimates in rows:
         assert estimates == sorted(estimates)
         for fraction, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
@@ -82,7 +82,7 @@ def test_join_size_estimates_are_close(spark, any_data):
     ids=["unique", "one hot key makes all pairs", "few keys and nulls", "hardly any match"],
 )
 def test_sampled_join_sizes_are_close(spark, left_key, right_key):
-    left, right = (spark.range(10**6).select(F.expr(key).alias("k")) for key in (left_key, right_key))
+    left, right = (spark.range(10**6).selectExpr(f"{key} AS k") for key in (left_key, right_key))
     counts = left.groupBy("k").count().join(right.groupBy("k").count().toDF("k", "other"), "k")
     exact = counts.agg(F.sum(F.col("count") * F.col("other"))).first()[0]
     assert math.isclose(estimate_matches(left, right, "k", "k").first()[0], exact, rel_tol=0.06)

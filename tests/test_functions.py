@@ -31,7 +31,8 @@ def test_only_five_characters_end_a_word(check):
 
 
 def test_trimming_removes_control_characters_but_no_other_space(check):
-    check(strings.trim_blanks, {"\0\t a b \x1f": "a b", "\xa0a\x7f": "\xa0a\x7f", " ": "", None: None})
+    cases = {"\0\t a b \x1f": "a b", "\xa0a\x7f": "\xa0a\x7f", " ": "", None: None}
+    check(strings.trim_blanks, cases)
 
 
 def test_clipping_counts_code_points(check):
@@ -40,7 +41,8 @@ def test_clipping_counts_code_points(check):
 
 def test_integers_are_a_sign_and_ascii_digits_that_fit(check):
     unfit = dict.fromkeys(["", "+", "5.0", "1e3", '"5"', "٣", "2147483648", "5\x7f"])
-    check(strings.strict_integer, {"+07": 7, "-2147483648": -(2**31), " 5": None, "5\n": None} | unfit)
+    padded = dict.fromkeys([" 5", "5\n"])
+    check(strings.strict_integer, {"+07": 7, "-2147483648": -(2**31)} | unfit | padded)
     check(lambda text: strings.strict_integer(text, padded=True), {"\0 +07\x1f": 7} | unfit)
 
 
@@ -79,7 +81,8 @@ def test_tag_dates_are_real_days(check):
 
 
 def test_move_text_joins_wrapped_lines(check):
-    check(pgn.move_text, {'[A "b"]\r\n [C "d"]\r\n\r\n1. e4\r\ne5 *\r\n': "1. e4 e5 *", '[A "b"]': ""})
+    cases = {'[A "b"]\r\n [C "d"]\r\n\r\n1. e4\r\ne5 *\r\n': "1. e4 e5 *", '[A "b"]': ""}
+    check(pgn.move_text, cases)
 
 
 def test_plies_leave_out_comments_numbers_and_marks(check):

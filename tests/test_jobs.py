@@ -93,7 +93,7 @@ def test_an_unfinished_game_is_no_outcome_but_a_draw_for_its_players(spark, tmp_
     assert sorted(values(lines)) == ["7\t100%", "a White 0 0 1", "b Black 0 0 1"]
 
 
-def test_a_stopped_run_finishes_only_the_missing_reports(run, archive_folder, tmp_path, monkeypatch):
+def test_a_restart_makes_only_the_missing_reports(run, archive_folder, tmp_path, monkeypatch):
     output, write_lines, written = tmp_path / "out", reports.write_lines, []
 
     def write_until_stopped(rows, line, folder):
@@ -167,7 +167,8 @@ def test_staging_adds_only_missing_files(spark, tmp_path):
 def test_unsafe_names_stay_inside_the_store_and_visible(spark, tmp_path):
     names = ["../up", "/root", "..", "_x", "%5Fx", "", "n" * 300, "n" * 301]
     store = tmp_path / "the store"
-    stage_deliveries(deliveries(spark, *[(i, name, "x") for i, name in enumerate(names)]), str(store))
+    arrivals = [(i, name, "x") for i, name in enumerate(names)]
+    stage_deliveries(deliveries(spark, *arrivals), str(store))
     assert list(tmp_path.iterdir()) == [store]
     assert spark.read.text(str(store)).count() == len(names)
 
@@ -180,16 +181,18 @@ def test_staged_files_feed_the_reports(run, archive_folder, tmp_path):
 
 def test_parsed_games_keep_every_tag_and_take_resent_games(spark, run, tmp_path):
     first = game_text("a", "b", "*", GameNo="1", Date="2024.02.29", Time="08:30:00", Mood="calm")
-    assert run("parse-games", write_files(tmp_path / "in", {"a.pgn": first}), tmp_path / "games") == 0
     table = StoredTable(spark, str(tmp_path / "games"))
+    assert run("parse-games", write_files(tmp_path / "in", {"a.pgn": first}), table.folder) == 0
     game = table.read().first()
     assert (game.tags["Mood"], game.tag_count) == ("calm", 9)
-    assert (game.played_at, game.moves) == (datetime(2024, 2, 29, 8, 30), "1. e4 e5 {White gives up} *")
+    assert game.played_at == datetime(2024, 2, 29, 8, 30)
+    assert game.moves == "1. e4 e5 {White gives up} *"
 
     numbers = {"1-0": "+1", "0-1": "01", "1/2-1/2": "2", "*": "none"}
     resent = "".join(game_text("a", "b", result, GameNo=no) for result, no in numbers.items())
+    folder = write_files(tmp_path / "new", {"b.pgn": resent})
     for _ in range(2):
-        assert run("merge-games", write_files(tmp_path / "new", {"b.pgn": resent}), table.folder) == 0
+        assert run("merge-games", folder, table.folder) == 0
         assert bag(table.read().select("game_no", "result")) == bag([(1, "0-1"), (2, "1/2-1/2")])
     assert values(table.quarantine.read().select("record_no")) == [4]
 

@@ -31,7 +31,8 @@ def all_pairs(left, holds, right):
 
 def skewed_rows(seed, count):
     rng = random.Random(seed)
-    return [(rng.choice([None, 7, 7, rng.randrange(-9, 20)]), rng.randrange(9)) for _ in range(count)]
+    keys = (rng.choice([None, 7, 7, rng.randrange(-9, 20)]) for _ in range(count))
+    return [(key, rng.randrange(9)) for key in keys]
 
 
 def table(spark, rows, schema="k int, v int"):
@@ -77,7 +78,8 @@ def test_every_strategy_gives_all_matching_pairs(spark, op, strategy):
 @pytest.mark.parametrize("right", [[], [("b",), ("",), ("B",), ("é",), (None,), ("b",)]])
 def test_blocks_work_on_text_keys_and_an_empty_side(spark, right):
     left = [("a",), ("b",), ("😀",), ("",), (None,)]
-    joined = join(table(spark, left, "s string"), table(spark, right, "t string"), 0, ">=", 0, "block")
+    sides = [table(spark, rows, "text string") for rows in (left, right)]
+    joined = join(*sides, 0, ">=", 0, "block")
     assert bag(joined) == bag(all_pairs(left, operator.ge, right))
 
 
@@ -95,10 +97,15 @@ def test_a_strategy_selects_its_physical_join(spark, op, strategy, physical):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_side_that_is_too_large_is_not_looped_over(spark):
-    joined = join(spark.range(3), spark.range(joins.MAX_LOOPED_ROWS + 1), 0, ">", 0, "broadcast")
-    assert "Broadcast" not in final_plan(joined)
-    assert bag(joined) == bag([(1, 0), (2, 0), (2, 1)])
+def test_only_a_side_that_is_small_enough_is_looped_over(spark):
+    too_many = joins.MAX_LOOPED_ROWS + 1
+    one_small, both_large = (
+        join(spark.range(start, 3), spark.range(too_many), 0, ">", 0, "broadcast")
+        for start in (0, -too_many)
+    )
+    assert "BroadcastNestedLoopJoin BuildLeft" in final_plan(one_small)
+    assert "Broadcast" not in final_plan(both_large)
+    assert bag(one_small) == bag(both_large) == bag([(1, 0), (2, 0), (2, 1)])
 
 
 @pytest.mark.parametrize(
@@ -119,8 +126,10 @@ def test_unfit_joins_are_refused(spark, arguments, error):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "semi", "anti"])
 def test_salting_changes_no_row_of_a_one_sided_join(spark, how):
-    left, right = table(spark, skewed_rows(3, 200)), table(spark, skewed_rows(4, 20), "j int, w int")
-    assert bag(skew_join(left, right, "k", "j", how)) == bag(left.join(right, left.k == right.j, how))
+    left = table(spark, skewed_rows(3, 200))
+    right = table(spark, skewed_rows(4, 20), "j int, w int")
+    unsalted = left.join(right, left.k == right.j, how)
+    assert bag(skew_join(left, right, "k", "j", how)) == bag(unsalted)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -131,12 +140,12 @@ def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark):
     assert largest_task_share(skew_join(left, ids, "k", "id")) < 0.3
 
 
-@pytest.mark.parametrize("max_terms", [0, 1000], ids=["anchors", "automaton"])
+@pytest.mark.parametrize("max_terms", [0, 1000], ids=["pieces", "automaton"])
 @pytest.mark.parametrize("term_count", [0, 2, 60])
 def test_substring_joins_find_every_contained_term(spark, monkeypatch, max_terms, term_count):
     monkeypatch.setattr(substring, "MAX_AUTOMATON_TERMS", max_terms)
     rng = random.Random(5)
-    texts = ["".join(rng.choices("aaab%😀 \0﻿", k=rng.randrange(90))) for _ in range(40)]
+    texts = ["".join(rng.choices("aaab%😀 \0\ufeff", k=rng.randrange(90))) for _ in range(40)]
     pieces = [text[start:][: rng.choice([1, 2, 3, 7, 70])] for text in texts for start in (0, 9)]
     left = [(text,) for text in [*texts, texts[0], "", None]]
     right = [(term, i) for i, term in enumerate([None, "", *pieces][:term_count])]

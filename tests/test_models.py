@@ -51,7 +51,9 @@ def test_predictions_ignore_what_is_known_only_after_a_game(spark, small_data, p
     altered = games.withColumns(
         {name: F.when(F.expr(EARLIER), F.col(name)).otherwise(v) for name, v in other_facts.items()}
     )
-    first, second = (predict(rows, TRAINING_CUTOFF).drop("outcome", "ply_count") for rows in (games, altered))
+    first, second = (
+        predict(rows, TRAINING_CUTOFF).drop("outcome", "ply_count") for rows in (games, altered)
+    )
     assert np.allclose(sorted(first.collect()), sorted(second.collect()), rtol=0, atol=1e-6)
 
 
@@ -117,7 +119,8 @@ def assert_good_suggestions(spark, data_dir):
     judged = hits = popular_hits = 0
     for player, (tried, later) in histories.items():
         untried = [code for code in by_popularity if code not in tried] if len(tried) >= 5 else []
-        assert len(set(suggested[player]) & set(untried)) == len(suggested[player]) == len(untried[:5])
+        new_suggestions = set(suggested[player]) & set(untried)
+        assert len(new_suggestions) == len(suggested[player]) == len(untried[:5])
         judged += not later.isdisjoint(untried)
         hits += not later.isdisjoint(suggested[player])
         popular_hits += not later.isdisjoint(untried[:5])

@@ -10,7 +10,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rooktally.operators import graph
+from rooktally.graphs.groups import communities, connected_components
+from rooktally.graphs.rank import page_rank
 from rooktally.plans import networks
 from rooktally.plans import sql_parts as sql
 from tests.helpers import assert_same_rows, bag, fetch
@@ -92,7 +93,8 @@ def exact_page_rank(links):
         counts[vertices[target], vertices[source]] += 1
     counts[:, counts.sum(axis=0) == 0] = 1
     system = np.eye(len(vertices)) - 0.85 * counts / counts.sum(axis=0)
-    return dict(zip(vertices, np.linalg.solve(system, np.full(len(vertices), 0.15)) / len(vertices)))
+    scores = np.linalg.solve(system, np.full(len(vertices), 0.15)) / len(vertices)
+    return dict(zip(vertices, scores))
 
 
 def test_win_rank_is_within_one_percent_of_the_exact_solution(spark, any_data):
@@ -109,7 +111,7 @@ def test_win_rank_is_within_one_percent_of_the_exact_solution(spark, any_data):
 )
 def test_page_rank_copes_with_dead_ends_and_traps(spark, links):
     weighted = spark.createDataFrame([(*link, 1) for link in links], f"{LINKS}, weight int")
-    scores = dict(graph.page_rank(weighted).collect())
+    scores = dict(page_rank(weighted).collect())
     assert scores == pytest.approx(exact_page_rank(links), rel=0.01)
 
 
@@ -136,7 +138,7 @@ def test_a_long_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame([*zip(chain, chain[1:]), (901, 900), (950, 950)], LINKS)
     expected = [(vertex, 0, 300) for vertex in chain] + [(900, 900, 2), (901, 900, 2)]
-    assert bag(graph.connected_components(links)) == bag(expected)
+    assert bag(connected_components(links)) == bag(expected)
 
 
 def checked_communities(spark, data_dir):
@@ -166,5 +168,5 @@ def test_communities_have_high_modularity(spark, large_data):
 
 def test_loosely_linked_cliques_are_told_apart(spark):
     cliques = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 8), 2)]
-    found = graph.communities(spark.createDataFrame([*cliques, (0, 10), (11, 20)], LINKS))
+    found = communities(spark.createDataFrame([*cliques, (0, 10), (11, 20)], LINKS))
     assert all(row.group == row.vertex // 10 * 10 for row in found.collect())

@@ -38,12 +38,14 @@ def test_running_totals_carry_across_slices_and_skip_nulls(spark):
     amounts += [None] * 60
     rows = spark.createDataFrame(list(enumerate(amounts))[::-1], "key int, amount int")
     functions = {"sum": sum, "min": min, "max": max}
-    result = with_running_totals(rows, ["key"], {name: Running(name, "amount") for name in functions})
+    totals = {name: Running(name, "amount") for name in functions}
+    result = with_running_totals(rows, ["key"], totals)
 
     expected = []
     for key, amount in enumerate(amounts):
         seen = [value for value in amounts[: key + 1] if value is not None]
-        expected.append((key, amount, *[total(seen) if seen else None for total in functions.values()]))
+        so_far = [total(seen) if seen else None for total in functions.values()]
+        expected.append((key, amount, *so_far))
     assert result.rows.collect() == expected
     assert tuple(result.final.values()) == expected[-1][2:]
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from fractions import Fraction
+
 import pytest
 
 from rooktally.operators.aggregates import aggregate, count_categories
@@ -42,7 +45,8 @@ def test_unfit_predicates_are_refused(spark, predicate, error):
 
 
 def test_projection_repeats_columns_and_keeps_equal_rows(spark):
-    projected = project(spark.createDataFrame([(1, 2, 3), (1, 2, 4)], "a int, b int, c int"), [1, "a", 1])
+    rows = spark.createDataFrame([(1, 2, 3), (1, 2, 4)], "a int, b int, c int")
+    projected = project(rows, [1, "a", 1])
     assert projected.columns == ["b", "a", "b_2"]
     assert bag(projected) == {(2, 1, 2): 2}
 
@@ -68,19 +72,33 @@ def test_the_last_table_registered_under_a_name_wins(spark, tmp_path):
 
 
 def test_integer_means_truncate_toward_zero_and_sums_do_not_wrap(spark):
-    rows = spark.createDataFrame([(0, -3), (0, -4), (1, 2**31 - 1), (1, 1), (2, None)], "g int, x int")
+    pairs = [(0, -3), (0, -4), (1, 2**31 - 1), (1, 1), (2, None)]
+    rows = spark.createDataFrame(pairs, "g int, x int")
     result = aggregate(rows, "x", "sum", "avg", "count", by=[0])
     assert result.dtypes[1:] == [("sum_x", "bigint"), ("avg_x", "int"), ("count_x", "bigint")]
     assert bag(result) == bag([(0, -7, -3, 2), (1, 2**31, 2**30, 2), (2, None, None, 0)])
 
 
+def test_integer_means_are_exact_over_the_whole_range(spark):
+    rng = random.Random(1)
+    edges = [-(2**31), -(2**16) - 1, -(2**16), -1, 0, 1, 2**16 - 1, 2**16, 2**31 - 1]
+    groups = [
+        [rng.choice([*edges, rng.randrange(-(2**31), 2**31)]) for _ in range(rng.randrange(1, 6))]
+        for _ in range(2000)
+    ]
+    pairs = [(key, value) for key, group in enumerate(groups) for value in group]
+    means = aggregate(spark.createDataFrame(pairs, "g int, x int"), "x", "avg", by=["g"])
+    assert bag(means) == bag(enumerate(int(Fraction(sum(group), len(group))) for group in groups))
+
+
 def test_a_mean_is_exact_when_its_sum_passes_64_bits(spark):
     rows = spark.createDataFrame([(2**63 - 1,), (2**63 - 3,)], "x bigint")
     assert values(aggregate(rows, "x", "avg")) == [2**63 - 2]
 
 
 def test_means_of_fractions_are_not_truncated(spark):
-    assert values(aggregate(spark.createDataFrame([(1.0,), (2.0,)], "x double"), "x", "avg")) == [1.5]
+    rows = spark.createDataFrame([(1.0,), (2.0,)], "x double")
+    assert values(aggregate(rows, "x", "avg")) == [1.5]
 
 
 @pytest.mark.parametrize("function", ["min", "max", "sum", "avg"])
@@ -90,5 +108,5 @@ def test_text_can_only_be_counted(spark, function):
 
 
 def test_absent_categories_count_zero(spark):
-    rows = spark.createDataFrame([("k", "a"), ("k", "a"), ("k", "other")], "key string, kind string")
+    rows = spark.createDataFrame([("k", "a"), ("k", "a"), ("k", "z")], "key string, kind string")
     assert bag(count_categories(rows, ["key"], "kind", {"a": "a", "b": "b"})) == {("k", 2, 0): 1}

@@ -18,7 +18,9 @@ def test_predicates_and_projections_reach_the_scan(spark, small_data):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(relational.filter_rows(spark, small_data))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
-    assert "GreaterThanOrEqual(white_elo,1700), LessThan(ply_count,50), EqualTo(result,1-0)" in pushed
+    assert "GreaterThanOrEqual(white_elo,1700)" in pushed
+    assert "LessThan(ply_count,50)" in pushed
+    assert "EqualTo(result,1-0)" in pushed
     assert "moves" not in plan
 
 
@@ -39,7 +41,8 @@ def test_totals_reuse_the_shuffle_of_their_counts(spark, small_data, query):
 
 
 @pytest.mark.parametrize(
-    "query", [joins.join_small_lookup, joins.join_theta, joins.join_contains, moves.classify_openings]
+    "query",
+    [joins.join_small_lookup, joins.join_theta, joins.join_contains, moves.classify_openings],
 )
 def test_lookups_in_small_tables_do_not_shuffle_the_large_one(spark, small_data, query):
     assert "ShuffleQueryStage" not in final_plan(query(spark, small_data))
@@ -69,6 +72,8 @@ def test_a_huge_group_is_split_when_its_total_is_attached(spark):
     group = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("group")
     counts = spark.range(0, 100_000, numPartitions=8).groupBy(group, "id").count()
     scaled_down = {
+        # Spark splits a partition of five times the median size, which takes enough partitions.
+        "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from rooktally.operators import changes
 from rooktally.operators.relational import Predicate
@@ -26,7 +25,8 @@ def table(spark, tmp_path):
 
 @pytest.mark.parametrize("new_rows", [[], [(1, "a"), (3, "d")]])
 def test_insert_appends_by_position(spark, table, new_rows):
-    assert changes.insert(table, spark.createDataFrame(new_rows, "x int, y string")) == len(new_rows)
+    source = spark.createDataFrame(new_rows, "x int, y string")
+    assert changes.insert(table, source) == len(new_rows)
     assert bag(spark.table("changing")) == bag(ROWS + new_rows)
     assert bag(StoredTable(spark, table.folder).read()) == bag(ROWS + new_rows)
 
@@ -82,7 +82,7 @@ def test_upsert_overwrites_only_the_given_columns(spark, tmp_path):
 
 @pytest.mark.parametrize("change", [StoredTable.replace, StoredTable.append])
 def test_a_failed_change_leaves_the_table_as_it_was(spark, table, change):
-    failing = table.read().withColumn("v", F.when(F.col("k") == 2, F.raise_error("v")).otherwise("z"))
+    failing = table.read().selectExpr("k", "if(k = 2, raise_error('stopped'), 'z') AS v")
     with pytest.raises(PySparkException):
         change(table, failing)
     table.append(spark.createDataFrame([(5, "e")], SCHEMA))
