@@ -89,32 +89,13 @@ def streaks(games: DataFrame) -> DataFrame:
     """Each player's number of ``games`` and longest runs of wins and of losses.
 
     All players' games are cut into equal slices in order of player and time. A player's part of a
-    slice is reduced to its first and last run and its longest ones, and the parts are then joined.
+    slice is reduced to one summary, and the few summaries of a player are then joined in order.
     """
     order = ["played_at", "game_no", "outcome"]
     dated = contested(games).where(F.col("played_at").isNotNull())
     results = player_results(dated, unfinished="skip").select("player", *order)
-    part = Window.partitionBy("player", SLICE).orderBy(*order)
-    starts_run = ~F.col("outcome").eqNullSafe(F.lag("outcome").over(part))
-    run_no = F.count_if("starts_run").over(part.rowsBetween(Window.unboundedPreceding, 0))
-    run = F.struct("outcome", "length")
-    parts = (
-        sliced(results, ["player", *order])
-        .withColumn("starts_run", starts_run)
-        .withColumn("run_no", run_no)
-        .groupBy("player", SLICE, "run_no", "outcome")
-        .agg(F.count("*").alias("length"))
-        .groupBy("player", SLICE)
-        .agg(
-            F.struct(
-                F.sum("length").alias("games"),
-                F.min_by(run, "run_no").alias("first"),
-                F.max_by(run, "run_no").alias("last"),
-                F.max(_length_if(run, "win")).alias("win"),
-                F.max(_length_if(run, "lose")).alias("lose"),
-            ).alias("summary")
-        )
-    )
+    parts = _summarize_streaks(sliced(results, ["player", *order]), order)
+
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "summary")))["summary"]
     later = F.slice("parts", 2, F.size("parts"))
     whole = F.aggregate(later, F.col("parts")[0], _join_streak_summaries)
@@ -122,35 +103,51 @@ def streaks(games: DataFrame) -> DataFrame:
         parts.groupBy("player")
         .agg(in_order.alias("parts"))
         .select("player", whole.alias("whole"))
-        .select("player", "whole.games", "whole.win", "whole.lose")
+        .select("player", "whole.games", "whole.best", -F.col("whole.worst"))
         .toDF("player", "games", "longest_win_streak", "longest_loss_streak")
     )
 
 
-def _length_if(run: Column, wanted: str) -> Column:
-    return F.when(run["outcome"] == wanted, run["length"]).otherwise(0)
+def _summarize_streaks(results: DataFrame, order: list[str]) -> DataFrame:
+    """A ``summary`` per player and slice: its games, and its first, last, best and worst streak.
+
+    A streak is a signed length: 3 for three wins in a row, -2 for two losses, 0 for any draws.
+    """
+    part = Window.partitionBy("player", SLICE).orderBy(*order)
+    number, result, streak = F.col("number"), F.col("outcome"), F.col("streak")
+    run_start = F.when(~result.eqNullSafe(F.lag(result).over(part)), F.row_number().over(part))
+    sign = F.when(result == "win", 1).when(result == "lose", -1).otherwise(0).cast("bigint")
+    summary = F.struct(
+        F.count("*").alias("games"),
+        F.sum(F.when(F.col("since") == 1, sign)).alias("first"),
+        F.max_by(streak, number).alias("last"),
+        F.greatest(F.max(streak), F.lit(0)).alias("best"),
+        F.least(F.min(streak), F.lit(0)).alias("worst"),
+    )
+    return (
+        results.withColumns({"number": F.row_number().over(part), "since": run_start})
+        .withColumn("since", F.max("since").over(part.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("streak", sign * (number - F.col("since") + 1))
+        .groupBy("player", SLICE)
+        .agg(summary.alias("summary"))
+    )
 
 
 def _join_streak_summaries(earlier: Column, later: Column) -> Column:
-    """The summary of two consecutive stretches of games, whose inner runs may be one."""
+    """The summary of two consecutive stretches of games, whose inner streaks may be one."""
     ending, starting = earlier["last"], later["first"]
-    bridge = F.when(
-        ending["outcome"] == starting["outcome"],
-        ending.withField("length", ending["length"] + starting["length"]),
-    )
+    bridge = F.when(F.signum(ending) == F.signum(starting), ending + starting)
 
-    def outer_run(summary: Column, end: str) -> Column:
-        is_one_run = summary[end]["length"] == summary["games"]
-        return F.coalesce(F.when(is_one_run, bridge), summary[end]).alias(end)
+    def outer_streak(summary: Column, end: str) -> Column:
+        is_one_streak = F.abs(summary[end]) == summary["games"]
+        return F.coalesce(F.when(is_one_streak, bridge), summary[end]).alias(end)
 
     return F.struct(
         (earlier["games"] + later["games"]).alias("games"),
-        outer_run(earlier, "first"),
-        outer_run(later, "last"),
-        *[
-            F.greatest(earlier[kind], later[kind], _length_if(bridge, kind)).alias(kind)
-            for kind in ("win", "lose")
-        ],
+        outer_streak(earlier, "first"),
+        outer_streak(later, "last"),
+        F.greatest(earlier["best"], later["best"], bridge).alias("best"),
+        F.least(earlier["worst"], later["worst"], bridge).alias("worst"),
     )
 
 

@@ -7,15 +7,17 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.types import IntegralType
 
 from rooktally.jobs import archives, loading, player_counts, reports, roster, staging
 from rooktally.jobs.word_count import write_word_counts
+from rooktally.operators import changes
+from rooktally.operators.columns import field_of
+from rooktally.operators.relational import Predicate
 from rooktally.plans.directory import all_queries
 from rooktally.session import build_session
-from rooktally.sources.archives import read_deliveries, read_records
+from rooktally.sources.archives import read_deliveries, read_numbered_records
 from rooktally.sources.dataset import SCHEMAS, stream_table
 from rooktally.sources.delimited import declare_schema
 from rooktally.sources.folders import replacing, require_apart
@@ -70,6 +72,18 @@ def export(spark: SparkSession, table: str, output_folder: str, separator: str =
     loading.export_rows(StoredTable(spark, table).read(), output_folder, separator)
 
 
+def insert(spark: SparkSession, source_table: str, table: str) -> None:
+    """Append the rows of one table to another that has the same column types."""
+    changes.insert(StoredTable(spark, table), StoredTable(spark, source_table).read())
+
+
+def delete(spark: SparkSession, table: str, column: str, op: str, value: str) -> None:
+    """Delete the rows of a table that pass a comparison with =, >, >=, <, <= or like."""
+    stored = StoredTable(spark, table)
+    is_integer = isinstance(field_of(stored.read(), column).dataType, IntegralType)
+    changes.delete_where(stored, Predicate(column, op, int(value) if is_integer else value))
+
+
 def stage(spark: SparkSession, input_folder: str, store_folder: str) -> None:
     """Add archive files to the input store, skipping names that are there already."""
     require_apart(spark, input_folder, store_folder)
@@ -79,13 +93,13 @@ def stage(spark: SparkSession, input_folder: str, store_folder: str) -> None:
 def parse_games(spark: SparkSession, input_folder: str, table: str) -> None:
     """Turn archive files into a typed table of games."""
     require_apart(spark, input_folder, table)
-    archives.store_games(read_deliveries(spark, input_folder), StoredTable(spark, table))
+    archives.store_games(read_numbered_records(spark, input_folder), StoredTable(spark, table))
 
 
 def validate_games(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Separate the sound records of archive files from the faulty ones."""
     require_apart(spark, input_folder, output_folder)
-    archives.validate_records(read_deliveries(spark, input_folder), output_folder)
+    archives.validate_records(read_numbered_records(spark, input_folder), output_folder)
 
 
 def extract_games(
@@ -93,12 +107,13 @@ def extract_games(
 ) -> None:
     """Cut the games between strong human players out of archive files."""
     require_apart(spark, input_folder, output_folder)
-    archives.extract_strong_games(read_records(spark, input_folder), output_folder, int(min_elo))
+    records = read_numbered_records(spark, input_folder).select("record")
+    archives.extract_strong_games(records, output_folder, int(min_elo))
 
 
 def merge_games(spark: SparkSession, input_folder: str, table: str) -> None:
     """Merge archive files into a table of games, so that resent games replace their rows."""
-    archives.merge_games(read_deliveries(spark, input_folder), StoredTable(spark, table))
+    archives.merge_games(read_numbered_records(spark, input_folder), StoredTable(spark, table))
 
 
 def upsert_players(spark: SparkSession, roster_lines: str, table: str) -> None:
@@ -110,7 +125,9 @@ def upsert_players(spark: SparkSession, roster_lines: str, table: str) -> None:
 def refresh_counts(spark: SparkSession, input_folder: str, counts_folder: str) -> None:
     """Add the archive files that are not yet counted to the players' result counts."""
     require_apart(spark, input_folder, counts_folder)
-    player_counts.refresh_player_counts(read_deliveries(spark, input_folder), counts_folder)
+    files = read_deliveries(spark, input_folder)
+    records = read_numbered_records(spark, input_folder).join(files, "file_id", "semi")
+    player_counts.refresh_player_counts(files, records, counts_folder)
 
 
 # For each stream: the dataset table whose arriving files it reads, and the job that starts it.
@@ -153,6 +170,8 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     all_reports,
     load,
     export,
+    insert,
+    delete,
     stage,
     parse_games,
     validate_games,
@@ -196,7 +215,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         command(build_session(f"rooktally {command.__name__}"), **options)
-    except (PySparkException, Py4JError, OSError, ValueError, TypeError, RuntimeError) as error:
-        _log.error("%s failed: %s", command.__name__, error)
+    except Exception:
+        _log.exception("%s failed", command.__name__)
         return 1
     return 0

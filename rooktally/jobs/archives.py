@@ -1,6 +1,6 @@
-"""Jobs that turn delivered archives into tables of games, or into smaller archives.
+"""Jobs that turn archives into tables of games, or into smaller archives.
 
-A delivery is a row ``(file_id, file_name, arrived_at, content)``.
+They take numbered records, from files or from deliveries (see :mod:`rooktally.sources.archives`).
 """
 
 from __future__ import annotations
@@ -16,34 +16,32 @@ from rooktally.functions.strings import strict_integer
 from rooktally.jobs.loading import quarantine
 from rooktally.operators.changes import latest_per_key, merge
 from rooktally.operators.columns import select_once
-from rooktally.sources.archives import split_records
 from rooktally.sources.folders import replacing
 from rooktally.sources.scratch import materialize
 from rooktally.sources.tables import StoredTable
 from rooktally.sources.text import write_lines
 
 
-def store_games(deliveries: DataFrame, table: StoredTable) -> int:
-    """Fill ``table`` with the deliveries' typed games and all their tags. Returns their number."""
-    return table.replace(parse_games(split_records(deliveries.select("file_id", "content"))))
+def store_games(records: DataFrame, table: StoredTable) -> int:
+    """Fill ``table`` with the records' typed games and all their tags. Returns their number."""
+    return table.replace(parse_games(records.select("file_id", "record_no", "record")))
 
 
 class Validation(NamedTuple):
-    """All delivered records, as ``(file_id, record_no, record, problems)``, in two parts."""
+    """All records with their ``problems``, in two parts."""
 
     sound: DataFrame
     faulty: DataFrame
 
 
-def validate_records(deliveries: DataFrame, output_folder: str) -> Validation:
+def validate_records(records: DataFrame, output_folder: str) -> Validation:
     """Write each record to the subfolder ``verdict=sound`` or to the quarantine ``verdict=faulty``.
 
     Both are written in one pass and replace earlier output together.
     """
-    spark = deliveries.sparkSession
-    records = with_problems(split_records(deliveries.select("file_id", "content")))
+    spark = records.sparkSession
     verdict = F.when(F.size("problems") == 0, "sound").otherwise("faulty")
-    judged = records.withColumn("verdict", verdict)
+    judged = with_problems(records).withColumn("verdict", verdict)
     with replacing(spark, output_folder) as path:
         judged.write.partitionBy("verdict").parquet(path)
     stored = spark.read.schema(judged.schema).parquet(output_folder)
@@ -61,8 +59,8 @@ def extract_strong_games(records: DataFrame, output_folder: str, min_elo: int =
     return kept
 
 
-def merge_games(deliveries: DataFrame, table: StoredTable) -> DataFrame:
-    """Merge the delivered games into the stored ``table`` of games, by their game number.
+def merge_games(records: DataFrame, table: StoredTable) -> DataFrame:
+    """Merge the records' games into the stored ``table`` of games, by their game number.
 
     The last record of a number wins, by arrival, delivery and place in the file, and replaces all
     stored rows of that number. Records without a usable number go to the table's quarantine.
@@ -70,11 +68,11 @@ def merge_games(deliveries: DataFrame, table: StoredTable) -> DataFrame:
     """
     order = ["arrived_at", "file_id", "record_no"]
     number = strict_integer(tag(F.col("record"), "GameNo"), "bigint").alias("game_no")
-    records = select_once(split_records(deliveries), *order, "record", number)
-    quarantine(table, records.where(F.col("game_no").isNull()).drop("game_no"))
+    numbered = select_once(records, *order, "record", number)
+    quarantine(table, numbered.where(F.col("game_no").isNull()).drop("game_no"))
 
     before = table.read()
-    latest = latest_per_key(records.where(F.col("game_no").isNotNull()), ["game_no"], order)
+    latest = latest_per_key(numbered.where(F.col("game_no").isNotNull()), ["game_no"], order)
     games = parse_games(latest).withColumn("loaded_at", F.col("arrived_at"))
     changes = materialize(games.select(*before.columns))
     updated = merge(table, changes, "game_no").withColumn("merge_action", F.lit("updated"))

@@ -6,42 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.chess.reports import archived_results
-from rooktally.sources.archives import split_records
 from rooktally.sources.folders import Versions
 from rooktally.sources.text import count_text, read_counts
 
 _KEY = ("player", "color", "outcome")
 
 
-def refresh_player_counts(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Add the deliveries that are not yet counted to the counts in ``folder``.
+def refresh_player_counts(files: DataFrame, records: DataFrame, folder: str) -> DataFrame:
+    """Add the ``records`` of newly arrived ``files`` to the counts in ``folder``.
 
     Each refresh commits a version with two parts: ``counts``, lines of ``player color outcome``,
-    tab, count; and ``deliveries``, the ids of all that was counted. As both become current
-    together, a repeated or interrupted refresh counts nothing twice.
+    tab, count; and ``files``, the ``file_id`` of all that was counted. As both become current
+    together, a file is never counted twice, even if it is handed in again.
 
     Returns ``(player, color, outcome, games)`` as written.
     """
-    spark = deliveries.sparkSession
+    spark = files.sparkSession
     versions = Versions(spark, folder)
+    file_ids = files.select("file_id")
     _, previous = next(versions.newest_first(), (None, None))
-    counted = deliveries.select("file_id").limit(0)
-    if previous:
-        counted = spark.read.schema(counted.schema).parquet(f"{previous}/deliveries")
-
-    fresh = deliveries.select("file_id", "content").join(counted, "file_id", "anti")
-    results = archived_results(split_records(fresh)).withColumn("games", F.lit(1))
-    if previous:
-        results = results.unionByName(_read_version(spark, previous))
+    if previous is None:
+        results = _single_results(records)
+    else:
+        counted = spark.read.schema(file_ids.schema).parquet(f"{previous}/files")
+        fresh = records.join(counted, "file_id", "anti")
+        results = _single_results(fresh).unionByName(_read_version(spark, previous))
+        file_ids = file_ids.union(counted).distinct()
+
     counts = results.groupBy(*_KEY).agg(F.sum("games").alias("games"))
     lines = counts.select(count_text(F.concat_ws(" ", *_KEY), F.col("games")))
-
     with versions.adding("refresh") as path:
         lines.write.text(f"{path}/counts")
-        counted.union(fresh.select("file_id")).write.parquet(f"{path}/deliveries")
+        file_ids.write.parquet(f"{path}/files")
     return _read_version(spark, path)
 
 
+def _single_results(records: DataFrame) -> DataFrame:
+    return archived_results(records).withColumn("games", F.lit(1))
+
+
 def _read_version(spark: SparkSession, path: str) -> DataFrame:
     # A name may hold spaces, so the key is taken apart from its end.
     parts = [

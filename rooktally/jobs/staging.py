@@ -46,7 +46,7 @@ def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
             F.count("*").alias("deliveries"),
         )
     )
-    chosen = arrived.select("file_id", "content").join(firsts, "file_id")
+    chosen = arrived.select("file_id", F.col("content").cast("binary")).join(firsts, "file_id")
     store = _file_storer(qualified(deliveries.sparkSession, store_folder))
     return checkpoint(chosen.mapInArrow(store, _STORED_FILE))
 
@@ -72,7 +72,7 @@ def _file_storer(store_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
         def store_one(delivery: dict) -> dict:
             path = f"{folder}/{stored_name(delivery['file_name'])}"
-            content = delivery["content"].encode()
+            content = delivery["content"]
             size = files.get_file_info(path).size
             is_stored = size in (None, len(content))
             if size is None:

@@ -50,7 +50,7 @@ READ_RECORDS_SQL = f"WITH {sql.RECORDS} SELECT file_id, record_no, record FROM r
 def parse_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the typed table of games that the archives are stored as."""
     table = StoredTable(spark, scratch_folder(spark, "parsed-games"))
-    archives.store_games(_deliveries(spark, data_dir), table)
+    archives.store_games(read_records(spark, data_dir), table)
     return table.read().select(
         "file_id",
         "game_no",
@@ -82,7 +82,7 @@ FROM tagged WHERE tags IS NOT NULL
 def validate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each problem of each record that validation sends to the quarantine."""
     output_folder = scratch_folder(spark, "validated")
-    faulty = archives.validate_records(_deliveries(spark, data_dir), output_folder).faulty
+    faulty = archives.validate_records(read_records(spark, data_dir), output_folder).faulty
     return faulty.select("file_id", "record_no", F.explode("problems").alias("problem"))
 
 
@@ -138,8 +138,10 @@ def refresh_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = _deliveries(spark, data_dir)
     folder = scratch_folder(spark, "player-counts")
     is_early = F.col("arrived_at") < F.lit(_FIRST_REFRESH)
-    before = player_counts.refresh_player_counts(deliveries.where(is_early), folder)
-    after = player_counts.refresh_player_counts(deliveries.where(~is_early), folder)
+    before, after = (
+        player_counts.refresh_player_counts(files, split_records(files), folder)
+        for files in (deliveries.where(is_early), deliveries.where(~is_early))
+    )
     key = ["player", "color", "outcome"]
     return before.withColumnRenamed("games", "games_before").join(after, key, "right").fillna(0)
 

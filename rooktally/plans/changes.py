@@ -13,6 +13,7 @@ from rooktally.operators.sizing import spread
 from rooktally.operators.skew import look_up
 from rooktally.plans import sql_parts as sql
 from rooktally.plans.loading import ROSTER_ROWS
+from rooktally.sources.archives import split_records
 from rooktally.sources.catalog import scan
 from rooktally.sources.dataset import read_table
 from rooktally.sources.scratch import scratch_folder
@@ -86,7 +87,7 @@ FROM games ANTI JOIN closed w ON white = w.handle ANTI JOIN closed b ON black =
 def merge_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games after merging in the archives, each ``kept``, ``updated`` or ``inserted``."""
     table = _stored_copy(spark, data_dir, "games", "merged_games")
-    actions = merge_games(spread(read_table(spark, data_dir, "pgn_files")), table)
+    actions = merge_games(split_records(spread(read_table(spark, data_dir, "pgn_files"))), table)
     games = scan(spark, table.name).select("game_no", "white", "black", "result")
     return look_up(games, "game_no", actions, "left").fillna("kept", "merge_action")
 

@@ -2,15 +2,17 @@
 
 A record starts at every ``[Event `` that follows LF. Whatever stands before an archive's first cut
 is a record too. Records never span archives.
+
+Archives come as files, or as *deliveries*: rows ``(file_id, file_name, arrived_at, content)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooktally.functions.pgn import RECORD_START
-from rooktally.sources.text import read_pieces
+from rooktally.sources.scratch import materialize
 
 _DELIMITER = "\n" + RECORD_START
 
@@ -22,44 +24,77 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     has none. Works on streams too.
     """
     others = [name for name in deliveries.columns if name != "content"]
-    # Splitting at a literal and putting it back is several times faster than a lookaround.
+    # Splitting at a literal and putting it back spares a lookaround at every position.
     pieces = F.split("content", rf"\Q{_DELIMITER}\E").alias("pieces")
     numbered = (
         deliveries.where(F.col("content") != "")
         .select(*others, pieces)
-        .select(*others, F.size("pieces").alias("count"), F.posexplode_outer("pieces"))
+        .select(*others, F.size("pieces"), F.posexplode_outer("pieces"))
+        .toDF(*others, "count", "index", "piece")
     )
-    record_no = F.col("pos") + 1
-    record = F.concat(
-        F.when(record_no > 1, RECORD_START).otherwise(""),
-        F.col("col"),
-        F.when(record_no < F.col("count"), "\n").otherwise(""),
+    return numbered.select(*others, *_numbered_record(F.col("index") + 1, F.col("count")))
+
+
+def read_numbered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`split_records` gives for :func:`read_deliveries`, for files of any size.
+
+    A large file is read in blocks by many tasks. A first pass counts the records of each block,
+    from which the second pass knows their numbers.
+    """
+    pieces = spark.read.text(folder, lineSep=_DELIMITER).select(
+        *_delivery_columns(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("piece"),
+    )
+    blocks = pieces.groupBy("file_id", "block").agg(
+        F.count("*").alias("records"), F.max("row_id").alias("last_id")
+    )
+    file = Window.partitionBy("file_id")
+    offset = F.sum("records").over(file.orderBy("block")) - F.col("last_id")
+    offsets = blocks.withColumns({"offset": offset, "count": F.sum("records").over(file)})
+    record_no = F.col("row_id") + F.col("offset")
+    return pieces.join(materialize(offsets), ["file_id", "block"]).select(
+        "file_id", "file_name", "arrived_at", *_numbered_record(record_no, F.col("count"))
     )
-    return numbered.select(*others, record_no.alias("record_no"), record.alias("record"))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, record)`` for the archive files in ``folder``, which may have any size.
+    """The column ``record`` for archive files of any size, in one pass and without numbers.
 
     A record lacks the LF before the next one. Spark's reader consumes each cut and does not say
     which piece opened its file, so a piece is taken for a file's start, and stays as it is, unless
     it begins with the Event tag's opening quote. That changes a record's tags only if its first
     line reads like ``[Event [White "x"]``, whose second half then passes for a tag.
     """
-    piece = F.col("piece")
+    piece = F.col("value")
     record = F.when(piece.startswith('"'), F.concat(F.lit(RECORD_START), piece)).otherwise(piece)
-    return read_pieces(spark, folder, _DELIMITER).select("file_name", record.alias("record"))
+    return spark.read.text(folder, lineSep=_DELIMITER).select(record.alias("record"))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in ``folder`` as deliveries: ``(file_id, file_name, arrived_at, content)``.
+    """Each file in ``folder`` as one delivery, for jobs that handle files whole.
 
-    The id is a hash of the file's path, and the arrival is its modification time. Each file is one
-    row, so this suits many files of moderate size. For huge ones, use :func:`read_records`.
+    The id is a hash of the file's path, and the arrival is its modification time. Files are opened
+    only if their content is used. Like all of Spark's readers, this passes over empty files.
     """
-    return spark.read.text(folder, wholetext=True).select(
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(*_delivery_columns(), F.col("content").cast("string"))
+
+
+def _delivery_columns() -> list[Column]:
+    return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_name",
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("value").alias("content"),
+    ]
+
+
+def _numbered_record(record_no: Column, count: Column) -> list[Column]:
+    """``record_no`` and ``record``: the column ``piece`` with the delimiter put back around it."""
+    record = F.concat(
+        F.when(record_no > 1, RECORD_START).otherwise(""),
+        F.col("piece"),
+        F.when(record_no < count, "\n").otherwise(""),
     )
+    return [record_no.alias("record_no"), record.alias("record")]

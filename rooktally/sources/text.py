@@ -1,4 +1,4 @@
-"""Text files: lines, multi-line records, and key and count lines."""
+"""Text files: plain lines, rows as lines, and key and count lines."""
 
 from __future__ import annotations
 
@@ -18,15 +18,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select("_metadata.file_name", F.col("value").alias("line"))
 
 
-def read_pieces(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
-    """``(file_name, piece)`` for the text between the delimiters of the files in ``folder``.
-
-    Large files are read by many tasks, and each piece still comes out whole.
-    """
-    pieces = spark.read.text(folder, lineSep=delimiter)
-    return pieces.select("_metadata.file_name", F.col("value").alias("piece"))
-
-
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
     """Write the text ``line`` of each row, in row order, in place of what ``folder`` holds."""
     with replacing(rows.sparkSession, folder) as path:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "rooktally-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as when its executor is lost.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimizing compiler's time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -9,12 +9,17 @@ import pytest
 from rooktally.cli import main
 from rooktally.jobs import archives, reports
 from rooktally.jobs.loading import load_table
-from rooktally.jobs.player_counts import refresh_player_counts
 from rooktally.jobs.roster import apply_roster
 from rooktally.jobs.staging import stage_deliveries
-from rooktally.sources.archives import read_records, split_records
+from rooktally.sources.archives import (
+    read_deliveries,
+    read_numbered_records,
+    read_records,
+    split_records,
+)
 from rooktally.sources.dataset import SCHEMAS, read_table
 from rooktally.sources.tables import StoredTable
+from rooktally.sources.text import BYTE_ORDER_MARK
 from tests.helpers import bag, game_text, settings, values, write_files, written_text
 
 ARCHIVE = (
@@ -125,6 +130,26 @@ def test_records_come_out_whole_when_many_tasks_read_one_file(spark, tmp_path):
     assert found == sorted(text.rstrip() for text in ["A note", *games])
 
 
+def test_records_are_numbered_across_the_blocks_of_their_files(spark, awkward_data, tmp_path):
+    contents = read_table(spark, awkward_data, "pgn_files").select("file_id", "content").dropna()
+    files = {f"no {i}+%.pgn": text.lstrip(BYTE_ORDER_MARK) for i, text in contents.collect()}
+    folder = write_files(tmp_path, files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        records = read_numbered_records(spark, folder).collect()
+    assert bag(records) == bag(split_records(read_deliveries(spark, folder)))
+    assert bag(records) == bag(read_numbered_records(spark, folder))
+    for name, text in files.items():
+        assert "".join(row.record for row in sorted(records) if row.file_name == name) == text
+
+
+def test_rows_are_inserted_and_deleted_from_the_command_line(spark, run, tmp_path):
+    table = tmp_path / "table"
+    assert run("load", write_files(tmp_path / "in", {"rows.txt": "1\n2\n"}), table, 1) == 0
+    assert run("insert", table, table) == 0
+    assert run("delete", table, "c0", "<", 2) == 0
+    assert bag(StoredTable(spark, str(table)).read()) == {(2,): 2}
+
+
 def test_text_survives_a_load_and_an_export(run, tmp_path):
     folder = write_files(tmp_path / "in", {"rows.txt": ' +07 ,"a b"\r\n\n-1,\n-1,'})
     for _ in range(2):
@@ -174,7 +199,9 @@ def test_unsafe_names_stay_inside_the_store_and_visible(spark, tmp_path):
 
 
 def test_staged_files_feed_the_reports(run, archive_folder, tmp_path):
+    (tmp_path / "in" / "latin.pgn").write_bytes("Café".encode("latin-1"))
     assert run("stage", archive_folder, tmp_path / "store") == 0
+    assert (tmp_path / "store" / "latin.pgn").read_bytes() == "Café".encode("latin-1")
     assert run("outcome-summary", tmp_path / "store", tmp_path / "out") == 0
     assert written_text(tmp_path / "out") == OUTCOME_REPORT
 
@@ -198,10 +225,9 @@ def test_parsed_games_keep_every_tag_and_take_resent_games(spark, run, tmp_path)
 
 
 def test_every_record_is_either_sound_or_faulty(spark, awkward_data, tmp_path):
-    files = read_table(spark, awkward_data, "pgn_files")
-    sound, faulty = archives.validate_records(files, str(tmp_path / "out"))
-    everything = split_records(files.select("file_id", "content"))
-    assert bag(sound.union(faulty).drop("problems")) == bag(everything)
+    records = split_records(read_table(spark, awkward_data, "pgn_files"))
+    sound, faulty = archives.validate_records(records, str(tmp_path / "out"))
+    assert bag(sound.union(faulty).drop("problems")) == bag(records)
     assert not any(values(sound.select("problems"))) and all(values(faulty.select("problems")))
 
 
@@ -224,17 +250,23 @@ def test_a_roster_can_be_applied_twice_and_reports_invalid_lines(spark, awkward_
     assert reasons == {"field_count", "bad_int", "empty_field"}
 
 
-def test_a_repeated_refresh_counts_nothing_twice(spark, tmp_path):
+def test_a_repeated_refresh_counts_nothing_twice(run, tmp_path):
     game = game_text('a\t"b" c', "", "1-0")
-    refresh_player_counts(deliveries(spark, (1, "a.pgn", game)), str(tmp_path))
-    (first_counts,) = tmp_path.glob("*/counts")
-    assert sorted(written_text(first_counts).splitlines()) == [
-        " Black lose\t1",
-        'a\t"b" c White win\t1',
-    ]
-    for _ in range(2):
-        counts = refresh_player_counts(deliveries(spark, (2, "a.pgn", game)), str(tmp_path))
-        assert bag(counts) == bag([('a\t"b" c', "White", "win", 2), ("", "Black", "lose", 2)])
+    for month, games in (("january", 1), ("february", 2), ("february", 2), ("january", 2)):
+        folder = write_files(tmp_path / month, {"a.pgn": game})
+        assert run("refresh-counts", folder, tmp_path / "counts") == 0
+        lines = written_text(max(tmp_path.glob("counts/*/counts"))).splitlines()
+        assert sorted(lines) == [f" Black lose\t{games}", f'a\t"b" c White win\t{games}']
+
+
+def test_archive_files_are_validated_and_cut_from_the_command_line(spark, run, tmp_path):
+    strong = game_text("a", "b", "2-0", WhiteElo="1900", BlackElo="1800")
+    folder = write_files(tmp_path / "in", {"a.pgn": ARCHIVE + strong})
+    assert run("extract-games", folder, tmp_path / "strong", "--min-elo", 1800) == 0
+    assert written_text(tmp_path / "strong") == strong
+    assert run("validate-games", folder, tmp_path / "checked") == 0
+    (faulty,) = spark.read.parquet(str(tmp_path / "checked" / "verdict=faulty")).collect()
+    assert (faulty.file_name, faulty.record_no, faulty.problems) == ("a.pgn", 6, ["bad_result"])
 
 
 def test_a_query_can_be_shown_or_written(spark, run, small_data, tmp_path, capsys):

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from rooktally.operators import changes
@@ -89,6 +90,17 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table, change):
     assert bag(table.read()) == bag([*ROWS, (5, "e")])
 
 
+def test_retried_tasks_store_and_count_their_rows_once(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")
+    table = StoredTable(spark, str(tmp_path))
+    assert table.replace(rows) == table.read().count() == 50_000
+
+
 def test_a_batch_is_appended_only_once(spark, table):
     batch = spark.createDataFrame([(5, "e")], SCHEMA)
     assert [table.append(batch, batch_id) for batch_id in (1, 1, 11)] == [1, 0, 1]
