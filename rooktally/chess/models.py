@@ -1,18 +1,18 @@
 """Models that learn from stored games.
 
-They are fitted with MLlib and applied as column expressions. Every training set also gets a few
-imaginary neutral examples, so that a fit exists even for one-sided or missing data.
+They are fitted with MLlib and applied as column expressions. As a prior, every training set
+also gets a few imaginary neutral examples, so that a fit exists even for one-sided or missing data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rooktally.chess.sides import DECLARED_COMPUTER, by_side, finished, own
@@ -31,6 +31,9 @@ _TYPICAL_SECONDS = 300
 _NOMINAL_MOVES = 40
 _BULLET_SECONDS = 180
 
+# Features are scaled to a spread of about 1, and are cut into cells of this width.
+_GRID_STEP = 0.05
+
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
@@ -51,6 +54,12 @@ def _split(games: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return rated.where(is_earlier), rated.where(~is_earlier)
 
 
+def _grid_cells(games: DataFrame, features: Iterable[str], *keys: Column) -> GroupedData:
+    """Group games with nearly equal features, so that a fit's passes do not grow with the data."""
+    steps = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in features]
+    return games.groupBy(*keys, *steps)
+
+
 def _examples(rows: DataFrame, features: Sequence[str], imaginary: Sequence[float]) -> DataFrame:
     """``rows`` with ``label`` and ``weight`` in MLlib's form, plus the ``imaginary`` labels."""
     neutral = rows.sparkSession.range(1, numPartitions=1).select(
@@ -63,14 +72,12 @@ def _examples(rows: DataFrame, features: Sequence[str], imaginary: Sequence[floa
 def predict_outcomes(games: DataFrame, cutoff: date) -> DataFrame:
     """``(game_no, outcome, p_white, p_black, p_draw)`` for the finished games from ``cutoff`` on.
 
-    A multinomial logistic regression on the two ratings learns from the earlier games. Those are
-    counted on a fine grid of ratings first, so the optimizer's passes do not grow with the data.
+    A multinomial logistic regression on the two ratings learns from the earlier games.
     """
     features = _rating_features()
     earlier, later = (part.withColumns(features) for part in _split(finished(games), cutoff))
     label = (F.array_position(F.lit(list(_OUTCOMES)), F.col("outcome")) - 1).alias("label")
-    grid = [(F.rint(F.col(name) * 20) / 20).alias(name) for name in features]
-    cells = checkpoint(earlier.groupBy(label, *grid).agg(F.count("*").alias("weight")))
+    cells = checkpoint(_grid_cells(earlier, features, label).agg(F.count("*").alias("weight")))
     learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-4, tol=1e-4)
     model = learner.fit(_examples(cells, list(features), imaginary=range(len(_OUTCOMES))))
 
@@ -88,9 +95,9 @@ def predict_outcomes(games: DataFrame, cutoff: date) -> DataFrame:
 def predict_lengths(games: DataFrame, cutoff: date) -> DataFrame:
     """``(game_no, ply_count, predicted_plies)`` for the games from ``cutoff`` on.
 
-    A linear regression, solved in one pass, learns the logarithm of the length from the earlier
-    games, which aims it at the typical length instead of the mean. It sees the ratings, the
-    computers, and the thinking time, so that new time controls need no special case.
+    A linear regression learns the logarithm of the length from the earlier games, which aims it at
+    the typical length instead of the mean. It sees the ratings, the computers, and the thinking
+    time, so that new time controls need no special case.
     """
     base, increment = (
         F.regexp_extract("time_control", r"\A(?:\d+/)?(\d{1,9})(?:\+(\d{1,9}))?\z", group)
@@ -109,9 +116,10 @@ def predict_lengths(games: DataFrame, cutoff: date) -> DataFrame:
     measured = games.where(F.col("ply_count") >= 0).withColumn("seconds", seconds)
     earlier, later = _split(measured.withColumns(features), cutoff)
     label = F.log1p("ply_count") - F.log1p(F.lit(_TYPICAL_PLIES))
-    examples = earlier.withColumns({"label": label, "weight": F.lit(1.0)})
+    summaries = F.avg(label).alias("label"), F.count("*").alias("weight")
+    cells = checkpoint(_grid_cells(earlier, features).agg(*summaries))
     learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
-    model = learner.fit(_examples(examples, list(features), imaginary=[-0.1, 0.1]))
+    model = learner.fit(_examples(cells, list(features), imaginary=[-0.1, 0.1]))
 
     predicted = F.exp(weighted_sum(features, model.coefficients, model.intercept))
     plies = F.greatest(predicted * (_TYPICAL_PLIES + 1) - 1, F.lit(0.0))

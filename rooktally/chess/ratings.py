@@ -67,26 +67,26 @@ def elo_by_month(games: DataFrame) -> DataFrame:
     pairings = materialize(by_month, partition_by=["played_month"])
     months = sorted(row[0] for row in pairings.select("played_month").distinct().collect())
 
-    expected = F.col("games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / RATING_SCALE))
-    surplus = (F.col("points") - expected).alias("surplus")
-    new_games = F.sum(F.when(F.col("surplus").isNotNull(), F.col("games")))
-    gain = F.least(F.lit(K_FACTOR), MONTHLY_K_LIMIT / new_games) * F.sum("surplus")
-    rating = (F.max("rating") + F.coalesce(gain, F.lit(0.0))).alias("rating")
-
-    ratings = pairings.select("white", "games", F.lit(START_RATING)).limit(0)
-    ratings = ratings.toDF("player", "games", "rating")
+    no_rows = pairings.limit(0).select("white", "games", F.lit(START_RATING))
+    ratings = no_rows.toDF("player", "games", "rating")
     for month in months:
-        played = pairings.where(F.col("played_month") == month)
-        sides = _rated_sides(played, ratings.select("player", "rating"), START_RATING)
-        ratings = materialize(
-            sides.select("player", "games", F.col("own").alias("rating"), surplus)
-            .unionByName(ratings, allowMissingColumns=True)
-            .groupBy("player")
-            .agg(F.sum("games").alias("games"), rating)
-        )
+        ratings = materialize(_rate_period(ratings, pairings.where(F.col("played_month") == month)))
     return ratings
 
 
+def _rate_period(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Everyone's ``ratings`` after the ``pairings`` of one rating period."""
+    sides = _rated_sides(pairings, ratings.select("player", "rating"), START_RATING)
+    expected = F.col("games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / RATING_SCALE))
+    # All of a player's rows carry the rating from before the period. The idle have only one row.
+    earlier = ratings.withColumns({"new_games": F.lit(0), "surplus": F.lit(0.0)})
+    played = sides.select("player", "games", "own", "games", F.col("points") - expected)
+    k_factor = F.least(F.lit(K_FACTOR), F.try_divide(F.lit(MONTHLY_K_LIMIT), F.sum("new_games")))
+    rating = F.max("rating") + k_factor * F.sum("surplus")
+    everyone = earlier.union(played).groupBy("player")
+    return everyone.agg(F.sum("games").alias("games"), rating.alias("rating"))
+
+
 def strengths(games: DataFrame, tolerance: float = 0.019, max_steps: int = 500) -> DataFrame:
     """``(player, games, points, strength)`` in the model of Bradley and Terry.
 

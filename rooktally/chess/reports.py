@@ -18,7 +18,7 @@ from rooktally.functions.results import RESULT_PREFIXES, Unfinished, outcome
 from rooktally.functions.strings import strict_integer
 from rooktally.operators.aggregates import count_by, count_categories
 from rooktally.operators.columns import select_once
-from rooktally.operators.ordering import Running, with_running_totals
+from rooktally.operators.ordering import rank_by_count
 
 # The only tags that the reports read.
 REPORT_TAGS = ("White", "Black", "Result", "PlyCount")
@@ -102,18 +102,12 @@ def count_lengths(texts: DataFrame, column: str = "record") -> DataFrame:
 
 def length_distribution(counts: DataFrame) -> DataFrame:
     """``(position, ply_count, games, percent, percent_text)``, the most frequent length first."""
-    ranked, final = with_running_totals(
-        counts.withColumn("one", F.lit(1)),
-        [F.desc("games"), "ply_count"],
-        {"position": Running("sum", "one"), "so_far": Running("sum", "games")},
-    )
-    games, total = F.col("games"), F.lit(final["so_far"])
-    return ranked.select(
+    return rank_by_count(counts, "games", tie="ply_count").select(
         F.col("position").cast("int"),
         "ply_count",
         "games",
-        (games * 100.0 / total).alias("percent"),
-        percent_text(games, total).alias("percent_text"),
+        "percent",
+        percent_text(F.col("games"), F.col("total")).alias("percent_text"),
     )
 
 

@@ -17,9 +17,10 @@ from rooktally.sources.scratch import checkpoint, materialize, measuring
 def connected_components(links: DataFrame) -> DataFrame:
     """``(vertex, group, group_size)`` for the groups that chains of links connect.
 
-    In each step, every vertex merges into the neighbor, or itself, with the least hash. That
-    shrinks any graph by a constant factor, so even long chains take logarithmically many steps
-    (Bögeholz, Brand and Todor, 2020).
+    In each step, every vertex picks the one of its neighbors and itself that has the least hash,
+    and vertices with the same pick merge. That shrinks any graph by a constant factor, so even long
+    chains take logarithmically many steps (Bögeholz, Brand and Todor, 2020). In every other step a
+    vertex may not pick itself, which merges all the leaves of a hub at once.
     """
     merges = []
     links, measured = measuring(materialize, undirected(links), links=F.count("*"))
@@ -29,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("vertex"))
             for end in ("source", "target")
         )
-        chosen = links.groupBy("source").agg(F.min(F.least(own, other))["vertex"])
+        candidate = F.least(own, other) if len(merges) % 2 else other
+        chosen = links.groupBy("source").agg(F.min(candidate)["vertex"])
         merges.append(materialize(chosen.toDF("vertex", "group")))
         remaining = _between_groups(links, merges[-1]).distinct()
         links, measured = measuring(materialize, remaining, links=F.count("*"))

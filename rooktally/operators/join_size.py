@@ -19,7 +19,7 @@ from rooktally.sources.scratch import materialize
 # the keys are distributed. Demanding this value of J * p**2 keeps its standard error under 1.3%.
 _REQUIRED_EVIDENCE = 1_000
 # Beyond these, sampling saves too little, or its keys are too many to broadcast.
-_MAX_RATE = 0.1
+MAX_RATE = 0.02
 _MAX_SAMPLED_KEYS = 20_000_000
 _MAX_SAMPLE_BYTES = 512 << 20
 
@@ -81,7 +81,7 @@ def estimate_matches(
     if input_rows is None:
         input_rows = left.count() + right.count()
     guess = input_rows / 4
-    while (rate := math.sqrt(_REQUIRED_EVIDENCE / max(guess, 1))) <= _MAX_RATE:
+    while (rate := math.sqrt(_REQUIRED_EVIDENCE / max(guess, 1))) <= MAX_RATE:
         sampled = _sampled_pairs(left, right, left_key, right_key, rate)
         if sampled is None:
             break

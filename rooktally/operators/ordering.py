@@ -7,7 +7,8 @@ summary row per slice carries what the earlier slices contribute.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 from operator import add
 from typing import Any, Literal, NamedTuple
@@ -81,15 +82,26 @@ class RunningTotals(NamedTuple):
     final: dict[str, Any]
 
 
-def _add_present(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+class _RunningFunction(NamedTuple):
+    """An aggregate, and how two of its results are merged as values and as columns."""
+
+    aggregate: Callable[[str], Column]
+    merge_values: Callable[[Any, Any], Any]
+    merge_columns: Callable[[Column, Column], Column]
+
+    def totals(self, values: Sequence[Any]) -> list[Any]:
+        """The total before each of the ``values``, and after the last. ``None`` is skipped."""
+        totals = [None]
+        for value in values:
+            present = [known for known in (totals[-1], value) if known is not None]
+            totals.append(reduce(self.merge_values, present) if present else None)
+        return totals
 
 
-# For each function: the aggregate, and how two results are merged as values and as columns.
 _RUNNING_FUNCTIONS = {
-    "sum": (F.sum, add, _add_present),
-    "min": (F.min, min, F.least),
-    "max": (F.max, max, F.greatest),
+    "sum": _RunningFunction(F.sum, add, lambda a, b: F.coalesce(a + b, a, b)),
+    "min": _RunningFunction(F.min, min, F.least),
+    "max": _RunningFunction(F.max, max, F.greatest),
 }
 
 
@@ -100,11 +112,11 @@ def with_running_totals(
 
     As in SQL, nulls are skipped and a total is null until its first value.
     """
+    functions = {name: _RUNNING_FUNCTIONS[total.function] for name, total in totals.items()}
+    aggregates = {name: functions[name].aggregate(total.column) for name, total in totals.items()}
     slices = checkpoint(_ranged(rows, order))
-    aggregates = {
-        name: _RUNNING_FUNCTIONS[function][0](column) for name, (function, column) in totals.items()
-    }
     summaries = _slice_summaries(slices, aggregates)
+
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Telling Spark that the slices are the partitions keeps them apart and in order.
     slice_count = max(map(len, summaries.values()))
@@ -113,18 +125,32 @@ def with_running_totals(
     )
 
     merged, final = {}, {}
-    for name, (function, _) in totals.items():
-        _, merge_values, merge_columns = _RUNNING_FUNCTIONS[function]
-        *carried, final[name] = accumulate(
-            [None, *summaries[name]], _skipping_none(merge_values)
-        )
+    for name, function in functions.items():
+        *carried, final[name] = function.totals(summaries[name])
         earlier = _by_slice(carried, local.schema[name].dataType.simpleString())
-        merged[name] = merge_columns(earlier, F.col(name))
+        merged[name] = function.merge_columns(earlier, F.col(name))
     return RunningTotals(local.withColumns(merged).drop(SLICE), final)
 
 
-def _skipping_none(merge):
-    return lambda a, b: b if a is None else a if b is None else merge(a, b)
+def rank_by_count(counts: DataFrame, count: str, tie: str) -> DataFrame:
+    """``counts`` by falling ``count``, then by ``tie``, with their place in the whole.
+
+    Adds ``position`` from 1, the ``total`` of all counts, each row's ``percent`` of it, and the
+    ``cumulative_percent`` up to and including the row.
+    """
+    ranked, final = with_running_totals(
+        counts.withColumn("position", F.lit(1)),
+        [F.desc(count), tie],
+        {"position": Running("sum", "position"), "so_far": Running("sum", count)},
+    )
+    total = F.lit(final["so_far"]).cast("bigint")
+    return ranked.select(
+        "position",
+        *counts.columns,
+        total.alias("total"),
+        (F.col(count) * 100.0 / total).alias("percent"),
+        (F.col("so_far") * 100.0 / total).alias("cumulative_percent"),
+    )
 
 
 def _slice_summaries(slices: DataFrame, aggregates: Mapping[str, Column]) -> dict[str, list]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.strings import words
 from rooktally.operators.aggregates import count_by
-from rooktally.operators.ordering import Running, top_within, with_running_totals
+from rooktally.operators.ordering import rank_by_count, top_within
 from rooktally.operators.shares import with_share_of_group
 
 
@@ -29,19 +29,7 @@ def count_words(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def rank_words(lines: DataFrame) -> DataFrame:
     """The vocabulary by falling frequency, with each word's own and cumulative percentage."""
-    ranked, final = with_running_totals(
-        count_words(lines).withColumn("one", F.lit(1)),
-        [F.desc("occurrences"), "word"],
-        {"position": Running("sum", "one"), "so_far": Running("sum", "occurrences")},
-    )
-    total = F.lit(final["so_far"])
-    return ranked.select(
-        "position",
-        "word",
-        "occurrences",
-        (F.col("occurrences") * 100.0 / total).alias("percent"),
-        (F.col("so_far") * 100.0 / total).alias("cumulative_percent"),
-    )
+    return rank_by_count(count_words(lines), "occurrences", tie="word").drop("total")
 
 
 def top_words(lines: DataFrame, per: str, count: int = 10) -> DataFrame:

@@ -23,17 +23,14 @@ def unpack_lines(lines: DataFrame, folder: str) -> str:
 def unpack_archives(deliveries: DataFrame, folder: str) -> str:
     """Write the ``content`` of each delivery to archive files in the new ``folder``.
 
-    Archives that open with a game are packed into a few large files, since a record ends there
-    anyway. Any other archive would run into the game before it, so it starts a file of its own. So
-    does the one kind of record that :func:`~rooktally.sources.archives.read_records` can tell from
-    a file's start only by standing there. Returns the folder.
+    Many archives are packed into each file, to spare the file system a flood of small ones. The
+    files hold the same tags in the same records as the deliveries. Returns the folder.
     """
-    content = F.col("content")
-    ambiguous = RECORD_START + "["
-    packable = content.startswith(RECORD_START + '"') & ~content.contains("\n" + ambiguous)
-    deliveries.where(packable).select(content).write.text(folder)
-
-    parts = F.explode(F.split(keep_leading_mark(content), rf"\n(?=\Q{ambiguous}\E)"))
-    others = deliveries.where(~packable & (content != "")).select(parts)
-    others.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+    # A record start without a tag keeps an archive that opens with no game from running into the
+    # one before it.
+    between_archives = f"\n{RECORD_START}\n"
+    # One more space keeps `read_records` from taking the rest of such a line for a tag.
+    content = F.replace("content", F.lit(f"\n{RECORD_START}["), F.lit(f"\n{RECORD_START} ["))
+    texts = deliveries.where(F.col("content").isNotNull()).select(keep_leading_mark(content))
+    texts.write.text(folder, lineSep=between_archives)
     return folder

@@ -81,7 +81,9 @@ def test_join_size_estimates_are_close(spark, any_data):
     ],
     ids=["unique", "one hot key makes all pairs", "few keys and nulls", "hardly any match"],
 )
-def test_sampled_join_sizes_are_close(spark, left_key, right_key):
+def test_sampled_join_sizes_are_close(spark, monkeypatch, left_key, right_key):
+    # Inputs of this size would otherwise be counted exactly.
+    monkeypatch.setattr("rooktally.operators.join_size.MAX_RATE", 0.1)
     left, right = (spark.range(10**6).selectExpr(f"{key} AS k") for key in (left_key, right_key))
     counts = left.groupBy("k").count().join(right.groupBy("k").count().toDF("k", "other"), "k")
     exact = counts.agg(F.sum(F.col("count") * F.col("other"))).first()[0]
