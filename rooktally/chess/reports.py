@@ -19,6 +19,7 @@ from rooktally.functions.strings import strict_integer
 from rooktally.operators.aggregates import count_by, count_categories
 from rooktally.operators.columns import select_once
 from rooktally.operators.ordering import rank_by_count
+from rooktally.sources.scratch import checkpoint
 
 # The only tags that the reports read.
 REPORT_TAGS = ("White", "Black", "Result", "PlyCount")
@@ -26,6 +27,14 @@ REPORT_TAGS = ("White", "Black", "Result", "PlyCount")
 PLAYER_OUTCOMES = ("win", "lose", "draw")
 
 
+def essentials(records: DataFrame) -> DataFrame:
+    """A checkpoint of each ``record`` with only the lines that any report reads.
+
+    Several reports can then be made from one pass over the archives.
+    """
+    return checkpoint(records.select(pgn.tag_lines(F.col("record"), REPORT_TAGS).alias("record")))
+
+
 def count_outcomes(
     texts: DataFrame, column: str = "record", unfinished: Unfinished = "skip"
 ) -> DataFrame:

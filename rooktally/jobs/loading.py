@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from rooktally.operators.columns import ColumnRef
+from rooktally.operators.joins import join
+from rooktally.operators.relational import Predicate, where
 from rooktally.sources.delimited import DelimitedLines, declare_schema
 from rooktally.sources.folders import require_apart
 from rooktally.sources.tables import StoredTable
@@ -37,9 +41,14 @@ def load_table(
     """
     schema = declare_schema(column_count, types, names)
     require_apart(table.spark, input_folder, table.folder)
-    lines = DelimitedLines(read_lines(table.spark, input_folder), schema)
-    rejected = quarantine(table, lines.rejected())
-    return Load(table.replace(lines.accepted()), rejected)
+    return load_lines(read_lines(table.spark, input_folder), table, schema)
+
+
+def load_lines(lines: DataFrame, table: StoredTable, schema: StructType) -> Load:
+    """:func:`load_table` for lines that are already in the column ``line`` of a DataFrame."""
+    parsed = DelimitedLines(lines, schema)
+    rejected = quarantine(table, parsed.rejected())
+    return Load(table.replace(parsed.accepted()), rejected)
 
 
 def quarantine(table: StoredTable, rejected: DataFrame) -> int:
@@ -54,3 +63,15 @@ def export_rows(rows: DataFrame, output_folder: str, separator: str = " ") -> Da
     """Write one line per row, without header or quoting, and return each ``line`` as written."""
     write_lines(rows, row_text(rows, separator), output_folder)
     return read_lines(rows.sparkSession, output_folder).select("line")
+
+
+def export_join(
+    table: StoredTable,
+    predicates: Sequence[Predicate],
+    partners: DataFrame,
+    key: ColumnRef,
+    output_folder: str,
+) -> DataFrame:
+    """Dump the rows of ``table`` that pass ``predicates``, each with its partners by ``key``."""
+    pairs = join(where(table.read(), *predicates), partners, key, "=", key)
+    return export_rows(pairs, output_folder)

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.chess import reports
-from rooktally.functions.pgn import tag_lines
+from rooktally.operators.relational import stack
 from rooktally.sources.archives import read_records
 from rooktally.sources.folders import exists, require_apart, touch
 from rooktally.sources.scratch import checkpoint
@@ -86,20 +85,16 @@ def write_all_reports(spark: SparkSession, input_folder: str, output_folder: str
     for the same input files is not made again, so a stopped run goes on where it left off.
     """
     require_apart(spark, input_folder, output_folder)
-    folders = {report: f"{output_folder}/{report.name}" for report in ALL_REPORTS}
-    marker = f"_FINISHED_FOR_{_fingerprint(spark, input_folder)}"
-    missing = [report for report in ALL_REPORTS if not exists(spark, f"{folders[report]}/{marker}")]
-    if missing:
-        essentials = tag_lines(F.col("record"), reports.REPORT_TAGS).alias("record")
-        records = checkpoint(read_records(spark, input_folder).select(essentials))
+    folders = {report.name: f"{output_folder}/{report.name}" for report in ALL_REPORTS}
+    fingerprint = _fingerprint(spark, input_folder)
+    markers = {name: f"{folder}/_FINISHED_FOR_{fingerprint}" for name, folder in folders.items()}
+    if missing := [report for report in ALL_REPORTS if not exists(spark, markers[report.name])]:
+        records = reports.essentials(read_records(spark, input_folder))
         for report in missing:
-            report.write(report.rows(records), folders[report])
-            touch(spark, f"{folders[report]}/{marker}")
-    written = [
-        read_lines(spark, folder).select(F.lit(report.name).alias("report"), "line")
-        for report, folder in folders.items()
-    ]
-    return reduce(DataFrame.union, written).where(F.col("line") != "")
+            report.write(report.rows(records), folders[report.name])
+            touch(spark, markers[report.name])
+    written = {name: read_lines(spark, folder, skip_empty=True) for name, folder in folders.items()}
+    return stack(written, "report").select("report", "line")
 
 
 def _fingerprint(spark: SparkSession, folder: str) -> str:

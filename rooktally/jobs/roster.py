@@ -11,6 +11,7 @@ from rooktally.sources.tables import StoredTable
 
 ROSTER_NAMES = ("handle", "country", "rating", "about")
 ROSTER_TYPES = ("string", "string", "int", "string")
+ROSTER_SCHEMA = declare_schema(len(ROSTER_NAMES), ROSTER_TYPES, ROSTER_NAMES)
 
 
 def apply_roster(lines: DataFrame, players: StoredTable) -> None:
@@ -19,8 +20,7 @@ def apply_roster(lines: DataFrame, players: StoredTable) -> None:
     ``lines`` has ``line_id`` and ``line``, and the last valid line of a handle wins. New handles
     are added. Invalid lines, those with an empty handle included, go to the table's quarantine.
     """
-    schema = declare_schema(len(ROSTER_NAMES), ROSTER_TYPES, ROSTER_NAMES)
-    parsed = DelimitedLines(split_lines(lines), schema, required=("handle",))
+    parsed = DelimitedLines(split_lines(lines), ROSTER_SCHEMA, required=("handle",))
     quarantine(players, parsed.rejected())
     order = ["line_id", "place"]
     updates = latest_per_key(parsed.accepted(*order), ["handle"], order).drop(*order)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 from typing import Any, NamedTuple
@@ -48,6 +48,12 @@ def project(rows: DataFrame, columns: Sequence[ColumnRef]) -> DataFrame:
     return rows.select(*[rows[position] for position in positions]).toDF(*names)
 
 
+def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all ``parts``, after a first column ``label`` that holds their part's name."""
+    labeled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
+    return reduce(DataFrame.union, labeled)
+
+
 def comparison_counts(rows: DataFrame, column: ColumnRef, operands: Sequence[Any]) -> DataFrame:
     """``(op, operand, matches)``: how many rows pass each comparison with each constant.
 

@@ -49,7 +49,7 @@ READ_RECORDS_SQL = f"WITH {sql.RECORDS} SELECT file_id, record_no, record FROM r
 
 def parse_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the typed table of games that the archives are stored as."""
-    table = StoredTable(spark, scratch_folder(spark, "parsed-games"))
+    table = StoredTable.in_scratch(spark, "parsed_games")
     archives.store_games(read_records(spark, data_dir), table)
     return table.read().select(
         "file_id",
@@ -136,7 +136,7 @@ FROM (SELECT name, value, count(*) AS uses FROM first_tags GROUP BY ALL) GROUP B
 def refresh_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's result counts after a first refresh, and after adding the later deliveries."""
     deliveries = _deliveries(spark, data_dir)
-    folder = scratch_folder(spark, "player-counts")
+    folder = scratch_folder(spark, "player_counts")
     is_early = F.col("arrived_at") < F.lit(_FIRST_REFRESH)
     before, after = (
         player_counts.refresh_player_counts(files, split_records(files), folder)

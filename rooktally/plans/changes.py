@@ -16,13 +16,13 @@ from rooktally.plans.loading import ROSTER_ROWS
 from rooktally.sources.archives import split_records
 from rooktally.sources.catalog import scan
 from rooktally.sources.dataset import read_table
-from rooktally.sources.scratch import scratch_folder
 from rooktally.sources.tables import StoredTable
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, source: str, name: str) -> StoredTable:
-    rows = read_table(spark, data_dir, source)
-    return StoredTable.create(rows, scratch_folder(spark, name), name)
+    table = StoredTable.in_scratch(spark, name)
+    table.replace(read_table(spark, data_dir, source))
+    return table
 
 
 def _total(column: str) -> Column:

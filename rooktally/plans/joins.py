@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from rooktally.operators.join_size import count_matches, estimate_matches
 from rooktally.operators.joins import join
 from rooktally.operators.ordering import Running
 from rooktally.operators.presorted import combine_by_key, store_presorted
+from rooktally.operators.relational import stack
 from rooktally.operators.sizing import spread
 from rooktally.operators.skew import look_up
 from rooktally.operators.words import split_words
@@ -208,16 +207,11 @@ FROM tuples_a a JOIN tuples_b b USING (c0) GROUP BY c0
 """
 
 
-def _by_join_column(results: dict[str, DataFrame]) -> DataFrame:
-    labeled = [rows.select(F.lit(name).alias("join_column"), "*") for name, rows in results.items()]
-    return reduce(DataFrame.union, labeled)
-
-
 def join_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs each comparison of ``c0`` and of ``c1`` matches, and out of how many."""
     left, right = _tuples(spark, data_dir)
-    counts = _by_join_column({key: count_matches(left, right, key, key) for key in ("c0", "c1")})
-    return counts.withColumns(
+    counts = {key: count_matches(left, right, key, key) for key in ("c0", "c1")}
+    return stack(counts, "join_column").withColumns(
         {name: F.col(name).cast("bigint") for name in ("matches", "candidate_pairs")}
     )
 
@@ -237,7 +231,7 @@ def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many rows an equality join on ``c0``, ``c1`` or ``c2`` would give."""
     left, right = _tuples(spark, data_dir)
     input_rows = left.union(right).count()
-    estimates = _by_join_column(
-        {key: estimate_matches(left, right, key, key, input_rows) for key in ("c0", "c1", "c2")}
-    )
-    return estimates.withColumn("approx_matches", F.col("approx_matches").cast("bigint"))
+    keys = ("c0", "c1", "c2")
+    estimates = {key: estimate_matches(left, right, key, key, input_rows) for key in keys}
+    approx_matches = F.col("approx_matches").cast("bigint")
+    return stack(estimates, "join_column").select("join_column", approx_matches)

@@ -6,32 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.jobs import loading
-from rooktally.jobs.roster import ROSTER_NAMES, ROSTER_TYPES
+from rooktally.jobs.roster import ROSTER_SCHEMA
 from rooktally.operators.aggregates import count_by
-from rooktally.operators.joins import join
-from rooktally.operators.relational import Predicate, where
+from rooktally.operators.relational import Predicate
 from rooktally.operators.sizing import spread
 from rooktally.plans import sql_parts as sql
-from rooktally.sources.catalog import scan
 from rooktally.sources.dataset import read_table
 from rooktally.sources.delimited import DelimitedLines, declare_schema, split_lines
-from rooktally.sources.landing import unpack_lines
 from rooktally.sources.scratch import scratch_folder
 from rooktally.sources.tables import StoredTable
 from rooktally.sources.text import count_text, read_counts, write_lines
 
+# The loaded rows that go into the export of joined rows.
+EXPORTED_ROWS = Predicate("c1", "<", 25)
 
-def _text_folder(spark: SparkSession, data_dir: str, table: str) -> str:
-    return unpack_lines(read_table(spark, data_dir, table), scratch_folder(spark, table))
 
-
-def _new_table(spark: SparkSession, name: str) -> StoredTable:
-    return StoredTable(spark, scratch_folder(spark, name), name)
+def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return split_lines(spread(read_table(spark, data_dir, table))).drop("place")
 
 
 def _int_lines(spark: SparkSession, data_dir: str) -> DelimitedLines:
-    lines = split_lines(spread(read_table(spark, data_dir, "int_lines")))
-    return DelimitedLines(lines.drop("place"), declare_schema(4))
+    return DelimitedLines(_lines(spark, data_dir, "int_lines"), declare_schema(4))
 
 
 _PARSED_INT_LINES = f"""{sql.delimited_lines("int_lines")},
@@ -52,7 +47,7 @@ FROM parsed WHERE len(ints) = 4 AND list_count(ints) = 4
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a load of four integers refuses, with their source and the reason."""
-    table = _new_table(spark, "refused_lines")
+    table = StoredTable.in_scratch(spark, "refused_lines")
     table.replace(_int_lines(spark, data_dir).rejected())
     return table.read()
 
@@ -66,9 +61,9 @@ FROM parsed WHERE len(ints) <> 4 OR list_count(ints) <> 4
 
 
 def bulk_load_ints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that results from loading text files, given only that it has four columns."""
-    table = _new_table(spark, "loaded_ints")
-    loading.load_table(_text_folder(spark, data_dir, "int_lines"), table, 4)
+    """The table that results from loading the lines, given only that it has four columns."""
+    table = StoredTable.in_scratch(spark, "loaded_ints")
+    loading.load_lines(_lines(spark, data_dir, "int_lines"), table, declare_schema(4))
     return table.read()
 
 
@@ -76,10 +71,9 @@ BULK_LOAD_INTS_SQL = f"SELECT c0, c1, c2, c3 FROM ({READ_DELIMITED_SQL})"
 
 
 def bulk_load_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that results from loading the roster files with declared column types."""
-    input_folder = _text_folder(spark, data_dir, "roster_lines")
-    table = _new_table(spark, "loaded_roster")
-    loading.load_table(input_folder, table, 4, ROSTER_TYPES, ROSTER_NAMES)
+    """The table that results from loading the roster lines with declared column types."""
+    table = StoredTable.in_scratch(spark, "loaded_roster")
+    loading.load_lines(_lines(spark, data_dir, "roster_lines"), table, ROSTER_SCHEMA)
     return table.read()
 
 
@@ -103,11 +97,11 @@ EXPORT_ROWS_SQL = "SELECT concat_ws(' ', c0, c1, c2, c3) AS line FROM tuples_a"
 
 def load_join_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """From text to text: load, keep ``c1 < 25``, join with ``tuples_b`` on ``c0``, and dump."""
-    table = _new_table(spark, "new_tuples")
-    loading.load_table(_text_folder(spark, data_dir, "int_lines"), table, 4)
-    kept = where(scan(spark, table.name), Predicate("c1", "<", 25))
-    pairs = join(kept, read_table(spark, data_dir, "tuples_b"), "c0", "=", "c0")
-    return loading.export_rows(pairs, scratch_folder(spark, "export"))
+    table = StoredTable.in_scratch(spark, "new_tuples")
+    loading.load_lines(_lines(spark, data_dir, "int_lines"), table, declare_schema(4))
+    partners = read_table(spark, data_dir, "tuples_b")
+    output_folder = scratch_folder(spark, "export")
+    return loading.export_join(table, [EXPORTED_ROWS], partners, "c0", output_folder)
 
 
 LOAD_JOIN_EXPORT_SQL = f"""

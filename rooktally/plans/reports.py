@@ -1,29 +1,19 @@
-"""The reports on the raw archives in ``pgn_files``, run as file jobs."""
+"""The reports on the raw archives in ``pgn_files``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooktally.jobs import reports
+from rooktally.chess.reports import essentials
+from rooktally.jobs.reports import ALL_REPORTS, GAME_LENGTHS, OUTCOME_SUMMARY, PLAYER_RATES
+from rooktally.operators.relational import stack
 from rooktally.plans import sql_parts as sql
-from rooktally.sources.dataset import read_table
-from rooktally.sources.landing import unpack_archives
-from rooktally.sources.scratch import scratch_folder
-
-
-def _archive_folder(spark: SparkSession, data_dir: str) -> str:
-    deliveries = read_table(spark, data_dir, "pgn_files")
-    return unpack_archives(deliveries, scratch_folder(spark, "archives"))
-
-
-def _run(spark: SparkSession, data_dir: str, report: reports.Report) -> DataFrame:
-    output_folder = scratch_folder(spark, report.name)
-    return reports.write_report(spark, report, _archive_folder(spark, data_dir), output_folder)
+from rooktally.plans.archives import read_records
 
 
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many games Black won, White won and were drawn, with their shares."""
-    return _run(spark, data_dir, reports.OUTCOME_SUMMARY)
+    return OUTCOME_SUMMARY.rows(read_records(spark, data_dir))
 
 
 OUTCOME_SUMMARY_SQL = f"""
@@ -42,7 +32,7 @@ FROM counts WHERE total > 0
 
 def player_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each player wins, loses and draws with each color."""
-    return _run(spark, data_dir, reports.PLAYER_RATES)
+    return PLAYER_RATES.rows(read_records(spark, data_dir))
 
 
 PLAYER_RATES_SQL = f"""
@@ -61,7 +51,7 @@ FROM counts
 
 def game_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of games at each length, the most frequent first."""
-    return _run(spark, data_dir, reports.GAME_LENGTHS)
+    return GAME_LENGTHS.rows(read_records(spark, data_dir))
 
 
 GAME_LENGTH_DISTRIBUTION_SQL = rf"""
@@ -79,9 +69,10 @@ FROM counts
 
 
 def archive_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all three reports, made in one run that can be restarted."""
-    output_folder = scratch_folder(spark, "reports")
-    return reports.write_all_reports(spark, _archive_folder(spark, data_dir), output_folder)
+    """The lines of all three reports, from one pass over the archives."""
+    records = essentials(read_records(spark, data_dir))
+    lines = {report.name: report.rows(records).select(report.line()) for report in ALL_REPORTS}
+    return stack(lines, "report").toDF("report", "line")
 
 
 ARCHIVE_REPORTS_RUN_SQL = f"""

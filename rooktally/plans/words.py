@@ -1,40 +1,19 @@
-"""Lines and word frequencies of the prose in ``text_lines``."""
+"""Words and their frequencies in the prose of ``text_lines``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rooktally.jobs.word_count import write_word_counts
 from rooktally.operators import words
 from rooktally.operators.sizing import spread
 from rooktally.plans import sql_parts as sql
-from rooktally.sources import text
 from rooktally.sources.dataset import read_table
-from rooktally.sources.landing import unpack_lines
-from rooktally.sources.scratch import scratch_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "text_lines"))
 
 
-def _text_folder(spark: SparkSession, data_dir: str) -> str:
-    return unpack_lines(read_table(spark, data_dir, "text_lines"), scratch_folder(spark, "text"))
-
-
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the text files that is not empty."""
-    lines = text.read_lines(spark, _text_folder(spark, data_dir))
-    return lines.select("line").where(F.col("line") != "")
-
-
-READ_LINES_SQL = r"""
-SELECT * FROM (SELECT unnest(regexp_split_to_array(line, '[\r\n]')) AS line FROM text_lines)
-WHERE line <> ''
-"""
-
-
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every line, with its place in the line."""
     return words.split_words(_lines(spark, data_dir), keep=["line_id"])
@@ -47,9 +26,8 @@ FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS words FROM te
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs, as written by the word count job."""
-    output_folder = scratch_folder(spark, "word-counts")
-    return write_word_counts(spark, _text_folder(spark, data_dir), output_folder)
+    """How often each word occurs."""
+    return words.count_words(_lines(spark, data_dir))
 
 
 WORD_COUNT_SQL = f"WITH {sql.WORDS} SELECT word, count(*) AS occurrences FROM words GROUP BY word"

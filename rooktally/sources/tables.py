@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooktally.sources.folders import Versions
+from rooktally.sources.scratch import scratch_folder
 
 _FULL = "full"
 _APPEND = "append"
@@ -45,6 +46,11 @@ class StoredTable:
         table.replace(rows)
         return table
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, name: str) -> StoredTable:
+        """A new table called ``name`` in shared scratch space, not yet written."""
+        return cls(spark, scratch_folder(spark, name), name)
+
     @property
     def quarantine(self) -> StoredTable:
         """The table, inside this one's folder, for input that was refused."""

@@ -10,12 +10,13 @@ from rooktally.sources.folders import replacing
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, skip_empty: bool = False) -> DataFrame:
     """``(file_name, line)`` for every line of the files in ``folder``.
 
     A line ends at LF, CR or CRLF. Large files are read by many tasks.
     """
-    return spark.read.text(folder).select("_metadata.file_name", F.col("value").alias("line"))
+    lines = spark.read.text(folder).select("_metadata.file_name", F.col("value").alias("line"))
+    return lines.where(F.col("line") != "") if skip_empty else lines
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
@@ -48,5 +49,5 @@ def read_counts(spark: SparkSession, folder: str) -> DataFrame:
     line = F.col("line")
     digits = F.substring_index(line, "\t", -1)
     key = F.left(line, F.length(line) - F.length(digits) - 1)
-    lines = read_lines(spark, folder).where(line != "")
+    lines = read_lines(spark, folder, skip_empty=True)
     return lines.select(key.alias("key"), digits.cast("bigint").alias("count"))
