@@ -65,36 +65,45 @@ def opening_tree(games: DataFrame, min_games: int = 5) -> DataFrame:
     """Every starting ``line`` of any ``depth`` that ``min_games`` or more follow, with results.
 
     Counting every start of every game would be quadratic in a game's length, and nearly all of them
-    occur once. But in sorted order, games with a common start are neighbors. So each game is first
-    cut to what it shares with the games half of ``min_games`` away, which loses no frequent start.
-    A game too near the edge of its slice to have such neighbors is kept whole.
+    occur once. So only the starts of each game's *stem* are counted: the part of it that other
+    games may share often enough.
     """
-    line = F.array_join(plies(F.col("moves")), " ").alias("line")
-    lines = materialize(finished(games).select("outcome", line)).where(F.col("line") != "")
-
-    reach = min_games // 2
-    # The closing space makes a line sort right next to the lines that extend it.
-    order = F.concat("line", F.lit(" "))
-    neighbors = Window.partitionBy(SLICE).orderBy(order)
-    ahead = _shared_plies(F.col("line"), F.col("line_ahead"))
-    behind = F.lag("ahead", reach).over(neighbors)
-    deepest = F.greatest("ahead", "behind")
-    is_inside = F.col("ahead").isNotNull() & F.col("behind").isNotNull()
-    shared = F.when(is_inside, _first_plies("line", deepest)).otherwise(F.col("line"))
+    played = finished(games).select("outcome", plies(F.col("moves")).alias("plies"))
+    line, length = F.array_join("plies", " ").alias("line"), F.size("plies").alias("length")
+    lines = materialize(played.select("outcome", line, length)).where(F.col("length") > 0)
     stems = (
-        sliced(lines, [order])
-        .withColumn("line_ahead", F.lead("line", reach).over(neighbors))
-        .withColumn("ahead", ahead)
-        .withColumn("behind", behind)
-        .groupBy(shared.alias("stem"))
+        _with_stems(lines, min_games)
+        .groupBy("stem")
         .agg(F.count("*").alias("games"), *outcome_counts(F.col("outcome")))
-        .where(F.col("stem") != "")
     )
     return (
         _with_every_start(stems, "stem")
         .groupBy(F.col("start").alias("line"), "depth")
         .agg(*[F.sum(name).alias(name) for name in stems.columns[1:]])
-        .where(F.col("games") >= min_games)
+        .where((F.col("line") != "") & (F.col("games") >= min_games))
+    )
+
+
+def _with_stems(lines: DataFrame, min_games: int) -> DataFrame:
+    """Add a ``stem`` of each ``line`` that holds all its starts with ``min_games`` or more.
+
+    In sorted order, the lines with such a start stand together. Each of them therefore shares it
+    with the line half of ``min_games`` ahead or behind. A line at the edge of its slice lacks one
+    of the two, but it can share no more than the length that ``min_games`` lines reach.
+    """
+    longest = lines.orderBy(F.desc("length")).limit(min_games).agg(F.min("length")).scalar()
+    reach = min_games // 2
+    # The closing space makes a line sort right next to the lines that extend it.
+    spaced = lines.withColumn("line", F.concat("line", F.lit(" ")))
+    neighbors = Window.partitionBy(SLICE).orderBy("line")
+    is_inside = F.col("ahead").isNotNull() & F.col("behind").isNotNull()
+    depth = F.when(is_inside, F.greatest("ahead", "behind")).otherwise(longest)
+    return (
+        sliced(spaced, ["line"])
+        .withColumn("line_ahead", F.lead("line", reach).over(neighbors))
+        .withColumn("ahead", _shared_plies(F.col("line"), F.col("line_ahead")))
+        .withColumn("behind", F.lag("ahead", reach).over(neighbors))
+        .withColumn("stem", _first_plies("line", F.least(depth, "length")))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, NumericType, StructField
 
 from rooktally.functions.ratios import truncated_quotient
-from rooktally.operators.columns import ColumnRef, field_of
+from rooktally.operators.columns import ColumnRef, column_of, field_of
 
 _FUNCTIONS = {"min": F.min, "max": F.max, "sum": F.sum, "avg": F.avg, "count": F.count}
 
@@ -33,24 +33,24 @@ def aggregate(
     wide. The mean of integers is an integer of the column's type, truncated toward zero. Text can
     only be counted.
     """
-    field = field_of(rows, column)
-    results = [_apply(name, field).alias(f"{name}_{field.name}") for name in functions]
+    field, values = field_of(rows, column), column_of(rows, column)
+    results = [_apply(name, field, values).alias(f"{name}_{field.name}") for name in functions]
     if count_rows:
         results.insert(0, F.count("*").alias("row_count"))
-    return rows.groupBy(*[field_of(rows, key).name for key in by]).agg(*results)
+    return rows.groupBy(*[column_of(rows, key) for key in by]).agg(*results)
 
 
-def _apply(function: str, field: StructField) -> Column:
+def _apply(function: str, field: StructField, values: Column) -> Column:
     if function not in _FUNCTIONS:
         raise ValueError(f"unknown aggregate {function!r}; use one of {', '.join(_FUNCTIONS)}")
     if function != "count" and not isinstance(field.dataType, NumericType):
         raise TypeError(f"{field.simpleString()} can only be counted, {function} needs numbers")
     if function == "avg" and isinstance(field.dataType, LongType):
-        wide_sum = F.sum(F.col(field.name).cast("decimal(28, 0)"))
-        return truncated_quotient(wide_sum, F.count(field.name))
+        wide_sum = F.sum(values.cast("decimal(28, 0)"))
+        return truncated_quotient(wide_sum, F.count(values))
     if function == "avg" and isinstance(field.dataType, IntegralType):
-        return integer_mean(F.col(field.name)).cast(field.dataType)
-    return _FUNCTIONS[function](field.name)
+        return integer_mean(values).cast(field.dataType)
+    return _FUNCTIONS[function](values)
 
 
 def integer_mean(values: Column) -> Column:
@@ -70,7 +70,7 @@ def integer_mean(values: Column) -> Column:
 
 def count_by(rows: DataFrame, keys: Sequence[ColumnRef], name: str = "row_count") -> DataFrame:
     """The number of rows for each value of a simple or composite key. Nulls form a group."""
-    return rows.groupBy(*[field_of(rows, key).name for key in keys]).agg(F.count("*").alias(name))
+    return rows.groupBy(*[column_of(rows, key) for key in keys]).agg(F.count("*").alias(name))
 
 
 def count_categories(

@@ -28,6 +28,16 @@ def field_of(rows: DataFrame, column: ColumnRef) -> StructField:
     return rows.schema[position_of(rows, column)]
 
 
+def column_of(rows: DataFrame, column: ColumnRef) -> Column:
+    """A column that is given by position or by its exact name, which may hold any characters."""
+    return F.col("`" + field_of(rows, column).name.replace("`", "``") + "`")
+
+
+def numbered(rows: DataFrame, start: int = 0) -> DataFrame:
+    """``rows`` with columns named by position, safe to work on whatever they were called."""
+    return rows.toDF(*[f"_{start + position}" for position in range(len(rows.columns))])
+
+
 def aliased(rows: DataFrame, alias: str) -> DataFrame:
     """Prefix every column with ``alias`` and an underscore, as the sides of a self-join need."""
     return rows.toDF(*[f"{alias}_{name}" for name in rows.columns])

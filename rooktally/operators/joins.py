@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator, compare
-from rooktally.operators.columns import ColumnRef, position_of, unique_names
+from rooktally.operators.columns import ColumnRef, numbered, position_of, unique_names
 from rooktally.operators.inequality import INEQUALITIES, block_join
 from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import skew_join
@@ -54,10 +54,14 @@ def join(
         raise ValueError(f"the {strategy} strategy joins only on equality, not on {op}")
 
     names = unique_names(left.columns + right.columns)
-    width = len(left.columns)
-    left, right = left.toDF(*names[:width]), right.toDF(*names[width:])
-    left_key, right_key = names[left_position], names[width + right_position]
+    left, right = numbered(left), numbered(right, start=len(left.columns))
+    left_key, right_key = left.columns[left_position], right.columns[right_position]
+    return _pairs(left, right, left_key, op, right_key, strategy).toDF(*names)
 
+
+def _pairs(
+    left: DataFrame, right: DataFrame, left_key: str, op: str, right_key: str, strategy: str
+) -> DataFrame:
     if strategy == "broadcast" or (strategy == "auto" and op in INEQUALITIES):
         holds = compare(F.col(left_key), op, F.col(right_key))
         max_rows = MAX_HASHED_ROWS if op == "=" else MAX_LOOPED_ROWS

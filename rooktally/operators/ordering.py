@@ -16,7 +16,7 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooktally.operators.columns import ColumnRef, position_of
+from rooktally.operators.columns import ColumnRef, numbered, position_of, unique_names
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import checkpoint
 
@@ -32,9 +32,10 @@ def sort_rows(
     rows: DataFrame, column: ColumnRef, ascending: bool = True, ties: Sequence[ColumnRef] = ()
 ) -> DataFrame:
     """Sort on one column, nulls last, and then on ``ties`` ascending. Adds ``position``."""
-    key = rows[position_of(rows, column)]
+    plain = numbered(rows)
+    key, *tie_keys = (plain[position_of(rows, name)] for name in (column, *ties))
     first = key.asc_nulls_last() if ascending else key.desc_nulls_last()
-    return with_position(rows, [first, *[rows[position_of(rows, tie)] for tie in ties]])
+    return with_position(plain, [first, *tie_keys]).toDF(*unique_names(["position", *rows.columns]))
 
 
 def sliced(rows: DataFrame, order: SortKeys) -> DataFrame:

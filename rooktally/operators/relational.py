@@ -13,7 +13,14 @@ from pyspark.sql.types import StringType
 
 from rooktally.functions.comparison import OPERATORS, checked_operator, compare
 from rooktally.functions.strings import STRING_WIDTH, clip, trim_blanks
-from rooktally.operators.columns import ColumnRef, field_of, position_of, unique_names
+from rooktally.operators.columns import (
+    ColumnRef,
+    column_of,
+    field_of,
+    numbered,
+    position_of,
+    unique_names,
+)
 
 
 class Predicate(NamedTuple):
@@ -28,11 +35,10 @@ def condition(rows: DataFrame, *predicates: Predicate) -> Column:
     """True where all ``predicates`` pass. Comparing text with a number raises ``TypeError``."""
     tests = []
     for column, op, operand in predicates:
-        position = position_of(rows, column)
         constant = F.lit(operand)
         constant_type = rows.select(constant).schema[0].dataType
-        op = checked_operator(rows.schema[position].dataType, op, constant_type)
-        tests.append(compare(rows[position], op, constant))
+        op = checked_operator(field_of(rows, column).dataType, op, constant_type)
+        tests.append(compare(column_of(rows, column), op, constant))
     return reduce(and_, tests, F.lit(True))
 
 
@@ -45,7 +51,8 @@ def project(rows: DataFrame, columns: Sequence[ColumnRef]) -> DataFrame:
     """Pick, reorder and repeat columns, keeping every row. A repeated ``x`` is named ``x_2``."""
     positions = [position_of(rows, column) for column in columns]
     names = unique_names(rows.columns[position] for position in positions)
-    return rows.select(*[rows[position] for position in positions]).toDF(*names)
+    plain = numbered(rows)
+    return plain.select(*[plain[position] for position in positions]).toDF(*names)
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:

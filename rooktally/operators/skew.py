@@ -13,7 +13,7 @@ from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, NullType, VariantType
+from pyspark.sql.types import AtomicType, DataType, FractionalType, NullType, VariantType
 
 from rooktally.operators.sizing import shuffle_partitions, under_broadcast_threshold
 
@@ -85,7 +85,12 @@ def salt(rows: DataFrame, pieces: Column | int) -> Column:
     doubled between the old and the new shuffle output. It reads every plain column of ``rows``, so
     drop those that are not needed first.
     """
-    hashable = [rows[i] for i, column in enumerate(rows.schema) if _is_plain(column.dataType)]
+    # A fraction that was summed up can differ in its last digit from one attempt to the next.
+    hashable = [
+        column.name
+        for column in rows.schema
+        if _is_plain(column.dataType) and not isinstance(column.dataType, FractionalType)
+    ]
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(pieces)).cast("int")
     return F.when(F.lit(pieces) > 1, piece).otherwise(0)
 

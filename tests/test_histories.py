@@ -53,3 +53,9 @@ def test_the_opening_tree_equals_counting_every_start(spark, min_games):
     tree = opening_tree(spark.createDataFrame(games, "moves string, result string"), min_games)
     frequent = [(line, count) for line, count in starts.items() if count >= min_games]
     assert bag(tree.select("line", "games")) == bag(frequent)
+
+
+def test_one_endless_game_does_not_swamp_the_opening_tree(spark):
+    games = [("e4 e5", "1-0")] * 5 + [("e4 " + "h6 " * 200_000, "0-1")]
+    tree = opening_tree(spark.createDataFrame(games, "moves string, result string"))
+    assert bag(tree) == bag([("e4", 1, 6, 5, 1, 0), ("e4 e5", 2, 5, 5, 0, 0)])

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from rooktally.chess.ratings import strengths
 from rooktally.graphs.groups import communities, connected_components
 from rooktally.graphs.rank import page_rank
 from rooktally.plans import networks
@@ -86,6 +87,12 @@ def test_strengths_explain_every_players_points(spark, any_data):
         assert expected[player] + 2 * own / (own + 1) == pytest.approx(points[player] + 1, rel=0.02)
 
 
+def test_strengths_settle_when_one_game_has_a_great_many_copies(spark):
+    games = spark.range(200_000).selectExpr("'a' AS white", "'b' AS black", "'1-0' AS result")
+    a, b = (row.strength for row in sorted(strengths(games).collect()))
+    assert 200_000 * b / (a + b) + 2 * b / (b + 1) == pytest.approx(1, rel=0.02)
+
+
 def exact_page_rank(links):
     vertices = {vertex: i for i, vertex in enumerate({end for link in links for end in link})}
     counts = np.zeros((len(vertices), len(vertices)))

@@ -9,6 +9,8 @@ import pytest
 
 from rooktally.operators.aggregates import aggregate, count_categories
 from rooktally.operators.columns import unique_names
+from rooktally.operators.joins import join
+from rooktally.operators.ordering import sort_rows
 from rooktally.operators.relational import Predicate, fit_strings, project, where
 from rooktally.sources.catalog import register_table, scan
 from tests.helpers import bag, values
@@ -51,6 +53,15 @@ def test_projection_repeats_columns_and_keeps_equal_rows(spark):
     assert bag(projected) == {(2, 1, 2): 2}
 
 
+def test_positions_work_with_repeated_and_unusual_names(spark):
+    rows = spark.createDataFrame([(1, 2, 3), (2, 1, 3)]).toDF("x", "x", "t.`y")
+    assert values(project(rows, [1])) == [2, 1]
+    assert sort_rows(rows, 1).collect() == [(1, 2, 1, 3), (2, 1, 2, 3)]
+    assert bag(join(rows, rows, 0, "=", 1)) == bag([(1, 2, 3, 2, 1, 3), (2, 1, 3, 1, 2, 3)])
+    passing = where(rows, Predicate("t.`y", "=", 3))
+    assert aggregate(passing, 2, "sum", by=[2]).collect() == [(3, 6)]
+
+
 def test_numbered_names_avoid_those_that_are_taken():
     assert unique_names(["a", "a_2", "A", "a"]) == ["a", "a_2", "A_3", "a_4"]
 
