@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooktally.chess.sides import finished
+from rooktally.columns import select_once
 from rooktally.functions.moves import plies
 from rooktally.functions.results import BLACK, WHITE, outcome_counts
-from rooktally.operators.columns import select_once
 from rooktally.operators.ordering import SLICE, sliced
 from rooktally.operators.skew import look_up
 from rooktally.sources.scratch import materialize, measuring

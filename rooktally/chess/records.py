@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rooktally.chess.reports import REPORT_TAGS
 from rooktally.chess.sides import DECLARED_COMPUTER
+from rooktally.columns import select_once
 from rooktally.functions import pgn
 from rooktally.functions.strings import strict_integer
-from rooktally.operators.columns import select_once
 from rooktally.sources.scratch import checkpoint
 
 # The results that the notation allows. The asterisk marks an unfinished game.

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.chess.sides import player_results
+from rooktally.columns import select_once
 from rooktally.functions import pgn
 from rooktally.functions.ratios import percent_text, ratio_text
 from rooktally.functions.results import RESULT_PREFIXES, Unfinished, outcome
 from rooktally.functions.strings import strict_integer
 from rooktally.operators.aggregates import count_by, count_categories
-from rooktally.operators.columns import select_once
 from rooktally.operators.ordering import rank_by_count
 from rooktally.sources.scratch import checkpoint
 

@@ -4,25 +4,27 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import IntegralType
 
+from rooktally.columns import field_of
 from rooktally.jobs import archives, loading, player_counts, reports, roster, staging
 from rooktally.jobs.word_count import write_word_counts
 from rooktally.operators import changes
-from rooktally.operators.columns import field_of
 from rooktally.operators.relational import Predicate
 from rooktally.plans.directory import all_queries
 from rooktally.session import build_session
 from rooktally.sources.archives import read_deliveries, read_numbered_records
-from rooktally.sources.dataset import SCHEMAS, stream_table
+from rooktally.sources.dataset import SCHEMAS
 from rooktally.sources.delimited import declare_schema
 from rooktally.sources.folders import replacing, require_apart
 from rooktally.sources.tables import StoredTable
 from rooktally.streaming import jobs as streams
+from rooktally.streaming.arrivals import stream_archives, stream_lines, stream_parquet
 from rooktally.streaming.sinks import Destination
 
 _log = logging.getLogger("rooktally")
@@ -62,8 +64,8 @@ def load(
     names: str | None = None,
 ) -> None:
     """Load comma-separated text into a table. Types and names are comma-separated lists."""
-    declared = [None if text is None else text.split(",") for text in (types, names)]
-    loading.load_table(input_folder, StoredTable(spark, table), int(column_count), *declared)
+    stored = StoredTable(spark, table)
+    loading.load_table(input_folder, stored, int(column_count), _listed(types), _listed(names))
 
 
 def export(spark: SparkSession, table: str, output_folder: str, separator: str = " ") -> None:
@@ -130,25 +132,49 @@ def refresh_counts(spark: SparkSession, input_folder: str, counts_folder: str) -
     player_counts.refresh_player_counts(files, records, counts_folder)
 
 
-# For each stream: the dataset table whose arriving files it reads, and the job that starts it.
+# For each stream: its job, the table whose schema Parquet input has, and the reader for raw text.
 _STREAMS = {
-    "word-count": ("text_lines", streams.start_word_count),
-    "outcome-summary": ("pgn_files", streams.start_outcome_summary),
-    "player-rates": ("pgn_files", streams.start_player_rates),
-    "game-lengths": ("pgn_files", streams.start_length_distribution),
-    "daily-outcomes": ("games", streams.start_daily_outcomes),
-    "latest-ratings": ("games", streams.start_latest_ratings),
-    "load": ("int_lines", lambda lines, to: streams.start_load(lines, declare_schema(4), to)),
+    "word-count": (streams.start_word_count, "text_lines", stream_lines),
+    "outcome-summary": (streams.start_outcome_summary, "pgn_files", stream_archives),
+    "player-rates": (streams.start_player_rates, "pgn_files", stream_archives),
+    "game-lengths": (streams.start_length_distribution, "pgn_files", stream_archives),
+    "daily-outcomes": (streams.start_daily_outcomes, "games", None),
+    "latest-ratings": (streams.start_latest_ratings, "games", None),
 }
 
 
 def stream(
-    spark: SparkSession, name: str, data_dir: str, table: str, interval: str | None = None
+    spark: SparkSession,
+    name: str,
+    input_folder: str,
+    table: str,
+    input_format: str = "text",
+    interval: str | None = None,
 ) -> None:
-    """Keep a table current from a dataset's arriving files. Without an interval, stop when done."""
-    source, start = _choose(_STREAMS, name)
-    live = start(stream_table(spark, data_dir, source), Destination(table, interval))
-    live.query.awaitTermination()
+    """Keep a table current while text or parquet files arrive. With no interval, stop when done."""
+    start, schema_name, read_text = _choose(_STREAMS, name)
+    readers = {"parquet": partial(stream_parquet, table=schema_name)}
+    if read_text:
+        readers["text"] = read_text
+    arrivals = _choose(readers, input_format)(spark, input_folder)
+    require_apart(spark, input_folder, table)
+    start(arrivals, Destination(table, interval)).query.awaitTermination()
+
+
+def stream_load(
+    spark: SparkSession,
+    input_folder: str,
+    table: str,
+    column_count: str,
+    types: str | None = None,
+    names: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Append arriving comma-separated text to a table. With no interval, stop when done."""
+    schema = declare_schema(int(column_count), _listed(types), _listed(names))
+    require_apart(spark, input_folder, table)
+    lines = stream_lines(spark, input_folder)
+    streams.start_load(lines, schema, Destination(table, interval)).query.awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -180,23 +206,43 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     upsert_players,
     refresh_counts,
     stream,
+    stream_load,
     query,
 )
 
 
-def _choose(options: dict, name: str):
-    if name not in options:
-        raise ValueError(f"unknown name {name!r}; use one of {', '.join(options)}")
-    return options[name]
+def _listed(text: str | None) -> list[str] | None:
+    return None if text is None else text.split(",")
+
+
+def _choose[Choice](choices: Mapping[str, Choice], name: str) -> Choice:
+    if name not in choices:
+        raise ValueError(f"{name!r} is not one of {', '.join(choices)}")
+    return choices[name]
+
+
+def _overview(functions: Mapping[str, Callable]) -> str:
+    """Help text that gives each name with the first line of its function's documentation."""
+    lines = [f"  {name}: {run.__doc__.splitlines()[0]}" for name, run in functions.items()]
+    return "\n".join(["names:", *lines]).replace("``", "")
 
 
 def _parser() -> ArgumentParser:
     """A subcommand for each function, whose parameters with a default become options."""
+    overviews = {
+        query: _overview(all_queries()),
+        stream: _overview({name: start for name, (start, *_) in _STREAMS.items()}),
+    }
     parser = ArgumentParser(prog="rooktally", description=__doc__)
     subcommands = parser.add_subparsers(metavar="command", required=True)
     for command in _COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        subcommand = subcommands.add_parser(name, help=summary, description=summary)
+        subcommand = subcommands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=overviews.get(command),
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subcommand.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             if parameter.default is parameter.empty:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.chess.records import parse_games, strong_human_games, with_problems
+from rooktally.columns import select_once
 from rooktally.functions.pgn import tag
 from rooktally.functions.strings import strict_integer
 from rooktally.jobs.loading import quarantine
 from rooktally.operators.changes import latest_per_key, merge
-from rooktally.operators.columns import select_once
 from rooktally.sources.folders import replacing
 from rooktally.sources.scratch import materialize
 from rooktally.sources.tables import StoredTable

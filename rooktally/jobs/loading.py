@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rooktally.operators.columns import ColumnRef
+from rooktally.columns import ColumnRef
 from rooktally.operators.joins import join
 from rooktally.operators.relational import Predicate, where
 from rooktally.sources.delimited import DelimitedLines, declare_schema

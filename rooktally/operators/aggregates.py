@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, NumericType, StructField
 
+from rooktally.columns import ColumnRef, column_of, field_of
 from rooktally.functions.ratios import truncated_quotient
-from rooktally.operators.columns import ColumnRef, column_of, field_of
 
 _FUNCTIONS = {"min": F.min, "max": F.max, "sum": F.sum, "avg": F.avg, "count": F.count}
 

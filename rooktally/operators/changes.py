@@ -33,7 +33,8 @@ def insert(table: StoredTable, rows: DataFrame) -> int:
 def delete_where(table: StoredTable, *predicates: Predicate) -> int:
     """Delete the rows that pass all ``predicates``, and return their number. A null fails."""
     rows = table.read()
-    return _keep_only(table, rows, rows.where(~condition(rows, *predicates).eqNullSafe(True)))
+    passes = condition(rows, *predicates)
+    return _delete(table, rows.where(passes).count(), rows.where(~passes.eqNullSafe(True)))
 
 
 def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame) -> int:
@@ -42,7 +43,8 @@ def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame)
     Returns their number. A row that matches in several ways counts once.
     """
     rows = table.read()
-    return _keep_only(table, rows, _without_keys(rows, columns, keys))
+    count = rows.count() - _without_keys(rows.select(*columns), columns, keys).count()
+    return _delete(table, count, _without_keys(rows, columns, keys))
 
 
 def merge(table: StoredTable, changes: DataFrame, key: str) -> DataFrame:
@@ -92,10 +94,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
-def _keep_only(table: StoredTable, rows: DataFrame, survivors: DataFrame) -> int:
-    deleted = rows.count() - table.replace(survivors)
-    _log.info("deleted %d rows from %s", deleted, table.folder)
-    return deleted
+def _delete(table: StoredTable, count: int, survivors: DataFrame) -> int:
+    """Counting first, from the tested columns alone, spares the rewrite if nothing is to go."""
+    if count:
+        table.replace(survivors)
+    _log.info("deleted %d rows from %s", count, table.folder)
+    return count
 
 
 def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:

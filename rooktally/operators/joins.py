@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooktally.columns import ColumnRef, numbered, position_of, unique_names
 from rooktally.functions.comparison import checked_operator, compare
-from rooktally.operators.columns import ColumnRef, numbered, position_of, unique_names
 from rooktally.operators.inequality import INEQUALITIES, block_join
 from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import skew_join

@@ -16,7 +16,7 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooktally.operators.columns import ColumnRef, numbered, position_of, unique_names
+from rooktally.columns import ColumnRef, numbered, position_of, unique_names
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import checkpoint
 

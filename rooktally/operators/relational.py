@@ -11,16 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rooktally.columns import ColumnRef, column_of, field_of, numbered, position_of, unique_names
 from rooktally.functions.comparison import OPERATORS, checked_operator, compare
 from rooktally.functions.strings import STRING_WIDTH, clip, trim_blanks
-from rooktally.operators.columns import (
-    ColumnRef,
-    column_of,
-    field_of,
-    numbered,
-    position_of,
-    unique_names,
-)
 
 
 class Predicate(NamedTuple):

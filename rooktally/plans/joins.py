@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooktally.operators.columns import aliased
+from rooktally.columns import aliased
 from rooktally.operators.inequality import summarize_matches
 from rooktally.operators.join_size import count_matches, estimate_matches
 from rooktally.operators.joins import join

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooktally.plans import loading, reports, words
 from rooktally.plans import sql_parts as sql
-from rooktally.sources.dataset import stream_table
 from rooktally.sources.delimited import declare_schema
 from rooktally.sources.scratch import scratch_folder
 from rooktally.streaming import jobs
+from rooktally.streaming.arrivals import stream_table
 from rooktally.streaming.sinks import Destination
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rooktally.functions.pgn import RECORD_START
 from rooktally.sources.scratch import materialize
 
-_DELIMITER = "\n" + RECORD_START
+RECORD_DELIMITER = "\n" + RECORD_START
 
 
 def split_records(deliveries: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     """
     others = [name for name in deliveries.columns if name != "content"]
     # Splitting at a literal and putting it back spares a lookaround at every position.
-    pieces = F.split("content", rf"\Q{_DELIMITER}\E").alias("pieces")
+    pieces = F.split("content", rf"\Q{RECORD_DELIMITER}\E").alias("pieces")
     numbered = (
         deliveries.where(F.col("content") != "")
         .select(*others, pieces)
@@ -41,7 +41,7 @@ def read_numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in blocks by many tasks. A first pass counts the records of each block,
     from which the second pass knows their numbers.
     """
-    pieces = spark.read.text(folder, lineSep=_DELIMITER).select(
+    pieces = spark.read.text(folder, lineSep=RECORD_DELIMITER).select(
         *_delivery_columns(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -60,16 +60,20 @@ def read_numbered_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The column ``record`` for archive files of any size, in one pass and without numbers.
+    """The :func:`restored_record` of each game in archive files of any size, in one pass."""
+    pieces = spark.read.text(folder, lineSep=RECORD_DELIMITER)
+    return pieces.select(restored_record(F.col("value")).alias("record"))
 
-    A record lacks the LF before the next one. Spark's reader consumes each cut and does not say
-    which piece opened its file, so a piece is taken for a file's start, and stays as it is, unless
-    it begins with the Event tag's opening quote. That changes a record's tags only if its first
-    line reads like ``[Event [White "x"]``, whose second half then passes for a tag.
+
+def restored_record(piece: Column) -> Column:
+    """The record, less its last LF, for a ``piece`` that Spark's reader cut out of a file.
+
+    The reader consumes each cut and does not say which piece opened its file. So a piece is taken
+    for a file's start, and stays as it is, unless it begins with the Event tag's opening quote.
+    That changes a record's tags only if its first line reads like ``[Event [White "x"]``, whose
+    second half then passes for a tag.
     """
-    piece = F.col("value")
-    record = F.when(piece.startswith('"'), F.concat(F.lit(RECORD_START), piece)).otherwise(piece)
-    return spark.read.text(folder, lineSep=_DELIMITER).select(record.alias("record"))
+    return F.when(piece.startswith('"'), F.concat(F.lit(RECORD_START), piece)).otherwise(piece)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rooktally.operators.columns import aliased
+from rooktally.columns import aliased
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType | str) -> None:

@@ -38,12 +38,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """Read a table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source insists on a folder unless it is given a pattern, which may match a file too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from rooktally.columns import select_once
 from rooktally.functions.strings import clip, strict_integer, trim_blanks
-from rooktally.operators.columns import select_once
 
 _TYPES = {"int": IntegerType(), "string": StringType()}
 

@@ -69,12 +69,16 @@ def require_apart(spark: SparkSession, input_folder: str, output_folder: str) ->
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a new path to write to, which takes the place of ``folder`` if the block succeeds.
 
-    Earlier output is kept beside it, in a hidden folder whose name ends in ``.replaced``.
+    Earlier output is kept beside it, in a hidden folder whose name ends in ``.replaced``. Anything
+    at ``folder`` that is neither such output nor an empty folder is refused.
     """
     folder = qualified(spark, folder)
+    if not exists(spark, f"{folder}/{_COMMIT_MARKER}") and child_names(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than earlier output")
     parent, name = posixpath.split(folder)
     hidden = posixpath.join(parent, f".{name}.{uuid.uuid4().hex}")
     yield f"{hidden}.partial"
+    touch(spark, f"{hidden}.partial/{_COMMIT_MARKER}")
     if exists(spark, folder):
         _rename(spark, folder, f"{hidden}.replaced")
     _rename(spark, f"{hidden}.partial", folder)

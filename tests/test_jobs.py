@@ -71,6 +71,12 @@ def test_failures_are_signalled_and_leave_no_output(run, archive_folder, tmp_pat
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
+def test_a_folder_that_is_no_earlier_output_is_left_alone(run, archive_folder, tmp_path):
+    assert run("word-count", archive_folder, write_files(tmp_path / "own", {"notes": "mine"})) == 1
+    assert [path.read_text() for path in (tmp_path / "own").iterdir()] == ["mine"]
+    assert run("word-count", archive_folder, write_files(tmp_path / "empty", {})) == 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("command", "expected"), [("outcome-summary", OUTCOME_REPORT), ("game-lengths", LENGTH_REPORT)]

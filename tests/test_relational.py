@@ -7,8 +7,8 @@ from fractions import Fraction
 
 import pytest
 
+from rooktally.columns import unique_names
 from rooktally.operators.aggregates import aggregate, count_categories
-from rooktally.operators.columns import unique_names
 from rooktally.operators.joins import join
 from rooktally.operators.ordering import sort_rows
 from rooktally.operators.relational import Predicate, fit_strings, project, where

@@ -11,12 +11,13 @@ from rooktally.cli import main
 from rooktally.operators.words import count_words
 from rooktally.plans import reports, streams
 from rooktally.plans.loading import LOAD_REJECTS_SQL
-from rooktally.sources.dataset import stream_table, table_path
+from rooktally.sources.dataset import table_path
 from rooktally.sources.delimited import declare_schema
 from rooktally.sources.tables import StoredTable
 from rooktally.streaming import jobs
+from rooktally.streaming.arrivals import stream_table
 from rooktally.streaming.sinks import Destination, current_rows, keep_keyed_rows
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, bag, game_text, write_files
 
 PARTS = 3
 
@@ -73,9 +74,10 @@ def test_a_stream_loses_and_repeats_nothing(spark, awkward_data, tmp_path, start
         assert_matches_sql(rejected, LOAD_REJECTS_SQL, awkward_data)
 
 
-def test_a_running_stream_stays_current_and_drops_superseded_rows(spark, awkward_data, tmp_path):
+def test_a_running_stream_drops_superseded_rows(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooktally.streaming.arrivals.FILES_PER_BATCH", 1)
     destination = Destination(str(tmp_path / "out"), interval="100 milliseconds")
-    counts = count_words(stream_table(spark, str(tmp_path), "text_lines", files_per_batch=1))
+    counts = count_words(stream_table(spark, str(tmp_path), "text_lines"))
     for part in range(PARTS):
         deliver(awkward_data, "text_lines", part, tmp_path)
     live = keep_keyed_rows(counts, ["word"], destination, compact_every=PARTS)
@@ -88,7 +90,30 @@ def test_a_running_stream_stays_current_and_drops_superseded_rows(spark, awkward
         live.query.stop()
 
 
-def test_a_stream_can_be_run_from_the_command_line(spark, awkward_data, tmp_path):
-    assert main(["stream", "daily-outcomes", awkward_data, str(tmp_path)]) == 0
-    days = current_rows(StoredTable(spark, str(tmp_path)), ["played_on"])
+def test_parquet_files_are_streamed_from_the_command_line(spark, awkward_data, tmp_path):
+    for part in range(PARTS):
+        deliver(awkward_data, "games", part, tmp_path)
+    folders = [table_path(str(tmp_path), "games"), str(tmp_path / "out")]
+    assert main(["stream", "daily-outcomes", *folders]) == 1
+    assert main(["stream", "daily-outcomes", *folders, "--input-format", "parquet"]) == 0
+    days = current_rows(StoredTable(spark, folders[1]), ["played_on"])
     assert_matches_sql(days, streams.STREAM_DAILY_OUTCOMES_SQL, awkward_data)
+
+
+def test_archive_files_are_streamed_from_the_command_line(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "out"))
+    for result in ("1-0", "0-1"):
+        folder = write_files(tmp_path / "in", {f"{result}.pgn": game_text("a", "b", result) * 2})
+        assert main(["stream", "player-rates", folder, table.folder]) == 0
+    rates = current_rows(table, ["player", "color"]).select("player", "games", "rates_text")
+    assert bag(rates) == bag([("a", 4, "0.5 0.5 0"), ("b", 4, "0.5 0.5 0")])
+
+
+def test_text_files_are_loaded_as_they_arrive_from_the_command_line(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "out"))
+    for name in ("first.txt", "second.txt"):
+        folder = write_files(tmp_path / "in", {name: "1,a\nb,2\n"})
+        assert main(["stream-load", folder, table.folder, "2", "--types", "int,string"]) == 0
+    assert bag(table.read()) == {(1, "a"): 2}
+    refused = table.quarantine.read().select("file_name", "line")
+    assert bag(refused) == bag([("first.txt", "b,2"), ("second.txt", "b,2")])

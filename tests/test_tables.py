@@ -48,7 +48,9 @@ def test_insert_refuses_other_types_before_writing(spark, table, schema):
 def test_delete_removes_every_copy_and_keeps_nulls(spark, table):
     earlier = table.read()
     assert changes.delete_where(table, Predicate("k", "<", 2)) == 2
+    files = table.read().inputFiles()
     assert changes.delete_where(table, Predicate("k", "<", 2)) == 0
+    assert table.read().inputFiles() == files
     assert bag(spark.table("changing")) == bag([(2, "b"), (None, "c")])
     assert bag(earlier) == bag(ROWS)
 
