@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from rooktally.chess.ratings import RATING_SCALE
 from rooktally.chess.sides import DECLARED_COMPUTER, by_side, finished, own
 from rooktally.functions.linear import weighted_sum
 from rooktally.functions.results import BLACK, DRAW, WHITE, outcome
@@ -35,18 +36,34 @@ _BULLET_SECONDS = 180
 _GRID_STEP = 0.05
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _clamp(value: Column, limit: float = 4) -> Column:
+    """``value`` within ``limit`` of zero, so that a wild rating or length cannot sway a fit."""
+    return F.when(value < -limit, -limit).when(value > limit, limit).otherwise(value)
+
+
+def _scaled_rating(elo: Column) -> Column:
+    """A rating's distance from the typical one, in steps of the rating scale. A 0 is no rating."""
+    return (F.when(elo > 0, elo) - _TYPICAL_RATING) / RATING_SCALE
 
 
 def _rating_features() -> dict[str, Column]:
-    """White's lead, its size and the players' level, in steps of 400 points. A 0 is no rating."""
-    white, black = (F.when(F.col(elo) > 0, F.col(elo) / 400) for elo in ("white_elo", "black_elo"))
-    lead = _clamp(F.coalesce(white - black, F.lit(0.0)), -4, 4)
-    level = _clamp(F.coalesce((white + black) / 2 - _TYPICAL_RATING / 400, F.lit(0.0)), -4, 4)
+    """White's lead, its size and the players' level."""
+    white, black = _scaled_rating(F.col("white_elo")), _scaled_rating(F.col("black_elo"))
+    lead = _clamp(F.coalesce(white - black, F.lit(0.0)))
+    level = _clamp(F.coalesce((white + black) / 2, F.lit(0.0)))
     return {"lead": lead, "mismatch": F.abs(lead), "level": level}
 
 
+def _thinking_seconds() -> Column:
+    """The time that a control such as ``180+2`` or ``40/7200`` allows each side."""
+    base, increment = (
+        F.regexp_extract("time_control", r"\A(?:\d+/)?(\d{1,9})(?:\+(\d{1,9}))?\z", group)
+        for group in (1, 2)
+    )
+    extra = _NOMINAL_MOVES * F.concat(F.lit("0"), increment).cast("double")
+    return F.coalesce(F.nullif(base, F.lit("")).cast("double") + extra, F.lit(_TYPICAL_SECONDS))
+
+
 def _split(games: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The games with both ratings that were played before ``cutoff``, and those played since."""
     rated = games.where(F.col("white_elo").isNotNull() & F.col("black_elo").isNotNull())
@@ -82,7 +99,7 @@ def predict_outcomes(games: DataFrame, cutoff: date) -> DataFrame:
     model = learner.fit(_examples(cells, list(features), imaginary=range(len(_OUTCOMES))))
 
     odds = {
-        f"p_{name.lower()}": F.exp(_clamp(weighted_sum(features, weights, intercept), -30, 30))
+        f"p_{name.lower()}": F.exp(_clamp(weighted_sum(features, weights, intercept), limit=30))
         for name, weights, intercept in zip(
             _OUTCOMES, model.coefficientMatrix.toArray(), model.interceptVector
         )
@@ -99,21 +116,14 @@ def predict_lengths(games: DataFrame, cutoff: date) -> DataFrame:
     the typical length instead of the mean. It sees the ratings, the computers, and the thinking
     time, so that new time controls need no special case.
     """
-    base, increment = (
-        F.regexp_extract("time_control", r"\A(?:\d+/)?(\d{1,9})(?:\+(\d{1,9}))?\z", group)
-        for group in (1, 2)
-    )
-    seconds = F.nullif(base, F.lit("")).cast("double")
-    seconds += _NOMINAL_MOVES * F.concat(F.lit("0"), increment).cast("double")
     flags = [F.col(f"{side}_is_comp").eqNullSafe(DECLARED_COMPUTER) for side in ("white", "black")]
-    known_seconds = F.coalesce("seconds", F.lit(_TYPICAL_SECONDS))
     features = {
         **_rating_features(),
-        "thinking_time": F.log1p(known_seconds) - F.log1p(F.lit(_TYPICAL_SECONDS)),
-        "is_bullet": (known_seconds < _BULLET_SECONDS).cast("double"),
+        "thinking_time": F.log1p(F.col("seconds")) - F.log1p(F.lit(_TYPICAL_SECONDS)),
+        "is_bullet": (F.col("seconds") < _BULLET_SECONDS).cast("double"),
         "computers": sum(flag.cast("double") for flag in flags),
     }
-    measured = games.where(F.col("ply_count") >= 0).withColumn("seconds", seconds)
+    measured = games.where(F.col("ply_count") >= 0).withColumn("seconds", _thinking_seconds())
     earlier, later = _split(measured.withColumns(features), cutoff)
     label = F.log1p("ply_count") - F.log1p(F.lit(_TYPICAL_PLIES))
     summaries = F.avg(label).alias("label"), F.count("*").alias("weight")
@@ -134,9 +144,8 @@ def computer_scores(games: DataFrame, min_appearances: int = 10, folds: int = 3)
     fold is scored by a model of the others, so nobody's score depends on their own flags.
     """
     hour_angle = F.radians(F.hour("played_at") * 15)
-    elo = own("white_elo", "black_elo")
     behavior = {
-        "level": (F.avg(F.when(elo > 0, elo)) - _TYPICAL_RATING) / 400,
+        "level": F.avg(_scaled_rating(own("white_elo", "black_elo"))),
         "success": F.avg((outcome(F.col("result")) == F.col("color")).cast("double")) - 0.5,
         "length": F.avg("ply_count") / _TYPICAL_PLIES - 1,
         "activity": F.log10(F.count("*") / min_appearances),
@@ -152,7 +161,7 @@ def computer_scores(games: DataFrame, min_appearances: int = 10, folds: int = 3)
             F.count("*").alias("appearances"),
             F.bool_or(is_declared).alias("declared"),
             F.pmod(F.min(F.xxhash64("game_no", "color")), F.lit(folds)).alias("fold"),
-            *[_clamp(value, -4, 4).alias(name) for name, value in behavior.items()],
+            *[_clamp(value).alias(name) for name, value in behavior.items()],
         )
         .where(F.col("appearances") >= min_appearances)
         .fillna(0.0, list(behavior))

@@ -40,12 +40,13 @@ def move_frequencies(games: DataFrame) -> DataFrame:
         # A plain explode would make Catalyst parse the text again, to filter out empty games.
         .select(*sides, F.posexplode_outer("plies").alias("index", "move"))
         .where(F.col("move").isNotNull())
-        .groupBy(F.when(by_white, WHITE).otherwise(BLACK).alias("color"), "move")
+        .groupBy(by_white.alias("color"), "move")
         .agg(
             F.count("*").alias("occurrences"),
             F.count_if(is_first).alias("games"),
             F.avg(F.col("index") + 1).alias("avg_ply"),
         )
+        .withColumn("color", F.when(F.col("color"), WHITE).otherwise(BLACK))
     )
 
 

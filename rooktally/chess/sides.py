@@ -49,8 +49,7 @@ def player_results(games: DataFrame, unfinished: Unfinished = "draw") -> DataFra
     Games that lack a name or a result are left out. Works on streams too.
     """
     decided = games.withColumn("outcome", outcome(F.col("result"), unfinished))
-    known = [F.col(name).isNotNull() for name in ("white", "black", "outcome")]
-    sides = by_side(decided.where(known[0] & known[1] & known[2]))
+    sides = by_side(decided.dropna(subset=["white", "black", "outcome"]))
     return sides.withColumn("outcome", outcome_for(F.col("color"), F.col("outcome")))
 
 

@@ -16,10 +16,10 @@ from rooktally.functions.pgn import tag
 from rooktally.functions.strings import strict_integer
 from rooktally.jobs.loading import quarantine
 from rooktally.operators.changes import latest_per_key, merge
+from rooktally.sources.archives import write_records
 from rooktally.sources.folders import replacing
 from rooktally.sources.scratch import materialize
 from rooktally.sources.tables import StoredTable
-from rooktally.sources.text import write_lines
 
 
 def store_games(records: DataFrame, table: StoredTable) -> int:
@@ -55,7 +55,7 @@ def extract_strong_games(records: DataFrame, output_folder: str, min_elo: int =
     Returns the kept rows of ``records``.
     """
     kept = materialize(strong_human_games(records, min_elo))
-    write_lines(kept, F.concat("record", F.lit("\n")), output_folder)
+    write_records(kept, output_folder)
     return kept
 
 

@@ -27,7 +27,7 @@ def with_group_total(
     sum. The totals are attached by a join whose large groups adaptive execution can split.
     """
     keys = [f"_group_{i}" for i in range(len(group))]
-    totals = (whole or rows).groupBy(*group).agg(F.sum(count)).toDF(*keys, name)
+    totals = (rows if whole is None else whole).groupBy(*group).agg(F.sum(count)).toDF(*keys, name)
     same_group = [F.col(column).eqNullSafe(F.col(key)) for column, key in zip(group, keys)]
     return rows.join(totals, same_group).drop(*keys)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.pgn import RECORD_START
 from rooktally.sources.scratch import materialize
+from rooktally.sources.text import write_lines
 
 RECORD_DELIMITER = "\n" + RECORD_START
 
@@ -86,6 +87,11 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(*_delivery_columns(), F.col("content").cast("string"))
 
 
+def write_records(records: DataFrame, folder: str) -> None:
+    """Write each ``record``, which has no trailing line end, and a blank line after it."""
+    write_lines(records, F.concat("record", F.lit("\n")), folder)
+
+
 def _delivery_columns() -> list[Column]:
     return [
         F.xxhash64("_metadata.file_path").alias("file_id"),

@@ -93,10 +93,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan of ``rows``, as far as adaptive execution has settled it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run ``rows`` and return the physical plan that adaptive execution settled on."""
+    """Run ``rows`` and return its physical plan."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    return executed_plan(rows)
 
 
 @contextmanager

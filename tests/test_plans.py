@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rooktally.plans.directory import all_queries, equivalent_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, executed_plan
 
 WITH_SQL = [query for query in all_queries().values() if equivalent_sql(query)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(spark, any_data, query):
-    assert_matches_sql(query(spark, any_data), equivalent_sql(query), any_data)
+    result = query(spark, any_data)
+    assert_matches_sql(result, equivalent_sql(query), any_data)
+    assert not re.search("CartesianProduct|BatchEvalPython", executed_plan(result))
