@@ -59,4 +59,4 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Catalyst moves a filter below a projection by copying the projected expressions into it, so a
     regular expression would run again for every test. It moves no filter below a generator.
     """
-    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+    return rows.select(F.struct(*columns).alias("_row")).select(F.inline(F.array("_row")))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooktally.columns import ColumnRef
@@ -14,6 +15,7 @@ from rooktally.operators.joins import join
 from rooktally.operators.relational import Predicate, where
 from rooktally.sources.delimited import DelimitedLines, declare_schema
 from rooktally.sources.folders import require_apart
+from rooktally.sources.scratch import measuring
 from rooktally.sources.tables import StoredTable
 from rooktally.sources.text import read_lines, row_text, write_lines
 
@@ -46,9 +48,14 @@ def load_table(
 
 def load_lines(lines: DataFrame, table: StoredTable, schema: StructType) -> Load:
     """:func:`load_table` for lines that are already in the column ``line`` of a DataFrame."""
-    parsed = DelimitedLines(lines, schema)
-    rejected = quarantine(table, parsed.rejected())
-    return Load(table.replace(parsed.accepted()), rejected)
+
+    def store_accepted(observed: DataFrame) -> int:
+        return table.replace(DelimitedLines(observed, schema).accepted())
+
+    loaded, measured = measuring(store_accepted, lines, lines=F.count_if(F.col("line") != ""))
+    # Only input with faults is read a second time.
+    suspects = lines if loaded < measured["lines"] else lines.limit(0)
+    return Load(loaded, quarantine(table, DelimitedLines(suspects, schema).rejected()))
 
 
 def quarantine(table: StoredTable, rejected: DataFrame) -> int:

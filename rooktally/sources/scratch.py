@@ -63,9 +63,9 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def measuring(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def measuring[Stored](
+    store: Callable[[DataFrame], Stored], rows: DataFrame, **metrics: Column
+) -> tuple[Stored, dict[str, Any]]:
     """``store`` the rows, and evaluate the aggregates ``metrics`` on them in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]

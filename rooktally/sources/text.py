@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooktally.columns import column_of
 from rooktally.sources.folders import replacing
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -27,8 +28,8 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
 
 def row_text(rows: DataFrame, separator: str = " ", null_text: str = "null") -> Column:
     """All of a row's values as one line, without quoting or a trailing separator."""
-    values = [F.coalesce(rows[i].cast("string"), F.lit(null_text)) for i in range(len(rows.schema))]
-    return F.concat_ws(separator, *values)
+    values = [column_of(rows, name).cast("string") for name in rows.columns]
+    return F.array_join(F.array(*values), separator, null_replacement=null_text)
 
 
 def keep_leading_mark(text: Column) -> Column:

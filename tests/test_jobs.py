@@ -8,7 +8,7 @@ import pytest
 
 from rooktally.cli import main
 from rooktally.jobs import archives, reports
-from rooktally.jobs.loading import load_table
+from rooktally.jobs.loading import export_rows, load_table
 from rooktally.jobs.roster import apply_roster
 from rooktally.jobs.staging import stage_deliveries
 from rooktally.sources.archives import (
@@ -104,6 +104,20 @@ def test_an_unfinished_game_is_no_outcome_but_a_draw_for_its_players(spark, tmp_
     assert sorted(values(lines)) == ["7\t100%", "a White 0 0 1", "b Black 0 0 1"]
 
 
+def test_a_game_without_black_counts_for_outcomes_and_lengths_only(spark, tmp_path):
+    game = game_text("a", "b", "1-0", 7).replace('[Black "b"]\n', "")
+    folder = write_files(tmp_path / "in", {"a.pgn": game})
+    lines = reports.write_all_reports(spark, folder, str(tmp_path / "out")).select("line")
+    assert sorted(values(lines)) == ["7\t100%", "Black\t0 0", "Draw\t0 0", "White\t1 1"]
+
+
+def test_jobs_on_an_empty_folder_write_empty_output(run, tmp_path):
+    folder = write_files(tmp_path / "in", {})
+    for command in ("word-count", "all-reports", "extract-games", "refresh-counts"):
+        assert run(command, folder, tmp_path / command) == 0
+        assert not any(path.stat().st_size for path in (tmp_path / command).rglob("part-*.txt"))
+
+
 def test_a_restart_makes_only_the_missing_reports(run, archive_folder, tmp_path, monkeypatch):
     output, write_lines, written = tmp_path / "out", reports.write_lines, []
 
@@ -174,6 +188,18 @@ def test_a_load_quarantines_what_it_refuses(spark, tmp_path):
         ("rows.txt", " ", "field_count", None): 1,
     }
 
+    assert load_table(write_files(tmp_path / "in", {"rows.txt": "3,4\n\n"}), table, 2) == (1, 0)
+    assert table.quarantine.read().count() == 0
+
+
+def test_a_table_of_a_thousand_columns_is_loaded_and_exported(spark, tmp_path):
+    numbers = [str(number) for number in range(1000)]
+    text = ",".join(numbers) + "\n" + ",".join([*numbers[:-1], "x"])
+    table = StoredTable(spark, str(tmp_path / "table"))
+    assert load_table(write_files(tmp_path / "in", {"rows.txt": text}), table, 1000) == (1, 1)
+    assert values(table.quarantine.read().select("bad_field")) == [999]
+    assert values(export_rows(table.read(), str(tmp_path / "out"))) == [" ".join(numbers)]
+
 
 def test_an_empty_folder_loads_as_an_empty_table(spark, run, tmp_path):
     assert run("load", write_files(tmp_path / "in", {}), tmp_path / "table", 2) == 0
