@@ -6,11 +6,9 @@ import os
 
 import pytest
 
-from rooktally.graphs import links
-from rooktally.operators import skew
 from rooktally.session import build_session
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.helpers import settings
+from tests.helpers import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -55,16 +53,8 @@ def empty_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the ways of large ones: many partitions, no broadcast, salted keys."""
-    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 5)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(links, "LINKS_PER_TASK", 20)
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changes):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield
 
 

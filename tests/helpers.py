@@ -10,8 +10,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from rooktally.graphs import links
+from rooktally.operators import skew
 from rooktally.sources.dataset import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -118,3 +121,17 @@ def settings(spark: SparkSession, changes: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def treated_as_large(spark: SparkSession):
+    """Make small inputs take the ways of large ones: many partitions, no broadcast, salted keys."""
+    changes = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, changes):
+        patch.setattr(skew, "MIN_PIECE_ROWS", 5)
+        patch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+        patch.setattr(links, "LINKS_PER_TASK", 20)
+        yield

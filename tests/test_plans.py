@@ -3,17 +3,35 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from rooktally.plans.directory import all_queries, equivalent_sql
-from tests.helpers import assert_matches_sql, executed_plan
+from tests.helpers import assert_matches_sql, executed_plan, treated_as_large
 
 WITH_SQL = [query for query in all_queries().values() if equivalent_sql(query)]
 
 
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def comparisons(request, spark):
+    """The finished comparison of each query on one dataset.
+
+    On so little data a query mostly waits for the scheduler, so several are run at a time.
+    """
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, equivalent_sql(query), data_dir)
+        assert not re.search("CartesianProduct|BatchEvalPython", executed_plan(result))
+
+    scale = treated_as_large(spark) if request.param == "awkward_data" else nullcontext()
+    with scale, ThreadPoolExecutor(max_workers=6) as pool:
+        return {query: pool.submit(compare, query) for query in WITH_SQL}
+
+
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_its_sql(spark, any_data, query):
-    result = query(spark, any_data)
-    assert_matches_sql(result, equivalent_sql(query), any_data)
-    assert not re.search("CartesianProduct|BatchEvalPython", executed_plan(result))
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
