@@ -10,7 +10,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as ``pyarrow.fs`` understands it, for tasks that open files themselves."""
+    scheme, _, location = qualified(spark, path).partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -44,10 +51,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if one is there already."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Fails if one is there already."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    write_bytes(spark, path, b"")
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
