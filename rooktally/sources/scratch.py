@@ -6,12 +6,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -70,3 +73,18 @@ def measuring[Stored](
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return store(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark frees a query's shuffle files as soon as the query ends.
+
+    Otherwise they stay until a garbage collection happens to find their plan, so a chain of large
+    steps needs the disk space of all of them together.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
