@@ -11,21 +11,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.llm.arrays import flat_bytes
 from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.decontamination import find_contamination
+from rooktally.llm.extraction import extract_main_text
+from rooktally.llm.neighbors import nearest_neighbors
 from rooktally.llm.packing import pack_documents
+from rooktally.llm.quality import QualityModel, score_quality, train_quality
 from rooktally.llm.records import read_records, write_records
+from rooktally.llm.repeats import remove_repeats
 from rooktally.llm.sharding import hilbert_shards
+from rooktally.llm.simhash import near_duplicate_groups
 from rooktally.llm.tasks import map_batches
 from rooktally.llm.tokens import Encoder
+from rooktally.llm.toxicity import score_toxicity, train_toxicity
+from rooktally.llm.vector_index import build_index
 from rooktally.operators.sizing import spread
 from rooktally.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the least id in its group of near copies."""
+    groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    cut = remove_repeats(_documents(spark, data_dir), min_words=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and the path of the container that held it."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars", "path")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +122,49 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be toxic, and how many of its sentences offend."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity(documents, _training_labels(spark, data_dir))
+    scored = score_toxicity(_documents(spark, data_dir), model, TOXICITY_THRESHOLD)
+    sentences = F.size("toxic_sentences").alias("n_toxic_sentences")
+    return scored.select(*_decision("toxicity", TOXICITY_THRESHOLD), sentences)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be good text."""
+    model = quality_model(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    scored = score_quality(_documents(spark, data_dir), model)
+    return scored.select(*_decision("quality", QUALITY_THRESHOLD))
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier that trusts the documents with a good training label, and sees no bad label."""
+    trusted = _training_labels(documents.sparkSession, data_dir).where(F.col("quality") == 1)
+    return train_quality(documents, trusted)
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors by inner product, for each vector whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return nearest_neighbors(build_index(embeddings), queries, k=20)
+
+
+def _is_held_out() -> Column:
+    """A quarter of the documents, whose labels are kept for measuring the classifiers."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _decision(score: str, threshold: float) -> list[Column]:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return [F.col("doc_id"), _is_held_out().alias("held_out"), F.col(score).alias("score"), predicted]
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -6,7 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from pathlib import Path
 
 import numpy as np
@@ -55,14 +55,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result: pa.DataType
-) -> Callable[[Column | str], Column]:
-    """A column function that hands slices of texts to ``compute``, for one value per text."""
+    spark: SparkSession, compute: Callable[..., pa.Array], result: pa.DataType
+) -> Callable[..., Column]:
+    """A column function that has ``compute`` give one value per text, for slice after slice.
+
+    The first column holds the texts. Any further ones are sliced alike.
+    """
     ship_library(spark)
 
-    def on_slices(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[part]) for part in text_slices(texts)]
-        return pa.chunked_array(parts, result).combine_chunks()
+    def on_slices(*columns: pa.Array) -> pa.Array:
+        slices = ([column[part] for column in columns] for part in text_slices(columns[0]))
+        return pa.chunked_array(list(starmap(compute, slices)), result).combine_chunks()
 
     return F.arrow_udf(on_slices, from_arrow_type(result))
 
@@ -79,3 +82,21 @@ def map_batches(
                 yield pa.record_batch(columns, schema=schema)
 
     return rows.mapInArrow(on_partition, from_arrow_schema(schema))
+
+
+def with_fields(rows: DataFrame, computed: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns."""
+    return unpacked(rows.select(F.struct("*").alias("row"), computed.alias("added")))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The fields of the struct ``row``, with those of the struct ``added`` put in or appended.
+
+    While an operator works, its input travels in ``row``, where no name can clash with its own.
+    ``added`` is computed once, even if the result is then filtered on it.
+    """
+    merged = F.col("row")
+    for name in rows.schema["added"].dataType.names:
+        merged = merged.withField(name, F.col("added")[name])
+    once = rows.select("row", F.explode(F.array("added")).alias("added"))
+    return once.select(merged.alias("row")).select("row.*")

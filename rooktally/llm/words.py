@@ -17,6 +17,7 @@ ALPHANUMERIC = re.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 
 # A span of words, from the number of its first word up to the number after its last.
 Span = tuple[int, int]
+SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 _BASE = 0x9E3779B97F4A7C15
 _CACHED_POWERS = 1 << 19
