@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.llm.tasks import ship_library, text_function, text_slices
-from rooktally.llm.words import ALPHANUMERIC, Words, merged, without_spans
+from rooktally.llm.words import ALPHANUMERIC, SPANS, Words, merged, without_spans
 from rooktally.operators.ordering import Running, with_running_totals
 from rooktally.sources.scratch import materialize
 
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_FINDING = pa.struct({"n_words": pa.int64(), "spans": _SPANS, "item_ids": pa.list_(pa.string())})
+_FINDING = pa.struct({"n_words": pa.int64(), "spans": SPANS, "item_ids": pa.list_(pa.string())})
 
 
 class WindowSet:
@@ -189,5 +188,7 @@ def _windows(words: Words, window: int, first_item: int) -> Iterator[tuple]:
         firsts, hashes = words.ngrams(length)
         wanted = lengths[words.owners[firsts]] == length
         firsts = firsts[wanted]
-        items, lasts = words.owners[firsts] + first_item, firsts + length - 1
-        yield length, hashes[wanted], np.int32(np.c_[items, words.starts[firsts], words.ends[lasts]])
+        items = words.owners[firsts]
+        spans = np.c_[words.starts[firsts], words.ends[firsts + length - 1]]
+        places = np.c_[items + first_item, spans - words.text_bounds[items, None]]
+        yield length, hashes[wanted], places.astype(np.int32)
