@@ -111,8 +111,9 @@ def plan_steps(pieces: Sequence[Piece], windows: Sequence[int], devices: int) ->
 
         whole_steps = min(math.ceil(len(sequences) / per_step), tokens // step_tokens)
         count = whole_steps * per_step if shorter else math.ceil(tokens / window)
-        waiting = sorted([*waiting, *(piece for spare in sequences[count:] for piece in spare)])
-        sequences = sequences[:count] + [[] for _ in range(count - len(sequences))]
+        kept = min(len(sequences), count, tokens // window)
+        waiting = sorted([*waiting, *(piece for spare in sequences[kept:] for piece in spare)])
+        sequences = sequences[:kept] + [[] for _ in range(count - kept)]
         for sequence in sequences:
             _fill(sequence, window, waiting)
         sequences.sort(key=lambda sequence: (_tokens(sequence), attention_cost(sequence)))
