@@ -17,11 +17,20 @@ MUTED_TAGS = frozenset(
     "video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-LIST_ITEM_TAGS = frozenset("dd dt li td th tr".split())
-BLOCK_TAGS = (CONTAINER_TAGS | FURNITURE_TAGS | LIST_ITEM_TAGS).union(
-    "address blockquote br caption details dl fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr p pre "
-    "summary table".split()
+BLOCK_TAGS = (CONTAINER_TAGS | FURNITURE_TAGS).union(
+    "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "hr li p pre summary table th tr".split()
 )
+# Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {
+    "p": BLOCK_TAGS - {"br"},
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 # Words that mark furniture in a class, an id or a role.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -31,7 +40,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 # The share of a container's score that the one around it gets, unless that one heads an article.
-OUTWARD_SHARE = 0.7
+OUTWARD_SHARE = 0.5
 # The weight of an article inside furniture, which is mostly a comment or a teaser.
 BURIED_WEIGHT = 0.1
 # A container with this share of its text in links is a menu.
@@ -141,8 +150,7 @@ class _LayoutParser(HTMLParser):
         is_block = tag in BLOCK_TAGS and not self._open[-1].is_muted
         if is_block:
             self._end_block()
-            around = self._open[self._open[-1].block].tag
-            if tag != "br" and (around == "p" or (around == tag and tag in LIST_ITEM_TAGS)):
+            while tag in ENDED_BY.get(around := self._open[self._open[-1].block].tag, ()):
                 self.handle_endtag(around)
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
