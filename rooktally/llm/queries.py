@@ -45,11 +45,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept = F.trim(F.regexp_replace(text, r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
     cut = remove_repeats(_documents(spark, data_dir), min_words=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM places
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (
+    SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and the path of the container that held it."""
     pages = spread(read_corpus_table(spark, data_dir, "pages"))
@@ -122,6 +144,35 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+WITH split AS (
+    SELECT *, row_number() OVER () AS text_no, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (
+        SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+places AS MATERIALIZED (
+    SELECT doc_id, item_id, place, least(size, 13) AS length, list(word) OVER (
+        PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (
+        SELECT *, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM split)),
+windows AS (SELECT item_id, length, ahead FROM places WHERE doc_id IS NULL AND len(ahead) = length),
+hits AS (
+    SELECT doc_id, w.item_id::VARCHAR AS item, unnest(range(place, place + w.length)) AS hit
+    FROM (
+        SELECT doc_id, place, ahead[:wanted] AS seen
+        FROM places, (SELECT DISTINCT length AS wanted FROM windows)) p
+    JOIN windows w ON p.seen = w.ahead)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_words, count(DISTINCT hit) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS size FROM split WHERE doc_id IS NOT NULL)
+LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance to be toxic, and how many of its sentences offend."""
     documents = read_corpus_table(spark, data_dir, "documents")
