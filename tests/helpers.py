@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooktally.graphs import links
 from rooktally.operators import skew
-from rooktally.sources.dataset import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -33,9 +31,9 @@ def values(rows: DataFrame) -> list:
 def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a dataset folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).to_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
