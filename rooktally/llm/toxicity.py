@@ -24,8 +24,9 @@ from rooktally.llm.words import ALPHANUMERIC, Words
 from rooktally.sources.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
-# The cost of each unit of weight, in nats. It leaves few cues to explain the toxic documents.
-SPARSITY = 0.3
+# The cost in nats of a weight and of half its square. The first leaves few cues to explain the toxic
+# documents, and the second shares the blame among cues that come together.
+SPARSITY, RIDGE = 0.1, 0.03
 
 _SENTENCE = pa.struct({"number": pa.int32(), "text": pa.string(), "score": pa.float64()})
 _VERDICT = pa.struct({"toxicity": pa.float64(), "toxic_sentences": pa.list_(_SENTENCE)})
@@ -180,7 +181,8 @@ def fit_noisy_or(cues: Cues, bags: pa.StructArray, toxic: np.ndarray) -> Toxicit
         by_hazard = np.where(toxic, -1 / np.expm1(hazard.clip(1e-6, 50)), 1.0)
         by_odds = by_hazard[owners] * sigmoid(odds)
         by_bias = by_odds.sum() + by_hazard @ plain * sigmoid(bias)
-        return np.r_[by_bias, np.bincount(numbers, by_odds[places], len(weights))] + SPARSITY
+        by_weight = np.bincount(numbers, by_odds[places], len(weights)) + RIDGE * weights
+        return np.r_[by_bias, by_weight] + SPARSITY
 
     zeros = np.zeros(len(cues.hashes))
     point = minimize(gradient, np.r_[-6.0, zeros], steps=500, rate=0.3, lowest=np.r_[-20.0, zeros])
