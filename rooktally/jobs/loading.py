@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooktally.columns import ColumnRef
@@ -15,20 +13,12 @@ from rooktally.operators.joins import join
 from rooktally.operators.relational import Predicate, where
 from rooktally.sources.delimited import DelimitedLines, declare_schema
 from rooktally.sources.folders import require_apart
-from rooktally.sources.scratch import measuring
-from rooktally.sources.tables import StoredTable
+from rooktally.sources.tables import Load, StoredTable
 from rooktally.sources.text import read_lines, row_text, write_lines
 
 _log = logging.getLogger(__name__)
 
 
-class Load(NamedTuple):
-    """How many lines a load stored, and how many it refused."""
-
-    loaded: int
-    rejected: int
-
-
 def load_table(
     input_folder: str,
     table: StoredTable,
@@ -39,7 +29,7 @@ def load_table(
     """Make the comma-separated lines of the files in ``input_folder`` the content of ``table``.
 
     Without ``types`` all columns are integers. Refused lines go to the table's quarantine, with
-    their file and the reason. Empty input gives an empty table.
+    their file and the reason. The input is read once, and empty input gives an empty table.
     """
     schema = declare_schema(column_count, types, names)
     require_apart(table.spark, input_folder, table.folder)
@@ -48,22 +38,19 @@ def load_table(
 
 def load_lines(lines: DataFrame, table: StoredTable, schema: StructType) -> Load:
     """:func:`load_table` for lines that are already in the column ``line`` of a DataFrame."""
+    load = table.load(DelimitedLines(lines, schema).judged())
+    _report_refused(table, load.rejected)
+    return load
 
-    def store_accepted(observed: DataFrame) -> int:
-        return table.replace(DelimitedLines(observed, schema).accepted())
 
-    loaded, measured = measuring(store_accepted, lines, lines=F.count_if(F.col("line") != ""))
-    # Only input with faults is read a second time.
-    suspects = lines if loaded < measured["lines"] else lines.limit(0)
-    return Load(loaded, quarantine(table, DelimitedLines(suspects, schema).rejected()))
+def quarantine(table: StoredTable, rejected: DataFrame) -> None:
+    """Keep what the latest change to ``table`` refused, and log its number."""
+    _report_refused(table, table.quarantine.replace(rejected))
 
 
-def quarantine(table: StoredTable, rejected: DataFrame) -> int:
-    """Keep what the latest change to ``table`` refused, and log and return its number."""
-    count = table.quarantine.replace(rejected)
+def _report_refused(table: StoredTable, count: int) -> None:
     if count:
         _log.warning("%d input rows were refused; see %s", count, table.quarantine.folder)
-    return count
 
 
 def export_rows(rows: DataFrame, output_folder: str, separator: str = " ") -> DataFrame:

@@ -16,29 +16,40 @@ def refresh_player_counts(files: DataFrame, records: DataFrame, folder: str) ->
     """Add the ``records`` of newly arrived ``files`` to the counts in ``folder``.
 
     Each refresh commits a version with two parts: ``counts``, lines of ``player color outcome``,
-    tab, count; and ``files``, the ``file_id`` of all that was counted. As both become current
-    together, a file is never counted twice, even if it is handed in again.
+    tab, count; and ``files``, the ``file_id`` and ``size_bytes`` of all that was counted. As both
+    become current together, a file is never counted twice, even if it is handed in again. If it
+    comes with another size, ``ValueError`` is raised and nothing changes.
 
     Returns ``(player, color, outcome, games)`` as written.
     """
     spark = files.sparkSession
     versions = Versions(spark, folder)
-    file_ids = files.select("file_id")
-    _, previous = next(versions.newest_first(), (None, None))
-    if previous is None:
-        results = _single_results(records)
-    else:
-        counted = spark.read.schema(file_ids.schema).parquet(f"{previous}/files")
+    known = files.select("file_id", "size_bytes")
+    if note := versions.latest():
+        previous = f"{folder}/{note['path']}"
+        counted = spark.read.schema(known.schema).parquet(f"{previous}/files")
+        _require_unchanged(files, counted)
         fresh = records.join(counted, "file_id", "anti")
         results = _single_results(fresh).unionByName(_read_version(spark, previous))
-        file_ids = file_ids.union(counted).distinct()
+        known = known.union(counted).distinct()
+    else:
+        results = _single_results(records)
 
     counts = results.groupBy(*_KEY).agg(F.sum("games").alias("games"))
     lines = counts.select(count_text(F.concat_ws(" ", *_KEY), F.col("games")))
-    with versions.adding("refresh") as path:
-        lines.write.text(f"{path}/counts")
-        file_ids.write.parquet(f"{path}/files")
-    return _read_version(spark, path)
+    path = versions.new_subfolder()
+    lines.write.text(f"{folder}/{path}/counts")
+    known.write.parquet(f"{folder}/{path}/files")
+    versions.commit({"path": path})
+    return _read_version(spark, f"{folder}/{path}")
+
+
+def _require_unchanged(files: DataFrame, counted: DataFrame) -> None:
+    again = files.join(counted.withColumnRenamed("size_bytes", "counted_bytes"), "file_id")
+    changed = again.where(F.col("size_bytes") != F.col("counted_bytes"))
+    number, example = changed.agg(F.count("*"), F.min("file_name")).first()
+    if number:
+        raise ValueError(f"{number} counted files have changed in size, such as {example!r}")
 
 
 def _single_results(records: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Inserts, deletes and merges on a :class:`~rooktally.sources.tables.StoredTable`.
 
-Each call makes its change at once, and either as a whole or not at all.
+Each call makes its change at once, and either as a whole or not at all. Deletes and merges first
+find their rows from the tested columns alone, and then rewrite only the files that hold one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from rooktally.functions.comparison import checked_operator
 from rooktally.operators.relational import Predicate, condition
 from rooktally.operators.skew import look_up
-from rooktally.sources.scratch import materialize, measuring
-from rooktally.sources.tables import StoredTable
+from rooktally.sources.scratch import materialize
+from rooktally.sources.tables import MAX_DROPPED_FILES, ROW_ID, StoredTable
 
 _log = logging.getLogger(__name__)
 
@@ -32,37 +34,57 @@ def insert(table: StoredTable, rows: DataFrame) -> int:
 
 def delete_where(table: StoredTable, *predicates: Predicate) -> int:
     """Delete the rows that pass all ``predicates``, and return their number. A null fails."""
-    rows = table.read()
+    rows = table.read(with_ids=True)
     passes = condition(rows, *predicates)
-    return _delete(table, rows.where(passes).count(), rows.where(~passes.eqNullSafe(True)))
+    return _delete(table, rows.where(passes), lambda held: held.where(~passes.eqNullSafe(True)))
 
 
-def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame) -> int:
-    """Delete the rows in which any of ``columns`` has a value of the one-column ``keys``.
+def delete_yielded(table: StoredTable, query: Callable[[DataFrame], DataFrame]) -> int:
+    """Delete the rows that ``query`` yields, and return their number.
 
-    Returns their number. A row that matches in several ways counts once.
+    The query gets the table's rows with the added column ``ROW_ID``, and may filter, join and limit
+    them in any way that keeps this column. A row that is yielded several times counts once.
     """
-    rows = table.read()
-    count = rows.count() - _without_keys(rows.select(*columns), columns, keys).count()
-    return _delete(table, count, _without_keys(rows, columns, keys))
+    yielded = query(table.read(with_ids=True))
+    if yielded.columns.count(ROW_ID) != 1:
+        raise ValueError(f"the query must yield the column {ROW_ID} of the rows to delete, once")
+    doomed = materialize(yielded.select(ROW_ID).dropna().distinct())
+    return _delete(table, doomed, lambda held: held.join(doomed, ROW_ID, "anti"))
+
+
+def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame) -> int:
+    """Delete the :func:`matching_rows`, and return their number."""
+    return delete_yielded(table, lambda rows: matching_rows(rows, columns, keys))
+
+
+def matching_rows(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """The ``ROW_ID`` of a row, for each of its ``columns`` that has one of the one-column ``keys``."""
+    matches = []
+    for column in columns:
+        checked_operator(rows.schema[column].dataType, "=", keys.schema[0].dataType)
+        matches.append(look_up(rows.select(column, ROW_ID), column, keys.distinct(), "semi"))
+    return reduce(DataFrame.union, [found.select(ROW_ID) for found in matches])
 
 
 def merge(table: StoredTable, changes: DataFrame, key: str) -> DataFrame:
     """Let ``changes`` take the place of all rows with the same ``key``, and add its new keys.
 
-    Returns the keys that were replaced. They are found first, from the key columns alone: usually
-    they are few enough to be broadcast, so that the table's rows need no shuffle. If there are
-    none, the changes are simply appended.
+    Returns the keys that were replaced. Usually they are few enough to be broadcast, so that the
+    table's rows need no shuffle.
 
     ``changes`` has the table's columns and is read twice, so materialize it if it is costly.
     Merging the same changes again leaves the same rows.
     """
-    rows = table.read()
-    changes = _conformed(changes, rows)
-    shared_keys = rows.select(key).distinct().join(changes.select(key).distinct(), key)
-    replaced, measured = measuring(materialize, shared_keys, keys=F.count("*"))
-    if measured["keys"]:
-        table.replace(_without_keys(rows, [key], replaced).union(changes))
+    changes = _conformed(changes, table.read())
+    stored = table.read(with_ids=True).select(key, f"{ROW_ID}.file").toDF(key, "_file").distinct()
+    shared = materialize(stored.join(changes.select(key), key, "semi"))
+    replaced = shared.select(key).distinct()
+
+    def change(held: DataFrame) -> DataFrame:
+        return look_up(held.drop(ROW_ID), key, replaced, "anti").union(changes)
+
+    if files := shared.select("_file").distinct().take(MAX_DROPPED_FILES + 1):
+        table.rewrite([file for (file,) in files], change)
     else:
         table.append(changes)
     return replaced
@@ -94,10 +116,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
-def _delete(table: StoredTable, count: int, survivors: DataFrame) -> int:
-    """Counting first, from the tested columns alone, spares the rewrite if nothing is to go."""
+def _delete(
+    table: StoredTable, doomed: DataFrame, survivors: Callable[[DataFrame], DataFrame]
+) -> int:
+    per_file = doomed.groupBy(F.col(ROW_ID)["file"].alias("file")).count()
+    counts = dict(per_file.orderBy("file").take(MAX_DROPPED_FILES + 1))
+    count = sum(counts.values()) if len(counts) <= MAX_DROPPED_FILES else doomed.count()
     if count:
-        table.replace(survivors)
+        table.rewrite(list(counts), survivors)
     _log.info("deleted %d rows from %s", count, table.folder)
     return count
 
@@ -108,11 +134,3 @@ def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:
     if found != expected:
         raise TypeError(f"the table has the column types {expected}, the new rows have {found}")
     return rows.toDF(*target.columns)
-
-
-def _without_keys(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
-    survivors = rows
-    for column in columns:
-        checked_operator(rows.schema[column].dataType, "=", keys.schema[0].dataType)
-        survivors = look_up(survivors, column, keys.distinct(), "anti", sample_from=rows)
-    return survivors

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooktally.jobs.archives import merge_games
+from rooktally.jobs.loading import export_rows
 from rooktally.jobs.roster import apply_roster
 from rooktally.operators import changes
-from rooktally.operators.relational import Predicate, where
+from rooktally.operators.relational import Predicate, stack, where
 from rooktally.operators.sizing import spread
 from rooktally.operators.skew import look_up
 from rooktally.plans import sql_parts as sql
 from rooktally.plans.loading import ROSTER_ROWS
 from rooktally.sources.archives import split_records
 from rooktally.sources.catalog import scan
-from rooktally.sources.dataset import read_table
+from rooktally.sources.dataset import read_table, table_path
 from rooktally.sources.tables import StoredTable
 
 
@@ -84,6 +85,49 @@ FROM games ANTI JOIN closed w ON white = w.handle ANTI JOIN closed b ON black =
 """
 
 
+def delete_query_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that remain after deleting the short ones in which a closed account played."""
+    table = _stored_copy(spark, data_dir, "games", "pruned_games")
+    closed = where(read_table(spark, data_dir, "players"), Predicate("status", "=", "closed"))
+
+    def short_games_of_closed(games: DataFrame) -> DataFrame:
+        short = where(games, Predicate("ply_count", "<", 50))
+        return changes.matching_rows(short, ["white", "black"], closed.select("handle"))
+
+    changes.delete_yielded(table, short_games_of_closed)
+    shown = ("game_no", "white", "black", "ply_count", "result", "loaded_at")
+    return scan(spark, table.name).select(*shown)
+
+
+DELETE_QUERY_ROWS_SQL = """
+WITH closed AS (SELECT handle FROM players WHERE status = 'closed')
+SELECT game_no, white, black, ply_count, result, loaded_at FROM games
+WHERE (ply_count < 50 AND (white IN (FROM closed) OR black IN (FROM closed))) IS NOT true
+"""
+
+
+def change_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dumps of ``tuples_a`` before and after it gets a saved query's rows and loses some."""
+    target = StoredTable.in_scratch(spark, "own_tuples").adopt(table_path(data_dir, "tuples_a"))
+    before = export_rows(scan(spark, target.name), scratch_folder(spark, "dump"))
+
+    output = scratch_folder(spark, "query_output")
+    where(read_table(spark, data_dir, "tuples_b"), Predicate("c1", "<", 25)).write.parquet(output)
+    saved = StoredTable.in_scratch(spark, "saved_tuples").adopt(output)
+    changes.insert(target, scan(spark, saved.name))
+    changes.delete_where(target, Predicate("c2", "<", 0))
+    after = export_rows(scan(spark, target.name), scratch_folder(spark, "dump"))
+    return stack({"before": before, "after": after}, "stage").select("stage", "line")
+
+
+CHANGE_EXISTING_TABLE_SQL = """
+SELECT stage, concat_ws(' ', c0, c1, c2, c3) AS line FROM (
+    SELECT 'before' AS stage, * FROM tuples_a
+    UNION ALL SELECT 'after', * FROM tuples_a WHERE c2 >= 0
+    UNION ALL SELECT 'after', * FROM tuples_b WHERE c2 >= 0 AND c1 < 25)
+"""
+
+
 def merge_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games after merging in the archives, each ``kept``, ``updated`` or ``inserted``."""
     table = _stored_copy(spark, data_dir, "games", "merged_games")

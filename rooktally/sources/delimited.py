@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from rooktally.columns import select_once
 from rooktally.functions.strings import clip, strict_integer, trim_blanks
+from rooktally.sources.tables import REFUSAL
 
 _TYPES = {"int": IntegerType(), "string": StringType()}
 
@@ -69,17 +70,27 @@ class DelimitedLines:
         The reason is ``field_count``, or else ``bad_int`` or ``empty_field`` with the position from
         0 of the first field at fault.
         """
+        fault = self._fault()
+        refused = self._parse(self.lines.columns).where(fault["reason"].isNotNull())
+        return refused.select(*self.lines.columns, *[fault[name].alias(name) for name in fault])
+
+    def judged(self) -> DataFrame:
+        """The typed columns of every line and its ``REFUSAL``: null, or its :meth:`rejected` row."""
+        fault = self._fault()
+        refusal = F.struct(*self.lines.columns, *[fault[name].alias(name) for name in fault])
+        columns = [*self._value_names, F.when(fault["reason"].isNotNull(), refusal)]
+        return self._parse(self.lines.columns).select(*columns).toDF(*self.schema.names, REFUSAL)
+
+    def _fault(self) -> dict[str, Column]:
         miscounted = F.col("_field_count") != len(self.schema)
         first_bad = F.coalesce(
             *[F.when(F.col(name).isNull(), i) for i, name in enumerate(self._value_names)]
         )
         faults = ["empty_field" if _is_text(field) else "bad_int" for field in self.schema]
-        refused = self._parse(self.lines.columns).where(miscounted | first_bad.isNotNull())
-        return refused.select(
-            *self.lines.columns,
-            F.when(miscounted, "field_count").otherwise(F.lit(faults)[first_bad]).alias("reason"),
-            F.when(~miscounted, first_bad).alias("bad_field"),
-        )
+        return {
+            "reason": F.when(miscounted, "field_count").otherwise(F.get(F.lit(faults), first_bad)),
+            "bad_field": F.when(~miscounted, first_bad),
+        }
 
     @property
     def _value_names(self) -> list[str]:

@@ -6,9 +6,10 @@ job never damages the previous result and readers never see half of the next one
 
 from __future__ import annotations
 
+import json
 import posixpath
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
@@ -16,10 +17,9 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v([0-9]{10})-(.+)")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified Hadoop path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, as every machine of the cluster understands it."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -39,21 +39,32 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``: none if it does not exist, and its own for a file."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Those of the :func:`child_names` that Spark's readers do not pass over."""
+    return (name for name in child_names(spark, folder) if not name.startswith((".", "_")))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. Fails if one is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 
@@ -64,8 +75,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -86,7 +97,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
     at ``folder`` that is neither such output nor an empty folder is refused.
     """
     folder = qualified(spark, folder)
-    if not exists(spark, f"{folder}/{_COMMIT_MARKER}") and child_names(spark, folder):
+    if not exists(spark, f"{folder}/{_COMMIT_MARKER}") and any(child_names(spark, folder)):
         raise FileExistsError(f"{folder} holds something other than earlier output")
     parent, name = posixpath.split(folder)
     hidden = posixpath.join(parent, f".{name}.{uuid.uuid4().hex}")
@@ -98,31 +109,44 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 class Versions:
-    """Numbered, labelled subfolders of which only the completely written ones count.
+    """The versions of a folder's content, each described by a small note.
 
-    This suits state that cannot simply be computed again: a version is committed by creating one
-    marker file, so there is no moment without a current version. It assumes one writer at a time.
+    This suits state that cannot simply be computed again: a version is committed by giving its note
+    the next number, so there is no moment without a current version. The latest number is found by
+    bisection, without listing the folder. It assumes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-
-    def _started(self) -> list[re.Match]:
-        names = child_names(self._spark, self._folder)
-        return [match for name in names if (match := _VERSION_NAME.fullmatch(name))]
-
-    def newest_first(self, label: str | None = None) -> Iterator[tuple[str, str]]:
-        """The label and path of each committed version, or only of those labelled ``label``."""
-        for match in reversed(self._started()):
-            path = f"{self._folder}/{match[0]}"
-            if label in (None, match[2]) and exists(self._spark, f"{path}/{_COMMIT_MARKER}"):
-                yield match[2], path
-
-    @contextmanager
-    def adding(self, label: str) -> Iterator[str]:
-        """Yield the path of the next version, which is committed if the block succeeds."""
-        number = max((int(match[1]) for match in self._started()), default=0) + 1
-        path = f"{self._folder}/v{number:010d}-{label}"
-        yield path
-        touch(self._spark, f"{path}/{_COMMIT_MARKER}")
+        self._known = 0
+
+    def count(self) -> int:
+        """The number of committed versions."""
+        stride = 1
+        while not self._is_free(self._known + stride):
+            self._known, stride = self._known + stride, 2 * stride
+        unknown = range(self._known + 1, self._known + stride)
+        self._known += bisect_left(unknown, True, key=self._is_free)
+        return self._known
+
+    def latest(self) -> dict | None:
+        """The note of the current version, if there is one."""
+        number = self.count()
+        return json.loads(read_bytes(self._spark, self._note(number))) if number else None
+
+    def new_subfolder(self) -> str:
+        """A place for data of the next version, relative to the folder. Plain readers skip it."""
+        return f"_data/v{self.count() + 1:010d}-{uuid.uuid4().hex}"
+
+    def commit(self, note: dict) -> None:
+        """Make the version that ``note`` describes the current one."""
+        hidden = f"{self._folder}/_versions/.{uuid.uuid4().hex}.partial"
+        write_bytes(self._spark, hidden, json.dumps(note).encode())
+        _rename(self._spark, hidden, self._note(self.count() + 1))
+
+    def _note(self, number: int) -> str:
+        return f"{self._folder}/_versions/{number:010d}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not exists(self._spark, self._note(number))

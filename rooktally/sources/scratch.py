@@ -13,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rooktally.sources.folders import locate
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,7 +27,7 @@ def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or _temporary_folder())
     return context.getCheckpointDir()
@@ -60,14 +62,47 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This takes a little longer to set up than a checkpoint. But it is compressed, readers can skip
     columns, and the optimizer learns the true size, by which it chooses how to join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows, partition_by)
+
+
+def _stored_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Steps:
+    """Scratch space for a loop, which deletes its own results once later ones supersede them."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """A :func:`checkpoint` that lasts as long as it is kept."""
+        stored = checkpoint(rows)
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._made.append((stored, folder))
+        return stored
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """A :func:`materialize` that lasts as long as it is kept."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _stored_in(folder, rows)
+        self._made.append((stored, folder))
+        return stored
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Delete all other results that this object has stored."""
+        made, self._made = self._made, []
+        for stored, folder in made:
+            if any(stored is rows for rows in needed):
+                self._made.append((stored, folder))
+            else:
+                file_system, location = locate(stored.sparkSession, folder)
+                file_system.delete(location, True)
 
 
 def measuring[Stored](
-    store: Callable[[DataFrame], Stored], rows: DataFrame, **metrics: Column
+    store: Callable[[DataFrame], Stored], rows: DataFrame, /, **metrics: Column
 ) -> tuple[Stored, dict[str, Any]]:
     """``store`` the rows, and evaluate the aggregates ``metrics`` on them in the same pass."""
     observation = Observation()

@@ -2,28 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rooktally.sources.folders import Versions
-from rooktally.sources.scratch import scratch_folder
+from rooktally.columns import column_of
+from rooktally.sources.folders import Versions, qualified, visible_names
+from rooktally.sources.scratch import measuring, scratch_folder
+
+# The column that tells a stored row from its copies, and the one that marks input as refused.
+ROW_ID = "_row_id"
+REFUSAL = "_refusal"
+
+# So many small parts of one generation are merged into one of the next.
+PARTS_PER_MERGE = 16
+SMALL_PART_ROWS = 50_000_000
+# Rather than pass over more files than this, a change rewrites the whole table.
+MAX_DROPPED_FILES = 10_000
+
+_VERSION = "_version"
+
+
+class _Part(NamedTuple):
+    """A subfolder with rows. Its generation is the number of merges that they have been through."""
+
+    path: str
+    rows: int
+    generation: int = 0
 
-_FULL = "full"
-_APPEND = "append"
+
+class _Content(NamedTuple):
+    """What a version consists of: an adopted ``source`` and ``parts``, less the ``dropped`` files."""
+
+    schema: StructType
+    keys: Sequence[str] = ()
+    source: str | None = None
+    parts: Sequence[_Part] = ()
+    dropped: Sequence[int] = ()
+    batch_id: int = -1
+
+
+class Load(NamedTuple):
+    """How many rows a change stored, and how many it refused."""
+
+    loaded: int
+    rejected: int
 
 
 class StoredTable:
-    """A table in a folder: its latest full copy, plus the rows appended since.
+    """A table in a folder, which holds its rows in parts and a short list of the current ones.
 
-    Every change is written to a subfolder of its own and counts only once it is complete. So a
-    change may read the table that it replaces, a stopped change leaves the table as it was, and a
-    DataFrame that was read earlier keeps showing the earlier rows.
+    Every change writes new parts and counts only once it is complete. So a change may read the
+    table that it replaces, a stopped change leaves the table as it was, and a DataFrame that was
+    read earlier keeps showing the earlier rows.
 
     Args:
-        folder: where the table lies.
+        folder: where the table lies. Plain Parquet files in it are the table's first content.
         name: if given, a view of this name follows the table through its changes.
         schema: the declared columns. With it, a table that was never written reads as empty.
+        keys: for a new table, columns by which an appended row supersedes an earlier one.
     """
 
     def __init__(
@@ -32,11 +73,13 @@ class StoredTable:
         folder: str,
         name: str | None = None,
         schema: StructType | str | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.name = name
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._keys = keys
         self._versions = Versions(spark, folder)
 
     @classmethod
@@ -54,45 +97,159 @@ class StoredTable:
     @property
     def quarantine(self) -> StoredTable:
         """The table, inside this one's folder, for input that was refused."""
-        return StoredTable(self.spark, f"{self.folder}/quarantine")
+        return StoredTable(self.spark, f"{self.folder}/_quarantine")
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return any(self._versions.newest_first())
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        paths = []
-        for label, path in self._versions.newest_first():
-            paths.append(path)
-            if label == _FULL:
-                break
-        if self._schema is not None:
-            return self.spark.read.schema(self._schema).parquet(*paths)
-        if not paths:
-            raise FileNotFoundError(f"no table is stored in {self.folder}")
-        return self.spark.read.parquet(*paths)
+        return self._stored() is not None
+
+    def read(self, with_ids: bool = False) -> DataFrame:
+        """The table's current rows, if asked for with the column ``ROW_ID`` of ``(file, row)``."""
+        return self._rows(self._content(), with_ids).drop(_VERSION)
+
+    def adopt(self, source: str) -> StoredTable:
+        """Make a Parquet file or folder the table's whole content. It is not copied or changed."""
+        self._commit(self._adopted(source))
+        return self
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
-        return self._write(rows, _FULL)
+        return self.load(rows).loaded
+
+    def load(self, rows: DataFrame) -> Load:
+        """Like :meth:`replace`. Rows that have a ``REFUSAL`` replace the quarantine by its fields."""
+        empty = _Content(rows.drop(REFUSAL).schema, self._keys)
+        return self._add(empty, rows, self.quarantine.replace)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add ``rows``, which must have the table's columns, and return how many were added.
 
-        A ``batch_id`` makes the call safe to repeat: a batch that is already there adds nothing.
+        Rows that have a ``REFUSAL`` add its fields to the quarantine instead. Ascending values of
+        ``batch_id`` make the call safe to repeat: a batch that is already there adds nothing.
         """
-        if batch_id is None:
-            return self._write(rows, _APPEND)
-        label = f"{_APPEND}-{batch_id}"
-        return 0 if any(self._versions.newest_first(label)) else self._write(rows, label)
-
-    def _write(self, rows: DataFrame, label: str) -> int:
+        content = self._stored() or _Content(rows.drop(REFUSAL).schema, self._keys)
+        if batch_id is not None:
+            if batch_id <= content.batch_id:
+                return 0
+            content = content._replace(batch_id=batch_id)
+        keep_refused = partial(self.quarantine.append, batch_id=batch_id)
+        return self._add(self._compacted(content), rows, keep_refused).loaded
+
+    def rewrite(self, files: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``files``, and perhaps of others, by what ``change`` makes of them.
+
+        ``change`` gets the rows with their ``ROW_ID``. A list of more than ``MAX_DROPPED_FILES``
+        stands for all files, and so need not be complete.
+        """
+        content, rows = self._content(), self.read(with_ids=True)
+        dropped = [*content.dropped, *files]
+        if content.keys or len(dropped) > MAX_DROPPED_FILES:
+            content = content._replace(source=None, parts=(), dropped=())
+        else:
+            content, rows = content._replace(dropped=dropped), rows.where(_is_in(files))
+        self._add(content, change(rows).drop(ROW_ID))
+
+    def _stored(self) -> _Content | None:
+        if note := self._versions.latest():
+            parts = [_Part(*part) for part in note["parts"]]
+            return _Content(**note | {"schema": StructType.fromJson(note["schema"]), "parts": parts})
+        return self._adopted(self.folder) if any(visible_names(self.spark, self.folder)) else None
+
+    def _content(self) -> _Content:
+        content = self._stored()
+        if content is None and self._schema is None:
+            raise FileNotFoundError(f"no table is stored in {self.folder}")
+        return content or _Content(self._schema, self._keys)
+
+    def _adopted(self, source: str) -> _Content:
+        source = qualified(self.spark, source)
+        is_inside = source == qualified(self.spark, self.folder)
+        return _Content(self.spark.read.parquet(source).schema, source="" if is_inside else source)
+
+    def _rows(self, content: _Content, with_ids: bool = False) -> DataFrame:
+        schema = StructType(list(content.schema))
+        reader = self.spark.read.schema(schema.add(_VERSION, "long") if content.keys else schema)
+        scans = [(reader.parquet(*[f"{self.folder}/{part.path}" for part in content.parts]), 1)]
+        if content.source is not None:
+            adopted = reader.parquet(content.source or self.folder)
+            scans.append((adopted, 1 + _partition_levels(adopted)))
+        if not (with_ids or content.dropped):
+            rows = reduce(DataFrame.unionByName, [scan for scan, _ in scans])
+        else:
+            rows = reduce(DataFrame.unionByName, [_identified(*scan) for scan in scans])
+            rows = rows.where(~_is_in(content.dropped))
+        if content.keys:
+            latest = F.max_by(F.struct("*"), _VERSION).alias("_latest")
+            keys = [column_of(rows, key) for key in content.keys]
+            rows = rows.groupBy(*keys).agg(latest).select("_latest.*")
+        return rows if with_ids else rows.drop(ROW_ID)
+
+    def _compacted(self, content: _Content) -> _Content:
+        """Merge small parts, so that their number grows only with the logarithm of the appends."""
+        for generation in sorted({part.generation for part in content.parts}):
+            small = (part for part in content.parts if part.rows < SMALL_PART_ROWS)
+            peers = [part for part in small if part.generation == generation]
+            if len(peers) >= PARTS_PER_MERGE:
+                rows = self._rows(content._replace(source=None, parts=peers)).hint("rebalance")
+                merged = self._write(rows)._replace(generation=generation + 1)
+                others = [part for part in content.parts if part not in peers]
+                content = content._replace(parts=[*others, merged])
+        return content
+
+    def _add(
+        self,
+        content: _Content,
+        rows: DataFrame,
+        keep_refused: Callable[[DataFrame], int] | None = None,
+    ) -> Load:
+        if content.keys:
+            rows = rows.withColumn(_VERSION, F.lit(self._versions.count()).cast("long"))
+        if REFUSAL in rows.columns:
+            part, refused = self._write_sifted(rows)
+            rejected = keep_refused(refused)
+        else:
+            part, rejected = self._write(rows), 0
+        self._commit(content._replace(parts=[*content.parts, part]) if part.rows else content)
+        return Load(part.rows, rejected)
+
+    def _write(self, rows: DataFrame) -> _Part:
         # Spark counts each task of a job's last stage once, however often it is attempted.
-        written = Observation()
-        with self._versions.adding(label) as path:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-        self._schema = rows.schema
+        path = self._versions.new_subfolder()
+        _, written = measuring(
+            lambda counted: counted.write.parquet(f"{self.folder}/{path}"), rows, rows=F.count("*")
+        )
+        return _Part(path, written["rows"])
+
+    def _write_sifted(self, rows: DataFrame) -> tuple[_Part, DataFrame]:
+        """Write the accepted and the refused rows side by side, in one pass."""
+        path = self._versions.new_subfolder()
+        marked = rows.withColumn("_refused", F.col(REFUSAL).isNotNull())
+
+        def write(counted: DataFrame) -> DataFrame:
+            counted.write.partitionBy("_refused").parquet(f"{self.folder}/{path}")
+            return self.spark.read.schema(marked.schema).parquet(f"{self.folder}/{path}")
+
+        stored, written = measuring(write, marked, rows=F.count_if(~F.col("_refused")))
+        refused = stored.where("_refused").select(f"{REFUSAL}.*")
+        return _Part(f"{path}/_refused=false", written["rows"]), refused
+
+    def _commit(self, content: _Content) -> None:
+        self._versions.commit(content._asdict() | {"schema": content.schema.jsonValue()})
         if self.name:
-            self.read().createOrReplaceTempView(self.name)
-        return written.get["rows"]
+            self._rows(content).drop(_VERSION).createOrReplaceTempView(self.name)
+
+
+def _partition_levels(scan: DataFrame) -> int:
+    """How many ``column=value`` folders lie above each file of a scan."""
+    folders = next(iter(scan.inputFiles()), "").split("/")[:-1]
+    return sum("=" in name and name.partition("=")[0] in scan.columns for name in folders)
+
+
+def _identified(scan: DataFrame, path_steps: int) -> DataFrame:
+    """Add ``ROW_ID``. A file is known by the end of its path, so the table can be moved."""
+    file = F.xxhash64(F.substring_index("_metadata.file_path", "/", -path_steps)).alias("file")
+    return scan.withColumn(ROW_ID, F.struct(file, F.col("_metadata.row_index").alias("row")))
+
+
+def _is_in(files: Sequence[int]) -> Column:
+    return F.expr(f"{ROW_ID}.file IN ({', '.join(map(str, files))})") if files else F.lit(False)

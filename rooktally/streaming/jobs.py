@@ -59,8 +59,6 @@ def start_load(lines: DataFrame, schema: StructType, destination: Destination) -
     table = StoredTable(lines.sparkSession, destination.folder, schema=schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = DelimitedLines(split_lines(batch), schema)
-        table.quarantine.append(parsed.rejected(), batch_id)
-        table.append(parsed.accepted(), batch_id)
+        table.append(DelimitedLines(split_lines(batch), schema).judged(), batch_id)
 
     return LiveTable(destination.start(lines, "append", write_batch), table.read)

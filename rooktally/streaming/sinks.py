@@ -10,15 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rooktally.operators.changes import latest_per_key
 from rooktally.sources.scratch import checkpoint
 from rooktally.sources.tables import StoredTable
 
-BATCH_COLUMN = "batch_id"
-
 
 @dataclass(frozen=True)
 class Destination:
@@ -77,31 +73,17 @@ def keep_report(
     return LiveTable(destination.start(counts, "complete", write_batch), read)
 
 
-def keep_keyed_rows(
-    aggregate: DataFrame, keys: Sequence[str], destination: Destination, compact_every: int = 25
-) -> LiveTable:
+def keep_keyed_rows(aggregate: DataFrame, keys: Sequence[str], destination: Destination) -> LiveTable:
     """Store the current row of each key of a running ``aggregate``.
 
-    A batch appends only the rows that it changed, tagged with its number, so its cost does not grow
-    with the table. Superseded rows are dropped every ``compact_every`` batches. Read the table with
-    :func:`current_rows`.
+    A batch appends only the rows that it changed, so its cost does not grow with the table. The
+    table knows its keys: it reads as the latest rows, and drops the others as it merges its parts.
     """
+    spark = aggregate.sparkSession
+    table = StoredTable(spark, destination.folder, schema=aggregate.schema, keys=keys)
 
-    def tagged(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-
-    schema = tagged(aggregate, 0).schema
-    table = StoredTable(aggregate.sparkSession, destination.folder, schema=schema)
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        table.append(tagged(changed, batch_id))
-        if (batch_id + 1) % compact_every == 0:
-            table.replace(tagged(current_rows(table, keys), batch_id))
-
-    query = destination.start(aggregate, "update", write_batch)
-    return LiveTable(query, lambda: current_rows(table, keys))
-
+    def write_batch(changed: DataFrame, _: int) -> None:
+        # A batch that runs again must be consumed for its state, and its rows supersede themselves.
+        table.append(changed)
 
-def current_rows(table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """The latest row of each key in a table of :func:`keep_keyed_rows`."""
-    return latest_per_key(table.read(), keys, [BATCH_COLUMN]).drop(BATCH_COLUMN)
+    return LiveTable(destination.start(aggregate, "update", write_batch), table.read)

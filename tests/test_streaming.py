@@ -16,8 +16,8 @@ from rooktally.sources.delimited import declare_schema
 from rooktally.sources.tables import StoredTable
 from rooktally.streaming import jobs
 from rooktally.streaming.arrivals import stream_table
-from rooktally.streaming.sinks import Destination, current_rows, keep_keyed_rows
-from tests.helpers import assert_matches_sql, bag, game_text, write_files
+from rooktally.streaming.sinks import Destination, keep_keyed_rows
+from tests.helpers import assert_matches_sql, bag, game_text, write_files, written_text
 
 PARTS = 3
 
@@ -76,16 +76,18 @@ def test_a_stream_loses_and_repeats_nothing(spark, awkward_data, tmp_path, start
 
 def test_a_running_stream_drops_superseded_rows(spark, awkward_data, tmp_path, monkeypatch):
     monkeypatch.setattr("rooktally.streaming.arrivals.FILES_PER_BATCH", 1)
+    monkeypatch.setattr("rooktally.sources.tables.PARTS_PER_MERGE", 2)
     destination = Destination(str(tmp_path / "out"), interval="100 milliseconds")
     counts = count_words(stream_table(spark, str(tmp_path), "text_lines"))
     for part in range(PARTS):
         deliver(awkward_data, "text_lines", part, tmp_path)
-    live = keep_keyed_rows(counts, ["word"], destination, compact_every=PARTS)
+    live = keep_keyed_rows(counts, ["word"], destination)
     try:
         live.query.processAllAvailable()
         assert live.query.isActive
         assert_matches_sql(live.read(), streams.STREAM_WORD_COUNT_SQL, awkward_data)
-        assert StoredTable(spark, destination.folder).read().count() == live.read().count()
+        stored = spark.read.parquet(*StoredTable(spark, destination.folder).read().inputFiles())
+        assert stored.count() <= 2 * live.read().count()
     finally:
         live.query.stop()
 
@@ -96,7 +98,7 @@ def test_parquet_files_are_streamed_from_the_command_line(spark, awkward_data, t
     folders = [table_path(str(tmp_path), "games"), str(tmp_path / "out")]
     assert main(["stream", "daily-outcomes", *folders]) == 1
     assert main(["stream", "daily-outcomes", *folders, "--input-format", "parquet"]) == 0
-    days = current_rows(StoredTable(spark, folders[1]), ["played_on"])
+    days = StoredTable(spark, folders[1]).read()
     assert_matches_sql(days, streams.STREAM_DAILY_OUTCOMES_SQL, awkward_data)
 
 
@@ -105,10 +107,18 @@ def test_archive_files_are_streamed_from_the_command_line(spark, tmp_path):
     for result in ("1-0", "0-1"):
         folder = write_files(tmp_path / "in", {f"{result}.pgn": game_text("a", "b", result) * 2})
         assert main(["stream", "player-rates", folder, table.folder]) == 0
-    rates = current_rows(table, ["player", "color"]).select("player", "games", "rates_text")
+    rates = table.read().select("player", "games", "rates_text")
     assert bag(rates) == bag([("a", 4, "0.5 0.5 0"), ("b", 4, "0.5 0.5 0")])
 
 
+def test_an_export_of_a_keyed_table_has_only_current_rows(spark, tmp_path):
+    for name, text in (("first", "hello there"), ("second", "hello")):
+        folder = write_files(tmp_path / "in", {name: text})
+        assert main(["stream", "word-count", folder, str(tmp_path / "counts")]) == 0
+    assert main(["export", str(tmp_path / "counts"), str(tmp_path / "out")]) == 0
+    assert sorted(written_text(tmp_path / "out").splitlines()) == ["hello 2", "there 1"]
+
+
 def test_text_files_are_loaded_as_they_arrive_from_the_command_line(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "out"))
     for name in ("first.txt", "second.txt"):

@@ -8,12 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rooktally.operators import changes
 from rooktally.operators.relational import Predicate
+from rooktally.sources import folders, tables
 from rooktally.sources.scratch import scratch_folder
 from rooktally.sources.tables import StoredTable
-from tests.helpers import bag
+from tests.helpers import bag, values
 
 SCHEMA = "k int, v string"
 ROWS = [(1, "a"), (1, "a"), (2, "b"), (None, "c")]
@@ -70,6 +72,49 @@ def test_a_row_that_matches_twice_is_deleted_once(spark, tmp_path):
     assert bag(table.read()) == bag([(2, None)])
 
 
+def test_a_delete_takes_just_the_copies_that_a_query_yields(spark, table):
+    def one_joined_copy(rows):
+        return rows.join(spark.range(3), rows.k <= F.col("id")).where("v = 'a'").limit(1)
+
+    assert changes.delete_yielded(table, one_joined_copy) == 1
+    assert bag(table.read()) == bag(ROWS[1:])
+    with pytest.raises(ValueError, match=tables.ROW_ID):
+        changes.delete_yielded(table, lambda rows: rows.select("k", "v"))
+
+
+@pytest.mark.parametrize(("max_dropped", "untouched"), [(5, 2), (1, 0)])
+def test_a_delete_rewrites_only_files_with_a_match(
+    spark, tmp_path, monkeypatch, max_dropped, untouched
+):
+    for module in (tables, changes):
+        monkeypatch.setattr(module, "MAX_DROPPED_FILES", max_dropped)
+
+    def files(table):
+        return set(values(table.read(with_ids=True).select(f"{tables.ROW_ID}.file")))
+
+    table = StoredTable.create(spark.range(0, 40, numPartitions=4), str(tmp_path / "here"))
+    before = files(table)
+    assert changes.delete_where(table, Predicate("id", "<", 15)) == 15
+    moved = StoredTable(spark, str((tmp_path / "here").rename(tmp_path / "there")))
+    assert sorted(values(moved.read())) == list(range(15, 40))
+    assert len(before & files(moved)) == untouched
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_plain_parquet_is_changed_without_touching_its_files(spark, tmp_path, in_place):
+    source = tmp_path / "plain"
+    spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.partitionBy("v").parquet(str(source))
+    contents = {path: path.read_bytes() for path in source.rglob("*.parquet")}
+    table = StoredTable(spark, str(source))
+    if not in_place:
+        table = StoredTable(spark, str(tmp_path / "own")).adopt(str(source))
+    assert changes.insert(table, spark.createDataFrame([(2, "x"), (5, "e")], SCHEMA)) == 2
+    assert changes.delete_where(table, Predicate("k", "=", 2)) == 2
+    assert bag(StoredTable(spark, table.folder).read()) == bag([*ROWS[:2], ROWS[3], (5, "e")])
+    assert all(path.read_bytes() == content for path, content in contents.items())
+    assert bag(spark.read.parquet(str(source))) == bag(ROWS)
+
+
 def test_merge_replaces_all_rows_of_a_key_and_can_be_repeated(spark, table):
     for _ in range(2):
         changes.merge(table, spark.createDataFrame([(1, "new"), (9, "added")], SCHEMA), "k")
@@ -109,6 +154,27 @@ def test_a_batch_is_appended_only_once(spark, table):
     assert table.read().count() == len(ROWS) + 2
 
 
+def test_small_appends_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in [*range(9), 8, 0]:
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(values(table.read())) == list(range(9))
+    assert len(table.read().inputFiles()) <= 4
+
+
+def test_an_append_does_no_work_for_each_earlier_version(spark, table, monkeypatch):
+    (first,) = Path(table.folder).glob("_versions/*.json")
+    for number in range(2, 10_001):
+        first.with_stem(f"{number:010d}").hardlink_to(first)
+    visited, locate = [], folders.locate
+    monkeypatch.setattr(folders, "locate", lambda *a: visited.append(a[1]) or locate(*a))
+    reopened = StoredTable(spark, table.folder)
+    assert reopened.append(spark.createDataFrame([(5, "e")], SCHEMA), batch_id=7) == 1
+    assert len(visited) < 50 and table.folder not in visited
+    assert bag(table.read()) == bag([*ROWS, (5, "e")])
+
+
 def test_a_table_that_was_never_written_needs_a_schema(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path), schema=SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):
