@@ -52,6 +52,38 @@ def parse_games(records: DataFrame) -> DataFrame:
     return with_tags(records).withColumns(columns).drop("record")
 
 
+def game_record() -> Column:
+    """A row of stored games as a record: its tags, a blank line, and its moves on one line.
+
+    A null omits its tag, but the Event tag, which starts the record, is then ``?``. Line ends in
+    values become spaces, and moves that start like a tag are indented.
+    """
+    moment = F.split(F.col("played_at").cast("string"), "[ .]")
+    tags = {
+        "Event": F.coalesce("event", F.lit("?")),
+        "GameNo": "game_no",
+        "White": "white",
+        "Black": "black",
+        "WhiteElo": "white_elo",
+        "BlackElo": "black_elo",
+        "WhiteIsComp": "white_is_comp",
+        "BlackIsComp": "black_is_comp",
+        "TimeControl": "time_control",
+        "Date": F.translate(moment[0], "-", "."),
+        "Time": moment[1],
+        "ECO": "eco",
+        "PlyCount": "ply_count",
+        "Result": "result",
+    }
+    lines = [F.concat(F.lit(f'[{name} "'), value, F.lit('"]')) for name, value in tags.items()]
+    moves = F.concat_ws("", F.when(F.col("moves").startswith("["), " "), "moves")
+    return F.concat_ws("\n", *map(_on_one_line, lines), F.lit(""), _on_one_line(moves))
+
+
+def _on_one_line(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
+
 def with_problems(records: DataFrame) -> DataFrame:
     """Add the array ``problems``: what keeps a record from counting properly in the reports.
 

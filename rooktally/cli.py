@@ -8,7 +8,7 @@ from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 from rooktally.columns import field_of
@@ -68,8 +68,14 @@ def load(
     loading.load_table(input_folder, stored, int(column_count), _listed(types), _listed(names))
 
 
+def register(spark: SparkSession, source: str, table: str) -> None:
+    """Make a Parquet file or folder a table that can be changed. The source itself never is."""
+    require_apart(spark, source, table)
+    StoredTable(spark, table).adopt(source)
+
+
 def export(spark: SparkSession, table: str, output_folder: str, separator: str = " ") -> None:
-    """Dump a table as text, one line per row."""
+    """Dump a stored or plain Parquet table as text, one line per row."""
     require_apart(spark, table, output_folder)
     loading.export_rows(StoredTable(spark, table).read(), output_folder, separator)
 
@@ -86,10 +92,21 @@ def delete(spark: SparkSession, table: str, column: str, op: str, value: str) ->
     changes.delete_where(stored, Predicate(column, op, int(value) if is_integer else value))
 
 
+def delete_query(spark: SparkSession, table: str, statement: str, using: str | None = None) -> None:
+    """Delete the rows of `target` that SQL yields. Name other tables as a=FOLDER,b=FOLDER."""
+    for name, _, folder in (other.partition("=") for other in _listed(using) or []):
+        StoredTable(spark, folder).read().createOrReplaceTempView(name)
+
+    def yielded(rows: DataFrame) -> DataFrame:
+        rows.createOrReplaceTempView("target")
+        return spark.sql(statement)
+
+    changes.delete_yielded(StoredTable(spark, table), yielded)
+
+
 def stage(spark: SparkSession, input_folder: str, store_folder: str) -> None:
     """Add archive files to the input store, skipping names that are there already."""
-    require_apart(spark, input_folder, store_folder)
-    staging.stage_deliveries(read_deliveries(spark, input_folder), store_folder)
+    staging.stage_folder(spark, input_folder, store_folder)
 
 
 def parse_games(spark: SparkSession, input_folder: str, table: str) -> None:
@@ -113,6 +130,12 @@ def extract_games(
     archives.extract_strong_games(records, output_folder, int(min_elo))
 
 
+def write_archives(spark: SparkSession, table: str, output_folder: str) -> None:
+    """Write a table of games as text archives, one for each month."""
+    require_apart(spark, table, output_folder)
+    archives.write_monthly_archives(StoredTable(spark, table).read(), output_folder)
+
+
 def merge_games(spark: SparkSession, input_folder: str, table: str) -> None:
     """Merge archive files into a table of games, so that resent games replace their rows."""
     archives.merge_games(read_numbered_records(spark, input_folder), StoredTable(spark, table))
@@ -195,13 +218,16 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     game_lengths,
     all_reports,
     load,
+    register,
     export,
     insert,
     delete,
+    delete_query,
     stage,
     parse_games,
     validate_games,
     extract_games,
+    write_archives,
     merge_games,
     upsert_players,
     refresh_counts,

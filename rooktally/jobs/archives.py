@@ -1,4 +1,4 @@
-"""Jobs that turn archives into tables of games, or into smaller archives.
+"""Jobs that turn archives into tables of games or smaller archives, and tables into archives.
 
 They take numbered records, from files or from deliveries (see :mod:`rooktally.sources.archives`).
 """
@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooktally.chess.records import parse_games, strong_human_games, with_problems
+from rooktally.chess.records import game_record, parse_games, strong_human_games, with_problems
 from rooktally.columns import select_once
 from rooktally.functions.pgn import tag
 from rooktally.functions.strings import strict_integer
 from rooktally.jobs.loading import quarantine
 from rooktally.operators.changes import latest_per_key, merge
-from rooktally.sources.archives import write_records
+from rooktally.sources.archives import read_records, write_records
 from rooktally.sources.folders import replacing
 from rooktally.sources.scratch import materialize
 from rooktally.sources.tables import StoredTable
@@ -59,6 +59,22 @@ def extract_strong_games(records: DataFrame, output_folder: str, min_elo: int =
     return kept
 
 
+def write_monthly_archives(games: DataFrame, output_folder: str) -> DataFrame:
+    """Write stored games as archive files, in subfolders ``archive=yyyy-MM`` or ``archive=undated``.
+
+    Each task writes its own games, so a busy month costs no more than a quiet one. Returns
+    ``(archive, game_no, record)`` as written.
+    """
+    month = F.substring_index(F.col("played_at").cast("string"), "-", 2)
+    archive = F.coalesce(month, F.lit("undated")).alias("archive")
+    write_records(games.select(archive, game_record().alias("record")), output_folder, ["archive"])
+    written = read_records(games.sparkSession, output_folder, partitions="archive string")
+    # The moves are the one line after the blank one.
+    record = F.regexp_extract("record", r"\A(?:[^\n]++\n)*+\n[^\n]*+", 0).alias("record")
+    game_no = tag(F.col("record"), "GameNo").cast("bigint").alias("game_no")
+    return written.select("archive", game_no, record)
+
+
 def merge_games(records: DataFrame, table: StoredTable) -> DataFrame:
     """Merge the records' games into the stored ``table`` of games, by their game number.
 
@@ -69,11 +85,14 @@ def merge_games(records: DataFrame, table: StoredTable) -> DataFrame:
     order = ["arrived_at", "file_id", "record_no"]
     number = strict_integer(tag(F.col("record"), "GameNo"), "bigint").alias("game_no")
     numbered = select_once(records, *order, "record", number)
-    quarantine(table, numbered.where(F.col("game_no").isNull()).drop("game_no"))
-
+    # Each record without a number is a key of its own, so one pass yields both kinds of records.
+    unnumbered = F.col("game_no").isNull()
+    keyed = numbered.withColumn("place", F.when(unnumbered, F.struct(*order)))
+    latest = materialize(latest_per_key(keyed, ["game_no", "place"], order).drop("place"))
     before = table.read()
-    latest = latest_per_key(numbered.where(F.col("game_no").isNotNull()), ["game_no"], order)
-    games = parse_games(latest).withColumn("loaded_at", F.col("arrived_at"))
+    quarantine(table, latest.where(unnumbered).drop("game_no"))
+
+    games = parse_games(latest.where(~unnumbered)).withColumn("loaded_at", F.col("arrived_at"))
     changes = materialize(games.select(*before.columns))
     updated = merge(table, changes, "game_no").withColumn("merge_action", F.lit("updated"))
     return changes.select("game_no").join(updated, "game_no", "left").fillna("inserted")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rooktally.sources.folders import qualified
+from rooktally.sources.archives import read_deliveries
+from rooktally.sources.folders import arrow_uri, require_apart
 from rooktally.sources.scratch import checkpoint, materialize
 
 _STORED_FILE = (
@@ -25,7 +27,9 @@ _STORED_FILE = (
     .add("skipped", "long")
 )
 
-_MAX_NAME_LENGTH = 200
+# What file systems refuse as a name, or take for a path.
+_MAX_NAME_BYTES = 255
+_NO_FILE_NAME = re.compile(r"\A\.{0,2}\Z|[/\x00]")
 
 
 def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
@@ -33,8 +37,8 @@ def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
 
     Deliveries count in order of ``arrived_at`` and ``file_id``. One with null content is a failed
     transfer and is ignored. Executors write the files, and a file gets its name only when it is
-    complete, so a stopped run can simply be repeated. Names that are unsafe in a path are
-    percent-encoded.
+    complete, so a stopped run can simply be repeated. A name that no file can have, such as
+    ``../up``, is stored as its digest and its percent-encoded end. All others stay as they are.
 
     Returns ``(file_name, file_id, size_bytes, skipped)`` for each delivered name: the stored
     delivery and the number of the others. The id is null if the store held different content.
@@ -47,27 +51,34 @@ def stage_deliveries(deliveries: DataFrame, store_folder: str) -> DataFrame:
         )
     )
     chosen = arrived.select("file_id", F.col("content").cast("binary")).join(firsts, "file_id")
-    store = _file_storer(qualified(deliveries.sparkSession, store_folder))
+    store = _file_storer(arrow_uri(deliveries.sparkSession, store_folder))
     return checkpoint(chosen.mapInArrow(store, _STORED_FILE))
 
 
+def stage_folder(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
+    """:func:`stage_deliveries` for the files in a folder, empty ones included."""
+    require_apart(spark, input_folder, store_folder)
+    files, path = fs.FileSystem.from_uri(arrow_uri(spark, input_folder))
+    listed = files.get_file_info(fs.FileSelector(path))
+    names = [file.base_name for file in listed if file.size == 0 and file.base_name[0] not in "._"]
+    empty = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    empty = empty.withColumns({"file_id": F.xxhash64("file_name"), "content": F.lit("")})
+    deliveries = read_deliveries(spark, input_folder).unionByName(empty, allowMissingColumns=True)
+    return stage_deliveries(deliveries, store_folder)
+
+
 def _file_storer(store_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that stores deliveries. It is self-contained, so workers need only ``pyarrow``."""
     schema = to_arrow_schema(_STORED_FILE)
-    scheme, _, location = store_uri.partition(":")
-    arrow_uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
-
-    def stored_name(file_name: str) -> str:
-        name = quote(file_name, safe="") or "%"
-        if name[0] in "._":
-            # Spark's readers skip such names, and `..` would lead out of the store.
-            name = f"%{ord(name[0]):X}{name[1:]}"
-        if len(name) > _MAX_NAME_LENGTH:
-            name = f"{name[:_MAX_NAME_LENGTH]}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
-        return name
+
+    def stored_name(name: str) -> str:
+        encoded = name.encode()
+        if len(encoded) <= _MAX_NAME_BYTES and not _NO_FILE_NAME.search(name):
+            return name
+        return f"{hashlib.sha256(encoded).hexdigest()}-{quote(name, safe='')[-100:]}"
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(arrow_uri)
+        files, folder = fs.FileSystem.from_uri(store_uri)
         files.create_dir(folder)
 
         def store_one(delivery: dict) -> dict:

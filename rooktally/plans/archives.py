@@ -119,6 +119,31 @@ WHERE starts_with(record, '[Event ')
 """
 
 
+def write_monthly_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored games as they read back from text archives, one archive for each month."""
+    games = spread(read_table(spark, data_dir, "games"))
+    return archives.write_monthly_archives(games, scratch_folder(spark, "monthly"))
+
+
+WRITE_MONTHLY_ARCHIVES_SQL = """
+WITH tagged AS (
+    SELECT *, [
+        ('Event', coalesce(event, '?')), ('GameNo', game_no::VARCHAR), ('White', white),
+        ('Black', black), ('WhiteElo', white_elo::VARCHAR), ('BlackElo', black_elo::VARCHAR),
+        ('WhiteIsComp', white_is_comp), ('BlackIsComp', black_is_comp),
+        ('TimeControl', time_control), ('Date', strftime(played_at, '%Y.%m.%d')),
+        ('Time', strftime(played_at, '%H:%M:%S')), ('ECO', eco), ('PlyCount', ply_count::VARCHAR),
+        ('Result', result)] AS tags, chr(10) || chr(13) AS line_ends
+    FROM games)
+SELECT coalesce(strftime(played_at, '%Y-%m'), 'undated') AS archive, game_no, concat(
+    array_to_string([
+        '[' || tag[1] || ' "' || translate(tag[2], line_ends, '  ') || '"]' || chr(10)
+        FOR tag IN tags IF tag[2] IS NOT NULL], ''),
+    chr(10), if(starts_with(moves, '['), ' ', ''), translate(moves, line_ends, '  ')) AS record
+FROM tagged
+"""
+
+
 def tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tags the archives hold, how often, and how varied their values are."""
     return records.tag_profile(read_records(spark, data_dir))
@@ -135,7 +160,7 @@ FROM (SELECT name, value, count(*) AS uses FROM first_tags GROUP BY ALL) GROUP B
 
 def refresh_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's result counts after a first refresh, and after adding the later deliveries."""
-    deliveries = _deliveries(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir).withColumn("size_bytes", F.octet_length("content"))
     folder = scratch_folder(spark, "player_counts")
     is_early = F.col("arrived_at") < F.lit(_FIRST_REFRESH)
     before, after = (

@@ -8,15 +8,24 @@ Archives come as files, or as *deliveries*: rows ``(file_id, file_name, arrived_
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooktally.functions.pgn import RECORD_START
+from rooktally.sources.folders import qualified, replacing
 from rooktally.sources.scratch import materialize
-from rooktally.sources.text import write_lines
+from rooktally.sources.text import BYTE_ORDER_MARK
 
 RECORD_DELIMITER = "\n" + RECORD_START
 
+_DELIVERY = ("file_id", "file_name", "arrived_at", "size_bytes")
+# The endings of files that Spark unpacks, whose size says nothing about their text.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 
 def split_records(deliveries: DataFrame) -> DataFrame:
     """Replace each delivery's ``content`` by its ``record`` rows, with ``record_no`` from 1.
@@ -39,65 +48,105 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 def read_numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     """What :func:`split_records` gives for :func:`read_deliveries`, for files of any size.
 
-    A large file is read in blocks by many tasks. A first pass counts the records of each block,
-    from which the second pass knows their numbers.
+    A large file is read in blocks by many tasks. A first pass counts the records and bytes of each
+    block. From those the second pass knows the records' numbers, and what Spark's reader left out:
+    a leading byte order mark, or a last record of nothing but its start. A file that holds only the
+    mark counts as empty.
     """
     pieces = spark.read.text(folder, lineSep=RECORD_DELIMITER).select(
-        *_delivery_columns(),
+        *_delivery_columns(spark, folder),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("piece"),
     )
-    blocks = pieces.groupBy("file_id", "block").agg(
-        F.count("*").alias("records"), F.max("row_id").alias("last_id")
+    blocks = pieces.groupBy("file_id", "file_name", "size_bytes", "block").agg(
+        F.count("*").alias("records"),
+        F.max("row_id").alias("last_id"),
+        F.sum(F.octet_length("piece") + len(RECORD_DELIMITER)).alias("bytes"),
     )
     file = Window.partitionBy("file_id")
-    offset = F.sum("records").over(file.orderBy("block")) - F.col("last_id")
-    offsets = blocks.withColumns({"offset": offset, "count": F.sum("records").over(file)})
-    record_no = F.col("row_id") + F.col("offset")
-    return pieces.join(materialize(offsets), ["file_id", "block"]).select(
-        "file_id", "file_name", "arrived_at", *_numbered_record(record_no, F.col("count"))
+    unread = F.col("size_bytes") + len(RECORD_DELIMITER) - F.sum("bytes").over(file)
+    unread = F.when(F.col("file_name").rlike(_COMPRESSED), 0).otherwise(unread)
+    layout = blocks.select(
+        *("file_id", "block"),
+        (F.sum("records").over(file.orderBy("block")) - F.col("last_id")).alias("offset"),
+        F.sum("records").over(file).alias("count"),
+        (unread % len(RECORD_DELIMITER) == len(BYTE_ORDER_MARK.encode())).alias("has_mark"),
+        (unread >= len(RECORD_DELIMITER)).alias("has_bare_end"),
     )
 
-
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`restored_record` of each game in archive files of any size, in one pass."""
-    pieces = spark.read.text(folder, lineSep=RECORD_DELIMITER)
-    return pieces.select(restored_record(F.col("value")).alias("record"))
+    number = F.col("row_id") + F.col("offset")
+    count, has_bare_end = F.col("count"), F.col("has_bare_end")
+    mark = F.when(F.col("has_mark") & (number == 1), BYTE_ORDER_MARK).otherwise("")
+    own = F.array(F.concat(mark, "piece"))
+    all_pieces = F.when(has_bare_end & (number == count), F.array_append(own, "")).otherwise(own)
+    restored = pieces.join(materialize(layout), ["file_id", "block"]).select(
+        *_DELIVERY,
+        number.alias("number"),
+        (count + has_bare_end.cast("int")).alias("count"),
+        F.posexplode(all_pieces).alias("extra", "piece"),
+    )
+    return restored.select(*_DELIVERY, *_numbered_record(F.col("number") + F.col("extra"), count))
 
 
-def restored_record(piece: Column) -> Column:
-    """The record, less its last LF, for a ``piece`` that Spark's reader cut out of a file.
+def read_records(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:
+    """The :func:`restored_records` of archive files of any size, in one pass.
 
-    The reader consumes each cut and does not say which piece opened its file. So a piece is taken
-    for a file's start, and stays as it is, unless it begins with the Event tag's opening quote.
-    That changes a record's tags only if its first line reads like ``[Event [White "x"]``, whose
-    second half then passes for a tag.
+    ``partitions`` declares the columns that the names of ``column=value`` subfolders give.
     """
-    return F.when(piece.startswith('"'), F.concat(F.lit(RECORD_START), piece)).otherwise(piece)
+    reader = spark.read.schema(f"value string, {partitions}") if partitions else spark.read
+    return restored_records(reader.text(folder, lineSep=RECORD_DELIMITER))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file in ``folder`` as one delivery, for jobs that handle files whole.
+def restored_records(pieces: DataFrame) -> DataFrame:
+    """The ``record``, less the LF before the next, for each ``value`` of a batch or stream reader.
 
-    The id is a hash of the file's path, and the arrival is its modification time. Files are opened
-    only if their content is used. Like all of Spark's readers, this passes over empty files.
+    The reader consumes the start of every record but a file's first, and does not say which that
+    is. It is the first row of the block at offset 0, so ``pieces`` must come straight from the
+    reader. Only a number per row goes through Python to find it.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(*_delivery_columns(), F.col("content").cast("string"))
 
+    @F.pandas_udf("boolean")
+    def opens_file(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        last = 0
+        for files in batches:
+            yield (files != files.shift(fill_value=last)) & (files != 0)
+            last = files.iloc[-1]
+
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    file = F.when(in_first_block, F.xxhash64("_metadata.file_path").bitwiseOR(1)).otherwise(0)
+    start = F.when(opens_file.asNondeterministic()(file), "").otherwise(RECORD_START)
+    return pieces.withColumn("value", F.concat(start, "value")).withColumnRenamed("value", "record")
 
-def write_records(records: DataFrame, folder: str) -> None:
-    """Write each ``record``, which has no trailing line end, and a blank line after it."""
-    write_lines(records, F.concat("record", F.lit("\n")), folder)
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file in ``folder`` as one delivery with its ``size_bytes``, for jobs on whole files.
 
-def _delivery_columns() -> list[Column]:
-    return [
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-    ]
+    The name is the path within the folder, the id a hash of that name, and the arrival the file's
+    modification time. Files are opened only if their content is used. Like all of Spark's readers,
+    this passes over empty files.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(*_delivery_columns(spark, folder), F.col("content").cast("string"))
+
+
+def write_records(records: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write each ``record`` and two line ends after it, in place of what ``folder`` holds."""
+    texts = records.select(*partition_by, F.concat("record", F.lit("\n")))
+    with replacing(records.sparkSession, folder) as path:
+        texts.write.partitionBy(*partition_by).text(path)
+
+
+def _delivery_columns(spark: SparkSession, folder: str) -> list[Column]:
+    """The ``_DELIVERY`` columns. They stay the same when the whole folder is moved."""
+    # Of a pattern, the steps before the first wildcard are the folder.
+    fixed = re.sub(r"[^/]*[*?{\[].*", "", qualified(spark, folder))
+    outside = rf"\A(?:[^/]+/+){{0,{len(re.findall('[^/]+', fixed))}}}"
+    inside = F.regexp_replace("_metadata.file_path", outside, "")
+    name = F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
+    arrived_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    columns = (F.xxhash64(name), name, arrived_at, F.col("_metadata.file_size"))
+    return [column.alias(alias) for column, alias in zip(columns, _DELIVERY)]
 
 
 def _numbered_record(record_no: Column, count: Column) -> list[Column]:

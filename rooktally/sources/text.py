@@ -27,9 +27,21 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
 
 
 def row_text(rows: DataFrame, separator: str = " ", null_text: str = "null") -> Column:
-    """All of a row's values as one line, without quoting or a trailing separator."""
+    """All of a row's values as a :func:`single_line`, without quoting or a trailing separator."""
     values = [column_of(rows, name).cast("string") for name in rows.columns]
-    return F.array_join(F.array(*values), separator, null_replacement=null_text)
+    return single_line(F.array_join(F.array(*values), separator, null_replacement=null_text))
+
+
+def single_line(text: Column) -> Column:
+    """``text`` as it is. One with LF or CR, which would read back as two lines, fails the job."""
+
+    def checked(value: Column) -> Column:
+        refusal = F.concat(F.lit("a value with a line end cannot be written as text: "), value)
+        is_broken = value.contains("\n") | value.contains("\r")
+        return F.when(is_broken, F.raise_error(refusal)).otherwise(value)
+
+    # As the argument of a function, the text is computed once for all its uses.
+    return F.transform(F.array(text), checked)[0]
 
 
 def keep_leading_mark(text: Column) -> Column:
@@ -41,8 +53,8 @@ def keep_leading_mark(text: Column) -> Column:
 
 
 def count_text(key: Column, count: Column) -> Column:
-    """A key, tab, count line. The key may hold anything but line ends, even tabs."""
-    return F.concat_ws("\t", keep_leading_mark(key), count.cast("string"))
+    """A key, tab, count line. The key must be a :func:`single_line`, and may hold tabs."""
+    return F.concat_ws("\t", keep_leading_mark(single_line(key)), count.cast("string"))
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from rooktally.sources.archives import RECORD_DELIMITER, restored_record
+from rooktally.sources.archives import RECORD_DELIMITER, restored_records
 from rooktally.sources.dataset import SCHEMAS, table_path
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
@@ -25,7 +25,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``content`` of the archive files that arrive in ``folder``, in one row per record."""
     pieces = _reader(spark).text(folder, lineSep=RECORD_DELIMITER)
-    return pieces.select(restored_record(F.col("value")).alias("content"))
+    return restored_records(pieces).select(F.col("record").alias("content"))
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rooktally.cli import main
 from rooktally.jobs import archives, reports
-from rooktally.jobs.loading import export_rows, load_table
+from rooktally.jobs.loading import export_rows, load_lines, load_table
 from rooktally.jobs.roster import apply_roster
 from rooktally.jobs.staging import stage_deliveries
 from rooktally.sources.archives import (
@@ -17,10 +19,11 @@ from rooktally.sources.archives import (
     read_records,
     split_records,
 )
-from rooktally.sources.dataset import SCHEMAS, read_table
+from rooktally.sources.dataset import SCHEMAS, read_table, table_path
+from rooktally.sources.delimited import declare_schema
 from rooktally.sources.tables import StoredTable
-from rooktally.sources.text import BYTE_ORDER_MARK
-from tests.helpers import bag, game_text, settings, values, write_files, written_text
+from rooktally.sources.text import BYTE_ORDER_MARK, count_text, write_lines
+from tests.helpers import bag, fetch, game_text, settings, values, write_files, written_text
 
 ARCHIVE = (
     game_text("a", "b", "0-1", 58)
@@ -119,7 +122,7 @@ def test_jobs_on_an_empty_folder_write_empty_output(run, tmp_path):
 
 
 def test_a_restart_makes_only_the_missing_reports(run, archive_folder, tmp_path, monkeypatch):
-    output, write_lines, written = tmp_path / "out", reports.write_lines, []
+    output, written = tmp_path / "out", []
 
     def write_until_stopped(rows, line, folder):
         written.append(folder.rpartition("/")[2])
@@ -152,7 +155,9 @@ def test_records_come_out_whole_when_many_tasks_read_one_file(spark, tmp_path):
 
 def test_records_are_numbered_across_the_blocks_of_their_files(spark, awkward_data, tmp_path):
     contents = read_table(spark, awkward_data, "pgn_files").select("file_id", "content").dropna()
-    files = {f"no {i}+%.pgn": text.lstrip(BYTE_ORDER_MARK) for i, text in contents.collect()}
+    files = {f"no {i}+%.pgn": text for i, text in contents.collect()}
+    bare_ends = ["\n[Event ", ARCHIVE * 2 + "[Event ", BYTE_ORDER_MARK + "x\n[Event \n[Event "]
+    files |= {f"bare {i}": text for i, text in enumerate(bare_ends)}
     folder = write_files(tmp_path, files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = read_numbered_records(spark, folder).collect()
@@ -162,6 +167,75 @@ def test_records_are_numbered_across_the_blocks_of_their_files(spark, awkward_da
         assert "".join(row.record for row in sorted(records) if row.file_name == name) == text
 
 
+def test_damaged_first_lines_count_alike_in_every_report(spark, run, tmp_path):
+    players = '[White "c"]\n[Black "d"]\n'
+    files = {
+        "headless.pgn": f'[White "a"]\n[Black "b"]\n[Result "0-1"]\n[Event [White "ghost"]\n{players}'
+        f'[Result "1-0"]\n[Event [Result "1/2-1/2"]\n{players}[Event [PlyCount "9"]\n[Event ',
+        "marked.pgn": f'{BYTE_ORDER_MARK}[Result "1-0"]\n{players}[PlyCount "4"]',
+    }
+    folder = write_files(tmp_path / "in", files)
+    rates = ["a White 0 1 0", "b Black 1 0 0", "c White 1 0 0", "d Black 0 1 0"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        assert run("player-rates", folder, tmp_path / "rates") == 0
+    assert run("all-reports", folder, tmp_path / "all") == 0
+    for output in ("rates", "all/player_rates"):
+        assert sorted(written_text(tmp_path / output).splitlines()) == rates
+    outcomes = "Black\t1 0.3333\nWhite\t2 0.6667\nDraw\t0 0\n"
+    assert written_text(tmp_path / "all/outcome_summary") == outcomes
+    assert written_text(tmp_path / "all/game_length_distribution") == "4\t100%\n"
+
+    streamed = {
+        "player-rates": ("player, color, rates_text", rates),
+        "outcome-summary": ("outcome, games", ["Black 1", "Draw 0", "White 2"]),
+        "game-lengths": ("ply_count, games", ["4 1"]),
+    }
+    for name, (columns, expected) in streamed.items():
+        assert run("stream", name, folder, tmp_path / name) == 0
+        rows = StoredTable(spark, str(tmp_path / name)).read()
+        assert sorted(values(rows.selectExpr(f"concat_ws(' ', {columns})"))) == expected
+
+
+def test_plain_parquet_is_dumped_and_changed_from_the_command_line(spark, run, small_data, tmp_path):
+    games, players = (table_path(small_data, name) for name in ("games", "players"))
+    assert run("export", table_path(small_data, "rating_bands"), tmp_path / "bands") == 0
+    assert len(written_text(tmp_path / "bands").splitlines()) == 10
+
+    doomed = "FROM target JOIN players ON white = handle WHERE status = 'idle' AND ply_count < 50"
+    table, using = tmp_path / "games", f"--using=players={players}"
+    assert run("register", games, table) == 0
+    assert run("delete-query", table, f"SELECT target.* {doomed}", using) == 0
+    assert run("write-archives", table, tmp_path / "archives") == 0
+    counts = f"WITH target AS (FROM games) SELECT (SELECT count(*) FROM games), count(*) {doomed}"
+    ((stored, deleted),) = fetch(small_data, counts)
+    assert read_records(spark, str(tmp_path / "archives")).count() == stored - deleted < stored
+
+
+@pytest.mark.parametrize("value", ["a\nb", "x\t7\ry"])
+def test_a_value_with_a_line_end_is_not_written_as_text(spark, tmp_path, value):
+    rows, folder = spark.createDataFrame([(value, 1)], "key string, n int"), tmp_path / "out"
+    with pytest.raises(PySparkException, match="line end"):
+        export_rows(rows, str(folder))
+    with pytest.raises(PySparkException, match="line end"):
+        write_lines(rows, count_text(rows.key, rows.n), str(folder))
+    assert not folder.exists()
+
+
+def test_a_dirty_load_reads_its_input_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = spark.createDataFrame([("1",), ("x",), ("2",)], "line string")
+    schema = declare_schema(1, names=["reason"])
+    table = StoredTable(spark, str(tmp_path))
+    assert load_lines(lines.mapInArrow(count, lines.schema), table, schema) == (2, 1)
+    assert seen.value == 3
+
+
 def test_rows_are_inserted_and_deleted_from_the_command_line(spark, run, tmp_path):
     table = tmp_path / "table"
     assert run("load", write_files(tmp_path / "in", {"rows.txt": "1\n2\n"}), table, 1) == 0
@@ -221,18 +295,23 @@ def test_staging_adds_only_missing_files(spark, tmp_path):
     assert (tmp_path / "a.pgn").stat().st_mtime_ns == first_written
 
 
-def test_unsafe_names_stay_inside_the_store_and_visible(spark, tmp_path):
-    names = ["../up", "/root", "..", "_x", "%5Fx", "", "n" * 300, "n" * 301]
+def test_only_impossible_names_are_changed_and_all_stay_inside_the_store(spark, tmp_path):
+    possible = ["jan 2024.pgn", "ж" * 127, "n" * 230, "_x", "%5Fx", "..%2Fup", "a:b?#"]
+    impossible = ["../up", "/root", "..", "", "nul\0", "n" * 300, "n" * 301]
     store = tmp_path / "the store"
-    arrivals = [(i, name, "x") for i, name in enumerate(names)]
+    arrivals = [(i, name, name) for i, name in enumerate(possible + impossible)]
     stage_deliveries(deliveries(spark, *arrivals), str(store))
     assert list(tmp_path.iterdir()) == [store]
-    assert spark.read.text(str(store)).count() == len(names)
+    stored = {path.read_bytes().decode(): path.name for path in store.iterdir()}
+    assert sorted(stored) == sorted(possible + impossible)
+    assert [stored[name] for name in possible] == possible
 
 
 def test_staged_files_feed_the_reports(run, archive_folder, tmp_path):
     (tmp_path / "in" / "latin.pgn").write_bytes("Café".encode("latin-1"))
+    write_files(tmp_path / "in", {"empty.pgn": "", "märz 2024+%41.pgn": "x"})
     assert run("stage", archive_folder, tmp_path / "store") == 0
+    assert sorted(os.listdir(tmp_path / "store")) == sorted(os.listdir(archive_folder))
     assert (tmp_path / "store" / "latin.pgn").read_bytes() == "Café".encode("latin-1")
     assert run("outcome-summary", tmp_path / "store", tmp_path / "out") == 0
     assert written_text(tmp_path / "out") == OUTCOME_REPORT
@@ -282,13 +361,16 @@ def test_a_roster_can_be_applied_twice_and_reports_invalid_lines(spark, awkward_
     assert reasons == {"field_count", "bad_int", "empty_field"}
 
 
-def test_a_repeated_refresh_counts_nothing_twice(run, tmp_path):
+def test_a_refresh_counts_no_moved_file_twice_and_refuses_a_grown_one(run, tmp_path, caplog):
     game = game_text('a\t"b" c', "", "1-0")
-    for month, games in (("january", 1), ("february", 2), ("february", 2), ("january", 2)):
-        folder = write_files(tmp_path / month, {"a.pgn": game})
+    for place, name, games in (("in", "jan", 1), ("in", "feb", 2), ("moved", "jan", 2)):
+        folder = write_files(tmp_path / place, {name: game})
         assert run("refresh-counts", folder, tmp_path / "counts") == 0
-        lines = written_text(max(tmp_path.glob("counts/*/counts"))).splitlines()
+        lines = written_text(max(tmp_path.glob("counts/_data/*/counts"))).splitlines()
         assert sorted(lines) == [f" Black lose\t{games}", f'a\t"b" c White win\t{games}']
+    grown = write_files(tmp_path / "in", {"feb": game * 2})
+    assert run("refresh-counts", grown, tmp_path / "counts") == 1
+    assert "changed in size, such as 'feb'" in caplog.text
 
 
 def test_archive_files_are_validated_and_cut_from_the_command_line(spark, run, tmp_path):
