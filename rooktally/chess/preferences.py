@@ -23,11 +23,12 @@ _SHARES = [f"share_{volume.lower()}" for volume in VOLUMES]
 _ALL_VOLUMES = "all"
 
 
-def cluster_players(games: DataFrame, min_games: int = 10, max_steps: int = 30) -> DataFrame:
+def cluster_players(games: DataFrame, min_games: int = 10, max_steps: int = 1000) -> DataFrame:
     """Each regular player's ``games``, share of each volume, and ``cluster_id`` from 0 to 4.
 
     This is k-means, started from the five pure tastes. Unlike a random start, that gives the same
     clusters however the data is partitioned, and cluster 0 is the one that grew from volume A.
+    Raises ``RuntimeError`` if the centers still move after ``max_steps``.
     """
     coded = games.where(F.col("white").isNotNull() & F.col("eco").rlike(rf"\A[{VOLUMES}]\d\d\z"))
     shares = [
@@ -46,8 +47,8 @@ def cluster_players(games: DataFrame, min_games: int = 10, max_steps: int = 30)
         for cluster_id, *mean in players.groupBy(_nearest(previous)).avg(*_SHARES).collect():
             centers[cluster_id] = mean
         if np.allclose(centers, previous, atol=1e-4):
-            break
-    return players.withColumn("cluster_id", _nearest(centers))
+            return players.withColumn("cluster_id", _nearest(centers))
+    raise RuntimeError(f"the clusters did not settle within {max_steps} steps")
 
 
 def _nearest(centers: np.ndarray) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rooktally.chess.sides import by_side, contested, finished, own, played_month, points
 from rooktally.functions.results import BLACK, WHITE
-from rooktally.operators.skew import look_up
-from rooktally.sources.scratch import materialize, measuring
+from rooktally.graphs.links import Links
+from rooktally.operators.skew import KeySample, look_up
+from rooktally.sources.scratch import Steps, materialize, measuring
 
 # Elo's system: everyone's first rating, the lead that makes for odds of ten to one, the most that
 # one game moves a rating, and the most that all of a month's games move it together.
@@ -34,19 +35,8 @@ def _pairings(games: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _rated_sides(pairings: DataFrame, ratings: DataFrame | None, default: float) -> DataFrame:
-    """``(player, games, points, own, other)`` for both sides of the pairings.
-
-    ``own`` and ``other`` come from the ``(player, value)`` rows of ``ratings``, or are ``default``.
-    """
-    rated = pairings
-    for side in ("white", "black"):
-        name = f"{side}_value"
-        if ratings is None:
-            rated = rated.withColumn(name, F.lit(default))
-        else:
-            rated = look_up(rated, side, ratings.toDF("player", name), "left", sample_from=pairings)
-            rated = rated.fillna(default, name)
+def _sides(rated: DataFrame) -> DataFrame:
+    """``(player, games, points, own, other)`` for both sides of pairings with a value for each."""
     return by_side(rated).select(
         "player",
         "games",
@@ -69,14 +59,21 @@ def elo_by_month(games: DataFrame) -> DataFrame:
 
     no_rows = pairings.limit(0).select("white", "games", F.lit(START_RATING))
     ratings = no_rows.toDF("player", "games", "rating")
+    steps = Steps()
     for month in months:
-        ratings = materialize(_rate_period(ratings, pairings.where(F.col("played_month") == month)))
+        period = pairings.where(F.col("played_month") == month)
+        ratings = steps.materialize(_rate_period(ratings, period))
+        steps.keep_only(ratings)
     return ratings
 
 
 def _rate_period(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     """Everyone's ``ratings`` after the ``pairings`` of one rating period."""
-    sides = _rated_sides(pairings, ratings.select("player", "rating"), START_RATING)
+    rated = pairings
+    for side in ("white", "black"):
+        values = ratings.select("player", F.col("rating").alias(f"{side}_value"))
+        rated = look_up(rated, side, values, "left", sample_from=pairings)
+    sides = _sides(rated.fillna(START_RATING, ["white_value", "black_value"]))
     expected = F.col("games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / RATING_SCALE))
     # All of a player's rows carry the rating from before the period. The idle have only one row.
     earlier = ratings.withColumns({"new_games": F.lit(0), "surplus": F.lit(0.0)})
@@ -95,8 +92,6 @@ def strengths(games: DataFrame, tolerance: float = 0.019, max_steps: int = 500)
     expected points are within ``tolerance`` of their true ones, relatively. It uses the fixed-point
     iteration of Newman (2023), which needs far fewer steps than the classic one.
     """
-    pairings = materialize(_pairings(games))
-
     count, scored, strength = F.col("games"), F.col("points"), F.max("own")
     chance = F.col("own") / (F.col("own") + F.col("other"))
     imaginary_chance = strength / (strength + 1)
@@ -112,11 +107,17 @@ def strengths(games: DataFrame, tolerance: float = 0.019, max_steps: int = 500)
         (strength * F.pow(won / lost, _STEP)).alias("next_strength"),
     ]
 
-    guesses = None
-    for _ in range(max_steps):
-        fit = _rated_sides(pairings, guesses, 1.0).groupBy("player").agg(*columns)
-        fit, measured = measuring(materialize, fit, worst=F.max("error"))
-        if (measured["worst"] or 0.0) <= tolerance:
-            return fit.select("player", "games", "points", "strength")
-        guesses = fit.select("player", "next_strength")
+    steps = Steps()
+    with Links(_pairings(games).withColumnRenamed("white", "source")) as pairings:
+        sample = KeySample(pairings.rows)
+        rated = pairings.rows.withColumns({"white_value": F.lit(1.0), "black_value": F.lit(1.0)})
+        for _ in range(max_steps):
+            fit = _sides(rated.withColumnRenamed("source", "white")).groupBy("player").agg(*columns)
+            fit, measured = measuring(steps.materialize, fit, worst=F.max("error"))
+            steps.keep_only(fit)
+            if (measured["worst"] or 0.0) <= tolerance:
+                return fit.select("player", "games", "points", "strength")
+            guesses = fit.select("player", "next_strength")
+            rated = pairings.leaving(guesses.toDF("vertex", "white_value"))
+            rated = look_up(rated, "black", guesses.toDF("player", "black_value"), "left", sample)
     raise RuntimeError(f"the strengths did not settle within {max_steps} steps")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.graphs.links import Links, undirected, with_end_values
-from rooktally.operators.shares import with_group_total
 from rooktally.operators.skew import look_up
-from rooktally.sources.scratch import checkpoint, materialize, measuring
+from rooktally.sources.scratch import Steps, materialize, measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains take logarithmically many steps (Bögeholz, Brand and Todor, 2020). In every other step a
     vertex may not pick itself, which merges all the leaves of a hub at once.
     """
-    merges = []
-    links, measured = measuring(materialize, undirected(links), links=F.count("*"))
+    steps, merges = Steps(), []
+    links, measured = measuring(steps.materialize, undirected(links), links=F.count("*"))
     while measured["links"] or not merges:
         seed = F.lit(len(merges))
         own, other = (
@@ -32,74 +31,108 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         candidate = F.least(own, other) if len(merges) % 2 else other
         chosen = links.groupBy("source").agg(F.min(candidate)["vertex"])
-        merges.append(materialize(chosen.toDF("vertex", "group")))
+        merges.append(steps.materialize(chosen.toDF("vertex", "group")))
         remaining = _between_groups(links, merges[-1]).distinct()
-        links, measured = measuring(materialize, remaining, links=F.count("*"))
-    return _final_groups(merges)
+        links, measured = measuring(steps.materialize, remaining, links=F.count("*"))
+        steps.keep_only(links, *merges)
 
+    groups = merges.pop()
+    while merges:
+        groups = _merged_into(merges.pop(), groups)
+    groups = steps.materialize(groups)
+    steps.keep_only(groups)
+    return _named(groups)
 
-def communities(links: DataFrame, sweeps: Sequence[int] = (6, 2)) -> DataFrame:
+
+def communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """``(vertex, degree, group)`` for groups of high modularity.
 
-    This is the Louvain method (Blondel et al., 2008) in synchronous form, with one level for each
-    number of ``sweeps``. In a sweep, vertices move to the neighboring group that suits them best.
-    After a level, each group becomes one vertex. A level that lowers the modularity is discarded.
+    This is the Louvain method (Blondel et al., 2008) in synchronous form. First vertices, and then
+    whole groups, move to the neighboring group that suits them best. The two alternate, so that
+    vertices can leave a group that was merged too early, until either raises the modularity by less
+    than ``tolerance``.
     """
     links = materialize(undirected(links).withColumn("weight", F.lit(1)))
     degrees = links.groupBy("source").sum("weight").toDF("vertex", "degree")
     vertices, measured = measuring(materialize, degrees, total=F.sum("degree"))
-    total = measured["total"]
-    if total is None:
-        return vertices.withColumn("group", F.col("vertex"))
-
-    degrees, merges, best = vertices, [], -math.inf
-    for level, sweep_count in enumerate(sweeps):
-        moved = materialize(_move_vertices(links, degrees, total, sweep_count, seed=level))
-        groups = moved.select("vertex", "group")
-        between = _between_groups(links, groups).groupBy("source", "target").sum("weight")
-        links, outside = measuring(materialize, between.toDF(*links.columns), sum=F.sum("weight"))
-        volumes = moved.groupBy("group").sum("degree").toDF(*degrees.columns)
-        degrees, squares = measuring(materialize, volumes, sum=F.sum(F.pow("degree", 2)))
-        modularity = 1 - (outside["sum"] or 0) / total - squares["sum"] / total**2
-        if modularity <= best:
-            break
-        merges.append(groups)
-        best = modularity
-    return vertices.join(_final_groups(merges).drop("group_size"), "vertex")
-
-
-def _move_vertices(
-    links: DataFrame, degrees: DataFrame, total: int, sweeps: int, seed: int
-) -> DataFrame:
-    """``(vertex, degree, group)`` after some sweeps in which vertices pick their best group.
-
-    A group's volume is the sum of its degrees, and ``total`` is that of the whole graph.
-    """
-    volume = F.min("volume")
-    # Large groups get a bonus of less than one link. Settling near ties alike everywhere lets
-    # groups form in half as many sweeps.
-    bonus = F.log1p(volume) / math.log1p(total)
-    gain = F.sum("weight") - F.col("degree") * (volume / total) + bonus
-    choice = F.max(F.struct("gain", "group"))["group"]
-
-    state = degrees.withColumns({"group": F.col("vertex"), "volume": F.col("degree")})
-    with Links(look_up(links, "target", degrees.toDF("vertex", "target_degree"))) as graph:
-        for sweep in range(sweeps):
-            if sweep:
-                state = with_group_total(state, ["group"], "degree", "volume")
-            staying = state.selectExpr("vertex", "degree", "group", "volume - degree", "0")
-            # If all moved at once, neighbors would keep swapping groups, so a fifth sit out.
-            may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "target"), F.lit(5)) > 0
-            offers = graph.leaving(state).where(may_move)
-            state = checkpoint(
-                staying.union(offers.select("target", "target_degree", "group", "volume", "weight"))
-                .toDF("vertex", "degree", "group", "volume", "weight")
-                .groupBy("vertex", "degree", "group")
-                .agg(gain.alias("gain"))
-                .groupBy("vertex", "degree")
-                .agg(choice.alias("group"))
-            )
-    return state
+    state = vertices.withColumn("group", F.col("vertex"))
+    if measured["total"] is None:
+        return state
+
+    climber, steps, before = _Climber(measured["total"], tolerance), Steps(), -math.inf
+    with _with_target_degrees(links, vertices) as graph:
+        while True:
+            state, modularity = climber.climb(graph, state, steps)
+            steps.keep_only(state)
+            if modularity - before < tolerance:
+                break
+            between = _between_groups(links, state).groupBy("source", "target").sum("weight")
+            volumes = steps.materialize(state.groupBy("group").sum("degree").toDF(*vertices.columns))
+            with _with_target_degrees(between.toDF(*links.columns), volumes) as coarse:
+                apart = volumes.withColumn("group", F.col("vertex"))
+                merged, before = climber.climb(coarse, apart, steps)
+            state = steps.materialize(_merged_into(state, merged))
+            if before - modularity < tolerance:
+                break
+    steps.keep_only(state)
+    return _named(state).drop("group_size")
+
+
+def _with_target_degrees(links: DataFrame, degrees: DataFrame) -> Links:
+    return Links(look_up(links, "target", degrees.toDF("vertex", "target_degree")))
+
+
+class _Climber:
+    """Raises modularity by sweeps. A group's volume is the sum of its degrees, out of ``total``."""
+
+    def __init__(self, total: int, tolerance: float) -> None:
+        self._total = total
+        self._tolerance = tolerance
+
+    def climb(self, graph: Links, state: DataFrame, result: Steps) -> tuple[DataFrame, float]:
+        """The best ``(vertex, degree, group)`` that sweeps from ``state`` reach, and its modularity."""
+        sweeps, best, highest = Steps(), state, -math.inf
+        for number in itertools.count():
+            moved = self._sweep(graph, state.select("vertex", "degree", "group"), number)
+            moved, measured = measuring(sweeps.materialize, moved, before=F.sum("share"))
+            gain = measured["before"] - highest
+            if gain > 0:
+                best, highest = state, measured["before"]
+            if gain < self._tolerance:
+                best = result.materialize(best.select("vertex", "degree", "group"))
+                sweeps.keep_only()
+                return best, highest
+            state = moved
+            sweeps.keep_only(best, state)
+
+    def _sweep(self, graph: Links, state: DataFrame, number: int) -> DataFrame:
+        """Each vertex's next ``group``, and its ``share`` of the modularity before it moves."""
+        volumes = state.groupBy("group").agg(F.sum("degree").alias("volume"))
+        state = look_up(state, "group", volumes)
+        staying = state.selectExpr("vertex", "degree", "group", "volume - degree", "0", "true")
+        # Neighbors that move at once would keep swapping groups. So none joins a group that is
+        # smaller than itself, and after the first sweep a tenth sit out.
+        is_larger = F.expr("(volume, `group`) > (target_degree, target)")
+        takes_part = F.expr(f"{number} = 0 OR pmod(xxhash64({number}, target), 10) > 0")
+        offered = F.when(is_larger & takes_part, F.col("volume"))
+        offers = graph.leaving(state).select(
+            "target", "target_degree", "group", offered, "weight", F.lit(False)
+        )
+
+        weight, degree, volume, total = F.sum("weight"), F.col("degree"), F.min("volume"), self._total
+        # Large groups get a bonus of less than one link. Settling near ties alike everywhere lets
+        # groups form in half as many sweeps.
+        gain = weight - degree * (volume / total) + F.log1p(volume) / math.log1p(total)
+        share = F.when(F.max("is_own"), (weight - degree * ((volume + degree) / total)) / total)
+        choice = F.max(F.struct("gain", "group"))["group"]
+        return (
+            staying.union(offers)
+            .toDF("vertex", "degree", "group", "volume", "weight", "is_own")
+            .groupBy("vertex", "degree", "group")
+            .agg(gain.alias("gain"), share.alias("share"))
+            .groupBy("vertex", "degree")
+            .agg(choice.alias("group"), F.sum("share").alias("share"))
+        )
 
 
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -109,13 +142,15 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     return crossing.withColumns({"source": source, "target": target}).select(*links.columns)
 
 
-def _final_groups(merges: Sequence[DataFrame]) -> DataFrame:
-    """Follow each vertex through successive ``(vertex, group)`` merges, then name the groups."""
-    groups, *later = merges
-    for merge in later:
-        joined = groups.join(merge.toDF("group", "into"), "group", "left")
-        groups = joined.select("vertex", F.coalesce("into", "group").alias("group"))
-    groups = materialize(groups)
-    names = groups.groupBy("group").agg(F.min("vertex"), F.count("*"))
-    named = look_up(groups, "group", names.toDF("group", "name", "group_size"))
-    return named.select("vertex", F.col("name").alias("group"), "group_size")
+def _merged_into(members: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move ``members`` on to the group that their group, as a vertex of ``merges``, has joined."""
+    onward = merges.select("vertex", F.col("group").alias("into"))
+    joined = look_up(members, "group", onward, "left")
+    return joined.withColumn("group", F.coalesce("into", "group")).drop("into")
+
+
+def _named(members: DataFrame) -> DataFrame:
+    """Name each ``group`` after its least vertex, and add its ``group_size``."""
+    names = members.groupBy("group").agg(F.min("vertex"), F.count("*"))
+    named = look_up(members, "group", names.toDF("group", "name", "group_size"))
+    return named.withColumn("group", F.col("name")).drop("name")

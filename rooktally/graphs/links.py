@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooktally.operators.sizing import shuffle_partitions
+from rooktally.operators.sizing import shuffle_partitions, under_broadcast_threshold
 from rooktally.operators.skew import HotKeys, every_piece, find_hot_keys, look_up, salt
 from rooktally.sources.scratch import checkpoint, measuring
 
@@ -46,7 +46,9 @@ class Links:
         """The links that start at a ``vertex`` of ``vertices``, with that row's other columns."""
         sources = vertices.withColumnRenamed("vertex", "source")
         copies = sources.withColumn("_piece", every_piece(self._pieces))
-        return self._cached.join(copies.hint("merge"), ["source", "_piece"]).drop("_piece")
+        # Left to itself, the planner might broadcast the links anew in every step.
+        strategy = "broadcast" if under_broadcast_threshold(vertices) else "merge"
+        return self._cached.join(copies.hint(strategy), ["source", "_piece"]).drop("_piece")
 
 
 def undirected(links: DataFrame) -> DataFrame:

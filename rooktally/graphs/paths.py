@@ -16,22 +16,19 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``(vertex, distance, via)`` for all that can be reached from the vertices ``starts``.
 
     ``via`` is the least vertex that comes just before on a shortest path, and null for a start.
-    The search is breadth-first, with one step for each distance.
+    The search is breadth-first, with one step for each distance, which stores only what is new.
     """
     no_vertex = F.lit(None).cast(starts.schema["vertex"].dataType).alias("via")
-    reached = checkpoint(starts.select("vertex", F.lit(0).alias("distance"), no_vertex))
-    best = F.min(F.struct("distance", "via")).alias("best")
+    reached = frontier = checkpoint(starts.select("vertex", F.lit(0).alias("distance"), no_vertex))
     with Links(links) as graph:
         for distance in itertools.count(1):
-            frontier = reached.where(F.col("distance") == distance - 1).select("vertex")
-            offers = graph.leaving(frontier).select("target", F.lit(distance), "source")
-            reached, measured = measuring(
-                checkpoint,
-                reached.union(offers).groupBy("vertex").agg(best).select("vertex", "best.*"),
-                new=F.count_if(F.col("distance") == distance),
-            )
-            if not measured["new"]:
+            offers = graph.leaving(frontier.select("vertex")).groupBy("target")
+            nearest = offers.agg(F.lit(distance), F.min("source")).toDF(*reached.columns)
+            unseen = nearest.join(reached, "vertex", "anti")
+            frontier, measured = measuring(materialize, unseen, vertices=F.count("*"))
+            if not measured["vertices"]:
                 return reached
+            reached = reached.union(frontier)
 
 
 def three_cycles(links: DataFrame) -> DataFrame:

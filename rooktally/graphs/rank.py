@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rooktally.functions.linear import weighted_sum
 from rooktally.graphs.links import Links, link_ends
 from rooktally.operators.skew import look_up
-from rooktally.sources.scratch import checkpoint, measuring
+from rooktally.sources.scratch import Steps, measuring
 
 
 def page_rank(
@@ -38,34 +38,36 @@ def page_rank(
     # Dividing by the sum of the totals can add that sum's error to a vertex's own.
     allowed = tolerance / (2 + tolerance)
 
+    scratch = Steps()
     with Links(parts) as graph:
         start = {"received": F.lit(0.0), "pending": F.lit(1.0)}
-        state, most_pending = checkpoint(link_ends(graph.rows).distinct().withColumns(start)), 1.0
+        state = scratch.checkpoint(link_ends(graph.rows).distinct().withColumns(start))
+        most_pending, most = 1.0, F.max(F.abs("pending"))
         while most_pending > allowed:
             steps = [state]
             while len(steps) <= cycle_steps and most_pending > allowed:
                 sent = graph.leaving(steps[-1].select("vertex", "pending"))
                 arrived = sent.groupBy(F.col("target").alias("vertex")).agg(passed_on)
-                step, measured = measuring(checkpoint, arrived, most=F.max(F.abs("pending")))
+                step, measured = measuring(scratch.checkpoint, arrived, most=most)
                 steps.append(step)
                 most_pending = measured["most"] or 0.0
-            state, most_pending = _extrapolate(steps)
+            state, most_pending = _extrapolate(steps, scratch)
     score = F.col("received") / state.agg(F.sum("received")).scalar()
     return state.select("vertex", score.alias("score"))
 
 
-def _extrapolate(steps: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+def _extrapolate(steps: Sequence[DataFrame], scratch: Steps) -> tuple[DataFrame, float]:
     """The best mixture of consecutive steps, and the most that a vertex has pending in it."""
     names = [f"pending_{i}" for i in range(len(steps))]
     columns = [step.withColumnRenamed("pending", name) for step, name in zip(steps, names)]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ["received", *names]]
     products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a in names for b in names)})")
-    history, measured = measuring(
-        checkpoint, stacked.groupBy("vertex").agg(*sums), vertices=F.count("*"), products=products
-    )
-    if not measured["vertices"]:
+    history = stacked.groupBy("vertex").agg(*sums)
+    history, measured = measuring(scratch.checkpoint, history, rows=F.count("*"), products=products)
+    if not measured["rows"]:
         return steps[0], 0.0
+    scratch.keep_only(history)
 
     # The plain last step is sure to shrink the sum of what is pending, so never do worse than it.
     gram = np.reshape(list(measured["products"]), (len(names), len(names)))

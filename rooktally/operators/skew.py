@@ -8,7 +8,9 @@ in a sample and salted. The sample only shapes the work: the result is exact wha
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cache, partial
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -59,7 +61,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     min_piece = MIN_PIECE_ROWS * SAMPLE_FRACTION
     counts = (
         rows.select(F.col(key).alias("value"))
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .rollup("value")
         .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
         .where(F.col("rows") > min_piece)
@@ -74,6 +76,13 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(hot, key_type)
 
 
+class KeySample:
+    """The hot keys of a table that is joined again and again. Each column is sampled once at most."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.hot_keys: Callable[[str], HotKeys] = cache(partial(find_hot_keys, rows))
+
+
 def _is_plain(data_type: DataType) -> bool:
     return isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType)
 
@@ -107,7 +116,7 @@ def skew_join(
     right_key: str,
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     hint: str | None = None,
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
     right_is_unique: bool = False,
 ) -> DataFrame:
     """Join on equal keys. The two sides must not share a column name.
@@ -131,7 +140,9 @@ def skew_join(
     right = right.where(F.col(right_key).isNotNull())
     if how == "inner":
         left = left.where(F.col(left_key).isNotNull())
-    left_hot = find_hot_keys(left if sample_from is None else sample_from, left_key)
+    if not isinstance(sample_from, KeySample):
+        sample_from = KeySample(left if sample_from is None else sample_from)
+    left_hot = sample_from.hot_keys(left_key)
     may_divide_right = how == "inner" and not right_is_unique
     right_hot = find_hot_keys(right, right_key) if may_divide_right else HotKeys()
 
@@ -152,7 +163,7 @@ def look_up(
     key: str,
     values: DataFrame,
     how: Literal["inner", "left", "semi", "anti"] = "inner",
-    sample_from: DataFrame | None = None,
+    sample_from: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """A :func:`skew_join` of ``key`` with the first column of ``values``, which has no repeats.
 

@@ -11,9 +11,10 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooktally.graphs import links
-from rooktally.operators import skew
+from rooktally.operators import inequality, skew
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -28,6 +29,12 @@ def values(rows: DataFrame) -> list:
     return [row[0] for row in rows.collect()]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = values(rows.groupBy(F.spark_partition_id()).count().select("count"))
+    return max(sizes) / sum(sizes)
+
+
 def open_dataset(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a dataset folder."""
     connection = duckdb.connect()
@@ -131,5 +138,6 @@ def treated_as_large(spark: SparkSession):
     with pytest.MonkeyPatch.context() as patch, settings(spark, changes):
         patch.setattr(skew, "MIN_PIECE_ROWS", 5)
         patch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+        patch.setattr(inequality, "CELL_PAIRS", 50)
         patch.setattr(links, "LINKS_PER_TASK", 20)
         yield

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooktally.chess.models import computer_scores, predict_lengths, predict_outcomes
+from rooktally.chess.preferences import cluster_players
 from rooktally.plans import models
 from rooktally.plans import sql_parts as sql
 from rooktally.plans.models import TRAINING_CUTOFF
@@ -81,6 +82,11 @@ def test_a_computer_score_ignores_the_players_own_flags_and_all_names(spark, sma
     assert after.computer_score == pytest.approx(before.computer_score)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, small_data):
+    with pytest.raises(RuntimeError, match="settle"):
+        cluster_players(read_table(spark, small_data, "games"), max_steps=1)
+
+
 def test_clusters_are_tight(spark, any_data):
     shares = ", ".join(f"avg(starts_with(eco, '{volume}')::INT)" for volume in "ABCDE")
     regulars = f"""SELECT white, count(*), {shares} FROM games

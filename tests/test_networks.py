@@ -6,16 +6,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from rooktally.chess.ratings import strengths
+from rooktally.graphs import groups
 from rooktally.graphs.groups import communities, connected_components
 from rooktally.graphs.rank import page_rank
+from rooktally.operators import skew
 from rooktally.plans import networks
 from rooktally.plans import sql_parts as sql
-from tests.helpers import assert_same_rows, bag, fetch
+from tests.helpers import assert_same_rows, bag, fetch, largest_task_share, treated_as_large
 
 LINKS = "source int, target int"
 
@@ -148,6 +153,42 @@ def test_a_long_chain_is_one_component(spark):
     assert bag(connected_components(links)) == bag(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_group_with_a_third_of_the_vertices_is_spread_over_tasks(spark, monkeypatch):
+    shares = []
+
+    def measured_look_up(*arguments):
+        joined = skew.look_up(*arguments)
+        shares.append(largest_task_share(joined) if joined.count() == 30_000 else 0)
+        return joined
+
+    monkeypatch.setattr(groups, "look_up", measured_look_up)
+    links = spark.range(30_000).selectExpr("id AS source", "if(id < 10000, 0, id ^ 1) AS target")
+    assert connected_components(links).where("group_size = 10000").count() == 10_000
+    assert sum(share > 0 for share in shares) == 2 and max(shares) < 0.25
+
+
+def test_a_loop_samples_once_and_frees_its_earlier_steps(spark, awkward_data, monkeypatch):
+    def scratch_entries():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*")))
+
+    sampled, find = [], skew.find_hot_keys
+    monkeypatch.setattr(skew, "find_hot_keys", lambda *a: sampled.append(a[1]) or find(*a))
+    before = scratch_entries()
+    with treated_as_large(spark):
+        networks.player_strength(spark, awkward_data).collect()
+    assert sampled == ["black"] and scratch_entries() - before <= 2
+    networks.win_graph_rank(spark, awkward_data).collect()
+    assert scratch_entries() - before <= 5
+
+
+def modularity(neighbors, group):
+    ends = [(group[a], group[b]) for a, met in neighbors.items() for b in met]
+    volumes = Counter(own for own, _ in ends).values()
+    inside = sum(own == other for own, other in ends) / len(ends)
+    return inside - sum((volume / len(ends)) ** 2 for volume in volumes)
+
+
 def checked_communities(spark, data_dir):
     """Each player's community, after checking all that must hold on any data."""
     neighbors = opponents(data_dir)
@@ -167,10 +208,21 @@ def test_communities_are_well_formed_on_odd_input(spark, awkward_data, empty_dat
 
 def test_communities_have_high_modularity(spark, large_data):
     community = checked_communities(spark, large_data)
-    ends = [(community[a], community[b]) for a, met in opponents(large_data).items() for b in met]
-    volumes = Counter(own for own, _ in ends).values()
-    inside = sum(own == other for own, other in ends) / len(ends)
-    assert inside - sum((volume / len(ends)) ** 2 for volume in volumes) > 0.5
+    assert modularity(opponents(large_data), community) > 0.62
+
+
+def test_planted_communities_are_found_in_a_large_graph(spark):
+    rng, neighbors, size, count = random.Random(0), defaultdict(set), 4000, 10
+    for _ in range(5 * size * count):
+        a, b = rng.sample(range(size * count), 2)
+        if rng.random() < 0.72:
+            a, b = (a // size * size + member for member in rng.sample(range(size), 2))
+        neighbors[a].add(b)
+        neighbors[b].add(a)
+    links = pd.DataFrame([(a, b) for a, met in neighbors.items() for b in met if a < b])
+    found = communities(spark.createDataFrame(pa.table(links)).toDF("source", "target"))
+    planted = modularity(neighbors, {vertex: vertex // size for vertex in neighbors})
+    assert modularity(neighbors, dict(found.select("vertex", "group").collect())) > 0.95 * planted
 
 
 def test_loosely_linked_cliques_are_told_apart(spark):
