@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator, compare
 from rooktally.operators.ordering import Running, with_running_totals
 from rooktally.operators.sizing import shuffle_partitions
-from rooktally.operators.skew import every_piece, salt
-from rooktally.sources.scratch import checkpoint
+from rooktally.operators.skew import every_piece
 
 INEQUALITIES = (">", ">=", "<", "<=")
 
-_SAMPLED_KEYS_PER_BLOCK = 50
+# The most pairs of rows that one cell of the grid compares.
+CELL_PAIRS = 1 << 20
+
+_CELL = ("_stripe", "_block")
 
 
 def _check(left: DataFrame, right: DataFrame, left_key: str, op: str, right_key: str) -> None:
@@ -30,55 +32,58 @@ def block_join(
 ) -> DataFrame:
     """All pairs with ``left_key op right_key``. The two sides must not share a column name.
 
-    The right side is cut into blocks of consecutive keys, and the left side into stripes. A left
-    row visits only the blocks that hold keys it can match, so nearly every comparison yields a
-    pair, and each stripe and block make one task of an ordinary equality join. A very common right
-    key spans several blocks.
+    The two sides are dealt to the cells of a grid, which then join on equality. Every copy of a row
+    yields a pair, and the comparisons are at most about twice the pairs.
 
     The result itself can be quadratic. To aggregate it, use :func:`summarize_matches`.
     """
-    _check(left, right, left_key, op, right_key)
-    left = left.where(F.col(left_key).isNotNull())
-    right = right.where(F.col(right_key).isNotNull())
-    grid = math.ceil(math.sqrt(2 * shuffle_partitions(left.sparkSession)))
-    cuts = _block_cuts(right, right_key, grid).scalar()
-
-    def with_block_range(rows: DataFrame, key: str) -> DataFrame:
-        """Add the first and the last block in which each row's key would lie."""
-        known = rows.withColumn("_cuts", cuts)
-        return known.select(
-            *rows.columns,
-            F.size(F.filter("_cuts", lambda cut: cut < F.col(key))).alias("_first"),
-            F.size(F.filter("_cuts", lambda cut: cut <= F.col(key))).alias("_last"),
-        )
-
-    first, last, top = F.col("_first"), F.col("_last"), F.lit(grid - 1)
-    visited = {">": (F.lit(0), first), ">=": (F.lit(0), last), "<": (last, top), "<=": (first, top)}
-    visits = (
-        with_block_range(left, left_key)
-        .withColumn("_stripe", salt(left, grid))
-        .select(*left.columns, "_stripe", F.explode(F.sequence(*visited[op])).alias("_block"))
-    )
-    blocks = (
-        with_block_range(right, right_key)
-        .withColumn("_block", first + salt(right, last - first + 1))
-        .select(*right.columns, "_block", every_piece(grid).alias("_stripe"))
-    )
+    stripes, blocks = dealt_to_cells(left, right, left_key, op, right_key)
     # A cell is small in bytes and large in work, so adaptive execution must not merge the cells.
-    cell = ["_stripe", "_block"]
-    visits, blocks = (side.repartition(grid * grid, *cell) for side in (visits, blocks))
-    candidates = visits.join(blocks, cell).drop(*cell)
+    tasks = shuffle_partitions(left.sparkSession)
+    stripes, blocks = (side.repartition(tasks, *_CELL) for side in (stripes, blocks))
+    candidates = stripes.join(blocks.hint("merge"), list(_CELL)).drop(*_CELL)
     return candidates.where(compare(F.col(left_key), op, F.col(right_key)))
 
 
-def _block_cuts(rows: DataFrame, key: str, blocks: int) -> DataFrame:
-    """One row with the sorted array of the keys that divide ``rows`` into blocks of equal size."""
-    wanted = blocks * _SAMPLED_KEYS_PER_BLOCK
-    sample = rows.select(key).sample(wanted / max(rows.count(), wanted), seed=0)
-    keys = F.col("keys")
-    cuts = [F.get(keys, (F.size(keys) * i / blocks).cast("int")) for i in range(1, blocks)]
-    ordered = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    return checkpoint(ordered.select(F.array(*cuts)))
+def dealt_to_cells(
+    left: DataFrame, right: DataFrame, left_key: str, op: str, right_key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each side with one copy of a row for each ``_stripe`` and ``_block`` where it has a match.
+
+    When both sides are sorted together, a left row matches just the right rows before it. So right
+    rows are numbered from the front and cut into blocks, left rows from the back and cut into
+    stripes, and each row goes to as many of the first parts of the other side as its matches fill.
+    """
+    _check(left, right, left_key, op, right_key)
+    rows = [
+        side.where(F.col(key).isNotNull()).withColumns({"_key": F.col(key), "_is_left": F.lit(flag)})
+        for side, key, flag in ((left, left_key, 1), (right, right_key, 0))
+    ]
+    both = rows[0].unionByName(rows[1], allowMissingColumns=True)
+    ordered, final = with_running_totals(
+        both.withColumn("_is_right", 1 - F.col("_is_left")),
+        _matches_first(op),
+        {"_lefts": Running("sum", "_is_left"), "_rights": Running("sum", "_is_right")},
+    )
+    left_rows, right_rows = final["_lefts"] or 1, final["_rights"] or 1
+    # Cells are square unless one side is too short, and then the other need not be copied.
+    block_rows = min(right_rows, CELL_PAIRS // min(left_rows, math.isqrt(CELL_PAIRS)))
+    stripe_rows = CELL_PAIRS // block_rows
+
+    def dealt(side: DataFrame, is_left: int, own: Column, matches: Column, size: int) -> DataFrame:
+        matched = ordered.where((F.col("_is_left") == is_left) & (matches > 0))
+        return matched.select(*side.columns, F.floor(own), every_piece(F.ceil(matches / size)))
+
+    lefts_after, rights_so_far = left_rows - F.col("_lefts"), F.col("_rights")
+    stripes = dealt(left, 1, lefts_after / stripe_rows, rights_so_far, block_rows)
+    blocks = dealt(right, 0, (rights_so_far - 1) / block_rows, lefts_after, stripe_rows)
+    return stripes.toDF(*left.columns, *_CELL), blocks.toDF(*right.columns, *reversed(_CELL))
+
+
+def _matches_first(op: str) -> list[Column]:
+    """The order of both sides' rows in which a left row's matches are the right rows before it."""
+    key_order = F.asc("_key") if op in (">", ">=") else F.desc("_key")
+    return [key_order, F.asc("_is_left") if op in (">=", "<=") else F.desc("_is_left")]
 
 
 def summarize_matches(
@@ -106,11 +111,9 @@ def summarize_matches(
     probes = left.where(F.col(left_key).isNotNull()).withColumns(
         {"_key": F.col(left_key), "_is_left": F.lit(True)}
     )
-    key_order = F.asc("_key") if op in (">", ">=") else F.desc("_key")
-    tie_order = F.asc("_is_left") if op in (">=", "<=") else F.desc("_is_left")
     merged = with_running_totals(
         probes.unionByName(per_key, allowMissingColumns=True),
-        [key_order, tie_order],
+        _matches_first(op),
         {name: Running(function, name) for name, (function, _) in summaries.items()},
     ).rows
     matched = merged.where(F.col("_is_left") & (F.col("matches") > 0))

@@ -12,28 +12,27 @@ from pyspark.sql import functions as F
 
 from rooktally.functions.comparison import checked_operator
 from rooktally.operators.ordering import Running, with_running_totals
-from rooktally.operators.sizing import is_small
-from rooktally.sources.scratch import materialize
+from rooktally.sources.scratch import Steps
 
 # At sampling rate p, the estimate of J pairs has a variance of at most 0.162 * J / p**2, however
-# the keys are distributed. Demanding this value of J * p**2 keeps its standard error under 1.3%.
-_REQUIRED_EVIDENCE = 1_000
-# Beyond these, sampling saves too little, or its keys are too many to broadcast.
-MAX_RATE = 0.02
-_MAX_SAMPLED_KEYS = 20_000_000
-_MAX_SAMPLE_BYTES = 512 << 20
+# the keys are distributed. Demanding this value of J * p**2 keeps its standard error under 1.8%.
+_REQUIRED_EVIDENCE = 500
+# The sampled keys are broadcast as a bitmap of at most so many 64-bit words.
+BITMAP_WORDS = 1 << 21
 
 
-def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """``(key, left_rows, right_rows)`` for every key of either side, null included."""
+def _sides(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``(key, is_left)`` for the rows of both sides."""
     checked_operator(left.schema[left_key].dataType, "=", right.schema[right_key].dataType)
     sides = left.select(left_key, F.lit(True)).union(right.select(right_key, F.lit(False)))
+    return sides.toDF("key", "is_left")
+
+
+def _key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``(key, left_rows, right_rows)`` for every key of either side, null included."""
     is_left = F.col("is_left")
-    return (
-        sides.toDF("key", "is_left")
-        .groupBy("key")
-        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
-    )
+    counts = F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows")
+    return _sides(left, right, left_key, right_key).groupBy("key").agg(*counts)
 
 
 def _wide(count: Column) -> Column:
@@ -72,39 +71,40 @@ def estimate_matches(
 
     The keys of a sample of rows are counted exactly on both sides, and each key's pairs are scaled
     by the chance that it was sampled (Horvitz and Thompson, 1952). Common keys are all but sure to
-    be sampled, so skew does no harm, and only the sampled keys are shuffled. The sample grows until
-    the standard error is under 1.3%. Small or very selective joins are counted exactly.
+    be sampled, so skew does no harm. The rate follows from the size of the join that it has to
+    resolve, and rises until the standard error is under 1.8%: a trillion pairs need one row in
+    45,000, and a few hundred need all.
 
     Args:
         input_rows: about how many rows the two sides have together, to save counting them.
     """
-    if input_rows is None:
-        input_rows = left.count() + right.count()
-    guess = input_rows / 4
-    while (rate := math.sqrt(_REQUIRED_EVIDENCE / max(guess, 1))) <= MAX_RATE:
-        sampled = _sampled_pairs(left, right, left_key, right_key, rate)
-        if sampled is None:
-            break
-        estimate = sampled.agg(F.sum("pairs")).first()[0] or 0
-        if estimate >= guess:
+    keys = _sides(left, right, left_key, right_key).dropna()
+    guess = (keys.count() if input_rows is None else input_rows) / 4
+    while True:
+        rate = math.sqrt(_REQUIRED_EVIDENCE / max(guess, _REQUIRED_EVIDENCE))
+        estimate = _estimate(keys, rate)
+        if estimate >= guess or rate == 1:
             return left.sparkSession.range(1).select(_wide(F.lit(estimate)).alias("approx_matches"))
         guess = max(estimate / 2, guess / 100)
 
-    counts = _key_counts(left, right, left_key, right_key).where(F.col("key").isNotNull())
-    pairs = F.sum(_wide(F.col("left_rows")) * F.col("right_rows"))
-    return counts.agg(_wide(pairs).alias("approx_matches"))
-
-
-def _sampled_pairs(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, rate: float
-) -> DataFrame | None:
-    """The scaled ``pairs`` of each sampled key, or ``None`` if the sample is too large."""
-    sides = [left.select(left_key).toDF("key"), right.select(right_key).toDF("key")]
-    sample = materialize(sides[0].union(sides[1]).sample(rate, seed=0).dropna().distinct())
-    if not is_small(sample, _MAX_SAMPLED_KEYS, _MAX_SAMPLE_BYTES):
-        return None
-    left, right = (side.join(F.broadcast(sample), "key", "semi") for side in sides)
-    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
-    chance = 1 - F.pow(F.lit(1 - rate), left_rows + right_rows)
-    counts = _key_counts(left, right, "key", "key")
-    return counts.select((left_rows * right_rows / chance).alias("pairs"))
+
+def _estimate(keys: DataFrame, rate: float) -> float:
+    """The scaled pairs of the sampled keys.
+
+    Only rows whose key's bit is set get shuffled. A bit that another key has set costs time alone.
+    """
+    scratch, is_left, hashed = Steps(), F.col("is_left"), F.xxhash64("key")
+    sample = scratch.materialize(keys.sample(fraction=rate, seed=0).select("key").distinct())
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    marked = keys.select("*", word).join(F.broadcast(sample.groupBy(word).agg(bits)), "word")
+    likely = marked.where(F.getbit("bits", bit) == 1).select("key", "is_left")
+
+    chance = 1 - F.pow(F.lit(1 - rate), F.count(is_left))
+    pairs = F.try_divide(F.count_if(is_left).cast("double") * F.count_if(~is_left), chance)
+    per_key = likely.unionByName(sample, allowMissingColumns=True).groupBy("key")
+    scaled = per_key.agg(F.when(F.bool_or(is_left.isNull()), pairs).alias("pairs"))
+    estimate = scaled.agg(F.sum("pairs")).first()[0] or 0.0
+    scratch.keep_only()
+    return estimate

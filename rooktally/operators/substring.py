@@ -6,6 +6,7 @@ The two sides must not share a column name.
 
 from __future__ import annotations
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,6 @@ from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import skew_join
 from rooktally.sources.scratch import materialize, measuring
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
 # An automaton takes some tens of bytes per character of its terms, in every Python worker.
 MAX_AUTOMATON_TERMS = 200_000
 MAX_AUTOMATON_BYTES = 8 << 20
@@ -27,10 +23,10 @@ MAX_AUTOMATON_BYTES = 8 << 20
 def substring_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
     """Pair each row of ``texts`` with every row of ``terms`` whose term its text contains.
 
-    A small list of terms is found in one pass over each text, with no shuffle. Larger lists, and
-    installations without ``pyahocorasick``, use :func:`piecewise_join`.
+    A small list of terms is found in one pass over each text, with no shuffle. Larger lists use
+    :func:`piecewise_join`.
     """
-    if ahocorasick is None or not is_small(terms, MAX_AUTOMATON_TERMS, MAX_AUTOMATON_BYTES):
+    if not is_small(terms, MAX_AUTOMATON_TERMS, MAX_AUTOMATON_BYTES):
         return piecewise_join(texts, terms, text, term)
     wanted = {row[0] for row in terms.select(term).dropna().collect()}
     found = _term_finder(texts, wanted)(text)

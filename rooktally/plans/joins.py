@@ -91,6 +91,18 @@ def join_block_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_BLOCK_LOOP_SQL = JOIN_NESTED_LOOP_SQL
 
 
+def join_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs in which a ``tuples_low`` row has a greater key than a ``tuples_high`` row."""
+    low, high = (read_table(spark, data_dir, f"tuples_{name}") for name in ("low", "high"))
+    return join(aliased(low, "low"), aliased(high, "high"), "low_k", ">", "high_k", "block")
+
+
+JOIN_RANGE_OVERLAP_SQL = """
+SELECT * FROM tuples_low low(low_row_id, low_k, low_v)
+JOIN tuples_high high(high_row_id, high_k, high_v) ON low_k > high_k
+"""
+
+
 def join_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of text with every search term that it contains."""
     lines = spread(read_table(spark, data_dir, "text_lines")).select("line_id", "line")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LINES = "line_id bigint, file_name string, line string"
 _TUPLES = "c0 bigint, c1 int, c2 int, c3 int"
+_RANGED = "row_id bigint, k bigint, v int"
 
 SCHEMAS = {
     "pgn_files": "file_id bigint, file_name string, arrived_at timestamp_ntz, content string",
@@ -24,6 +25,8 @@ SCHEMAS = {
     "roster_lines": _LINES,
     "tuples_a": _TUPLES,
     "tuples_b": _TUPLES,
+    "tuples_low": _RANGED,
+    "tuples_high": _RANGED,
     "openings": "eco string, family string, opening_name string, plies string",
     "rating_bands": "band_id bigint, band_name string, min_elo int",
     "search_terms": "term_id bigint, term string",

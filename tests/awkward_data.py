@@ -67,6 +67,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "rating_bands": [(4, "Low", 0), (3, "Mid", 1500), (2, "Twin", 1500), (1, "Top", INT_MAX)],
         "search_terms": list(enumerate([*WORDS, "ab", "", None, "b a", "%", ".*", "ab ab ab"])),
+        "tuples_low": _ranged(rng, range(-40, 4)),
+        "tuples_high": _ranged(rng, range(50)),
     }
 
 
@@ -187,3 +189,8 @@ def _tuples(rng: random.Random, count: int) -> list[tuple]:
         (rng.choice(keys), rng.randrange(4), rng.randrange(-2, 3), rng.choice(extremes))
         for _ in range(count)
     ]
+
+
+def _ranged(rng: random.Random, usual: range) -> list[tuple]:
+    keys = [*usual, None, 2**63 - 1, -(2**63)]
+    return [(rng.randrange(99), rng.choice(keys), _sometimes_null(rng, 1)) for _ in range(120)]

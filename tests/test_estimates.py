@@ -78,13 +78,20 @@ def test_join_size_estimates_are_close(spark, any_data):
         ("if(id % 3 = 0, 7, id)", "if(id < 3, 7, -id)"),
         ("if(id % 3 = 0, NULL, id % 50)", "if(id % 2 = 0, NULL, id % 70)"),
         ("id", "id + 999950"),
+        ("7", "7L"),
+        ("id", "-1 - id"),
     ],
-    ids=["unique", "one hot key makes all pairs", "few keys and nulls", "hardly any match"],
+    ids=["unique", "one hot key", "few keys and nulls", "few matches", "one key", "no match"],
 )
-def test_sampled_join_sizes_are_close(spark, monkeypatch, left_key, right_key):
-    # Inputs of this size would otherwise be counted exactly.
-    monkeypatch.setattr("rooktally.operators.join_size.MAX_RATE", 0.1)
+def test_sampled_join_sizes_are_close(spark, left_key, right_key):
     left, right = (spark.range(10**6).selectExpr(f"{key} AS k") for key in (left_key, right_key))
     counts = left.groupBy("k").count().join(right.groupBy("k").count().toDF("k", "other"), "k")
     exact = counts.agg(F.sum(F.col("count") * F.col("other"))).first()[0]
     assert math.isclose(estimate_matches(left, right, "k", "k").first()[0], exact, rel_tol=0.06)
+
+
+def test_a_full_bitmap_changes_no_estimate(spark, monkeypatch):
+    keys = spark.range(100_000)
+    estimate = estimate_matches(keys, keys, "id", "id").first()[0]
+    monkeypatch.setattr("rooktally.operators.join_size.BITMAP_WORDS", 2)
+    assert estimate_matches(keys, keys, "id", "id").first()[0] == estimate != 100_000

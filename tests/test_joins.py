@@ -12,15 +12,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rooktally.operators import joins, substring
-from rooktally.operators.inequality import INEQUALITIES, summarize_matches
+from rooktally.operators import inequality, joins, substring
+from rooktally.operators.inequality import INEQUALITIES, dealt_to_cells, summarize_matches
 from rooktally.operators.join_size import count_matches
 from rooktally.operators.joins import STRATEGIES, join
 from rooktally.operators.ordering import Running
 from rooktally.operators.presorted import combine_by_key, store_presorted
 from rooktally.operators.skew import skew_join
 from rooktally.sources.scratch import unique_name
-from tests.helpers import bag, final_plan, values
+from tests.helpers import bag, final_plan, largest_task_share, settings, values
 
 HOLDS = {"=": operator.eq, ">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
@@ -39,11 +39,6 @@ def table(spark, rows, schema="k int, v int"):
     return spark.createDataFrame(rows, schema)
 
 
-def largest_task_share(rows):
-    sizes = values(rows.groupBy(F.spark_partition_id()).count().select("count"))
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     ("left_keys", "right_keys", "pairs"),
     [
@@ -83,6 +78,27 @@ def test_blocks_work_on_text_keys_and_an_empty_side(spark, right):
     assert bag(joined) == bag(all_pairs(left, operator.ge, right))
 
 
+def test_a_short_side_never_multiplies_the_long_one(spark):
+    games, bands = spark.range(400).toDF("elo"), spark.range(0, 300, 30).toDF("min_elo")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        stripes, blocks = dealt_to_cells(games, bands, "elo", "<", "min_elo")
+        assert sorted(values(stripes)) == list(range(270))
+        assert sorted(values(blocks)) == list(range(30, 300, 30))
+
+
+def test_long_sides_that_barely_overlap_are_barely_compared(spark):
+    low = spark.range(200_000).selectExpr("if(id = 0, 390000, id) AS a")
+    high = spark.range(199_500, 400_000).selectExpr("if(id = 399999, 10, id) AS b")
+    pairs = 499 * 500 // 2 + (390_000 - 199_500) + (200_000 - 10)
+    assert join(low, high, "a", ">", "b", "block").count() == pairs
+
+    cell = ["_stripe", "_block"]
+    lefts, rights = (side.groupBy(cell).count() for side in dealt_to_cells(low, high, "a", ">", "b"))
+    sizes = [row[2:] for row in lefts.join(rights, cell, "full").collect()]
+    assert sum(m * n for m, n in sizes) < 2 * pairs + inequality.CELL_PAIRS
+    assert max(map(max, sizes)) <= 1024
+
+
 @pytest.mark.parametrize(
     ("op", "strategy", "physical"),
     [
