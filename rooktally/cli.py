@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
-import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -12,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
 from rooktally.columns import field_of
+from rooktally.commands import run_command
 from rooktally.jobs import archives, loading, player_counts, reports, roster, staging
 from rooktally.jobs.word_count import write_word_counts
 from rooktally.operators import changes
@@ -27,8 +25,6 @@ from rooktally.streaming import jobs as streams
 from rooktally.streaming.arrivals import stream_archives, stream_lines, stream_parquet
 from rooktally.streaming.sinks import Destination
 
-_log = logging.getLogger("rooktally")
-
 
 def word_count(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Count every word in a folder of text files."""
@@ -59,13 +55,13 @@ def load(
     spark: SparkSession,
     input_folder: str,
     table: str,
-    column_count: str,
+    column_count: int,
     types: str | None = None,
     names: str | None = None,
 ) -> None:
     """Load comma-separated text into a table. Types and names are comma-separated lists."""
     stored = StoredTable(spark, table)
-    loading.load_table(input_folder, stored, int(column_count), _listed(types), _listed(names))
+    loading.load_table(input_folder, stored, column_count, _listed(types), _listed(names))
 
 
 def register(spark: SparkSession, source: str, table: str) -> None:
@@ -122,12 +118,12 @@ def validate_games(spark: SparkSession, input_folder: str, output_folder: str) -
 
 
 def extract_games(
-    spark: SparkSession, input_folder: str, output_folder: str, min_elo: str = "1600"
+    spark: SparkSession, input_folder: str, output_folder: str, min_elo: int = 1600
 ) -> None:
     """Cut the games between strong human players out of archive files."""
     require_apart(spark, input_folder, output_folder)
     records = read_numbered_records(spark, input_folder).select("record")
-    archives.extract_strong_games(records, output_folder, int(min_elo))
+    archives.extract_strong_games(records, output_folder, min_elo)
 
 
 def write_archives(spark: SparkSession, table: str, output_folder: str) -> None:
@@ -188,13 +184,13 @@ def stream_load(
     spark: SparkSession,
     input_folder: str,
     table: str,
-    column_count: str,
+    column_count: int,
     types: str | None = None,
     names: str | None = None,
     interval: str | None = None,
 ) -> None:
     """Append arriving comma-separated text to a table. With no interval, stop when done."""
-    schema = declare_schema(int(column_count), _listed(types), _listed(names))
+    schema = declare_schema(column_count, _listed(types), _listed(names))
     require_apart(spark, input_folder, table)
     lines = stream_lines(spark, input_folder)
     streams.start_load(lines, schema, Destination(table, interval)).query.awaitTermination()
@@ -253,41 +249,10 @@ def _overview(functions: Mapping[str, Callable]) -> str:
     return "\n".join(["names:", *lines]).replace("``", "")
 
 
-def _parser() -> ArgumentParser:
-    """A subcommand for each function, whose parameters with a default become options."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     overviews = {
         query: _overview(all_queries()),
         stream: _overview({name: start for name, (start, *_) in _STREAMS.items()}),
     }
-    parser = ArgumentParser(prog="rooktally", description=__doc__)
-    subcommands = parser.add_subparsers(metavar="command", required=True)
-    for command in _COMMANDS:
-        subcommand = subcommands.add_parser(
-            command.__name__.replace("_", "-"),
-            help=command.__doc__,
-            description=command.__doc__,
-            epilog=overviews.get(command),
-            formatter_class=RawDescriptionHelpFormatter,
-        )
-        subcommand.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            if parameter.default is parameter.empty:
-                subcommand.add_argument(parameter.name)
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                subcommand.add_argument(option, default=parameter.default)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    _log.setLevel(logging.INFO)
-    try:
-        command(build_session(f"rooktally {command.__name__}"), **options)
-    except Exception:
-        _log.exception("%s failed", command.__name__)
-        return 1
-    return 0
+    return run_command("rooktally", __doc__, _COMMANDS, arguments, overviews)

@@ -67,7 +67,7 @@ def communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
             if modularity - before < tolerance:
                 break
             between = _between_groups(links, state).groupBy("source", "target").sum("weight")
-            volumes = steps.materialize(state.groupBy("group").sum("degree").toDF(*vertices.columns))
+            volumes = steps.materialize(state.groupBy("group").sum("degree").toDF(*degrees.columns))
             with _with_target_degrees(between.toDF(*links.columns), volumes) as coarse:
                 apart = volumes.withColumn("group", F.col("vertex"))
                 merged, before = climber.climb(coarse, apart, steps)
@@ -90,7 +90,7 @@ class _Climber:
         self._tolerance = tolerance
 
     def climb(self, graph: Links, state: DataFrame, result: Steps) -> tuple[DataFrame, float]:
-        """The best ``(vertex, degree, group)`` that sweeps from ``state`` reach, and its modularity."""
+        """The best ``(vertex, degree, group)`` state that the sweeps reach, and its modularity."""
         sweeps, best, highest = Steps(), state, -math.inf
         for number in itertools.count():
             moved = self._sweep(graph, state.select("vertex", "degree", "group"), number)
@@ -119,7 +119,8 @@ class _Climber:
             "target", "target_degree", "group", offered, "weight", F.lit(False)
         )
 
-        weight, degree, volume, total = F.sum("weight"), F.col("degree"), F.min("volume"), self._total
+        weight, degree, volume = F.sum("weight"), F.col("degree"), F.min("volume")
+        total = self._total
         # Large groups get a bonus of less than one link. Settling near ties alike everywhere lets
         # groups form in half as many sweeps.
         gain = weight - degree * (volume / total) + F.log1p(volume) / math.log1p(total)

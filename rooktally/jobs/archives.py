@@ -60,7 +60,7 @@ def extract_strong_games(records: DataFrame, output_folder: str, min_elo: int =
 
 
 def write_monthly_archives(games: DataFrame, output_folder: str) -> DataFrame:
-    """Write stored games as archive files, in subfolders ``archive=yyyy-MM`` or ``archive=undated``.
+    """Write games as archive files, in subfolders ``archive=yyyy-MM`` or ``archive=undated``.
 
     Each task writes its own games, so a busy month costs no more than a quiet one. Returns
     ``(archive, game_no, record)`` as written.

@@ -58,7 +58,7 @@ def delete_matching(table: StoredTable, columns: Sequence[str], keys: DataFrame)
 
 
 def matching_rows(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
-    """The ``ROW_ID`` of a row, for each of its ``columns`` that has one of the one-column ``keys``."""
+    """A row's ``ROW_ID``, for each of its ``columns`` with a value of the one-column ``keys``."""
     matches = []
     for column in columns:
         checked_operator(rows.schema[column].dataType, "=", keys.schema[0].dataType)

@@ -56,8 +56,8 @@ def dealt_to_cells(
     """
     _check(left, right, left_key, op, right_key)
     rows = [
-        side.where(F.col(key).isNotNull()).withColumns({"_key": F.col(key), "_is_left": F.lit(flag)})
-        for side, key, flag in ((left, left_key, 1), (right, right_key, 0))
+        side.where(F.col(key).isNotNull()).withColumns({"_key": F.col(key), "_is_left": F.lit(bit)})
+        for side, key, bit in ((left, left_key, 1), (right, right_key, 0))
     ]
     both = rows[0].unionByName(rows[1], allowMissingColumns=True)
     ordered, final = with_running_totals(

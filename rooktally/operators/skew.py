@@ -77,7 +77,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 class KeySample:
-    """The hot keys of a table that is joined again and again. Each column is sampled once at most."""
+    """The hot keys of a table that is joined again and again. No column is sampled twice."""
 
     def __init__(self, rows: DataFrame) -> None:
         self.hot_keys: Callable[[str], HotKeys] = cache(partial(find_hot_keys, rows))

@@ -75,7 +75,7 @@ class DelimitedLines:
         return refused.select(*self.lines.columns, *[fault[name].alias(name) for name in fault])
 
     def judged(self) -> DataFrame:
-        """The typed columns of every line and its ``REFUSAL``: null, or its :meth:`rejected` row."""
+        """Every line's typed columns and its ``REFUSAL``: null, or its :meth:`rejected` row."""
         fault = self._fault()
         refusal = F.struct(*self.lines.columns, *[fault[name].alias(name) for name in fault])
         columns = [*self._value_names, F.when(fault["reason"].isNotNull(), refusal)]

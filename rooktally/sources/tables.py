@@ -36,7 +36,7 @@ class _Part(NamedTuple):
 
 
 class _Content(NamedTuple):
-    """What a version consists of: an adopted ``source`` and ``parts``, less the ``dropped`` files."""
+    """A version's rows: an adopted ``source`` and ``parts``, less the ``dropped`` files."""
 
     schema: StructType
     keys: Sequence[str] = ()
@@ -117,7 +117,7 @@ class StoredTable:
         return self.load(rows).loaded
 
     def load(self, rows: DataFrame) -> Load:
-        """Like :meth:`replace`. Rows that have a ``REFUSAL`` replace the quarantine by its fields."""
+        """Like :meth:`replace`. Rows with a ``REFUSAL`` replace the quarantine by its fields."""
         empty = _Content(rows.drop(REFUSAL).schema, self._keys)
         return self._add(empty, rows, self.quarantine.replace)
 
@@ -151,8 +151,9 @@ class StoredTable:
 
     def _stored(self) -> _Content | None:
         if note := self._versions.latest():
-            parts = [_Part(*part) for part in note["parts"]]
-            return _Content(**note | {"schema": StructType.fromJson(note["schema"]), "parts": parts})
+            note["schema"] = StructType.fromJson(note["schema"])
+            note["parts"] = [_Part(*part) for part in note["parts"]]
+            return _Content(**note)
         return self._adopted(self.folder) if any(visible_names(self.spark, self.folder)) else None
 
     def _content(self) -> _Content:

@@ -73,7 +73,9 @@ def keep_report(
     return LiveTable(destination.start(counts, "complete", write_batch), read)
 
 
-def keep_keyed_rows(aggregate: DataFrame, keys: Sequence[str], destination: Destination) -> LiveTable:
+def keep_keyed_rows(
+    aggregate: DataFrame, keys: Sequence[str], destination: Destination
+) -> LiveTable:
     """Store the current row of each key of a running ``aggregate``.
 
     A batch appends only the rows that it changed, so its cost does not grow with the table. The

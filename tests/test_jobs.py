@@ -169,9 +169,13 @@ def test_records_are_numbered_across_the_blocks_of_their_files(spark, awkward_da
 
 def test_damaged_first_lines_count_alike_in_every_report(spark, run, tmp_path):
     players = '[White "c"]\n[Black "d"]\n'
+    records = [
+        '[White "a"]\n[Black "b"]\n[Result "0-1"]\n',
+        f'[Event [White "ghost"]\n{players}[Result "1-0"]\n',
+        f'[Event [Result "1/2-1/2"]\n{players}[Event [PlyCount "9"]\n[Event ',
+    ]
     files = {
-        "headless.pgn": f'[White "a"]\n[Black "b"]\n[Result "0-1"]\n[Event [White "ghost"]\n{players}'
-        f'[Result "1-0"]\n[Event [Result "1/2-1/2"]\n{players}[Event [PlyCount "9"]\n[Event ',
+        "headless.pgn": "".join(records),
         "marked.pgn": f'{BYTE_ORDER_MARK}[Result "1-0"]\n{players}[PlyCount "4"]',
     }
     folder = write_files(tmp_path / "in", files)
@@ -196,7 +200,7 @@ def test_damaged_first_lines_count_alike_in_every_report(spark, run, tmp_path):
         assert sorted(values(rows.selectExpr(f"concat_ws(' ', {columns})"))) == expected
 
 
-def test_plain_parquet_is_dumped_and_changed_from_the_command_line(spark, run, small_data, tmp_path):
+def test_commands_dump_and_change_plain_parquet(spark, run, small_data, tmp_path):
     games, players = (table_path(small_data, name) for name in ("games", "players"))
     assert run("export", table_path(small_data, "rating_bands"), tmp_path / "bands") == 0
     assert len(written_text(tmp_path / "bands").splitlines()) == 10

@@ -92,8 +92,8 @@ def test_long_sides_that_barely_overlap_are_barely_compared(spark):
     pairs = 499 * 500 // 2 + (390_000 - 199_500) + (200_000 - 10)
     assert join(low, high, "a", ">", "b", "block").count() == pairs
 
-    cell = ["_stripe", "_block"]
-    lefts, rights = (side.groupBy(cell).count() for side in dealt_to_cells(low, high, "a", ">", "b"))
+    cell, dealt = ["_stripe", "_block"], dealt_to_cells(low, high, "a", ">", "b")
+    lefts, rights = (side.groupBy(cell).count() for side in dealt)
     sizes = [row[2:] for row in lefts.join(rights, cell, "full").collect()]
     assert sum(m * n for m, n in sizes) < 2 * pairs + inequality.CELL_PAIRS
     assert max(map(max, sizes)) <= 1024
