@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rooktally.llm.arrays import owners, ranges, run_bounds
 from rooktally.llm.tasks import bounded_slices, ship_library
+from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import materialize
 
 COVERING_RADIUS = 1
@@ -48,7 +49,9 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2048
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     ship_library(fingerprints.sparkSession)
-    copies = anchor_copies(fingerprints, max_distance)
+    # A file of fingerprints is small, and its copies would be too many for one task.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    copies = anchor_copies(fingerprints.repartition(tasks, "fingerprint"), max_distance)
     placed = copies.join(_grids(fingerprints, max_distance, cell_size), "anchor", "left")
     cell = F.col("anchor") + F.shiftleft("grid_cell", _HALF_BITS + 1)
     return (
@@ -100,10 +103,11 @@ def _ways_to_anchors(max_distance: int) -> pa.Table:
 
 
 def _grids(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """``(anchor, rows, columns)`` for crowded anchors. The sample shapes the work, not the links."""
+    """``(anchor, rows, columns)`` for crowded anchors. The sample only shapes the work."""
     step = max(cell_size // _SAMPLED_PER_CELL, 1)
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(step)) == 0)
-    rows, columns = (F.floor(n * step / cell_size) + 1 for n in (F.count_if("at_home"), F.count("*")))
+    counts = F.count_if("at_home"), F.count("*")
+    rows, columns = (F.floor(count * step / cell_size) + 1 for count in counts)
     loads = anchor_copies(sample, max_distance).groupBy("anchor")
     return materialize(loads.agg(rows.alias("rows"), columns.alias("columns")).where("columns > 1"))
 

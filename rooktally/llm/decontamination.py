@@ -9,18 +9,26 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooktally.llm.tasks import ship_library, text_function, text_slices
+from rooktally.llm.tasks import text_function, text_slices, unpacked
 from rooktally.llm.words import ALPHANUMERIC, SPANS, Words, merged, without_spans
 from rooktally.operators.ordering import Running, with_running_totals
 from rooktally.sources.scratch import materialize
 
-_FINDING = pa.struct({"n_words": pa.int64(), "spans": SPANS, "item_ids": pa.list_(pa.string())})
+_FINDING = pa.struct(
+    {
+        "n_words": pa.int64(),
+        "n_hit": pa.int64(),
+        "hit_spans": SPANS,
+        "item_ids": pa.list_(pa.string()),
+    }
+)
 
 
 class WindowSet:
@@ -45,8 +53,8 @@ class WindowSet:
         self._shift, self._occupied = 64 - bits, np.zeros(1 << bits, bool)
         self._occupied[hashes >> self._shift] = True
 
-    def scan(self, texts: pa.Array) -> pa.Array:
-        """For each text, its number of words, the spans that are hit, and the items that hit."""
+    def scan(self, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
+        """A ``_FINDING`` for each text, which takes in the list of its ``earlier`` ones."""
         words = Words(texts, ALPHANUMERIC, fold_case=True)
         spans, items = defaultdict(list), defaultdict(set)
         for first, length, places in self._hash_hits(words):
@@ -57,11 +65,16 @@ class WindowSet:
                 start = first - words.bounds[text]
                 spans[text].append((start, start + length))
                 items[text].update(self._item_ids[item] for item in verified)
-        findings = [
-            (count, merged(spans.get(text, ())), list(items.get(text, set()) - {None}))
-            for text, count in enumerate(words.counts.tolist())
-        ]
-        return pa.array(findings, _FINDING)
+        for text, findings in enumerate(() if earlier is None else earlier.to_pylist()):
+            for finding in findings or ():
+                spans[text] += [(span["start"], span["end"]) for span in finding["hit_spans"]]
+                items[text].update(finding["item_ids"])
+
+        rows = []
+        for text, count in enumerate(words.counts.tolist()):
+            hit, item_ids = merged(spans[text]), sorted(items[text] - {None})
+            rows.append((count, sum(end - start for start, end in hit), hit, item_ids))
+        return pa.array(rows, _FINDING)
 
     def _hash_hits(self, words: Words) -> Iterator[tuple[int, int, list]]:
         for length in self._lengths:
@@ -97,46 +110,23 @@ def find_contamination(
     """
     spark = documents.sparkSession
 
-    def finding(block: DataFrame):
+    def scan(block: DataFrame, *columns: str) -> Column:
         items = block.toArrow()
         windows = WindowSet(items["item_id"].to_pylist(), items["text"], window)
         shared = spark.sparkContext.broadcast(windows)
-        return text_function(spark, lambda texts: shared.value.scan(texts), _FINDING)("text")
-
-    first, *further = _blocks(benchmark, block_bytes)
-    found = documents.select(F.struct("*").alias("row"), "doc_id", finding(first).alias("found"))
-    found = found.select("row", "doc_id", "found.*")
-    for block in further:
-        more = documents.select("doc_id", finding(block).alias("more"))
-        found = found.join(materialize(more).where(F.size("more.spans") > 0), "doc_id", "left")
-        both = {
-            name: F.coalesce(F.array_union(name, f"more.{name}"), name)
-            for name in ("spans", "item_ids")
-        }
-        found = found.withColumns(both).drop("more").withColumn("spans", F.expr(_MERGED_SPANS))
-
-    hits = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
-    added = {
-        "n_words": F.col("n_words"),
-        "hit_spans": F.col("spans"),
-        "n_hit": hits,
-        "item_ids": F.sort_array("item_ids"),
-        "contaminated": (hits > 0) & (100 * hits >= percent * F.col("n_words")),
-    }
-    kept = [name for name in documents.columns if name.lower() not in added]
-    columns = {name: F.col("row")[name] for name in kept} | added
-    return found.select(*[column.alias(name) for name, column in columns.items()])
-
-
-_MERGED_SPANS = """
-aggregate(sort_array(spans), slice(spans, 1, 0), (done, span) -> CASE
-    WHEN span.start <= get(done, size(done) - 1).end THEN array_append(
-        slice(done, 1, size(done) - 1),
-        named_struct(
-            'start', element_at(done, -1).start,
-            'end', greatest(element_at(done, -1).end, span.end)))
-    ELSE array_append(done, span) END)
-"""
+        search = text_function(spark, lambda *arrays: shared.value.scan(*arrays), _FINDING)
+        return search(*columns).alias("added")
+
+    *earlier, last = _blocks(benchmark, block_bytes)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id")
+    if earlier:
+        passes = [materialize(documents.select("doc_id", scan(part, "text"))) for part in earlier]
+        hit = reduce(DataFrame.union, passes).where("added.n_hit > 0").groupBy("doc_id")
+        rows = rows.join(hit.agg(F.collect_list("added").alias("earlier")), "doc_id", "left")
+    found = rows.select("row", scan(last, "row.text", *rows.columns[2:]))
+    hits = F.col("n_hit")
+    is_contaminated = (hits > 0) & (100 * hits >= percent * F.col("n_words"))
+    return unpacked(found).withColumn("contaminated", is_contaminated)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule) -> DataFrame:
@@ -148,20 +138,22 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule) -> Dat
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, **rule) -> DataFrame:
     """All documents, with the words that :func:`find_contamination` hits cut out of ``text``."""
-    ship_library(documents.sparkSession)
-
-    @F.udf("string", useArrow=True)
-    def cut(text: str | None, spans: list) -> str | None:
-        if not spans:
-            return text
-        return without_spans(Words(pa.array([text]), ALPHANUMERIC), 0, spans).decode()
-
     wrapped = documents.select(F.struct("*").alias("document"), "doc_id", "text")
     judged = find_contamination(wrapped, benchmark, **rule)
+    cut = text_function(documents.sparkSession, _cut, pa.string())
     cleaned = F.col("document").withField("text", cut("text", "hit_spans"))
     return judged.select(cleaned.alias("document")).select("document.*")
 
 
+def _cut(texts: pa.Array, hit_spans: pa.Array) -> pa.Array:
+    words = Words(texts, ALPHANUMERIC)
+    kept = [
+        without_spans(words, text, [(span["start"], span["end"]) for span in spans])
+        for text, spans in enumerate(hit_spans.to_pylist())
+    ]
+    return pa.array(kept, pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items, in at least one block and in as few as their measured size allows."""
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")).alias("size")

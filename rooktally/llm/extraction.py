@@ -21,7 +21,7 @@ _EXTRACT = pa.struct({"text": pa.string(), "n_chars": pa.int64(), "path": pa.str
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add ``text``, its code points ``n_chars`` and its container's ``path`` to ``(url, html)`` rows.
+    """Add ``text``, its length ``n_chars`` and its container's ``path`` to ``(url, html)`` rows.
 
     The text is the article's blocks in page order, one per line, with character references decoded
     and white space reduced to single spaces. Menus, headers, footers, sidebars, notices, adverts,

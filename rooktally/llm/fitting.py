@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of the unique ``key`` and so the same in every run."""
+    """At most ``size`` rows, chosen by a hash of the unique ``key``, so the same in each run."""
     return rows.orderBy(F.xxhash64(key), key).limit(size)
 
 

@@ -35,8 +35,8 @@ ENDED_BY = {
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe".split()
 )
 
 # The share of a container's score that the one around it gets, unless that one heads an article.
@@ -104,7 +104,7 @@ class Layout:
         return best.path if best.score > 0 else None
 
     def main_text(self, preferred_paths: Sequence[str] = ()) -> tuple[str, str | None]:
-        """The text on the first of these paths that the page has, or on its best one; and the path."""
+        """The text and its path: the first of these that the page has, or else its best one."""
         for path in (*preferred_paths, self.best_path()):
             if on_path := [container for container in self._containers if container.path == path]:
                 return self._text_of(on_path), path

@@ -15,7 +15,6 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +94,13 @@ def pack_documents(
     return pools.applyInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 
+def list_pieces(sequences: DataFrame, encoder: Encoder) -> DataFrame:
+    """One row for each piece of the ``sequences``, with its fields and its own ``ids``."""
+    width = encoder.id_type.itemsize
+    own_ids = F.expr(f"substring(ids, offset * {width} + 1, length * {width})")
+    return sequences.select("*", F.inline("pieces")).drop("pieces").withColumn("ids", own_ids)
+
+
 def plan_steps(pieces: Sequence[Piece], windows: Sequence[int], devices: int) -> Iterator[Step]:
     """Pack one pool, tier by tier from the longest window down.
 
@@ -167,7 +173,7 @@ def _sequence_rows(
     steps: Iterator[Step], ids: dict[int, bytes], width: int, devices: int, first_id: int
 ) -> Iterator[dict]:
     # Dealing back and forth gives the devices of a step near equal costs.
-    turns = np.r_[0:devices, devices - 1 : -1 : -1].tolist()
+    turns = [*range(devices), *reversed(range(devices))]
     placed = (
         (step_id, turns[turn % len(turns)], step.window, sequence)
         for step_id, step in enumerate(steps, first_id)

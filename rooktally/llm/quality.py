@@ -41,7 +41,7 @@ class Deviations:
     def features(self, measured: np.ndarray) -> np.ndarray:
         """One row for each profile, starting with a constant 1."""
         scores = (np.sqrt(measured) - self.mean) / self.spread
-        excesses = [np.maximum(side - start, 0) for side in (scores, -scores) for start in UNUSUAL_FROM]
+        excesses = [(side - start).clip(0) for side in (scores, -scores) for start in UNUSUAL_FROM]
         return np.column_stack([np.ones(len(measured)), *map(np.log1p, excesses)])
 
 
@@ -77,7 +77,10 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.7)
 
 
 def train_quality(
-    documents: DataFrame, trusted: DataFrame, max_documents: int = 20_000, prior: float | None = None
+    documents: DataFrame,
+    trusted: DataFrame,
+    max_documents: int = 20_000,
+    prior: float | None = None,
 ) -> QualityModel:
     """Fit a model on at most ``max_documents`` trusted and as many unlabelled documents.
 

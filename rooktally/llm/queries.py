@@ -7,29 +7,27 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooktally.llm.arrays import flat_bytes
-from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.decontamination import find_contamination
 from rooktally.llm.extraction import extract_main_text
 from rooktally.llm.neighbors import nearest_neighbors
-from rooktally.llm.packing import pack_documents
+from rooktally.llm.packing import list_pieces, pack_documents
 from rooktally.llm.quality import QualityModel, score_quality, train_quality
 from rooktally.llm.records import read_records, write_records
 from rooktally.llm.repeats import remove_repeats
 from rooktally.llm.sharding import hilbert_shards
 from rooktally.llm.simhash import near_duplicate_groups
-from rooktally.llm.tasks import map_batches
+from rooktally.llm.tasks import text_function
 from rooktally.llm.tokens import Encoder
 from rooktally.llm.toxicity import score_toxicity, train_toxicity
 from rooktally.llm.vector_index import build_index
 from rooktally.operators.sizing import spread
+from rooktally.sources.dataset import table_path
 from rooktally.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,6 +35,11 @@ QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id in its group of near copies."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
@@ -93,27 +96,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 512, 1024 and 2048 tokens."""
-    return pack_and_list(_documents(spark, data_dir))
+    return pack_and_list(_documents(spark, data_dir)).drop("ids")
 
 
 def pack_and_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list the pieces with a checksum of the ids that were packed."""
+    """Pack the documents, and list the pieces with their 16-bit ``ids`` and a checksum of those."""
     encoder = _encoder(tokenizer_dir, end_id=1)
-    id_type = encoder.id_type
-    longs = "doc_id start length ids_crc32 doc_tokens sequence_id offset step_id".split()
-    schema = pa.schema(dict.fromkeys(longs, pa.int64()) | {"window": pa.int32()})
-
-    def list_pieces(sequences: pa.RecordBatch) -> Iterator[list]:
-        pieces = pa.RecordBatch.from_struct_array(sequences["pieces"].flatten())
-        holders = sequences["pieces"].value_parent_indices()
-        columns = {name: pieces[name] for name in pieces.column_names}
-        for name in ("sequence_id", "step_id", "window"):
-            columns[name] = sequences[name].take(holders)
-        places = (holders, pieces["offset"], pieces["length"])
-        columns["ids_crc32"] = _checksums(sequences["ids"], id_type, *places)
-        yield [columns[name] for name in schema.names]
-
-    return map_batches(pack_documents(documents, encoder), list_pieces, schema)
+    return list_pieces(pack_documents(documents, encoder), encoder).select(
+        *("doc_id", "start", "length", _ids_crc32(documents.sparkSession, encoder), "doc_tokens"),
+        *("sequence_id", "offset", "step_id", "device", "window", "ids"),
+    )
 
 
 def token_records(
@@ -122,15 +114,8 @@ def token_records(
     """Each document's place and checksum, as read back from binary record files."""
     encoder, folder = _encoder(tokenizer_dir, end_id=0), scratch_folder(spark, "token_records")
     write_records(read_corpus_table(spark, data_dir, "documents"), encoder, folder)
-    id_type = encoder.id_type
-    schema = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
-
-    def summarize(records: pa.RecordBatch) -> Iterator[list]:
-        rows = np.arange(len(records))
-        checksums = _checksums(records["ids"], id_type, rows, 0, records["n_tokens"])
-        yield [records["doc_id"], records["start"], records["n_tokens"], checksums]
-
-    return map_batches(read_records(spark, folder), summarize, schema)
+    records = read_records(spark, folder)
+    return records.select("doc_id", "start", "n_tokens", _ids_crc32(spark, encoder))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +175,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier that trusts the documents with a good training label, and sees no bad label."""
+    """The classifier that trusts documents with a good training label, and sees no bad label."""
     trusted = _training_labels(documents.sparkSession, data_dir).where(F.col("quality") == 1)
     return train_quality(documents, trusted)
 
@@ -213,7 +198,8 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decision(score: str, threshold: float) -> list[Column]:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
-    return [F.col("doc_id"), _is_held_out().alias("held_out"), F.col(score).alias("score"), predicted]
+    held_out = _is_held_out().alias("held_out")
+    return [F.col("doc_id"), held_out, F.col(score).alias("score"), predicted]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,10 +211,12 @@ def _encoder(tokenizer_dir: str | None, end_id: int) -> Encoder:
     return Encoder(os.path.join(folder, TOKENIZER_FILE), end_id)
 
 
-def _checksums(arrays: pa.Array, id_type: np.dtype, rows, offsets, lengths) -> list[int]:
-    """The CRC-32 of runs of ids in the given ``rows`` of ``arrays``, as 32-bit integers."""
-    content, bounds = flat_bytes(arrays)
-    ids = content.view(id_type)
-    starts = bounds[np.asarray(rows)] // id_type.itemsize + np.asarray(offsets)
-    spans = zip(starts.tolist(), (starts + np.asarray(lengths)).tolist())
-    return [zlib.crc32(ids[start:end].astype("<u4")) for start, end in spans]
+def _ids_crc32(spark: SparkSession, encoder: Encoder) -> Column:
+    """The CRC-32 of the column ``ids``, taken as 32-bit integers whatever their stored width."""
+    id_type = encoder.id_type
+
+    def checksums(arrays: pa.Array) -> pa.Array:
+        widened = (np.frombuffer(ids, id_type).astype("<u4") for ids in arrays.to_pylist())
+        return pa.array(map(zlib.crc32, widened), pa.int64())
+
+    return text_function(spark, checksums, pa.int64())("ids").alias("ids_crc32")

@@ -4,7 +4,7 @@ Documents are joined on winnowed seeds. The words around the seeds are fetched f
 document, and each match is extended word by word in both directions as far as it goes.
 
 To keep this linear, a seed is extended against its earliest occurrence only. Two later documents
-may agree around a seed where the earliest differs. So the few windows around shared seeds that no
+may agree around a seed where the earliest differs. So the windows around shared seeds that no
 extension has explained are matched among themselves by a 128-bit digest, and no repeat is missed.
 """
 
@@ -54,7 +54,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
     """
     spans = F.collect_list(F.array("start", "end")).alias("spans")
     by_document = find_repeats(documents, min_words).groupBy("doc_id").agg(spans)
-    marked = documents.select(F.struct("*").alias("row"), "doc_id").join(by_document, "doc_id", "left")
+    rows = documents.select(F.struct("*").alias("row"), "doc_id")
+    marked = rows.join(by_document, "doc_id", "left")
     cut = text_function(documents.sparkSession, _cut, _REMOVAL)
     return unpacked(marked.select("row", cut("row.text", "spans").alias("added")))
 
@@ -139,7 +140,7 @@ def _findings(
 def extend_seeds(
     words: Sequence[bytes], other: Sequence[bytes], offset: int, seeds: Sequence[int]
 ) -> Iterator[Span]:
-    """The maximal matches around the ascending ``seeds``, with ``other`` laid on from ``offset``."""
+    """The maximal matches around the ascending ``seeds``, with ``other`` laid at ``offset``."""
     limit, end = min(len(words), offset + len(other)), offset
     while (index := bisect_left(seeds, end)) < len(seeds) and seeds[index] < limit:
         start = end = seeds[index]

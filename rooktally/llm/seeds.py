@@ -37,7 +37,7 @@ class Winnowing:
 
     @property
     def seed_words(self) -> int:
-        """The length of a seed. A longer one is shared by chance less often, but more are needed."""
+        """The length of a seed. Longer ones match by chance less often, but more are needed."""
         return max(self.window // 2, 1)
 
     @property

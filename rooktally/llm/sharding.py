@@ -137,6 +137,7 @@ def _count_up_to(ascending: Column, value: Column, size: int) -> Column:
     strides = F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)])
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count)
+        further = count + stride
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)

@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from rooktally.llm.arrays import owners
+from rooktally.llm.arrays import bounds_of, owners
 from rooktally.llm.words import Words
 
 # Kinds of characters, each measured as a share of the text's bytes.
@@ -44,13 +44,15 @@ def profiles(texts: pa.Array) -> np.ndarray:
 
 def _character_counts(words: Words) -> np.ndarray:
     texts, kinds = len(words.counts), len(CHARACTER_KINDS) + 1
-    cells = owners(words.text_bounds) * kinds + _KIND_OF_BYTE[np.frombuffer(words.content, np.uint8)]
+    content = np.frombuffer(words.content, np.uint8)
+    cells = owners(words.text_bounds) * kinds + _KIND_OF_BYTE[content]
     return np.bincount(cells, minlength=texts * kinds).reshape(texts, kinds)[:, :-1]
 
 
 def _word_counts(words: Words) -> np.ndarray:
     content, lengths = np.frombuffer(words.content, np.uint8), words.ends - words.starts
-    has_letter = _IS_LETTER[content[words.starts]] | _IS_LETTER[content[words.starts + lengths // 2]]
+    letters_before = bounds_of(_IS_LETTER[content])
+    has_letter = letters_before[words.ends] > letters_before[words.starts]
     stutters = np.flatnonzero(words.fits(2)[:-1] & (words.hashes[:-1] == words.hashes[1:]))
 
     # With the text's number in the high bits, one sort brings each text's equal phrases together.

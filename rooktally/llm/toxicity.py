@@ -24,8 +24,8 @@ from rooktally.llm.words import ALPHANUMERIC, Words
 from rooktally.sources.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
-# The cost in nats of a weight and of half its square. The first leaves few cues to explain the toxic
-# documents, and the second shares the blame among cues that come together.
+# The cost in nats of a weight and of half its square. The first leaves few cues to explain the
+# toxic documents, and the second shares the blame among cues that come together.
 SPARSITY, RIDGE = 0.1, 0.03
 
 _SENTENCE = pa.struct({"number": pa.int32(), "text": pa.string(), "score": pa.float64()})
@@ -225,5 +225,5 @@ def _bags(cues: Cues, texts: pa.Array) -> pa.Array:
     places, numbers = places[order], numbers[order]
     bounds = np.int32(np.searchsorted(places, sentences.bounds))
     within_text = places - sentences.bounds[sentences.owners[places]]
-    lists = (pa.ListArray.from_arrays(bounds, np.int32(values)) for values in (within_text, numbers))
+    lists = (pa.ListArray.from_arrays(bounds, np.int32(each)) for each in (within_text, numbers))
     return pa.StructArray.from_arrays([np.diff(sentences.bounds), *lists], fields=list(_BAG))

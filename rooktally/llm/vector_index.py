@@ -67,7 +67,7 @@ class Space:
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """``rows`` has ``id``, ``vector``, ``list`` and the blocks. ``sizes`` counts each list's rows."""
+    """``rows`` has ``id``, ``vector``, ``list`` and the blocks. ``sizes`` counts them by list."""
 
     space: Space
     rows: DataFrame
@@ -95,7 +95,8 @@ def build_index(
 
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.standard_normal((dimension, dimension)))[0]
-    sample = matrix(hash_sample(usable, "id", sample_size).toArrow()["vector"]) if count else rotation
+    sampled = hash_sample(usable, "id", sample_size).toArrow()
+    sample = matrix(sampled["vector"]) if count else np.ones((1, dimension))
     lists = max(min(math.isqrt(count), len(sample) // SAMPLED_PER_LIST), 1)
     space = Space(rotation, block_width, _spherical_means(sample, lists, random))
 

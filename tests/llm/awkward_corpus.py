@@ -1,4 +1,4 @@
-"""A small corpus full of awkward rows. All its texts, pages and labels are made up for the tests."""
+"""A small corpus of awkward rows. All its texts, pages and labels are made up for the tests."""
 
 from __future__ import annotations
 
@@ -9,9 +9,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rooktally.llm.corpus import SCHEMAS
 from rooktally.sources.dataset import table_path
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+}
 # Every table gets columns of these names, which the operators use or add themselves.
 CLASHING = (
     "row added fingerprint component_id spans n_words position shard slot pool ids host paths "
@@ -27,7 +33,7 @@ _ARROW_TYPES = {
 
 ODD_TEXTS = [
     *(None, None, "", "", " \t\r\n\x0b\x0c", "one", "One", "two words", "a b c d", "A B\tC\nD"),
-    *("É é é 😀 ﻿ x\xa0y   z　 \x85 w", "nul\x00a\x00 \x1c \x7f it's I'll 'd"),
+    *("É é e\u0301 😀 \ufeff x\xa0y \u2028 z\u3000 \x85 w", "nul\x00a\x00 \x1c \x7f it's I'll 'd"),
     *("<|endoftext|> is ordinary text", "  two  spaces \n\n and \n end  ", "!!! ... ???"),
 ]
 
@@ -59,7 +65,8 @@ def write_corpus(folder: Path, tables: dict[str, list[tuple]], files: int = 3) -
         path = Path(table_path(str(folder), name))
         path.mkdir()
         for part in range(files):
-            pq.write_table(pa.Table.from_pylist(rows[part::files], schema), path / f"{part}.parquet")
+            table = pa.Table.from_pylist(rows[part::files], schema)
+            pq.write_table(table, path / f"{part}.parquet")
     return str(folder)
 
 
@@ -83,7 +90,7 @@ def _documents(rng: random.Random, items: list[str]) -> list[tuple]:
     common, passage, long = prose(rng, 300), prose(rng, 60), prose(rng, 70_000)
     texts = [*ODD_TEXTS, long, long[200_000:] + " " + items[2], "x" * 40_000, "ha " * 3000]
     texts += [common] * 30 + [f"{common} {prose(rng, 2)}" for _ in range(20)] + ["ha " * 20]
-    texts += [f"{prose(rng, 30)}\n{passage[rng.randrange(200) :]}  {prose(rng, 9)}" for _ in range(20)]
+    texts += [f"{prose(rng, 30)}\n{passage[cut:]}  {prose(rng, 9)}" for cut in range(0, 200, 10)]
     texts += [f"{prose(rng, size)} {item.upper()}!" for item in items for size in (3, 247, 248)]
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-50, 500), len(texts) - 2)]
     rng.shuffle(ids)

@@ -1,4 +1,4 @@
-"""The toxicity and quality classifiers, on held-out labels. The insults are made up for the tests."""
+"""The two classifiers, on held-out labels. The insults are made up for the tests."""
 
 from __future__ import annotations
 
@@ -42,13 +42,13 @@ def test_only_texts_and_training_labels_decide(spark, awkward_corpus, tmp_path,
     assert len(scores) == len(set(texts.values())) and ("", 0.0) in scores
 
     tables = awkward_tables()
-    tables["labels"] = [(i, 1, 1) if is_held_out(i) else (i, *rest) for i, *rest in tables["labels"]]
+    tables["labels"] = [(i, 1, 1) if is_held_out(i) else (i, q, t) for i, q, t in tables["labels"]]
     tables["documents"] = [(i, text, "xx", "other", 0) for i, text, *_ in tables["documents"]]
     assert sorted(query(spark, write_corpus(tmp_path, tables, files=2)).collect()) == rows
 
 
 @pytest.mark.parametrize(("label", "score"), [("toxic", 0.0), ("quality", 0.5)])
-def test_scores_are_defined_without_labels_or_documents(spark, empty_corpus, tmp_path, label, score):
+def test_scores_need_no_labels_and_no_documents(spark, empty_corpus, tmp_path, label, score):
     query, _ = QUERIES[label]
     assert query(spark, empty_corpus).collect() == []
     unlabelled = write_corpus(tmp_path, {"documents": [(1, "Some text.", None, None, None)]})
@@ -84,6 +84,6 @@ def test_the_share_of_good_text_is_estimated_without_bad_examples(prior):
     web = texts(round(2000 * prior)) + texts(round(2000 * (1 - prior)), spoilers)
     model = fit_quality(profiles(pa.array(texts(600))), profiles(pa.array(web)))
     assert model.prior == pytest.approx(prior, abs=0.05)
-    good, bad = (model.scores(pa.array(each)).to_numpy() for each in (texts(300), texts(300, spoilers)))
+    good, bad = model.scores(pa.array(texts(300) + texts(300, spoilers))).to_numpy().reshape(2, -1)
     assert np.mean(good >= 0.7) > 0.97
     assert prior == 1 or np.mean(bad < 0.7) > 0.97

@@ -6,13 +6,13 @@ import pyarrow as pa
 import pytest
 
 from rooktally.llm import queries
-from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.decontamination import (
     WindowSet,
     cut_contamination,
     drop_contaminated,
     find_contamination,
 )
+from rooktally.llm.queries import read_corpus_table
 from rooktally.llm.words import Words
 from tests.helpers import assert_matches_sql, bag, final_plan
 

@@ -20,15 +20,18 @@ from tests.llm.awkward_corpus import prose, read_rows
 PAGES = "page_id long, url string, html string"
 
 TEMPLATES = {
-    "semantic": """<header><h1>Site</h1><p>{noise}</p></header><main><article><header><h1>{title}</h1>
-        </header>{body}<aside>{noise}</aside><section id="comments"><article><p>{noise} {noise}
-        </article></section></article></main><footer>{noise}</footer>""",
-    "named": """<body class="has-sidebar"><div id=cookie-notice>{noise}</div><div class="page with-nav">
+    "semantic": """
+        <header><h1>Site</h1><p>{noise}</p></header><main><article><header><h1>{title}</h1></header>
+        {body}<aside>{noise}</aside><section id="comments"><article><p>{noise} {noise}</article>
+        </section></article></main><footer>{noise}</footer>""",
+    "named": """
+        <body class="has-sidebar"><div id=cookie-notice>{noise}</div><div class="page with-nav">
         <div class="post post-{number}"><h1>{title}</h1><div class=text>{body}<p class=ad>{noise}
         </div><form><label>{noise}</label></form></div><div class=sidebar><p>{noise}</div></div>""",
-    "tables": """<table><tr><td class=l><a href=1>{noise}</a><td class=m><h2>{title}</h2>{body}
+    "tables": """
+        <table><tr><td class=l><a href=1>{noise}</a><td class=m><h2>{title}</h2>{body}
         <ul><li><a>Next</a><li><a>Back</a></ul><tr><td class=b>Small print</table>""",
-    "in a form": """<form><div class=menu>{noise}</div><main><h1>{title}</h1>{body}</main></form>""",
+    "in a form": "<form><div class=menu>{noise}</div><main><h1>{title}</h1>{body}</main></form>",
 }
 
 
@@ -72,7 +75,7 @@ def test_furniture_is_left_out_under_every_template(spark):
 
 def test_the_host_outvotes_a_misleading_page(spark):
     rng = random.Random(1)
-    template = "<div class='k9 item-{number}'><h2>{title}</h2>{body}</div><div class=zz>{noise}</div>"
+    template = "<div class='k9 item-{number}'><h2>{title}</h2>{body}</div><div class=zz>{noise}"
     short, article = made_page(rng, template, 0, paragraph_words=[5])
     pages = [short, *(made_page(rng, template, number)[0] for number in range(1, 9))]
     urls = ["http://WWW.news.example:8080/x", *["https://news.example/y"] * 8]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.decontamination import find_contamination
+from rooktally.llm.queries import read_corpus_table
 from tests.helpers import bag, values
 from tests.llm.awkward_corpus import read_rows
 from tests.llm.test_repeats import plain_kept_words
@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_data,
 
 
 def test_awkward_and_empty_corpora_go_through(spark, awkward_corpus, empty_corpus):
-    totals = corpus_pipeline.run(spark, awkward_corpus).groupBy("doc_id", "doc_tokens").sum("length")
-    rows = totals.collect()
-    assert rows and all(tokens == packed for _, tokens, packed in rows)
+    pieces = corpus_pipeline.run(spark, awkward_corpus)
+    rows = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum(F.length("ids"))).collect()
+    assert rows and all(2 * tokens == packed_bytes for _, tokens, packed_bytes in rows)
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

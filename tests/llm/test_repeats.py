@@ -31,7 +31,9 @@ def test_the_query_matches_its_sql(spark, any_corpus):
     assert_matches_sql(result, queries.REPEATED_PASSAGES_SQL, any_corpus)
 
 
-@pytest.mark.parametrize(("window", "letters", "batch"), [(13, "ab", 7), (13, "ab", 1), (4, "abcdefgh", 50)])
+@pytest.mark.parametrize(
+    ("window", "letters", "batch"), [(13, "ab", 7), (13, "ab", 1), (4, "abcdefgh", 50)]
+)
 def test_no_repeat_is_missed_when_seeds_recur_by_chance(spark, window, letters, batch):
     rng = random.Random(window)
     ids = rng.sample(range(1000), 120)

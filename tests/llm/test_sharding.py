@@ -41,7 +41,7 @@ def test_shards_are_even_gapless_runs_of_the_curve(spark, any_corpus):
 
 @pytest.mark.parametrize("count", [3, 40])
 def test_rows_that_are_all_alike_are_still_divided(spark, count):
-    rows = spark.range(count).selectExpr("id", "string(NULL) AS `a.b`", "1.5 AS row", "'x' AS Shard")
+    rows = spark.range(count).selectExpr("id", "string(NULL) AS `a.b`", "1.5 AS row", "7 AS Shard")
     sharded = hilbert_shards(rows, ["a.b", "row"], shards=4, key="id")
     assert sharded.columns == ["id", "a.b", "row", "curve_index", "shard", "slot"]
     assert [row.shard for row in sharded.collect()] == [i * 4 // count for i in range(count)]

@@ -19,7 +19,6 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from rooktally.llm import queries, records, tokens
-from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.packing import Piece, attention_cost, pack_documents, plan_steps
 from rooktally.llm.tokens import Encoder
 from tests.helpers import bag, values
@@ -48,7 +47,7 @@ def checksum(ids) -> int:
 def test_ids_equal_those_of_whole_texts(tokenizer_file, monkeypatch, file_name, end_id):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 50_000)
     path, rng = str(Path(tokenizer_file).with_name(file_name)), random.Random(0)
-    pieces = [*"aasZ19'.,!   \n\t\r\x00\x1c\x85\xa0  　éß中😀", "'ll", "the", "́"]
+    pieces = [*"aasZ19'.,!   \n\t\r\x00\x1c\x85\xa0\u2003\u1680\u3000éß中😀", "'ll", "the", "\u0301"]
     encoder = Encoder(path, end_id)
     for _ in range(4):
         texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(500)]
@@ -100,7 +99,7 @@ def test_tiers_cut_few_documents_and_balance_their_steps():
 
 
 def test_sequences_do_not_depend_on_the_partitioning(spark, awkward_corpus, tokenizer_file):
-    documents = read_corpus_table(spark, awkward_corpus, "documents")
+    documents = queries.read_corpus_table(spark, awkward_corpus, "documents")
     first, second = (
         sorted(pack_documents(rows, Encoder(tokenizer_file, 1), pool_bytes=200_000).collect())
         for rows in (documents, documents.repartition(5))
@@ -120,7 +119,7 @@ def test_record_files_can_be_walked_shuffled_and_checked(
     spark, awkward_corpus, tokenizer_file, tmp_path
 ):
     ids, folder = document_ids(tokenizer_file, awkward_corpus, end_id=0), tmp_path / "the ids"
-    documents = read_corpus_table(spark, awkward_corpus, "documents")
+    documents = queries.read_corpus_table(spark, awkward_corpus, "documents")
     records.write_records(documents, Encoder(tokenizer_file, 0), str(folder), file_bytes=20_000)
     files, walked = sorted(folder.glob("*.records")), []
     for content in map(Path.read_bytes, files):
