@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooktally.llm.corpus import read_corpus_table
 from rooktally.llm.decontamination import drop_contaminated
 from rooktally.llm.quality import keep_good
-from rooktally.llm.queries import QUALITY_THRESHOLD, pack_and_list, quality_model
+from rooktally.llm.queries import QUALITY_THRESHOLD, pack_and_list, quality_model, read_corpus_table
 from rooktally.llm.repeats import remove_repeats
 from rooktally.llm.simhash import drop_near_duplicates
 from rooktally.operators.sizing import spread
@@ -48,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids into sequences, and list where each piece of each document lies."""
+    """Pack the documents into sequences, and give each piece's token ids with its place."""
     return pack_and_list(docs)
 
 
@@ -62,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in shared scratch space."""
+    """Apply the stages to ``documents``. Each result goes to shared scratch space as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = stage(spark, docs, sf_dir)
