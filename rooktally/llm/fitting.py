@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -10,17 +11,23 @@ from pyspark.sql import functions as F
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of the unique ``key``, so the same in each run."""
-    return rows.orderBy(F.xxhash64(key), key).limit(size)
+    """At most ``size`` rows, chosen by a hash of the unique ``key``, so the same in each run.
+
+    A filter on the hash comes first, or else every task would send ``size`` rows to the last one.
+    """
+    share = (size + 6 * math.sqrt(size) + 20) / max(rows.count(), 1)
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(draw < share).orderBy(draw, key).limit(size)
 
 
-def sampled_texts(documents: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` of the ``candidates`` that are documents, each with its ``text``.
+def sampled_texts(documents: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
+    """``(doc_id, text)`` for at most ``size`` documents, and the other columns of ``among``.
 
     Only ids are shuffled, and only the chosen ones are broadcast.
     """
-    present = candidates.join(documents.select("doc_id"), "doc_id", "semi")
-    chosen = hash_sample(present, "doc_id", size)
+    ids = documents.select("doc_id")
+    eligible = ids if among is None else among.join(ids, "doc_id", "semi")
+    chosen = hash_sample(eligible, "doc_id", size)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -96,15 +96,15 @@ def train_quality(
     def as_lists(texts: pa.Array) -> pa.Array:
         return pa.array(list(profiles(texts)), pa.list_(pa.float64()))
 
-    def sampled_profiles(ids: DataFrame) -> np.ndarray:
-        sample = sampled_texts(documents, ids, max_documents)
+    def sampled_profiles(among: DataFrame | None = None) -> np.ndarray:
+        sample = sampled_texts(documents, max_documents, among)
         rows = sample.select("doc_id", profile("text").alias("profile")).toArrow().sort_by("doc_id")
         measured = rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
         return measured[~np.isnan(measured[:, 0])]
 
     profile = text_function(documents.sparkSession, as_lists, pa.list_(pa.float64()))
     positives = sampled_profiles(trusted.select("doc_id").distinct())
-    return fit_quality(positives, sampled_profiles(documents.select("doc_id")), prior)
+    return fit_quality(positives, sampled_profiles(), prior)
 
 
 def fit_quality(trusted: np.ndarray, web: np.ndarray, prior: float | None = None) -> QualityModel:

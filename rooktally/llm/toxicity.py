@@ -146,7 +146,7 @@ def train_toxicity(
             several is toxic if any says so.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = materialize(sampled_texts(documents, known.dropna(), max_documents))
+    sample = materialize(sampled_texts(documents, max_documents, among=known.dropna()))
     rank = F.xxhash64("doc_id").alias("rank")
     sizes = sample.select(rank, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"), "toxic")
     sizes = sizes.toArrow().to_pandas().sort_values("rank")
