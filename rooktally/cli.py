@@ -15,7 +15,6 @@ from rooktally.jobs.word_count import write_word_counts
 from rooktally.operators import changes
 from rooktally.operators.relational import Predicate
 from rooktally.plans.directory import all_queries
-from rooktally.session import build_session
 from rooktally.sources.archives import read_deliveries, read_numbered_records
 from rooktally.sources.dataset import SCHEMAS
 from rooktally.sources.delimited import declare_schema

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooktally.columns import ColumnRef, numbered, position_of, unique_names
+from rooktally.functions.search import count_up_to
+from rooktally.operators import skew
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import checkpoint
 
@@ -38,9 +40,20 @@ def sort_rows(
     return with_position(plain, [first, *tie_keys]).toDF(*unique_names(["position", *rows.columns]))
 
 
-def sliced(rows: DataFrame, order: SortKeys) -> DataFrame:
-    """Add the column ``SLICE``, ready for windows and aggregates that are partitioned by it."""
-    return _ranged(rows, order).repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the column ``SLICE`` for an ascending ``order``, and partition the rows by it.
+
+    Only a sample is range-partitioned, to find where the slices begin. The rows look their slice up
+    and are shuffled once, ready for windows and aggregates that are partitioned by it.
+    """
+    count = shuffle_partitions(rows.sparkSession)
+    keyed = rows.withColumn("_key", F.struct(*order, F.spark_partition_id().alias("_origin")))
+    sample = keyed.select("_key").sample(fraction=skew.SAMPLE_FRACTION, seed=0)
+    firsts = _ranged(sample, ["_key"]).groupBy(SLICE).agg(F.min("_key").alias("_key"))
+    starts = checkpoint(firsts.where(F.col(SLICE) > 0).agg(F.sort_array(F.collect_list("_key"))))
+    number = count_up_to(F.col("_starts"), F.col("_key"), count)
+    placed = keyed.withColumn("_starts", starts.scalar()).withColumn(SLICE, number)
+    return placed.drop("_key", "_starts").repartitionById(count, SLICE)
 
 
 def _ranged(rows: DataFrame, order: SortKeys) -> DataFrame:
