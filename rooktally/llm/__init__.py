@@ -1,6 +1,6 @@
 """Operators that turn raw web text into training data for language models.
 
-They share these rules. A document is a row with a unique integer ``doc_id`` and a ``text``, and a
-null text counts as an empty one. An operator that adds columns keeps all others, and replaces any
-that has the name of an added one. Nothing else in the library imports this package.
+They share these rules. A document is a row with an integer ``doc_id`` and a ``text``, and a null
+text counts as an empty one. An operator that adds columns keeps all others, and replaces any that
+has the name of an added one. Nothing else in the library imports this package.
 """

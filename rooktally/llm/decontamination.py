@@ -101,7 +101,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Texts of any length are scanned whole, and
     repeated items or windows hit a word once. An item with a null id hits but is not listed. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing. Each row is judged by its own text, whatever its id.
 
     Args:
         benchmark: ``(item_id, text)`` rows.
@@ -118,12 +118,14 @@ def find_contamination(
         return search(*columns).alias("added")
 
     *earlier, last = _blocks(benchmark, block_bytes)
-    rows = documents.select(F.struct("*").alias("row"), "doc_id")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    inputs = ["row.text"]
     if earlier:
-        passes = [materialize(documents.select("doc_id", scan(part, "text"))) for part in earlier]
-        hit = reduce(DataFrame.union, passes).where("added.n_hit > 0").groupBy("doc_id")
-        rows = rows.join(hit.agg(F.collect_list("added").alias("earlier")), "doc_id", "left")
-    found = rows.select("row", scan(last, "row.text", *rows.columns[2:]))
+        passes = [materialize(rows.select("key", scan(block, *inputs))) for block in earlier]
+        hit = reduce(DataFrame.union, passes).where("added.n_hit > 0").distinct().groupBy("key")
+        rows = rows.join(hit.agg(F.collect_list("added").alias("earlier")), "key", "left")
+        inputs.append("earlier")
+    found = rows.select("row", scan(last, *inputs))
     hits = F.col("n_hit")
     is_contaminated = (hits > 0) & (100 * hits >= percent * F.col("n_words"))
     return unpacked(found).withColumn("contaminated", is_contaminated)

@@ -23,12 +23,13 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 def sampled_texts(documents: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
     """``(doc_id, text)`` for at most ``size`` documents, and the other columns of ``among``.
 
-    Only ids are shuffled, and only the chosen ones are broadcast.
+    Only the chosen ids are broadcast, and only their texts shuffled. A repeated id counts once.
     """
     ids = documents.select("doc_id")
     eligible = ids if among is None else among.join(ids, "doc_id", "semi")
     chosen = hash_sample(eligible, "doc_id", size)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
 
 
 def softplus(values: np.ndarray) -> np.ndarray:

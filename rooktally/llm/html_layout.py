@@ -67,6 +67,7 @@ class Container:
     steps: tuple[str, ...] = ("body",)
     weight: float = 1.0
     is_furniture: bool = False
+    classes: str = ""
     heads_article: bool = False
     characters: int = 0
     link_characters: int = 0
@@ -82,6 +83,11 @@ class Container:
         """How much prose the container holds closely."""
         return self.weight * self.prose
 
+    def continues(self, best: Container) -> bool:
+        """Whether this holds more of the article in ``best``, which has the same path."""
+        is_twin = self.classes and (self.parent, self.classes) == (best.parent, best.classes)
+        return bool(is_twin) or self.score >= SIBLING_SHARE * best.score
+
 
 class Layout:
     """A parsed page. Unclosed, stray and cut-off tags are tolerated."""
@@ -111,8 +117,8 @@ class Layout:
         return "", None
 
     def _text_of(self, candidates: Sequence[Container]) -> str:
-        least = SIBLING_SHARE * max(container.score for container in candidates)
-        chosen = {container for container in candidates if container.score >= least}
+        best = max(candidates, key=lambda container: container.score)
+        chosen = {container for container in candidates if container.continues(best)}
         for container in self._containers:
             if container.parent in chosen and not container.is_furniture:
                 chosen.add(container)
@@ -200,10 +206,11 @@ class _LayoutParser(HTMLParser):
     def _new_container(
         self, parent: Container, tag: str, values: dict[str, str], is_furniture: bool
     ) -> Container:
-        classes = re.sub("[-_]?[0-9]+", "", _STATE_NAME.sub("", values.get("class", ""))).split()
-        steps = (*parent.steps, ".".join([tag, *sorted(set(classes))]))[-PATH_STEPS:]
+        classes = values.get("class", "")
+        general = re.sub("[-_]?[0-9]+", "", _STATE_NAME.sub("", classes)).split()
+        steps = (*parent.steps, ".".join([tag, *sorted(set(general))]))[-PATH_STEPS:]
         weight = max(parent.weight, BURIED_WEIGHT if tag in ("article", "main") else 0)
-        container = Container(parent, steps, 0 if is_furniture else weight, is_furniture)
+        container = Container(parent, steps, 0 if is_furniture else weight, is_furniture, classes)
         container.heads_article = tag == "article"
         self.containers.append(container)
         return container

@@ -19,7 +19,7 @@ from rooktally.llm.arrays import bounds_of
 from rooktally.llm.dimension_scan import Matches, best_of, critical_shares, inner_products, scan
 from rooktally.llm.fitting import hash_sample
 from rooktally.llm.tasks import map_batches
-from rooktally.llm.vector_index import VectorIndex, rows_per_list, usable_vectors
+from rooktally.llm.vector_index import VectorIndex, one_per_id, rows_per_list, usable_vectors
 from rooktally.operators.ordering import top_within
 from rooktally.operators.skew import every_piece
 from rooktally.sources.scratch import materialize
@@ -85,7 +85,8 @@ def measure_recall(
 
 
 def _usable_queries(index: VectorIndex, queries: DataFrame, key: str, vector: str) -> DataFrame:
-    return usable_vectors(queries, key, vector).where(F.size("vector") == index.space.dimension)
+    usable = usable_vectors(queries, key, vector).where(F.size("vector") == index.space.dimension)
+    return materialize(one_per_id(usable))
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

@@ -70,8 +70,9 @@ def pack_documents(
     except for the last of each pool. The sequence and step ids are unique but not consecutive.
 
     A null or empty text is its end id alone, a very long one spans many sequences, and repeated
-    texts are packed again. Ties in length go by ``doc_id``. No documents give no sequences, and
-    other columns are ignored.
+    texts are packed again. Ties in length go by ``doc_id``. An id is packed once however many rows
+    have it, and a row without one is left out. No documents give no sequences, and other columns
+    are ignored.
 
     Args:
         windows: the window sizes. Each must divide the longest.
@@ -79,12 +80,13 @@ def pack_documents(
     """
     if not windows or min(windows) < 1 or any(max(windows) % window for window in windows):
         raise ValueError(f"each window must be positive and divide the longest: {windows}")
+    documents = documents.where(F.col("doc_id").isNotNull())
     size = documents.agg(F.sum(F.octet_length("text")) + F.count("*")).first()[0]
     pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil((size or 1) / pool_bytes)))
     width = encoder.id_type.itemsize
 
     def pack(key: tuple[pa.Scalar, ...], encoded: pa.Table) -> pa.Table:
-        ids = dict(zip(encoded["doc_id"].to_pylist(), encoded["ids"].to_pylist()))
+        ids = dict(sorted(zip(encoded["doc_id"].to_pylist(), encoded["ids"].to_pylist())))
         whole = [Piece(len(content) // width, doc_id, 0) for doc_id, content in ids.items()]
         steps = plan_steps(whole, windows, devices)
         rows = _sequence_rows(steps, ids, width, devices, first_id=key[0].as_py() << 32)

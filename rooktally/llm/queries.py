@@ -189,7 +189,7 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     """A quarter of the documents, whose labels are kept for measuring the classifiers."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,14 +81,14 @@ def write_records(
 
     The folder appears only once it is complete, and a task that runs again writes the same files.
     A null or empty text gives a record with the end id alone, a very long one is still one record,
-    and repeated texts are written again. No documents give a folder that reads as no rows. Other
-    columns are ignored.
+    and repeated texts and rows are written again. A row without an id is left out. No documents
+    give a folder that reads as no rows. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_library(spark)
     # Range partitioning reads its input twice, so it comes before the costly encoding.
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with replacing(spark, folder) as target:
         write = partial(_write_partition, arrow_uri(spark, target), encoder, file_bytes)
         files = materialize(ordered.mapInArrow(write, from_arrow_schema(_FILE)))

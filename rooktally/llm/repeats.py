@@ -50,7 +50,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
 
     So of equal texts the first stays, and the others lose all their words unless they are too
     short. What a document repeats only within itself stays. Null and empty texts have no words and
-    stay as they are, and texts of any length are searched whole.
+    stay as they are, and texts of any length are searched whole. Rows with the same id are one
+    document and lose the same spans. A row without an id neither loses nor lends words.
     """
     spans = F.collect_list(F.array("start", "end")).alias("spans")
     by_document = find_repeats(documents, min_words).groupBy("doc_id").agg(spans)
@@ -70,6 +71,7 @@ def find_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
         raise ValueError(f"a repeat has at least one word, not {min_words}")
     winnowing = Winnowing(min_words)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = texts.where(F.col("doc_id").isNotNull())
     with releasing_shuffles(documents.sparkSession):
         chains = materialize(seed_chains(texts, winnowing))
         excerpts = _source_excerpts(chains, texts, winnowing)
@@ -124,7 +126,7 @@ def _findings(
 ) -> Iterator[tuple]:
     words, window = text.split(), winnowing.window
     around_seeds = merged((max(seed - winnowing.reach, 0), seed + 1) for seed in seeds)
-    unexplained = np.zeros(len(words) - window + 1, bool)
+    unexplained = np.zeros(max(len(words) - window + 1, 0), bool)
     for start, end in around_seeds:
         unexplained[start:end] = True
     for excerpt in excerpts:
@@ -173,7 +175,7 @@ def _columns(rows: Iterable[tuple]) -> list[list]:
 def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     words, rows = Words(texts), []
     for number, (count, found) in enumerate(zip(words.counts.tolist(), repeats.to_pylist())):
-        spans = merged(found or ())
+        spans = merged((start, min(end, count)) for start, end in found or () if start < count)
         kept = without_spans(words, number, spans) if texts[number].is_valid else None
         rows.append((kept, count, sum(end - start for start, end in spans), spans))
     return pa.array(rows, _REMOVAL)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.columns import column_of
+from rooktally.functions.search import count_up_to
 from rooktally.operators.ordering import Running, with_position, with_running_totals
 from rooktally.sources.folders import replacing
 
@@ -128,16 +129,5 @@ def _quantized(rows: DataFrame, values: Sequence[Column], bits: int) -> tuple[li
         used = [row for row in found if row[number] is not None]
         lows = F.lit([row[number] for row in used])
         lows = lows.cast(f"array<{least.schema[number].dataType.simpleString()}>")
-        cells.append(F.lit([0, *(row.cell for row in used)])[_count_up_to(lows, value, len(used))])
+        cells.append(F.lit([0, *(row.cell for row in used)])[count_up_to(lows, value, len(used))])
     return cells, total
-
-
-def _count_up_to(ascending: Column, value: Column, size: int) -> Column:
-    """How many of the ``size`` elements are at most ``value``, by binary search; none for null."""
-    strides = F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)])
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -44,9 +44,11 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits at most, and
     ``component_id`` is the least id that chains of links lead to. So repeated texts share it, as do
-    all null and empty ones. Texts of any length count whole, and other columns are ignored.
+    all null and empty ones. Texts of any length count whole, and other columns are ignored. A
+    repeated row gives a repeated result, and a row without an id takes no part.
     """
-    return group_fingerprints(materialize(fingerprints(documents, shingle_words)), max_distance)
+    marked = materialize(fingerprints(documents.dropna(subset="doc_id"), shingle_words))
+    return group_fingerprints(marked, max_distance)
 
 
 def group_fingerprints(marked: DataFrame, max_distance: int, **options) -> DataFrame:
@@ -64,10 +66,15 @@ def group_fingerprints(marked: DataFrame, max_distance: int, **options) -> DataF
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The document with the least id of each of the :func:`near_duplicate_groups`, unchanged."""
+    """The document with the least id of each of the :func:`near_duplicate_groups`, unchanged.
+
+    Of a repeated row one copy stays. A row without an id goes.
+    """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    copies = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "anti")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    # The join leaves the rows partitioned by id, so dropping the repeats takes no further shuffle.
+    kept = documents.join(materialize(firsts), "doc_id", "semi").dropDuplicates(["doc_id"])
+    return kept.to(documents.schema)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

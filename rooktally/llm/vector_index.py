@@ -86,7 +86,8 @@ def build_index(
 
     There are as many lists as the square root of the row count, as far as the sample can support
     them. Vectors that are null, empty or zero, or hold a null or non-finite component, are not
-    usable. Nor are those whose length is not the most common one, the shorter in a tie.
+    usable. Nor are those without an id, or whose length is not the most common one, the shorter in
+    a tie. A repeated id counts once.
     """
     usable = usable_vectors(embeddings, key, vector)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
@@ -108,7 +109,7 @@ def build_index(
 
     added = {"list": pa.int32()} | dict.fromkeys(space.blocks, pa.list_(pa.float32()))
     schema = pa.schema([*to_arrow_schema(usable.schema), *pa.schema(added)])
-    rows = materialize(map_batches(usable, assign, schema))
+    rows = materialize(map_batches(one_per_id(usable), assign, schema))
     return VectorIndex(space, rows, rows_per_list(rows, space))
 
 
@@ -122,6 +123,11 @@ def usable_vectors(embeddings: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (F.log(square) < math.inf))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """The ``(id, vector)`` rows, with only the greatest vector of a repeated id."""
+    return vectors.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
 def rows_per_list(rows: DataFrame, space: Space) -> np.ndarray:
     """How often each list's number occurs in the column ``list``."""
     counts = dict(rows.groupBy("list").count().collect())

@@ -102,6 +102,11 @@ def test_blocks_are_decoded_and_tidied(page, text):
     assert Layout(page).main_text()[0] == text
 
 
+def test_an_article_in_several_boxes_keeps_its_short_ones():
+    page = f"<div class=part>{'long ' * 50}end</div><div>x</div><div class=part>short</div>"
+    assert Layout(page).main_text()[0].endswith("end\nshort")
+
+
 PIECES = "< > </ <! <![ <? --> <!-- & &# ; = \" / a p div li td script article class x".split()
 
 
