@@ -2,6 +2,10 @@
 
 Every stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 dataset folder with the ``labels`` and ``benchmark`` tables. All but the last return documents.
+
+The stages drop any other columns, and give no rows for no documents. Each treats null, empty, very
+long and repeated texts as its operator does. Rows without an id, and all but one copy of a repeated
+row, go with the near copies.
 """
 
 from __future__ import annotations
