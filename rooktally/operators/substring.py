@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.operators.sizing import is_small
-from rooktally.operators.skew import skew_join
+from rooktally.operators.skew import look_up, skew_join
 from rooktally.sources.scratch import materialize, measuring
 
 # An automaton takes some tens of bytes per character of its terms, in every Python worker.
 MAX_AUTOMATON_TERMS = 200_000
 MAX_AUTOMATON_BYTES = 8 << 20
 
+PIECE_BYTES = (0, 1, 2, 4, 8, 16)
+
 
 def substring_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
     """Pair each row of ``texts`` with every row of ``terms`` whose term its text contains.
@@ -56,33 +58,40 @@ def _term_finder(texts: DataFrame, terms: set[str]):
 def piecewise_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
     """:func:`substring_join` for any number of terms, as equality joins.
 
-    Each distinct text offers the hashes of all its pieces that are as long as some term. So the
-    work grows with the number of different term lengths, and not with the number of terms. Pairs
-    with equal hashes are checked against the texts themselves.
+    Texts are cut into all their pieces of a few fixed lengths, and each term into the longest such
+    pieces that it has. A term is looked for only in the texts that have its rarest piece. So the
+    work grows neither with the number of term lengths nor with what many terms have in common.
     """
     present = texts.where(F.col(text).isNotNull()).withColumn("_text_hash", F.xxhash64(text))
+    size = F.octet_length("_term")
+    longest = F.array_max(F.filter(F.lit(list(PIECE_BYTES)), lambda length: length <= size))
+    distinct = terms.select(F.col(term).alias("_term")).dropna().distinct()
     wanted, measured = measuring(
-        materialize,
-        terms.select(F.col(term).alias("_term")).dropna().distinct(),
-        lengths=F.collect_set(F.octet_length("_term")),
+        materialize, distinct.withColumn("_length", longest), lengths=F.collect_set("_length")
     )
-    wanted = wanted.withColumn("_term_hash", F.xxhash64(F.col("_term").cast("binary")))
 
-    # Bytes can be cut out in constant time, and UTF-8 matches only at character boundaries.
-    content, length = F.col("_bytes"), F.col("_length")
-    starts = F.sequence(F.lit(1), F.length(content) - length + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(content, start, length)))
-    pieces = materialize(
-        present.select("_text_hash", F.col(text).cast("binary"))
-        .toDF("_source", "_bytes")
-        .distinct()
-        .withColumn("_length", F.explode(F.lit(list(measured["lengths"])).cast("array<int>")))
-        .where(length <= F.length(content))
-        .select("_source", F.explode(F.array_distinct(hashes)).alias("_piece_hash"))
-    )
+    lengths = F.explode(F.lit(list(measured["lengths"])).cast("array<int>"))
+    sources = present.select("_text_hash", text).toDF("_source", "_text").distinct()
+    pieces = materialize(_pieces(sources.withColumn("_length", lengths), "_source", "_text"))
+    counted = pieces.groupBy("_piece").count()
+    choices = look_up(_pieces(wanted, "_term", "_term"), "_piece", counted, "left")
+    # A piece that no text has counts as null and sorts first, so its term is looked for nowhere.
+    rarest = F.min(F.struct("count", "_piece"))["_piece"].alias("_anchor")
+    anchors = materialize(choices.groupBy("_term").agg(rarest))
 
-    found = skew_join(pieces, wanted, "_piece_hash", "_term_hash", right_is_unique=True)
+    found = skew_join(pieces, anchors, "_piece", "_anchor")
     candidates = materialize(found.select("_source", "_term").distinct())
     hits = skew_join(present, candidates, "_text_hash", "_source")
     hits = materialize(hits.where(F.col(text).contains(F.col("_term"))))
     return skew_join(hits, terms, "_term", term).select(*texts.columns, *terms.columns)
+
+
+def _pieces(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and the hash ``_piece`` of each distinct run of ``_length`` bytes in ``text``."""
+    # Bytes can be cut out in constant time, and UTF-8 matches only at character boundaries.
+    content, length = F.col("_bytes"), F.col("_length")
+    starts = F.sequence(F.lit(1), F.length(content) - length + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(content, start, length)))
+    encoded = rows.withColumn("_bytes", F.col(text).cast("binary"))
+    long_enough = encoded.where(length <= F.length(content))
+    return long_enough.select(key, F.explode(F.array_distinct(hashes)).alias("_piece"))

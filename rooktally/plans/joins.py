@@ -130,6 +130,18 @@ WHERE word <> part
 """
 
 
+def join_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of text with every term that it contains, from a list that grows with the text."""
+    lines = spread(read_table(spark, data_dir, "text_lines")).select("line_id", "line")
+    hits = join(lines, read_table(spark, data_dir, "watch_terms"), "line", "like", "term", "block")
+    return hits.select("line_id", "term_id", "term")
+
+
+JOIN_WATCH_TERMS_SQL = """
+SELECT line_id, term_id, term FROM text_lines JOIN watch_terms ON contains(line, term)
+"""
+
+
 def join_small_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game with the names of its opening."""
     games = read_table(spark, data_dir, "games").select("game_no", "result", "eco")

@@ -30,6 +30,7 @@ SCHEMAS = {
     "openings": "eco string, family string, opening_name string, plies string",
     "rating_bands": "band_id bigint, band_name string, min_elo int",
     "search_terms": "term_id bigint, term string",
+    "watch_terms": "term_id bigint, term string",
 }
 
 

@@ -69,6 +69,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "search_terms": list(enumerate([*WORDS, "ab", "", None, "b a", "%", ".*", "ab ab ab"])),
         "tuples_low": _ranged(rng, range(-40, 4)),
         "tuples_high": _ranged(rng, range(50)),
+        "watch_terms": list(enumerate([None, *(_prose(rng)[1:] for _ in range(200))])),
     }
 
 
