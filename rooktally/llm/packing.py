@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rooktally.llm.tokens import Encoder, encode_documents
+from rooktally.llm.tokens import Encoder, encode_documents, widened
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _SEQUENCE = pa.schema(
@@ -65,7 +65,7 @@ def pack_documents(
     """``(sequence_id, step_id, device, window, pieces, ids)`` for each packed sequence.
 
     Every id of every document lies in exactly one piece ``(doc_id, start, length, doc_tokens,
-    offset)``, and ``ids`` is a binary array of ``encoder.id_type``. In a step, each of the
+    offset)``, and ``ids`` holds them as little-endian 32-bit integers. In a step, each of the
     ``devices`` gets as many ids as the longest window holds. All sequences and steps are full,
     except for the last of each pool. The sequence and step ids are unique but not consecutive.
 
@@ -96,10 +96,9 @@ def pack_documents(
     return pools.applyInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 
-def list_pieces(sequences: DataFrame, encoder: Encoder) -> DataFrame:
+def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row for each piece of the ``sequences``, with its fields and its own ``ids``."""
-    width = encoder.id_type.itemsize
-    own_ids = F.expr(f"substring(ids, offset * {width} + 1, length * {width})")
+    own_ids = F.expr("substring(ids, 4 * offset + 1, 4 * length)")
     return sequences.select("*", F.inline("pieces")).drop("pieces").withColumn("ids", own_ids)
 
 
@@ -188,4 +187,5 @@ def _sequence_rows(
             for (length, doc_id, start), offset in zip(sequence, offsets)
         ]
         parts = (ids[doc][start * width : (start + size) * width] for size, doc, start in sequence)
-        yield dict(zip(_SEQUENCE.names, (sequence_id, *place, pieces, b"".join(parts))))
+        content = widened(b"".join(parts), width)
+        yield dict(zip(_SEQUENCE.names, (sequence_id, *place, pieces, content)))

@@ -6,10 +6,7 @@ Where an operator gives texts or token ids, its query reports lengths and digest
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ from rooktally.llm.records import read_records, write_records
 from rooktally.llm.repeats import remove_repeats
 from rooktally.llm.sharding import hilbert_shards
 from rooktally.llm.simhash import near_duplicate_groups
-from rooktally.llm.tasks import text_function
 from rooktally.llm.tokens import Encoder
 from rooktally.llm.toxicity import score_toxicity, train_toxicity
 from rooktally.llm.vector_index import build_index
@@ -100,10 +96,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_and_list(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and list the pieces with their 16-bit ``ids`` and a checksum of those."""
+    """Pack the documents, and list the pieces with their ``ids`` and a checksum of those."""
     encoder = _encoder(tokenizer_dir, end_id=1)
-    return list_pieces(pack_documents(documents, encoder), encoder).select(
-        *("doc_id", "start", "length", _ids_crc32(documents.sparkSession, encoder), "doc_tokens"),
+    return list_pieces(pack_documents(documents, encoder)).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "step_id", "device", "window", "ids"),
     )
 
@@ -115,7 +111,7 @@ def token_records(
     encoder, folder = _encoder(tokenizer_dir, end_id=0), scratch_folder(spark, "token_records")
     write_records(read_corpus_table(spark, data_dir, "documents"), encoder, folder)
     records = read_records(spark, folder)
-    return records.select("doc_id", "start", "n_tokens", _ids_crc32(spark, encoder))
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,14 +205,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _encoder(tokenizer_dir: str | None, end_id: int) -> Encoder:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return Encoder(os.path.join(folder, TOKENIZER_FILE), end_id)
-
-
-def _ids_crc32(spark: SparkSession, encoder: Encoder) -> Column:
-    """The CRC-32 of the column ``ids``, taken as 32-bit integers whatever their stored width."""
-    id_type = encoder.id_type
-
-    def checksums(arrays: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(ids, id_type).astype("<u4") for ids in arrays.to_pylist())
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
-    return text_function(spark, checksums, pa.int64())("ids").alias("ids_crc32")

@@ -33,8 +33,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rooktally.llm.arrays import bounds_of
 from rooktally.llm.tasks import bounded_slices, map_batches, ship_library
-from rooktally.llm.tokens import Encoder
+from rooktally.llm.tokens import Encoder, widened
 from rooktally.operators.ordering import Running, with_running_totals
+from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.folders import arrow_uri, replacing
 from rooktally.sources.scratch import materialize
 
@@ -116,36 +117,40 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
             yield [index["doc_id"], starts, tokens, names, index["offset"], index["size"]]
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return map_batches(manifest.repartition(max(manifest.count(), 1)), entries, _ENTRY)
+    return map_batches(manifest.repartition(shuffle_partitions(spark)), entries, _ENTRY)
 
 
 def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` for rows of :func:`read_index`, in their order.
 
-    Only these records are read, and each is checked. A damaged one fails the job.
+    The ids are little-endian 32-bit integers. Only these records are read, and each is checked. A
+    damaged one fails the job.
     """
     uri = arrow_uri(entries.sparkSession, folder)
 
     def fetch(wanted: pa.RecordBatch) -> Iterator[list]:
         store, path = fs.FileSystem.from_uri(uri)
         for part in bounded_slices(wanted["size"].to_numpy(), _BUFFER_BYTES):
-            places = wanted[part].select(["name", "doc_id", "offset", "size"]).to_pandas()
+            places = wanted[part].to_pandas()
             ids = [b""] * len(places)
             for name, in_file in places.sort_values("offset").groupby("name"):
                 with store.open_input_file(f"{path}/{name}.records") as stream:
-                    for row, _, doc_id, offset, size in in_file.itertuples():
-                        ids[row] = _ids_of(doc_id, stream.read_at(size, offset))
+                    for entry in in_file.itertuples():
+                        stored = _ids_of(entry.doc_id, stream.read_at(entry.size, entry.offset))
+                        ids[entry.Index] = widened(stored, len(stored) // entry.n_tokens)
             yield [*wanted[part].select(list(_PLACE)).columns, ids]
 
     return map_batches(entries.select(*_ENTRY.names), fetch, _RECORD)
 
 
 def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
-    """All records, file by file or in the random order of a seed. Only the index is shuffled."""
-    entries = read_index(spark, folder)
+    """All records, in their own order or the random one of a seed. Only the index is shuffled."""
+    order = [F.col("start")]
     if shuffle_seed is not None:
-        entries = entries.orderBy(F.xxhash64(F.lit(shuffle_seed), "doc_id"), "doc_id")
-    return fetch_records(entries, folder)
+        order.insert(0, F.xxhash64(F.lit(shuffle_seed), "start"))
+    # An entry is small and its record large, so adaptive execution must not merge the tasks.
+    entries = read_index(spark, folder).repartitionByRange(shuffle_partitions(spark), *order)
+    return fetch_records(entries.sortWithinPartitions(*order), folder)
 
 
 def _ids_of(doc_id: int, record: bytes) -> bytes:

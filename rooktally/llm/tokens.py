@@ -96,6 +96,11 @@ def encode_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
     return map_batches(texts, encoder.encode_batch, ENCODED)
 
 
+def widened(ids: bytes, width: int) -> bytes:
+    """Little-endian ids of ``width`` bytes each, as ids of four bytes each."""
+    return np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     # Spark already runs one task on each core.

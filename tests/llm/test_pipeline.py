@@ -44,5 +44,5 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_data,
 def test_awkward_and_empty_corpora_go_through(spark, awkward_corpus, empty_corpus):
     pieces = corpus_pipeline.run(spark, awkward_corpus)
     rows = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum(F.length("ids"))).collect()
-    assert rows and all(2 * tokens == packed_bytes for _, tokens, packed_bytes in rows)
+    assert rows and all(4 * tokens == packed_bytes for _, tokens, packed_bytes in rows)
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -130,7 +130,7 @@ def test_record_files_can_be_walked_shuffled_and_checked(
     assert len(files) > 5 and walked == list(ids.items())
 
     shuffled = records.read_records(spark, str(folder), shuffle_seed=1)
-    found = {row.doc_id: np.frombuffer(row.ids, "<u2").tolist() for row in shuffled.collect()}
+    found = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in shuffled.collect()}
     assert found == ids and list(ids) != list(found) == values(shuffled)
 
     # One bit is flipped on purpose.
