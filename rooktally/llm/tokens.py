@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,9 +21,12 @@ from rooktally.llm.tasks import map_batches, text_slices
 
 ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
 
-# Equal words within this much text are encoded only once.
-_SHARING_BYTES = 16 << 20
-_CALL_BYTES = 1 << 15
+# The text whose words are looked up at once, the words that are kept, and those of one call.
+_SHARING_BYTES = 4 << 20
+_CACHE_BYTES = 24 << 20
+_CALL_BYTES = 8 << 10
+# No word holds this, because a text is cut after a letter that other ASCII follows.
+_SEPARATOR = "a\x00"
 
 # The bytes that can only be the first of a character other than white space, in UTF-8.
 _STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
@@ -48,7 +52,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as one binary value."""
-        parts = self._word_by_word(texts) if self._by_word else [self._whole(texts)]
+        parts = self._word_by_word(texts) if self._by_word else self._whole(texts)
         ended = (
             binary_array(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
             for ids, bounds in parts
@@ -59,16 +63,13 @@ class Encoder:
         """The ``ENCODED`` columns for one slice of the documents after another."""
         for part in text_slices(documents["text"], _SHARING_BYTES):
             yield [documents["doc_id"][part], self.encode(documents["text"][part])]
+            # Spark keeps idle workers, and with them whatever memory they have not given back.
+            pa.default_memory_pool().release_unused()
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokenizer, ids, lengths = _tokenizer(self._definition), [np.empty(0, self.id_type)], []
-        for part in text_slices(texts, _CALL_BYTES):
-            strings = texts[part].fill_null("").to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), self.id_type))
-            lengths += map(len, lists)
-        return np.concatenate(ids), bounds_of(lengths)
+    def _whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in text_slices(texts):
+            ids, bounds = _encoded(_tokenizer(self._definition), texts[part].fill_null(""))
+            yield ids.astype(self.id_type), bounds
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Cut the texts where the tokenizer is sure to cut, and encode each distinct part once."""
@@ -81,13 +82,52 @@ class Encoder:
         words = binary_array(content, cuts).dictionary_encode()
         first_words = np.searchsorted(cuts, text_bounds)
 
-        ids, id_bounds = self._whole(words.dictionary.cast(pa.large_string()))
-        id_counts = np.diff(id_bounds)
+        ids, id_starts, id_counts = _word_cache(self._definition, self.id_type).look_up(
+            words.dictionary
+        )
         for part in text_slices(texts):
             firsts = first_words[part.start : part.stop + 1]
             entries = words.indices[firsts[0] : firsts[-1]].to_numpy()
             counts = id_counts[entries]
-            yield ids[ranges(id_bounds[entries], counts)], bounds_of(counts)[firsts - firsts[0]]
+            yield ids[ranges(id_starts[entries], counts)], bounds_of(counts)[firsts - firsts[0]]
+
+
+class _WordCache:
+    """The ids of the words that this process has seen lately."""
+
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        self._tokenizer = _new_tokenizer(definition)
+        self._tokenizer.add_tokens([_SEPARATOR])
+        self._id_type = id_type
+        self._forget()
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A store of ids, and the start and count in it for each of the distinct ``words``."""
+        if self._words.nbytes > _CACHE_BYTES:
+            self._forget()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        is_new = entries < 0
+        entries[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.filter(is_new))
+        return self._ids, bounds_of(self._counts)[entries], self._counts[entries]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._counts = np.empty(0, self._id_type), np.empty(0, np.int32)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Many words go in one text, because the tokenizer's cost per text is high."""
+        ids, counts = [self._ids], [self._counts]
+        for part in text_slices(words, _CALL_BYTES):
+            joined = _SEPARATOR.encode().join([*words[part].to_numpy(zero_copy_only=False), b""])
+            found, _ = _encoded(self._tokenizer, pa.array([joined], pa.string()))
+            ends = np.flatnonzero(found == self._tokenizer.token_to_id(_SEPARATOR))
+            ids.append(np.delete(found, ends).astype(self._id_type))
+            counts.append(np.diff(ends, prepend=-1).astype(np.int32) - 1)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
 
 
 def encode_documents(documents: DataFrame, encoder: Encoder) -> DataFrame:
@@ -101,8 +141,7 @@ def widened(ids: bytes, width: int) -> bytes:
     return np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
+def _new_tokenizer(definition: str) -> Tokenizer:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -112,6 +151,16 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+_tokenizer = lru_cache(maxsize=1)(_new_tokenizer)
+_word_cache = lru_cache(maxsize=1)(_WordCache)
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    lists = [encoding.ids for encoding in encodings]
+    return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
+
+
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether the tokenizer does nothing to a text but split it by the byte-level pattern."""
     splitter = definition["pre_tokenizer"] or {}
