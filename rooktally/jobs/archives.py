@@ -68,11 +68,12 @@ def write_monthly_archives(games: DataFrame, output_folder: str) -> DataFrame:
     month = F.substring_index(F.col("played_at").cast("string"), "-", 2)
     archive = F.coalesce(month, F.lit("undated")).alias("archive")
     write_records(games.select(archive, game_record().alias("record")), output_folder, ["archive"])
-    written = read_records(games.sparkSession, output_folder, partitions="archive string")
+    written = read_records(games.sparkSession, output_folder)
+    folder = F.regexp_extract("_metadata.file_path", r"archive=([^/]*)/[^/]*\z", 1).alias("archive")
     # The moves are the one line after the blank one.
     record = F.regexp_extract("record", r"\A(?:[^\n]++\n)*+\n[^\n]*+", 0).alias("record")
     game_no = tag(F.col("record"), "GameNo").cast("bigint").alias("game_no")
-    return written.select("archive", game_no, record)
+    return written.select(folder, game_no, record)
 
 
 def merge_games(records: DataFrame, table: StoredTable) -> DataFrame:

@@ -89,13 +89,9 @@ def read_numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     return restored.select(*_DELIVERY, *_numbered_record(F.col("number") + F.col("extra"), count))
 
 
-def read_records(spark: SparkSession, folder: str, partitions: str | None = None) -> DataFrame:
-    """The :func:`restored_records` of archive files of any size, in one pass.
-
-    ``partitions`` declares the columns that the names of ``column=value`` subfolders give.
-    """
-    reader = spark.read.schema(f"value string, {partitions}") if partitions else spark.read
-    return restored_records(reader.text(folder, lineSep=RECORD_DELIMITER))
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`restored_records` of archive files of any size, in one pass."""
+    return restored_records(spark.read.text(folder, lineSep=RECORD_DELIMITER))
 
 
 def restored_records(pieces: DataFrame) -> DataFrame:
