@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rooktally.llm.arrays import bounds_of
 from rooktally.llm.tasks import bounded_slices, map_batches, ship_library
 from rooktally.llm.tokens import Encoder, widened
-from rooktally.operators.ordering import Running, with_running_totals
+from rooktally.operators.ordering import Running, sliced, with_running_totals
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.folders import arrow_uri, replacing
 from rooktally.sources.scratch import materialize
@@ -87,9 +87,8 @@ def write_records(
     """
     spark = documents.sparkSession
     ship_library(spark)
-    # Range partitioning reads its input twice, so it comes before the costly encoding.
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = sliced(texts, ["doc_id"]).sortWithinPartitions("doc_id", "text")
     with replacing(spark, folder) as target:
         write = partial(_write_partition, arrow_uri(spark, target), encoder, file_bytes)
         files = materialize(ordered.mapInArrow(write, from_arrow_schema(_FILE)))

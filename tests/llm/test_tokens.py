@@ -15,6 +15,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -115,12 +116,18 @@ def test_records_read_back_as_the_ids_in_document_order(spark, any_corpus, token
     assert bag(queries.token_records(spark, any_corpus)) == bag(expected)
 
 
-def test_record_files_can_be_walked_shuffled_and_checked(
+def test_files_of_retried_tasks_can_be_walked_shuffled_and_checked(
     spark, awkward_corpus, tokenizer_file, tmp_path
 ):
+    class LostOnce(Encoder):
+        def encode_batch(self, documents):
+            yield from super().encode_batch(documents)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost on purpose")
+
     ids, folder = document_ids(tokenizer_file, awkward_corpus, end_id=0), tmp_path / "the ids"
     documents = queries.read_corpus_table(spark, awkward_corpus, "documents")
-    records.write_records(documents, Encoder(tokenizer_file, 0), str(folder), file_bytes=20_000)
+    records.write_records(documents, LostOnce(tokenizer_file, 0), str(folder), file_bytes=20_000)
     files, walked = sorted(folder.glob("*.records")), []
     for content in map(Path.read_bytes, files):
         while content:
