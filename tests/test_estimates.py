@@ -86,7 +86,7 @@ def test_join_size_estimates_are_close(spark, any_data):
 def test_sampled_join_sizes_are_close(spark, left_key, right_key):
     left, right = (spark.range(10**6).selectExpr(f"{key} AS k") for key in (left_key, right_key))
     counts = left.groupBy("k").count().join(right.groupBy("k").count().toDF("k", "other"), "k")
-    exact = counts.agg(F.sum(F.col("count") * F.col("other"))).first()[0]
+    exact = counts.agg(F.sum(F.col("count") * F.col("other"))).first()[0] or 0
     assert math.isclose(estimate_matches(left, right, "k", "k").first()[0], exact, rel_tol=0.06)
 
 
