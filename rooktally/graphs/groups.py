@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _named(groups)
 
 
-def communities(links: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
     """``(vertex, degree, group)`` for groups of high modularity.
 
     This is the Louvain method (Blondel et al., 2008) in synchronous form. First vertices, and then
