@@ -49,7 +49,9 @@ def sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     count = shuffle_partitions(rows.sparkSession)
     keyed = rows.withColumn("_key", F.struct(*order, F.spark_partition_id().alias("_origin")))
     sample = keyed.select("_key").sample(fraction=skew.SAMPLE_FRACTION, seed=0)
-    firsts = _ranged(sample, ["_key"]).groupBy(SLICE).agg(F.min("_key").alias("_key"))
+    # Without a given count, adaptive execution would merge the ranges of so few rows.
+    ranged = sample.repartitionByRange(count, "_key").withColumn(SLICE, F.spark_partition_id())
+    firsts = ranged.groupBy(SLICE).agg(F.min("_key").alias("_key"))
     starts = checkpoint(firsts.where(F.col(SLICE) > 0).agg(F.sort_array(F.collect_list("_key"))))
     number = count_up_to(F.col("_starts"), F.col("_key"), count)
     placed = keyed.withColumn("_starts", starts.scalar()).withColumn(SLICE, number)

@@ -17,7 +17,7 @@ from rooktally.operators.ordering import (
     with_running_totals,
 )
 from rooktally.plans import players, relational, reports, words
-from tests.helpers import values
+from tests.helpers import settings, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -52,7 +52,8 @@ def test_running_totals_carry_across_slices_and_skip_nulls(spark):
 
 def test_equal_rows_are_divided_among_slices(spark):
     rows = spark.range(0, 8000, numPartitions=16).select(F.lit(1).alias("key"))
-    assert max(values(sliced(rows, ["key"]).groupBy(SLICE).count().select("count"))) <= 2000
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert max(values(sliced(rows, ["key"]).groupBy(SLICE).count().select("count"))) <= 2000
 
 
 def test_without_a_group_all_rows_are_ranked_together(spark):
