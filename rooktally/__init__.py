@@ -1,3 +1,3 @@
-"""Relational operators, text jobs and chess-archive reports on Apache Spark."""
+"""Relational operators, text jobs, chess analysis and training-data preparation on Apache Spark."""
 
 __version__ = "0.1.0"

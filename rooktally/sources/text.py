@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rooktally.columns import column_of
 from rooktally.sources.folders import replacing
@@ -28,20 +29,17 @@ def write_lines(rows: DataFrame, line: Column, folder: str) -> None:
 
 def row_text(rows: DataFrame, separator: str = " ", null_text: str = "null") -> Column:
     """All of a row's values as a :func:`single_line`, without quoting or a trailing separator."""
-    values = [column_of(rows, name).cast("string") for name in rows.columns]
-    return single_line(F.array_join(F.array(*values), separator, null_replacement=null_text))
+    values = []
+    for field in rows.schema:
+        text = column_of(rows, field.name).cast("string")
+        values.append(text if isinstance(field.dataType, NumericType) else single_line(text))
+    return F.array_join(F.array(*values), separator, null_replacement=null_text)
 
 
 def single_line(text: Column) -> Column:
     """``text`` as it is. One with LF or CR, which would read back as two lines, fails the job."""
-
-    def checked(value: Column) -> Column:
-        refusal = F.concat(F.lit("a value with a line end cannot be written as text: "), value)
-        is_broken = value.contains("\n") | value.contains("\r")
-        return F.when(is_broken, F.raise_error(refusal)).otherwise(value)
-
-    # As the argument of a function, the text is computed once for all its uses.
-    return F.transform(F.array(text), checked)[0]
+    refusal = F.concat(F.lit("a value with a line end cannot be written as text: "), text)
+    return F.when(text.contains("\n") | text.contains("\r"), F.raise_error(refusal)).otherwise(text)
 
 
 def keep_leading_mark(text: Column) -> Column:
