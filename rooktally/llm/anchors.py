@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.llm.arrays import owners, ranges, run_bounds
-from rooktally.llm.tasks import bounded_slices, ship_library
+from rooktally.llm.tasks import bounded_slices, prepare_tasks
 from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2048
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    ship_library(fingerprints.sparkSession)
+    prepare_tasks(fingerprints.sparkSession)
     # A file of fingerprints is small, and its copies would be too many for one task.
     tasks = shuffle_partitions(fingerprints.sparkSession)
     copies = anchor_copies(fingerprints.repartition(tasks, "fingerprint"), max_distance)

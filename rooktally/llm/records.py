@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rooktally.llm.arrays import bounds_of
-from rooktally.llm.tasks import bounded_slices, map_batches, ship_library
+from rooktally.llm.tasks import bounded_slices, map_batches, prepare_tasks
 from rooktally.llm.tokens import Encoder, widened
 from rooktally.operators.ordering import Running, sliced, with_running_totals
 from rooktally.operators.sizing import shuffle_partitions
@@ -86,7 +86,7 @@ def write_records(
     give a folder that reads as no rows. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     ordered = sliced(texts, ["doc_id"]).sortWithinPartitions("doc_id", "text")
     with replacing(spark, folder) as target:

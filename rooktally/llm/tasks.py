@@ -22,13 +22,25 @@ from rooktally.sources.scratch import scratch_folder
 
 # Work on a slice takes some tens of times its size in memory, and is fastest while that is cached.
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 8_000_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE_NAME = "rooktally-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library. One that runs from an archive has been sent already."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let the executors import the library, and bound Arrow batches unless the session does.
+
+    Spark's own bound lets a batch of texts take several times 64 MB outside the heap, per task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """A library that runs from an archive has been sent already."""
     package, context = Path(rooktally.__file__).parent, spark.sparkContext
     with _shipping:
         if not package.is_dir() or any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
@@ -61,7 +73,7 @@ def text_function(
 
     The first column holds the texts. Any further ones are sliced alike.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def on_slices(*columns: pa.Array) -> pa.Array:
         slices = ([column[part] for column in columns] for part in text_slices(columns[0]))
@@ -74,7 +86,7 @@ def map_batches(
     rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[list]], schema: pa.Schema
 ) -> DataFrame:
     """Turn each batch of ``rows`` into any number of batches, each given as a list of columns."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
