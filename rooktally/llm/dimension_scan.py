@@ -19,7 +19,8 @@ from rooktally.llm.arrays import owners, run_bounds
 # While more than this share of the pairs is left, one matrix product beats picking them out.
 DENSE_SHARE = 0.1
 
-_LONGEST_RUN = 256
+_QUERIES_AT_ONCE = 256
+_LONGEST_RUN = 1024
 _EXACT_VALUES = 1 << 20
 # This is more than single precision can be off in a squared distance of directions.
 _SLACK = 1e-4
@@ -65,7 +66,17 @@ def scan(
 
     The candidates are taken in growing runs, and after each a floor rises to the k-th best so far.
     """
-    floors = floors.copy()
+    found = []
+    for start in range(0, len(floors), _QUERIES_AT_ONCE):
+        rows = slice(start, start + _QUERIES_AT_ONCE)
+        best = _scan_together(queries.part(rows), floors[rows].copy(), candidates, k, shares)
+        found.append(best._replace(queries=best.queries + start))
+    return Matches(*map(np.concatenate, zip(*found)))
+
+
+def _scan_together(
+    queries: Vectors, floors: np.ndarray, candidates: Vectors, k: int, shares: Sequence[float]
+) -> Matches:
     best = Matches(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0))
     for run in _runs(len(candidates.ids), k + 1 if np.isinf(floors).any() else _LONGEST_RUN):
         part = candidates.part(run)

@@ -21,12 +21,16 @@ from rooktally.llm.fitting import hash_sample
 from rooktally.llm.tasks import map_batches
 from rooktally.llm.vector_index import VectorIndex, one_per_id, rows_per_list, usable_vectors
 from rooktally.operators.ordering import top_within
+from rooktally.operators.sizing import shuffle_partitions
 from rooktally.operators.skew import every_piece
 from rooktally.sources.scratch import materialize
 
 FIRST_PROBES = 4
-PIECE_ROWS = 1024
+# A piece of a list, or of its queries, is about one task's share of them all, within these bounds.
+MIN_PIECE_ROWS = 64
+MAX_PIECE_VALUES = 1 << 21
 
+_EXACT_ROWS = 2048
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -100,8 +104,8 @@ def _brute_force(index: VectorIndex, sample: pa.Table, k: int) -> DataFrame:
 
     def compare(batch: pa.RecordBatch) -> Iterator[list]:
         queries = space.vectors(sample)
-        for start in range(0, len(batch), 2 * PIECE_ROWS):
-            part = batch[start : start + 2 * PIECE_ROWS]
+        for start in range(0, len(batch), _EXACT_ROWS):
+            part = batch[start : start + _EXACT_ROWS]
             candidates = space.vectors(part)
             rough = queries.originals.astype(float) @ candidates.originals.T
             place = max(len(part) - k - 1, 0)
@@ -149,10 +153,15 @@ def _scanned(index: VectorIndex, queries: DataFrame, k: int, shares: list[float]
     """The best matches at or above each query's ``floor``, from every piece of its ``lists``."""
     space = index.space
     visits = queries.select("id", "vector", "floor", F.explode("lists").alias("list"))
+
+    def piece_counts(sizes: np.ndarray) -> np.ndarray:
+        share = sizes.sum() // shuffle_partitions(queries.sparkSession)
+        return sizes // max(min(share, MAX_PIECE_VALUES // space.dimension), MIN_PIECE_ROWS) + 1
+
     layout = {
         "list": np.arange(len(index.sizes)),
-        "pieces": index.sizes // PIECE_ROWS + 1,
-        "rounds": rows_per_list(visits, space) // PIECE_ROWS + 1,
+        "pieces": piece_counts(index.sizes),
+        "query_pieces": piece_counts(rows_per_list(visits, space)),
     }
     # This has a row for each list, and the sample of the index bounds their number.
     grid = F.broadcast(queries.sparkSession.createDataFrame(pa.table(layout)))
@@ -161,7 +170,7 @@ def _scanned(index: VectorIndex, queries: DataFrame, k: int, shares: list[float]
         own = F.pmod(F.xxhash64("id"), f"{divided}s")
         cells = rows.join(grid, "list").withColumn(divided, own)
         cells = cells.withColumn(copied, every_piece(F.col(f"{copied}s")))
-        return cells.select(*rows.columns, "piece", "round").groupBy("list", "piece", "round")
+        return cells.select(*rows.columns, divided, copied).groupBy("list", "piece", "query_piece")
 
     def scan_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asking) or not len(stored):
@@ -170,5 +179,5 @@ def _scanned(index: VectorIndex, queries: DataFrame, k: int, shares: list[float]
         best = scan(visitors, floors, space.vectors(stored.sort_by("id")), k, shares)
         return pa.table([visitors.ids[best.queries], best.ids, best.scores], schema=_MATCH)
 
-    cells = dealt(visits, "round", "piece").cogroup(dealt(index.rows, "piece", "round"))
+    cells = dealt(visits, "query_piece", "piece").cogroup(dealt(index.rows, "piece", "query_piece"))
     return cells.applyInArrow(scan_cell, from_arrow_schema(_MATCH))

@@ -35,12 +35,13 @@ def checked_recall(rows, vectors, query_ids, k) -> float:
     for query_id, listed in found.items():
         others = [(-(vectors[query_id] * v).sum(), i) for i, v in vectors.items() if i != query_id]
         assert listed == sorted(set(listed)) and len(listed) == min(k, len(others))
-        hits += [i in {vec_id for _, vec_id in listed} for _, i in sorted(others)[:k]]
+        ids = {vec_id for _, vec_id in listed}
+        hits += [i in ids for _, i in sorted(others)[:k]]
     return np.mean(hits) if hits else 1.0
 
 
 def test_the_query_finds_nearly_all_true_neighbors(spark, any_corpus, monkeypatch):
-    monkeypatch.setattr(neighbors, "PIECE_ROWS", 16)
+    monkeypatch.setattr(neighbors, "MIN_PIECE_ROWS", 4)
     vectors = usable(read_rows(any_corpus, "embeddings", "vec_id", "embedding"))
     rows = queries.embedding_neighbors(spark, any_corpus).collect()
     assert checked_recall(rows, vectors, [i for i in vectors if i % 20 == 0], 20) >= 0.93
@@ -58,10 +59,10 @@ def test_clustered_vectors_reach_the_recall_beyond_the_trial_queries(spark):
 
 
 def test_all_candidates_are_returned_if_there_are_few(spark):
-    vectors = {i: np.array([math.cos(i), math.sin(i)]) for i in range(70)}
+    vectors = {i: np.array([math.cos(i), math.sin(i)]) for i in range(300)}
     embeddings = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], EMBEDDINGS)
-    rows = nearest_neighbors(build_index(embeddings), embeddings, k=80, recall=0.1).collect()
-    assert checked_recall(rows, vectors, vectors, 80) == 1
+    rows = nearest_neighbors(build_index(embeddings), embeddings, k=310, recall=0.1).collect()
+    assert checked_recall(rows, vectors, vectors, 310) == 1
 
 
 def test_the_first_block_drops_far_candidates_and_hardly_any_near_one():
