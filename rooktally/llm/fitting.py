@@ -20,16 +20,16 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw, key).limit(size)
 
 
-def sampled_texts(documents: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
-    """``(doc_id, text)`` for at most ``size`` documents, and the other columns of ``among``.
+def sample_among(documents: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of the ``candidates`` whose ``doc_id`` is that of a document."""
+    present = candidates.join(documents.select("doc_id"), "doc_id", "semi")
+    return hash_sample(present, "doc_id", size)
 
-    Only the chosen ids are broadcast, and only their texts shuffled. A repeated id counts once.
-    """
-    ids = documents.select("doc_id")
-    eligible = ids if among is None else among.join(ids, "doc_id", "semi")
-    chosen = hash_sample(eligible, "doc_id", size)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
+
+def with_texts(sample: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``text`` to a bounded ``sample``, which is broadcast. A repeated id counts once."""
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return texts.groupBy(*sample.columns).agg(F.max("text").alias("text"))
 
 
 def softplus(values: np.ndarray) -> np.ndarray:

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooktally.llm.fitting import minimize, sampled_texts, sigmoid, softplus
+from rooktally.llm.fitting import hash_sample, minimize, sample_among, sigmoid, softplus, with_texts
 from rooktally.llm.tasks import text_function, with_fields
 from rooktally.llm.text_profile import MEASURES, profiles
+from rooktally.operators.relational import stack
 
 # A measure counts as unusual once it is so many standard deviations from the trusted texts' mean.
 UNUSUAL_FROM = (1.5, 3.0)
@@ -92,19 +93,15 @@ def train_quality(
             Repeated and unknown ids are ignored.
         prior: the share of good documents, if it is known.
     """
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return pa.array(list(profiles(texts)), pa.list_(pa.float64()))
-
-    def sampled_profiles(among: DataFrame | None = None) -> np.ndarray:
-        sample = sampled_texts(documents, max_documents, among)
-        rows = sample.select("doc_id", profile("text").alias("profile")).toArrow().sort_by("doc_id")
-        measured = rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
-        return measured[~np.isnan(measured[:, 0])]
-
-    profile = text_function(documents.sparkSession, as_lists, pa.list_(pa.float64()))
-    positives = sampled_profiles(trusted.select("doc_id").distinct())
-    return fit_quality(positives, sampled_profiles(), prior)
+    positives = sample_among(documents, trusted.select("doc_id").distinct(), max_documents)
+    unlabelled = hash_sample(documents.select("doc_id"), "doc_id", max_documents)
+    sample = with_texts(stack({"trusted": positives, "web": unlabelled}, "kind"), documents)
+    profile = text_function(documents.sparkSession, _profile_lists, pa.list_(pa.float64()))
+    profiled = sample.select("doc_id", "kind", profile("text").alias("profile"))
+    rows = profiled.toArrow().sort_by("doc_id")
+    measured = rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
+    is_trusted, has_words = rows["kind"].to_numpy() == "trusted", ~np.isnan(measured[:, 0])
+    return fit_quality(measured[is_trusted & has_words], measured[~is_trusted & has_words], prior)
 
 
 def fit_quality(trusted: np.ndarray, web: np.ndarray, prior: float | None = None) -> QualityModel:
@@ -157,6 +154,10 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return min(float(web_above[best] / trusted_above[best]), 1.0)
 
 
+def _profile_lists(texts: pa.Array) -> pa.Array:
+    return pa.array(list(profiles(texts)), pa.list_(pa.float64()))
+
+
 def _tell_apart(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
         too_high = _mean_row(unlabelled, sigmoid(unlabelled @ weights))

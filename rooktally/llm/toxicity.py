@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.llm.arrays import run_bounds
-from rooktally.llm.fitting import minimize, sampled_texts, sigmoid, softplus
+from rooktally.llm.fitting import minimize, sample_among, sigmoid, softplus, with_texts
 from rooktally.llm.tasks import map_batches, text_function, text_slices, with_fields
 from rooktally.llm.words import ALPHANUMERIC, Words
 from rooktally.sources.scratch import materialize
@@ -146,7 +146,8 @@ def train_toxicity(
             several is toxic if any says so.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = materialize(sampled_texts(documents, max_documents, among=known.dropna()))
+    chosen = sample_among(documents, known.dropna(), max_documents)
+    sample = materialize(with_texts(chosen, documents))
     rank = F.xxhash64("doc_id").alias("rank")
     sizes = sample.select(rank, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"), "toxic")
     sizes = sizes.toArrow().to_pandas().sort_values("rank")
