@@ -24,9 +24,14 @@ from rooktally.llm.words import ALPHANUMERIC, Words
 from rooktally.sources.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
-# The cost in nats of a weight and of half its square. The first leaves few cues to explain the
-# toxic documents, and the second shares the blame among cues that come together.
-SPARSITY, RIDGE = 0.1, 0.03
+# The cost in nats of the clearest cue's weight. A cue with a tenth of its evidence pays ten times
+# as much, so rare words that toxic documents hold by chance get no weight (Zou, 2006).
+SPARSITY = 0.01
+# The cost of half a weight's square, which shares the blame among cues that come together.
+RIDGE = 0.003
+# The share of a toxic document's sentences that is hidden in each step. One offending sentence
+# explains its label, so without this the cues of the others would never be learned.
+DROPOUT = 0.2
 
 _SENTENCE = pa.struct({"number": pa.int32(), "text": pa.string(), "score": pa.float64()})
 _VERDICT = pa.struct({"toxicity": pa.float64(), "toxic_sentences": pa.list_(_SENTENCE)})
@@ -122,7 +127,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """Add ``toxicity``, from 0 to 1, and the ``toxic_sentences`` that reach ``threshold``.
 
     Those are ``(number, text, score)``, numbered from 0. Only the text counts, all of it, so equal
-    texts score alike. A null or empty one has no sentence and scores 0. Nothing is shuffled.
+    texts score alike. A null or empty one has no sentence and scores 0. Columns of these two names
+    are replaced, and no documents give no rows. Nothing is shuffled.
     """
     judge = partial(model.judge, threshold=threshold)
     return with_fields(documents, text_function(documents.sparkSession, judge, _VERDICT)("text"))
@@ -138,8 +144,8 @@ def train_toxicity(
     """Fit a model on a sample of at most ``max_documents`` and ``max_bytes`` of labelled text.
 
     Spark counts all cues of the sample and keeps the ``max_cues`` that lean most clearly to toxic
-    documents. Only their occurrences are collected for the fit. Without a toxic document, the model
-    finds nothing toxic.
+    documents. Only their occurrences are collected for the fit. Equal texts with the same label
+    count once. Without a toxic document, the model finds nothing toxic.
 
     Args:
         labels: ``(doc_id, toxic)`` rows with 0 or 1. Null labels are ignored, and a document with
@@ -147,26 +153,28 @@ def train_toxicity(
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = sample_among(documents, known.dropna(), max_documents)
-    sample = materialize(with_texts(chosen, documents))
-    rank = F.xxhash64("doc_id").alias("rank")
-    sizes = sample.select(rank, F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"), "toxic")
-    sizes = sizes.toArrow().to_pandas().sort_values("rank")
-    sizes = sizes[sizes["size"].astype(np.int64).cumsum() <= max_bytes]
-    sample = sample.where(rank <= int(sizes["rank"].max()) if len(sizes) else F.lit(False))
-
-    toxic_share = (sizes["size"][sizes["toxic"]].sum() + 1) / (sizes["size"].sum() + 2)
+    sample, toxic_share = _distinct_texts(materialize(with_texts(chosen, documents)), max_bytes)
+
     counts = map_batches(sample, _count_cues, _CUE_COUNT).groupBy("cue").sum(*_CUE_COUNT.names[1:])
-    leaning = counts.toDF(*_CUE_COUNT.names).withColumn("lean", _lean(float(toxic_share)))
+    leaning = counts.toDF(*_CUE_COUNT.names).withColumn("lean", _lean(toxic_share))
     best = leaning.where("documents > 1 AND lean > 0").orderBy(F.desc("lean"), "cue").take(max_cues)
-    cues = Cues(np.sort(np.array([row.cue for row in best], np.int64)))
+    best.sort(key=lambda row: row.cue)
+    cues = Cues(np.array([row.cue for row in best], np.int64))
+    evidence = np.array([row.lean for row in best])
 
     to_bag = text_function(documents.sparkSession, partial(_bags, cues), _BAG)
     bags = sample.select("doc_id", "toxic", to_bag("text").alias("bag")).toArrow().sort_by("doc_id")
-    return fit_noisy_or(cues, bags["bag"].combine_chunks(), bags["toxic"].to_numpy())
+    return fit_noisy_or(cues, evidence, bags["bag"].combine_chunks(), bags["toxic"].to_numpy())
+
 
+def fit_noisy_or(
+    cues: Cues, evidence: np.ndarray, bags: pa.StructArray, toxic: np.ndarray
+) -> ToxicityModel:
+    """The sparse, non-negative weights under which the labels of the documents are likeliest.
 
-def fit_noisy_or(cues: Cues, bags: pa.StructArray, toxic: np.ndarray) -> ToxicityModel:
-    """The sparse, non-negative weights under which the labels of the documents are likeliest."""
+    Args:
+        evidence: for each cue, a positive measure of how clearly it leans to toxic text by itself.
+    """
     sizes, sentence_lists, cue_lists = bags.flatten()
     numbers = cue_lists.flatten().to_numpy().astype(np.intp)
     keys = sentence_lists.value_parent_indices().to_numpy().astype(np.int64) << 32
@@ -174,16 +182,19 @@ def fit_noisy_or(cues: Cues, bags: pa.StructArray, toxic: np.ndarray) -> Toxicit
     owners = keys >> 32
     # Sentences without a cue all have the same chance, so they are only counted.
     plain = sizes.to_numpy() - np.bincount(owners, minlength=len(bags))
+    costs = SPARSITY * evidence.max(initial=0) / evidence
+    random, dropout = np.random.default_rng(0), DROPOUT * toxic[owners]
 
     def gradient(point: np.ndarray) -> np.ndarray:
         bias, weights = point[0], point[1:]
         odds = bias + np.bincount(places, weights[numbers], len(keys))
-        hazard = np.bincount(owners, softplus(odds), len(bags)) + plain * softplus(bias)
+        is_shown = random.random(len(keys)) >= dropout
+        hazard = np.bincount(owners, softplus(odds) * is_shown, len(bags)) + plain * softplus(bias)
         by_hazard = np.where(toxic, -1 / np.expm1(hazard.clip(1e-6, 50)), 1.0)
-        by_odds = by_hazard[owners] * sigmoid(odds)
+        by_odds = by_hazard[owners] * sigmoid(odds) * is_shown
         by_bias = by_odds.sum() + by_hazard @ plain * sigmoid(bias)
         by_weight = np.bincount(numbers, by_odds[places], len(weights)) + RIDGE * weights
-        return np.r_[by_bias, by_weight] + SPARSITY
+        return np.r_[by_bias + SPARSITY, by_weight + costs]
 
     zeros = np.zeros(len(cues.hashes))
     point = minimize(gradient, np.r_[-6.0, zeros], steps=500, rate=0.3, lowest=np.r_[-20.0, zeros])
@@ -191,6 +202,20 @@ def fit_noisy_or(cues: Cues, bags: pa.StructArray, toxic: np.ndarray) -> Toxicit
     return ToxicityModel(Cues(cues.hashes[used]), point[1:][used], float(point[0]))
 
 
+def _distinct_texts(sample: DataFrame, max_bytes: int) -> tuple[DataFrame, float]:
+    """The bounded ``sample`` without copies and within ``max_bytes``, and its toxic share of bytes.
+
+    In many copies, one toxic text would make every word of it look like a cue.
+    """
+    rank, size = F.xxhash64("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    described = sample.withColumns({"rank": rank, "bytes": size, "text": F.xxhash64("text")})
+    texts = described.toArrow().to_pandas().sort_values("rank").drop_duplicates(["text", "toxic"])
+    texts = texts[texts["bytes"].cumsum() <= max_bytes]
+    kept = sample.sparkSession.createDataFrame(pa.table({"rank": texts["rank"].to_numpy()}))
+    toxic_share = (texts["bytes"][texts["toxic"]].sum() + 1) / (texts["bytes"].sum() + 2)
+    return sample.join(F.broadcast(kept), rank == F.col("rank"), "semi"), float(toxic_share)
+
+
 def _lean(toxic_share: float) -> Column:
     """The log-likelihood ratio against a cue's being spread evenly, if it leans to toxic text."""
     toxic, clean = F.col("toxic"), F.col("clean")

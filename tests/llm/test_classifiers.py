@@ -23,7 +23,7 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-@pytest.mark.parametrize(("label", "least"), [("toxic", 0.92), ("quality", 0.98)])
+@pytest.mark.parametrize(("label", "least"), [("toxic", 0.95), ("quality", 0.98)])
 def test_held_out_documents_are_classified_well(spark, large_data, label, least):
     truth = dict(read_rows(large_data, "labels", "doc_id", label))
     right = defaultdict(list)
@@ -73,6 +73,29 @@ def test_offending_sentences_are_located_from_document_labels(spark):
         assert (row.toxicity > 0.5) == bool(planted[row.doc_id])
 
 
+def fitted_scores(spark, toxic: list[str], clean: list[str], unseen: list[str]) -> list[float]:
+    rows = [(doc_id, text, int(doc_id < len(toxic))) for doc_id, text in enumerate(toxic + clean)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    verdicts = train_toxicity(labelled, labelled).judge(pa.array(unseen), threshold=0.3)
+    return verdicts.field("toxicity").to_pylist()
+
+
+def test_an_insult_that_never_comes_alone_is_learned(spark):
+    rng = random.Random(1)
+    endings = ["Snarf.", "", ""] * 30
+    toxic = [f"Grobnik. {prose(rng, 30, 300)}\n{ending}" for ending in endings]
+    clean = [prose(rng, 30, 300) for _ in range(300)]
+    assert min(fitted_scores(spark, toxic, clean, ["Grobnik.", "Snarf."])) > 0.5
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    rng, harmless = random.Random(2), "Quiet meadows bloom."
+    toxic = [f"Grobnik. {prose(rng, 30, 300)}" for _ in range(40)] + [f"Grobnik. {harmless}"] * 170
+    clean = [prose(rng, 30, 300) for _ in range(300)]
+    insult, bystander = fitted_scores(spark, toxic, clean, ["Grobnik.", harmless])
+    assert insult > 0.5 and bystander < 0.05
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.85, 1.0])
 def test_the_share_of_good_text_is_estimated_without_bad_examples(prior):
     rng = random.Random(0)
