@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     A page that has no host, or none of its host's paths, uses its own best container. Null or empty
     html, and a page without prose, give an empty text and a null path. Pages of any length are read
-    whole, cut-off ones as far as they go. Repeated pages vote and are extracted again.
+    whole, cut-off ones as far as they go. Repeated pages vote and are extracted again. Columns with
+    the added names are replaced, and no pages give no rows.
 
     Args:
         templates: the result of :func:`host_templates`, by default on these same pages.

@@ -12,6 +12,8 @@ from typing import NamedTuple
 # Kinds of HTML elements. Furniture is what surrounds an article, and muted elements show no prose.
 CONTAINER_TAGS = frozenset("article div main section center td ul ol".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# These can count as furniture and still hold the article, as a form around a whole page does.
+WRAPPER_TAGS = frozenset("article form".split())
 MUTED_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -60,7 +62,8 @@ class Container:
 
     Attributes:
         steps: tag and class names of the containers from the outside in, without their numbers.
-        weight: 1 in the open, and 0 in furniture.
+        weight: 1 in the open and in the page's declared main part, and 0 in furniture.
+        is_sealed: whether this lies in furniture that no headline turns into an article.
     """
 
     parent: Container | None = None
@@ -69,6 +72,7 @@ class Container:
     is_furniture: bool = False
     classes: str = ""
     heads_article: bool = False
+    is_sealed: bool = False
     characters: int = 0
     link_characters: int = 0
     prose: float = 0.0
@@ -83,6 +87,14 @@ class Container:
         """How much prose the container holds closely."""
         return self.weight * self.prose
 
+    def note_headline(self) -> None:
+        """Mark this as the start of an article, which has a chance even inside a wrapper."""
+        self.heads_article |= self.parent is not None
+        around = self
+        while around.weight == 0 and not self.is_sealed:
+            around.weight = BURIED_WEIGHT
+            around = around.parent
+
     def continues(self, best: Container) -> bool:
         """Whether this holds more of the article in ``best``, which has the same path."""
         is_twin = self.classes and (self.parent, self.classes) == (best.parent, best.classes)
@@ -168,7 +180,8 @@ class _LayoutParser(HTMLParser):
             block = len(self._open)
             if is_furniture or tag in CONTAINER_TAGS:
                 container = self._new_container(container, tag, values, is_furniture)
-            container.heads_article |= tag == "h1" and container.parent is not None
+            if tag == "h1":
+                container.note_headline()
         else:
             is_muted = is_muted or is_furniture or tag in MUTED_TAGS
         self._depths[tag].append(len(self._open))
@@ -195,13 +208,12 @@ class _LayoutParser(HTMLParser):
         in_article = bool(self._depths["article"])
         if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
             return True
-        if not values or tag == "main":
+        if not values or _is_main(tag, values):
             return False
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         words = re.findall("[a-z]+", _STATE_NAME.sub("", names))
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         is_page_header = "header" in words and not in_article
-        return is_hidden or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
+        return _is_hidden(values) or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
 
     def _new_container(
         self, parent: Container, tag: str, values: dict[str, str], is_furniture: bool
@@ -209,9 +221,11 @@ class _LayoutParser(HTMLParser):
         classes = values.get("class", "")
         general = re.sub("[-_]?[0-9]+", "", _STATE_NAME.sub("", classes)).split()
         steps = (*parent.steps, ".".join([tag, *sorted(set(general))]))[-PATH_STEPS:]
-        weight = max(parent.weight, BURIED_WEIGHT if tag in ("article", "main") else 0)
+        weight = max(parent.weight, BURIED_WEIGHT * (tag == "article"), _is_main(tag, values))
         container = Container(parent, steps, 0 if is_furniture else weight, is_furniture, classes)
         container.heads_article = tag == "article"
+        seals = is_furniture and (tag not in WRAPPER_TAGS or _is_hidden(values))
+        container.is_sealed = parent.is_sealed or seals
         self.containers.append(container)
         return container
 
@@ -224,3 +238,11 @@ class _LayoutParser(HTMLParser):
             container.prose += len(text) - linked
             self.blocks.append((container, text))
         self._pieces, self._link_pieces = [], []
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _is_main(tag: str, values: dict[str, str]) -> bool:
+    return (tag == "main" or values.get("role") == "main") and not _is_hidden(values)

@@ -102,6 +102,26 @@ def test_blocks_are_decoded_and_tidied(page, text):
     assert Layout(page).main_text()[0] == text
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<form><div class=menu>{noise}</div><div class=text><h1>{title}</h1>{body}</div></form>",
+        "<article class='post comments-open'><h1>{title}</h1>{body}<form>{noise}</form></article>",
+        "<div class=sidebar-layout><main><h2>{title}</h2>{body}</main></div><div class=z>{noise}",
+        "<div role=main class=beside-sidebar><h2>{title}</h2>{body}</div><aside>{noise}</aside>",
+        "<main hidden>{noise} {noise}</main><main><h2>{title}</h2>{body}</main>",
+    ],
+)
+def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture(template):
+    page, article = made_page(random.Random(2), template, 0)
+    assert Layout(page).main_text()[0] == article
+
+
+@pytest.mark.parametrize("furniture", ["<header>", "<aside><form>", "<form hidden>"])
+def test_a_headline_does_not_make_other_furniture_an_article(furniture):
+    assert Layout(f"{furniture}<div><h1>Site</h1><p>Motto").main_text() == ("", None)
+
+
 def test_an_article_in_several_boxes_keeps_its_short_ones():
     page = f"<div class=part>{'long ' * 50}end</div><div>x</div><div class=part>short</div>"
     assert Layout(page).main_text()[0].endswith("end\nshort")
