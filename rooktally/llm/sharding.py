@@ -30,9 +30,12 @@ def hilbert_shards(
 
     Each dimension is quantized to ``bits`` bits by the exact ranks of its values, so any ordered
     type and any distribution will do. Nulls rank lowest. The rows are sorted by their place on the
-    curve, ties by the unique ``key``, and cut into runs whose counts differ by one at most. So rows
-    that are alike in all dimensions can span shards, and fewer rows than shards leave some empty.
-    Slots count from 0 in each shard.
+    curve, ties by ``key``, and cut into runs whose counts differ by one at most. So rows that are
+    alike in all dimensions can span shards, and fewer rows than shards leave some empty. Slots
+    count from 0 in each shard.
+
+    Every row gets a slot of its own, also a repeated one or one with a null key, whatever its size.
+    Columns with the added names are replaced, and an empty table gives no rows.
     """
     if shards < 1 or not 1 <= len(dimensions) <= MAX_DIMENSIONS or not 1 <= bits <= MAX_BITS:
         raise ValueError(f"need a shard, 1 to {MAX_DIMENSIONS} dimensions, 1 to {MAX_BITS} bits")
@@ -61,7 +64,7 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     """The place on the Hilbert curve of a point whose coordinates have ``bits`` bits each."""
     count = len(coordinates)
     mask = (1 << count) - 1
-    table = F.expr(f"array({', '.join(map(str, _curve_steps(count)))})")
+    table = _integers(_curve_steps(count))
 
     def descend(so_far: Column, level: Column) -> Column:
         point = so_far["point"]
@@ -110,7 +113,6 @@ def _quantized(rows: DataFrame, values: Sequence[Column], bits: int) -> tuple[li
     A value's cell is the quantile in which the middle one of its rows lies. One pass ranks the
     values of all dimensions, and only the least value of each cell comes to the driver.
     """
-    total = rows.count()
     names = [f"value_{number}" for number in range(len(values))]
     counts = (
         rows.select(*values)
@@ -118,7 +120,8 @@ def _quantized(rows: DataFrame, values: Sequence[Column], bits: int) -> tuple[li
         .groupingSets([[name] for name in names], *names)
         .agg(F.grouping_id().alias("axis"), F.count("*").alias("rows"))
     )
-    ranked = with_running_totals(counts, ["axis", *names], {"end": Running("sum", "rows")}).rows
+    ranked, final = with_running_totals(counts, ["axis", *names], {"end": Running("sum", "rows")})
+    total = (final["end"] or 0) // len(values)
     size = max(total, 1)
     cell = F.expr(f"int(((end - rows) % {size} + rows div 2) * {1 << bits} div {size})")
     least = ranked.groupBy(cell.alias("cell")).agg(*map(F.min, names))
@@ -129,5 +132,11 @@ def _quantized(rows: DataFrame, values: Sequence[Column], bits: int) -> tuple[li
         used = [row for row in found if row[number] is not None]
         lows = F.lit([row[number] for row in used])
         lows = lows.cast(f"array<{least.schema[number].dataType.simpleString()}>")
-        cells.append(F.lit([0, *(row.cell for row in used)])[count_up_to(lows, value, len(used))])
+        numbers = _integers([0, *(row.cell for row in used)])
+        cells.append(numbers[count_up_to(lows, value, len(used))])
     return cells, total
+
+
+def _integers(values: Sequence[int]) -> Column:
+    """An array literal, made in one call to the JVM and not in one for each value."""
+    return F.expr(f"array({', '.join(map(str, values))})")

@@ -47,6 +47,13 @@ def test_rows_that_are_all_alike_are_still_divided(spark, count):
     assert [row.shard for row in sharded.collect()] == [i * 4 // count for i in range(count)]
 
 
+def test_repeated_rows_and_null_keys_get_slots_of_their_own(spark):
+    rows = [(None, None), (None, "de"), (1, "en"), (1, "en"), (1, "en"), (2, "fr")]
+    sharded = hilbert_shards(spark.createDataFrame(rows, "doc_id long, lang string"), ["lang"], 2)
+    expected = [(*row, *divmod(place, 3)) for place, row in enumerate(rows)]
+    assert sharded.drop("curve_index").collect() == expected
+
+
 def test_a_narrow_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     rows = spark.range(20_000).selectExpr(
         "id AS doc_id",
