@@ -65,7 +65,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, from 0 to 1.
 
     Only the text counts, all of it, so equal texts score alike. A null or empty text, or one of
-    white space, scores 0. Nothing is shuffled.
+    white space, scores 0. A column of that name is replaced, and no documents give no rows. Nothing
+    is shuffled.
     """
     score = text_function(documents.sparkSession, model.scores, pa.float64())
     return with_fields(documents, F.struct(score("text").alias("quality")))
