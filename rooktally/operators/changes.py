@@ -94,16 +94,13 @@ def upsert(table: StoredTable, updates: DataFrame, key: str) -> None:
     """Overwrite the columns that ``updates`` has in the rows with the same ``key``.
 
     Both sides have one row per key. A new key gets nulls in the columns that ``updates`` lacks.
+    The updates are completed to whole rows, and then go through :func:`merge`.
     """
     rows = table.read()
-    _conformed(updates, rows.select(*updates.columns))
-    update = F.col("_update")
-    paired = rows.join(updates.select(key, F.struct("*").alias("_update")), key, "full")
-    overwritten = {
-        name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name))
-        for name in updates.columns
-    }
-    table.replace(paired.withColumns(overwritten).select(*rows.columns))
+    updates = materialize(_conformed(updates, rows.select(*updates.columns)))
+    untouched = [name for name in rows.columns if name not in updates.columns]
+    earlier = rows.select(key, *untouched).join(updates.select(key), key, "semi")
+    merge(table, materialize(updates.join(earlier, key, "left").select(*rows.columns)), key)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
