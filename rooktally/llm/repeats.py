@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from rooktally.llm.seeds import Winnowing, seed_chains
 from rooktally.llm.tasks import map_batches, text_function, unpacked
 from rooktally.llm.words import SPANS, Span, Words, merged, without_spans
-from rooktally.operators.sizing import shuffle_partitions
-from rooktally.operators.skew import look_up
+from rooktally.operators.skew import every_piece, look_up
 from rooktally.sources.scratch import materialize, releasing_shuffles
 
+# About so many requests for a source's words are answered from one copy of its text.
+REQUESTS_PER_PIECE = 256
+
 _EXCERPT = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "start": pa.int32(), "words": pa.binary()}
 )
@@ -89,21 +91,35 @@ def _source_excerpts(chains: DataFrame, texts: DataFrame, winnowing: Winnowing)
     """For each chain, the source's words as far as the windows of the chain's seeds can reach."""
     start = F.greatest(F.array_min("positions") - winnowing.reach, -F.col("shift"), F.lit(0))
     end = F.array_max("positions") + winnowing.window
-    # The requests to a much quoted source are divided among the tasks.
-    piece = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(texts.sparkSession)))
-    requests = (
-        chains.where(F.col("source_id").isNotNull())
-        .groupBy("source_id", piece)
-        .agg(F.collect_list(F.array("doc_id", "shift", start, end)).alias("requests"))
-        .select(F.col("source_id").alias("doc_id"), "requests")
-    )
+    request = F.array("doc_id", "shift", start, end).alias("request")
+    requests = chains.where(F.col("source_id").isNotNull()).select("source_id", request)
 
     def answer(source_id: int, wanted: list, text: bytes) -> Iterator[tuple]:
         words = text.split()
         for doc_id, shift, first, last in wanted:
             yield doc_id, source_id, first, b" ".join(words[first + shift : last + shift])
 
-    return map_batches(requests.join(texts, "doc_id"), partial(_row_by_row, answer), _EXCERPT)
+    return map_batches(deal_requests(requests, texts), partial(_row_by_row, answer), _EXCERPT)
+
+
+def deal_requests(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(source_id, requests, text)``: the ``(source_id, request)`` rows in lists of bounded size.
+
+    A much quoted source gets many lists. Their number is part of the join key, so they go to
+    different tasks, each with a copy of the text. Any other text is shuffled and split only once.
+    """
+    pieces = F.ceil(F.count("*") / REQUESTS_PER_PIECE).alias("pieces")
+    crowded = materialize(requests.groupBy("source_id").agg(pieces).where("pieces > 1"))
+    count = F.coalesce("pieces", F.lit(1))
+    lists = (
+        look_up(requests, "source_id", crowded, "left")
+        .withColumn("piece", F.pmod(F.xxhash64("request"), count))
+        .groupBy("source_id", "piece")
+        .agg(F.collect_list("request").alias("requests"))
+    )
+    sources = texts.withColumnRenamed("doc_id", "source_id").join(crowded, "source_id", "left")
+    copies = sources.select("source_id", "text", every_piece(count).alias("piece"))
+    return lists.join(copies, ["source_id", "piece"]).select("source_id", "requests", "text")
 
 
 def _extended(

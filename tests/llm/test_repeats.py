@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooktally.llm import queries
-from rooktally.llm.repeats import find_repeats, remove_repeats
+from rooktally.llm.repeats import REQUESTS_PER_PIECE, deal_requests, find_repeats, remove_repeats
 from rooktally.llm.seeds import Winnowing, seed_chains
 from tests.helpers import assert_matches_sql, bag, settings
 from tests.llm.awkward_corpus import prose
@@ -71,3 +72,14 @@ def test_a_passage_in_every_document_is_not_gathered_in_one_group(spark):
     )
     partners = seed_chains(copies, Winnowing(13)).groupBy("source_id").count().collect()
     assert max(row["count"] for row in partners) < 300
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_much_quoted_source_is_answered_by_many_tasks(spark):
+    requests = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS source_id", "id AS request")
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "'some words' AS text")
+    dealt = deal_requests(requests, texts)
+    lists = dealt.select("source_id", F.spark_partition_id(), "requests").collect()
+    assert sorted(request for *_, wanted in lists for request in wanted) == list(range(30_000))
+    assert max(len(wanted) for *_, wanted in lists) < 2 * REQUESTS_PER_PIECE
+    assert len({task for source_id, task, _ in lists if source_id == 0}) >= 6
