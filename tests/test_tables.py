@@ -121,6 +121,15 @@ def test_merge_replaces_all_rows_of_a_key_and_can_be_repeated(spark, table):
         assert bag(table.read()) == bag([(1, "new"), (2, "b"), (None, "c"), (9, "added")])
 
 
+def test_an_upsert_rewrites_only_files_with_an_updated_key(spark, tmp_path):
+    rows = spark.range(0, 40, numPartitions=4).selectExpr("int(id) AS k", "'old' AS v")
+    table = StoredTable.create(rows, str(tmp_path))
+    before = table.read(with_ids=True)
+    changes.upsert(table, spark.createDataFrame([(3, "new"), (99, "new")], SCHEMA), "k")
+    assert sorted(values(table.read().where("v = 'new'").select("k"))) == [3, 99]
+    assert table.read(with_ids=True).intersect(before).count() == 30
+
+
 def test_upsert_overwrites_only_the_given_columns(spark, tmp_path):
     rows = spark.createDataFrame([("x", 1, "a"), ("y", 2, "b")], "kept string, k int, v string")
     table = StoredTable.create(rows, str(tmp_path))
