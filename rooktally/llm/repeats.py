@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rooktally.llm.seeds import Winnowing, seed_chains
 from rooktally.llm.tasks import map_batches, text_function, unpacked
 from rooktally.llm.words import SPANS, Span, Words, merged, without_spans
-from rooktally.operators.skew import every_piece, look_up
+from rooktally.operators.skew import KeySample, every_piece, look_up
 from rooktally.sources.scratch import materialize, releasing_shuffles
 
 # About so many requests for a source's words are answered from one copy of its text.
@@ -106,20 +106,22 @@ def deal_requests(requests: DataFrame, texts: DataFrame) -> DataFrame:
     """``(source_id, requests, text)``: the ``(source_id, request)`` rows in lists of bounded size.
 
     A much quoted source gets many lists. Their number is part of the join key, so they go to
-    different tasks, each with a copy of the text. Any other text is shuffled and split only once.
+    different tasks, each with a copy of the text. All other sources are joined on their id alone,
+    by a shuffle of the texts that Spark then reuses for the extension.
     """
+    requests = requests.withColumnRenamed("source_id", "doc_id")
     pieces = F.ceil(F.count("*") / REQUESTS_PER_PIECE).alias("pieces")
-    crowded = materialize(requests.groupBy("source_id").agg(pieces).where("pieces > 1"))
-    count = F.coalesce("pieces", F.lit(1))
-    lists = (
-        look_up(requests, "source_id", crowded, "left")
-        .withColumn("piece", F.pmod(F.xxhash64("request"), count))
-        .groupBy("source_id", "piece")
-        .agg(F.collect_list("request").alias("requests"))
-    )
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(crowded, "source_id", "left")
-    copies = sources.select("source_id", "text", every_piece(count).alias("piece"))
-    return lists.join(copies, ["source_id", "piece"]).select("source_id", "requests", "text")
+    crowded = materialize(requests.groupBy("doc_id").agg(pieces).where("pieces > 1"))
+    sample = KeySample(requests)
+
+    def listed(asking: DataFrame, sources: DataFrame, keys: list[str]) -> DataFrame:
+        lists = asking.groupBy(keys).agg(F.collect_list("request").alias("requests"))
+        return lists.join(sources, keys).selectExpr("doc_id AS source_id", "requests", "text")
+
+    few, many = (look_up(requests, "doc_id", crowded, how, sample) for how in ("anti", "inner"))
+    many = many.withColumn("piece", F.pmod(F.xxhash64("request"), "pieces"))
+    copies = texts.join(crowded, "doc_id").withColumn("piece", every_piece(F.col("pieces")))
+    return listed(few, texts, ["doc_id"]).union(listed(many, copies, ["doc_id", "piece"]))
 
 
 def _extended(

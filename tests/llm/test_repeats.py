@@ -74,6 +74,15 @@ def test_a_passage_in_every_document_is_not_gathered_in_one_group(spark):
     assert max(row["count"] for row in partners) < 300
 
 
+def test_a_passage_is_cut_from_all_of_the_many_documents_that_quote_it(spark):
+    rng = random.Random(3)
+    texts = {0: prose(rng, 60), 1: prose(rng, 60)}
+    for doc_id in range(2, 3 * REQUESTS_PER_PIECE):
+        texts[doc_id] = f"{prose(rng, 5)} {texts[int(doc_id < 10)]} {prose(rng, 5)}"
+    cut = remove_repeats(spark.createDataFrame(texts.items(), DOCUMENTS).coalesce(1)).collect()
+    assert {row.doc_id: row.text.encode().split() for row in cut} == plain_kept_words(texts, 13)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_much_quoted_source_is_answered_by_many_tasks(spark):
     requests = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS source_id", "id AS request")
