@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rooktally.chess.sides import by_side, contested, finished, own, played_month, points
 from rooktally.functions.results import BLACK, WHITE
 from rooktally.graphs.links import Links
+from rooktally.operators.sizing import loop_hint
 from rooktally.operators.skew import KeySample, look_up
 from rooktally.sources.scratch import Steps, materialize, measuring
 
@@ -72,7 +73,7 @@ def _rate_period(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
     rated = pairings
     for side in ("white", "black"):
         values = ratings.select("player", F.col("rating").alias(f"{side}_value"))
-        rated = look_up(rated, side, values, "left", sample_from=pairings)
+        rated = look_up(rated, side, values, "left", sample_from=pairings, hint=loop_hint(values))
     sides = _sides(rated.fillna(START_RATING, ["white_value", "black_value"]))
     expected = F.col("games") / (1 + F.pow(10.0, (F.col("other") - F.col("own")) / RATING_SCALE))
     # All of a player's rows carry the rating from before the period. The idle have only one row.
@@ -119,5 +120,6 @@ def strengths(games: DataFrame, tolerance: float = 0.019, max_steps: int = 500)
                 return fit.select("player", "games", "points", "strength")
             guesses = fit.select("player", "next_strength")
             rated = pairings.leaving(guesses.toDF("vertex", "white_value"))
-            rated = look_up(rated, "black", guesses.toDF("player", "black_value"), "left", sample)
+            values = guesses.toDF("player", "black_value")
+            rated = look_up(rated, "black", values, "left", sample, loop_hint(values))
     raise RuntimeError(f"the strengths did not settle within {max_steps} steps")

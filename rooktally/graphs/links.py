@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooktally.operators.sizing import shuffle_partitions, under_broadcast_threshold
+from rooktally.operators.sizing import loop_hint, shuffle_partitions
 from rooktally.operators.skew import HotKeys, every_piece, find_hot_keys, look_up, salt
 from rooktally.sources.scratch import checkpoint, measuring
 
@@ -47,7 +47,7 @@ class Links:
         sources = vertices.withColumnRenamed("vertex", "source")
         copies = sources.withColumn("_piece", every_piece(self._pieces))
         # Left to itself, the planner might broadcast the links anew in every step.
-        strategy = "broadcast" if under_broadcast_threshold(vertices) else "merge"
+        strategy = loop_hint(vertices) or "broadcast"
         return self._cached.join(copies.hint(strategy), ["source", "_piece"]).drop("_piece")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rooktally.graphs.links import Links, link_ends, with_end_values
 from rooktally.operators.aggregates import count_by
+from rooktally.operators.sizing import loop_hint
 from rooktally.sources.scratch import checkpoint, materialize, measuring
 
 
@@ -24,7 +25,7 @@ def distances(links: DataFrame, starts: DataFrame) -> DataFrame:
         for distance in itertools.count(1):
             offers = graph.leaving(frontier.select("vertex")).groupBy("target")
             nearest = offers.agg(F.lit(distance), F.min("source")).toDF(*reached.columns)
-            unseen = nearest.join(reached, "vertex", "anti")
+            unseen = nearest.join(reached.hint(loop_hint(reached) or "broadcast"), "vertex", "anti")
             frontier, measured = measuring(materialize, unseen, vertices=F.count("*"))
             if not measured["vertices"]:
                 return reached

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_LOOP_BROADCAST_BYTES = 128 << 10
 
 # A Parquet row group is read by one task. These bound the input that is worth a task of its own
 # and the input at which a task is sure to get a row group.
@@ -29,6 +30,16 @@ def under_broadcast_threshold(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def loop_hint(values: DataFrame) -> str | None:
+    """The shuffle strategy for ``values`` that a loop joins anew in each step; none if tiny.
+
+    Every broadcast passes through the driver. Spark's threshold is meant for a single one, and
+    would let a loop send its whole state that way again and again.
+    """
+    is_tiny = estimated_bytes(values) <= MAX_LOOP_BROADCAST_BYTES
+    return None if is_tiny and under_broadcast_threshold(values) else "merge"
+
+
 def is_small(rows: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether ``rows`` is proven small enough to be copied to every executor.
 

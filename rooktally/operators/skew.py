@@ -164,13 +164,12 @@ def look_up(
     values: DataFrame,
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     sample_from: DataFrame | KeySample | None = None,
+    hint: str | None = None,
 ) -> DataFrame:
     """A :func:`skew_join` of ``key`` with the first column of ``values``, which has no repeats.
 
     The other columns of ``values`` are added to the rows.
     """
     keyed = values.toDF("_lookup_key", *values.columns[1:])
-    joined = skew_join(
-        rows, keyed, key, "_lookup_key", how, sample_from=sample_from, right_is_unique=True
-    )
+    joined = skew_join(rows, keyed, key, "_lookup_key", how, hint, sample_from, right_is_unique=True)
     return joined.drop("_lookup_key")
