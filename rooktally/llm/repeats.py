@@ -28,9 +28,13 @@ from rooktally.sources.scratch import materialize, releasing_shuffles
 
 # About so many requests for a source's words are answered from one copy of its text.
 REQUESTS_PER_PIECE = 256
+# A document that needs more excerpts than this from one source makes several requests.
+EXCERPTS_PER_REQUEST = 64
 
-_EXCERPT = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "start": pa.int32(), "words": pa.binary()}
+# The answer to a request has a start and a line of words for each excerpt.
+_EXCERPTS = pa.schema(
+    {"doc_id": pa.int64(), "source_id": pa.int64()}
+    | {"starts": pa.list_(pa.int32()), "lines": pa.binary()}
 )
 # A repeat has a source, and an unexplained window has a digest.
 _FINDING = pa.schema(
@@ -75,8 +79,8 @@ def find_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with releasing_shuffles(documents.sparkSession):
-        chains = materialize(seed_chains(texts, winnowing))
-        excerpts = _source_excerpts(chains, texts, winnowing)
+        chains = materialize(_by_source(seed_chains(texts, winnowing), winnowing))
+        excerpts = _source_excerpts(chains, texts)
         findings = materialize(_extended(chains, excerpts, texts, winnowing))
 
     windows = findings.where(F.col("digest").isNotNull()).drop("source_id")
@@ -87,19 +91,39 @@ def find_repeats(documents: DataFrame, min_words: int = 13) -> DataFrame:
     return repeats.union(missed.select(*repeats.columns))
 
 
-def _source_excerpts(chains: DataFrame, texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """For each chain, the source's words as far as the windows of the chain's seeds can reach."""
+def _by_source(chains: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """``(doc_id, source_id, positions, extents)``: all chains between two documents in one row.
+
+    A chain's extent ``(shift, start, end)`` goes as far as the windows of its seeds can reach.
+    """
     start = F.greatest(F.array_min("positions") - winnowing.reach, -F.col("shift"), F.lit(0))
     end = F.array_max("positions") + winnowing.window
-    request = F.array("doc_id", "shift", start, end).alias("request")
-    requests = chains.where(F.col("source_id").isNotNull()).select("source_id", request)
+    return chains.groupBy("doc_id", "source_id").agg(
+        F.flatten(F.collect_list("positions")).alias("positions"),
+        F.collect_list(F.array("shift", start, end)).alias("extents"),
+    )
+
+
+def _source_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """The source's words in the extent of each chain.
+
+    A phrase that recurs within a document makes a chain each time. These share a request and its
+    answer, so the rows follow the pairs of documents and not the occurrences of the phrase.
+    """
+    firsts = F.sequence(F.lit(1), F.size("extents"), F.lit(EXCERPTS_PER_REQUEST))
+    bundles = F.transform(firsts, lambda first: F.slice("extents", first, EXCERPTS_PER_REQUEST))
+    asking = chains.where(F.col("source_id").isNotNull()).withColumn("extents", F.explode(bundles))
+    requests = asking.select("source_id", F.struct("doc_id", "extents").alias("request"))
 
-    def answer(source_id: int, wanted: list, text: bytes) -> Iterator[tuple]:
+    def answer(source_id: int, wanted: list[dict], text: bytes) -> Iterator[tuple]:
         words = text.split()
-        for doc_id, shift, first, last in wanted:
-            yield doc_id, source_id, first, b" ".join(words[first + shift : last + shift])
+        for request in wanted:
+            extents = request["extents"]
+            lines = (b" ".join(words[start + shift : end + shift]) for shift, start, end in extents)
+            starts = [start for _, start, _ in extents]
+            yield request["doc_id"], source_id, starts, b"\n".join(lines)
 
-    return map_batches(deal_requests(requests, texts), partial(_row_by_row, answer), _EXCERPT)
+    return map_batches(deal_requests(requests, texts), partial(_row_by_row, answer), _EXCERPTS)
 
 
 def deal_requests(requests: DataFrame, texts: DataFrame) -> DataFrame:
@@ -128,7 +152,7 @@ def _extended(
     chains: DataFrame, excerpts: DataFrame, texts: DataFrame, winnowing: Winnowing
 ) -> DataFrame:
     """The ``_FINDING`` rows of all documents that have a shared seed."""
-    packed = excerpts.select("doc_id", F.struct("source_id", "start", "words").alias("excerpt"))
+    packed = excerpts.select("doc_id", F.struct("source_id", "starts", "lines").alias("excerpt"))
     evidence = (
         chains.select("doc_id", "positions")
         .unionByName(packed, allowMissingColumns=True)
@@ -148,10 +172,11 @@ def _findings(
     for start, end in around_seeds:
         unexplained[start:end] = True
     for excerpt in excerpts:
-        for start, end in extend_seeds(words, excerpt["words"].split(), excerpt["start"], seeds):
-            if end - start >= window:
-                unexplained[start : end - window + 1] = False
-                yield doc_id, start, end, excerpt["source_id"], None
+        for offset, line in zip(excerpt["starts"], excerpt["lines"].split(b"\n"), strict=True):
+            for start, end in extend_seeds(words, line.split(), offset, seeds):
+                if end - start >= window:
+                    unexplained[start : end - window + 1] = False
+                    yield doc_id, start, end, excerpt["source_id"], None
     for start in np.flatnonzero(unexplained).tolist():
         digest = xxhash.xxh3_128_digest(b" ".join(words[start : start + window]))
         yield doc_id, start, start + window, None, digest

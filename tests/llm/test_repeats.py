@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rooktally.llm import queries
+from rooktally.llm import queries, repeats
 from rooktally.llm.repeats import REQUESTS_PER_PIECE, deal_requests, find_repeats, remove_repeats
 from rooktally.llm.seeds import Winnowing, seed_chains
 from tests.helpers import assert_matches_sql, bag, settings
@@ -83,6 +83,24 @@ def test_a_passage_is_cut_from_all_of_the_many_documents_that_quote_it(spark):
     assert {row.doc_id: row.text.encode().split() for row in cut} == plain_kept_words(texts, 13)
 
 
+@pytest.mark.parametrize(("times", "requests_each"), [(20, 1), (100, 2)])
+def test_a_recurring_phrase_is_not_requested_once_per_occurrence(
+    spark, monkeypatch, times, requests_each
+):
+    counts = []
+
+    def counted(requests, texts):
+        counts.append(requests.count())
+        return deal_requests(requests, texts)
+
+    monkeypatch.setattr(repeats, "deal_requests", counted)
+    refrain = " ".join(f"word{i}" for i in range(15))
+    texts = {n: " ".join(f"{refrain} {n}-{i}" for i in range(times)) for n in range(30)}
+    cut = remove_repeats(spark.createDataFrame(texts.items(), DOCUMENTS).coalesce(1)).collect()
+    assert {row.doc_id: row.text.encode().split() for row in cut} == plain_kept_words(texts, 13)
+    assert counts == [29 * requests_each]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_much_quoted_source_is_answered_by_many_tasks(spark):
     requests = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS source_id", "id AS request")
