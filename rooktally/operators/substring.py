@@ -6,11 +6,14 @@ The two sides must not share a column name.
 
 from __future__ import annotations
 
+from functools import partial
+
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooktally.operators.bloom import possibly_among
 from rooktally.operators.sizing import is_small
 from rooktally.operators.skew import look_up, skew_join
 from rooktally.sources.scratch import materialize, measuring
@@ -20,6 +23,10 @@ MAX_AUTOMATON_TERMS = 200_000
 MAX_AUTOMATON_BYTES = 8 << 20
 
 PIECE_BYTES = (0, 1, 2, 4, 8, 16)
+# One text in so many is enough to tell which pieces are common.
+TEXTS_PER_SAMPLED = 20
+# Pieces that nearly coincide are about equally rare, so a term chooses among some this far apart.
+TERM_PIECE_STEP = 4
 
 
 def substring_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
@@ -56,42 +63,59 @@ def _term_finder(texts: DataFrame, terms: set[str]):
 
 
 def piecewise_join(texts: DataFrame, terms: DataFrame, text: str, term: str) -> DataFrame:
-    """:func:`substring_join` for any number of terms, as equality joins.
+    """:func:`substring_join` for any number of terms, as equality joins that broadcast no term.
 
     Texts are cut into all their pieces of a few fixed lengths, and each term into the longest such
-    pieces that it has. A term is looked for only in the texts that have its rarest piece. So the
-    work grows neither with the number of term lengths nor with what many terms have in common.
+    pieces that it has. A term is looked for only in the texts that have its *anchor*, a rare one of
+    its pieces. So the work grows neither with the number of term lengths nor with what many terms
+    have in common. Rarity is judged by a sample, but any anchor gives the same, exact result.
+
+    The pieces of a text are many times its size, and hardly any is an anchor. A Bloom filter drops
+    the others in the task that cuts them, so they are neither stored nor shuffled.
     """
     present = texts.where(F.col(text).isNotNull()).withColumn("_text_hash", F.xxhash64(text))
     size = F.octet_length("_term")
     longest = F.array_max(F.filter(F.lit(list(PIECE_BYTES)), lambda length: length <= size))
     distinct = terms.select(F.col(term).alias("_term")).dropna().distinct()
-    wanted, measured = measuring(
-        materialize, distinct.withColumn("_length", longest), lengths=F.collect_set("_length")
-    )
+    metrics = {"lengths": F.collect_set("_length"), "terms": F.count("*")}
+    wanted, measured = measuring(materialize, distinct.withColumn("_length", longest), **metrics)
 
     lengths = F.explode(F.lit(list(measured["lengths"])).cast("array<int>"))
     sources = present.select("_text_hash", text).toDF("_source", "_text").distinct()
-    pieces = materialize(_pieces(sources.withColumn("_length", lengths), "_source", "_text"))
-    counted = pieces.groupBy("_piece").count()
-    choices = look_up(_pieces(wanted, "_term", "_term"), "_piece", counted, "left")
-    # A piece that no text has counts as null and sorts first, so its term is looked for nowhere.
+    sources = sources.withColumn("_length", lengths)
+    sample = sources.where(F.col("_source") % TEXTS_PER_SAMPLED == 0)
+    anchors = materialize(_anchors(wanted, sample))
+    pieces = _pieces(sources, "_source", "_text")
+    pieces = possibly_among(pieces, "_piece", anchors.select("_anchor"), measured["terms"])
+    pieces = materialize(pieces.distinct())
+
+    shuffled_join = partial(skew_join, hint="merge")
+    found = shuffled_join(pieces, anchors, "_piece", "_anchor")
+    candidates = materialize(found.select("_source", "_term"))
+    # The texts are joined last, so that none is stored or shuffled once for each of its terms.
+    with_terms = shuffled_join(candidates, terms, "_term", term).drop("_term")
+    pairs = shuffled_join(with_terms, present, "_source", "_text_hash", sample_from=candidates)
+    return pairs.where(F.col(text).contains(F.col(term))).select(*texts.columns, *terms.columns)
+
+
+def _anchors(wanted: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each ``_term`` with the piece ``_anchor`` that occurs least in the ``sample`` of texts."""
+    counted = _pieces(sample, "_source", "_text").groupBy("_piece").count()
+    offered = _pieces(wanted, "_term", "_term", TERM_PIECE_STEP)
+    # The planner does not see that cutting multiplies the sample, and might broadcast the counts.
+    choices = look_up(offered, "_piece", counted, "left", hint="merge")
+    # A piece that the sample lacks counts as null and sorts first.
     rarest = F.min(F.struct("count", "_piece"))["_piece"].alias("_anchor")
-    anchors = materialize(choices.groupBy("_term").agg(rarest))
-
-    found = skew_join(pieces, anchors, "_piece", "_anchor")
-    candidates = materialize(found.select("_source", "_term").distinct())
-    hits = skew_join(present, candidates, "_text_hash", "_source")
-    hits = materialize(hits.where(F.col(text).contains(F.col("_term"))))
-    return skew_join(hits, terms, "_term", term).select(*texts.columns, *terms.columns)
+    return choices.groupBy("_term").agg(rarest)
 
 
-def _pieces(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """``key`` and the hash ``_piece`` of each distinct run of ``_length`` bytes in ``text``."""
+def _pieces(rows: DataFrame, key: str, text: str, step: int = 1) -> DataFrame:
+    """``key`` and the hash ``_piece`` of each ``step``-th and the last run of ``_length`` bytes."""
     # Bytes can be cut out in constant time, and UTF-8 matches only at character boundaries.
     content, length = F.col("_bytes"), F.col("_length")
-    starts = F.sequence(F.lit(1), F.length(content) - length + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(content, start, length)))
+    last = F.when(length == 0, 1).otherwise(F.length(content) - length + 1)
+    starts = F.sequence(F.lit(1), last + (step - 1), F.lit(step))
+    piece = F.xxhash64(F.substring(content, F.least("_start", last), length)).alias("_piece")
     encoded = rows.withColumn("_bytes", F.col(text).cast("binary"))
     long_enough = encoded.where(length <= F.length(content))
-    return long_enough.select(key, F.explode(F.array_distinct(hashes)).alias("_piece"))
+    return long_enough.withColumn("_start", F.explode(starts)).select(key, piece)
