@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooktally.graphs.links import Links, undirected, with_end_values
+from rooktally.operators.sizing import loop_hint
 from rooktally.operators.skew import look_up
 from rooktally.sources.scratch import Steps, materialize, measuring
 
@@ -78,8 +79,13 @@ def communities(links: DataFrame, tolerance: float = 0.003) -> DataFrame:
     return _named(state).drop("group_size")
 
 
+def _look_up_in_loop(rows: DataFrame, key: str, values: DataFrame, how: str = "inner") -> DataFrame:
+    """A :func:`look_up` that keeps values for each vertex or group away from the driver."""
+    return look_up(rows, key, values, how, rows, loop_hint(values))
+
+
 def _with_target_degrees(links: DataFrame, degrees: DataFrame) -> Links:
-    return Links(look_up(links, "target", degrees.toDF("vertex", "target_degree")))
+    return Links(_look_up_in_loop(links, "target", degrees.toDF("vertex", "target_degree")))
 
 
 class _Climber:
@@ -108,7 +114,7 @@ class _Climber:
     def _sweep(self, graph: Links, state: DataFrame, number: int) -> DataFrame:
         """Each vertex's next ``group``, and its ``share`` of the modularity before it moves."""
         volumes = state.groupBy("group").agg(F.sum("degree").alias("volume"))
-        state = look_up(state, "group", volumes)
+        state = _look_up_in_loop(state, "group", volumes)
         staying = state.selectExpr("vertex", "degree", "group", "volume - degree", "0", "true")
         # Neighbors that move at once would keep swapping groups. So none joins a group that is
         # smaller than itself, and after the first sweep a tenth sit out.
@@ -139,14 +145,15 @@ class _Climber:
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between different groups, with each end replaced by its group."""
     source, target = F.col("of_source"), F.col("of_target")
-    crossing = with_end_values(links, groups, "group", "group").where(source != target)
+    grouped = with_end_values(links, groups, "group", "group", loop_hint(groups))
+    crossing = grouped.where(source != target)
     return crossing.withColumns({"source": source, "target": target}).select(*links.columns)
 
 
 def _merged_into(members: DataFrame, merges: DataFrame) -> DataFrame:
     """Move ``members`` on to the group that their group, as a vertex of ``merges``, has joined."""
     onward = merges.select("vertex", F.col("group").alias("into"))
-    joined = look_up(members, "group", onward, "left")
+    joined = _look_up_in_loop(members, "group", onward, "left")
     return joined.withColumn("group", F.coalesce("into", "group")).drop("into")
 
 

@@ -66,11 +66,15 @@ def link_ends(links: DataFrame) -> DataFrame:
 
 
 def with_end_values(
-    links: DataFrame, vertices: DataFrame, source_column: str, target_column: str
+    links: DataFrame,
+    vertices: DataFrame,
+    source_column: str,
+    target_column: str,
+    hint: str | None = None,
 ) -> DataFrame:
     """Add a column of ``vertices`` for each end of a link, as ``of_source`` and ``of_target``."""
     joined = links
     for end, column in (("source", source_column), ("target", target_column)):
         values = vertices.select("vertex", F.col(column).alias(f"of_{end}"))
-        joined = look_up(joined, end, values, sample_from=links)
+        joined = look_up(joined, end, values, sample_from=links, hint=hint)
     return joined

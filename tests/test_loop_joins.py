@@ -47,3 +47,9 @@ def test_the_players_reached_so_far_are_not_broadcast(games, plans):
     both_ways = star.union(star.select("black", "white", "result"))
     assert networks.win_distances(both_ways).count() == PLAYERS // 2 + 1
     assert "Broadcast" not in plans[-1]
+
+
+@pytest.mark.parametrize("split", [networks.player_communities, networks.opponent_components])
+def test_groups_are_not_broadcast(games, plans, split):
+    assert split(games).count() == PLAYERS
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans)
