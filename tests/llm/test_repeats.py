@@ -95,7 +95,7 @@ def test_a_recurring_phrase_is_not_requested_once_per_occurrence(
 
     monkeypatch.setattr(repeats, "deal_requests", counted)
     refrain = " ".join(f"word{i}" for i in range(15))
-    texts = {n: " ".join(f"{refrain} {n}-{i}" for i in range(times)) for n in range(30)}
+    texts = dict.fromkeys(range(30), " ".join(f"{refrain} {i}" for i in range(times)))
     cut = remove_repeats(spark.createDataFrame(texts.items(), DOCUMENTS).coalesce(1)).collect()
     assert {row.doc_id: row.text.encode().split() for row in cut} == plain_kept_words(texts, 13)
     assert counts == [29 * requests_each]
