simhash_near_dedup: let near fingerprints meet at their midpoint's anchor

Symptom: Finding near copies shuffled 49 MB for 0.10 GB of documents and 348 MB for 0.51 GB, a growth power of 1.22.
Evidence: 328 MB were 22.7 million copies, 96 per fingerprint, sent to every home that a neighbor could have; they compress worse as partitions multiply.
Fix: Copy a fingerprint only half as far, to the homes of the midpoints it can share with a neighbor, and compare only those with a midpoint in common. The covering code and the groups stay the same, and crowded anchors are still divided.
Effect: at 0.6 GB of input CPU 292 -> 245 s, shuffle 1.30 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 1519 -> 1089 s, shuffle 6.33 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 0.6 GB of input CPU 226 -> 200 s, shuffle 0.69 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 73 MB.

@@ -1,8 +1,9 @@
 """Linking 64-bit fingerprints that differ in few bits, by anchor points (Afrati et al., 2012).
 
-The *anchors* are the words of a covering code, so every fingerprint has a *home* anchor within the
-covering radius. It is copied to every anchor within that radius plus the threshold, and so it meets
-each near fingerprint at that one's home.
+The *anchors* are the words of a covering code, so every word has a *home* anchor within the
+covering radius. Two near fingerprints have a *midpoint* within half the threshold of both. So each
+is copied to the anchors within the radius plus half the threshold, and they meet at the midpoint's
+home.
 
 A code on all 64 bits needs thousands of copies, or has too few anchors to tell fingerprints apart.
 So each half is covered by itself, with a share of the threshold: if two fingerprints differ in four
@@ -29,10 +30,13 @@ from rooktally.operators.sizing import shuffle_partitions
 from rooktally.sources.scratch import materialize
 
 COVERING_RADIUS = 1
-# At this threshold there are 83,000 ways to an anchor, and 1,300 copies of each fingerprint.
+# At this threshold there are 11,000 ways to an anchor, and 340 copies of each fingerprint.
 MAX_DISTANCE = 7
 
 _HALF_BITS = 32
+_HALF_MASK = (1 << _HALF_BITS) - 1
+# The flips that lead from an anchor to each of the words whose home it is.
+_TO_RESIDENTS = np.uint32([1 << syndrome & -2 for syndrome in range(_HALF_BITS)])
 _SAMPLED_PER_CELL = 32
 _PAIRS_AT_ONCE = 1 << 19
 
@@ -44,7 +48,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2048
 
     Args:
         fingerprints: distinct values in the column ``fingerprint``. They are read twice.
-        cell_size: an anchor with more fingerprints than this is divided into a grid of cells.
+        cell_size: a crowded anchor's fingerprints are dealt into groups of about this size, and
+            meet in a grid with a cell for each two groups.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
@@ -53,10 +58,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2048
     tasks = shuffle_partitions(fingerprints.sparkSession)
     copies = anchor_copies(fingerprints.repartition(tasks, "fingerprint"), max_distance)
     placed = copies.join(_grids(fingerprints, max_distance, cell_size), "anchor", "left")
-    cell = F.col("anchor") + F.shiftleft("grid_cell", _HALF_BITS + 1)
     return (
-        placed.withColumn("grid_cell", F.explode(_grid_cells()))
-        .select(cell.alias("cell"), "fingerprint", "at_home")
+        _in_cells(placed.fillna(1, ["groups", "crowd_groups"]))
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(partial(_link_partition, max_distance), "source long, target long")
@@ -66,17 +69,18 @@ def near_links(fingerprints: DataFrame, max_distance: int, cell_size: int = 2048
 def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """``(anchor, fingerprint, at_home)``. Anchors of the high half have bit 32 set.
 
-    Two fingerprints need to meet only once, so none is copied to an anchor below its home.
+    Halves that may differ in one bit only are their own midpoints, and need to meet at just one of
+    the two homes. So they are not copied to an anchor below their home.
     """
-    mask = (1 << _HALF_BITS) - 1
-    low = F.col("fingerprint").bitwiseAND(mask)
+    low = F.col("fingerprint").bitwiseAND(_HALF_MASK)
     high = F.shiftrightunsigned("fingerprint", _HALF_BITS) + (1 << _HALF_BITS)
     halves = fingerprints.select("fingerprint", F.posexplode(F.array(low, high)))
     halves = halves.toDF("fingerprint", "half", "word").withColumn("syndrome", _syndrome("word"))
 
     ways = fingerprints.sparkSession.createDataFrame(_ways_to_anchors(max_distance))
     anchor, home = F.expr("word ^ flips"), F.expr("word ^ (shiftleft(1L, syndrome) & -2)")
-    reached = halves.join(F.broadcast(ways), ["half", "syndrome"]).where(anchor >= home)
+    is_needed = (F.col("threshold") > 1) | (anchor >= home)
+    reached = halves.join(F.broadcast(ways), ["half", "syndrome"]).where(is_needed)
     return reached.select(anchor.alias("anchor"), "fingerprint", (anchor == home).alias("at_home"))
 
 
@@ -88,38 +92,64 @@ def _syndrome(word: str) -> Column:
     return sum(parity(bit) * (1 << bit) for bit in range((_HALF_BITS - 1).bit_length()))
 
 
+def _thresholds(max_distance: int) -> list[int]:
+    """Near fingerprints differ in so many bits at most, in their low or else their high halves."""
+    return [max_distance // 2, (max_distance - 1) // 2]
+
+
 def _ways_to_anchors(max_distance: int) -> pa.Table:
     """The bit flips that lead from a half with a given syndrome to an anchor within its reach."""
-    thresholds = [max_distance // 2, (max_distance - 1) // 2]
     ways = [
-        (half, reduce(xor, positions, 0), sum(1 << position for position in positions))
-        for half, threshold in enumerate(thresholds)
+        (half, threshold, reduce(xor, positions, 0), sum(1 << position for position in positions))
+        for half, threshold in enumerate(_thresholds(max_distance))
         if threshold >= 0
-        for count in range(COVERING_RADIUS + threshold + 1)
+        for count in range(COVERING_RADIUS + (threshold + 1) // 2 + 1)
         for positions in combinations(range(_HALF_BITS), count)
     ]
-    schema = pa.schema({"half": pa.int32(), "syndrome": pa.int32(), "flips": pa.int64()})
-    return pa.table(list(map(list, zip(*ways))), schema=schema)
+    schema = dict.fromkeys(["half", "threshold", "syndrome"], pa.int32()) | {"flips": pa.int64()}
+    return pa.table(list(map(list, zip(*ways))), schema=pa.schema(schema))
+
+
+def _visiting_half() -> Column:
+    """The half of its fingerprint that brought a copy to its anchor, or null if it is at home."""
+    high = F.shiftright("fingerprint", _HALF_BITS)
+    half = F.when(F.col("anchor") > _HALF_MASK, high).otherwise(F.col("fingerprint"))
+    return F.when(~F.col("at_home"), half.bitwiseAND(_HALF_MASK))
 
 
 def _grids(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """``(anchor, rows, columns)`` for crowded anchors. The sample only shapes the work."""
+    """``(anchor, crowd, groups, crowd_groups)`` for crowded anchors.
+
+    The ``crowd`` is the half that most visitors have. Those are compared with each other at their
+    home and not here, so they get groups of their own. The sample only shapes the work.
+    """
     step = max(cell_size // _SAMPLED_PER_CELL, 1)
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(step)) == 0)
-    counts = F.count_if("at_home"), F.count("*")
-    rows, columns = (F.floor(count * step / cell_size) + 1 for count in counts)
-    loads = anchor_copies(sample, max_distance).groupBy("anchor")
-    return materialize(loads.agg(rows.alias("rows"), columns.alias("columns")).where("columns > 1"))
-
-
-def _grid_cells() -> Column:
-    """A copy goes to all cells of one column. At home, it also goes to all cells of one row."""
-    rows, columns, spread = F.col("rows"), F.col("columns"), F.hash("fingerprint")
-    column = F.sequence(F.pmod(spread, columns), rows * columns - 1, columns)
-    first = F.pmod(spread, rows) * columns
-    cross = F.array_union(column, F.sequence(first, first + columns - 1))
-    undivided = F.array(F.lit(0).cast("long"))
-    return F.when(rows.isNull(), undivided).when(F.col("at_home"), cross).otherwise(column)
+    copies = anchor_copies(sample, max_distance)
+    loads = copies.groupBy("anchor", _visiting_half().alias("half")).count()
+    visitors = F.when(F.col("half").isNotNull(), F.col("count")).otherwise(0)
+    counts = {"groups": F.sum("count") - F.max(visitors), "crowd_groups": F.max(visitors)}
+    grids = loads.groupBy("anchor").agg(
+        F.max_by("half", visitors).alias("crowd"),
+        *[(F.floor(count * step / cell_size) + 1).alias(name) for name, count in counts.items()],
+    )
+    return materialize(grids.where("groups > 1 OR crowd_groups > 1"))
+
+
+def _in_cells(copies: DataFrame) -> DataFrame:
+    """``(cell, fingerprint)``. Two groups of an anchor share a cell, unless both are its crowd."""
+    groups, spread = F.col("groups"), F.hash("fingerprint")
+    total, in_crowd = groups + F.col("crowd_groups"), _visiting_half() == F.col("crowd")
+    group = F.when(in_crowd, groups + F.pmod(spread, F.col("crowd_groups")))
+    partners = F.sequence(F.lit(0), F.when(in_crowd, groups).otherwise(total) - 1)
+    paired = copies.select(
+        *("anchor", "fingerprint", total.alias("total")),
+        group.otherwise(F.pmod(spread, groups)).alias("own"),
+        F.explode(partners).alias("other"),
+    )
+    in_grid = F.least("own", "other") * F.col("total") + F.greatest("own", "other")
+    cell = F.col("anchor") + F.shiftleft(in_grid, _HALF_BITS + 1)
+    return paired.where("own != other").select(cell.alias("cell"), "fingerprint")
 
 
 def _link_partition(
@@ -155,19 +185,48 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
 
 
 def _near_pairs(
-    cells: np.ndarray, fingerprints: np.ndarray, at_home: np.ndarray, max_distance: int
+    cells: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> Iterator[np.ndarray]:
-    """Compare each fingerprint that is at home with all of its cell, and give two rows of pairs."""
-    bounds = run_bounds(cells)
-    homes, residents = owners(bounds)[at_home], fingerprints[at_home]
-    starts, sizes = bounds[homes], np.diff(bounds)[homes]
+    """Compare the fingerprints of a cell that share a midpoint, and give two rows of pairs."""
+    counts = np.diff(run_bounds(cells))
+    not_alone = np.repeat(counts > 1, counts)
+    met, starts, sizes = _at_midpoints(cells[not_alone], fingerprints[not_alone], max_distance)
     for part in bounded_slices(sizes, _PAIRS_AT_ONCE):
-        own = np.repeat(residents[part], sizes[part])
-        others = fingerprints[ranges(starts[part], sizes[part])]
+        own = np.repeat(met[part], sizes[part])
+        others = met[ranges(starts[part], sizes[part])]
         near = (np.bitwise_count((own ^ others).view(np.uint64)) <= max_distance) & (own != others)
         yield np.stack([own[near], others[near]])
 
 
+def _at_midpoints(
+    cells: np.ndarray, fingerprints: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fingerprints at each midpoint in turn, with the start and size of a range to compare.
+
+    They are in the order of the flips that take their halves to the midpoint. Of two near halves,
+    the one that has the lowest differing bit set can clear it, and leave the higher bits to the
+    other. So only such a half, or one that is the midpoint itself, needs to lead a comparison.
+    """
+    halves = cells >> _HALF_BITS & 1
+    thresholds = np.take(_thresholds(max_distance), halves)
+    words = (fingerprints >> halves * _HALF_BITS).astype(np.uint32)
+    flips = (words ^ cells.astype(np.uint32))[:, None] ^ _TO_RESIDENTS
+    copies, midpoints = np.nonzero(np.bitwise_count(flips) <= (thresholds[:, None] + 1) // 2)
+    order = np.lexsort((flips[copies, midpoints], midpoints, cells[copies]))
+    copies, midpoints = copies[order], midpoints[order]
+    cells, words, flips = cells[copies], words[copies], flips[copies, midpoints]
+
+    leads = (words & flips == flips) & (np.bitwise_count(flips) <= thresholds[copies] // 2)
+    # Equal halves share all their midpoints, and are compared only at the one that they equal.
+    starts = np.where(flips == 0, np.arange(len(flips)) + 1, _run_ends(cells, midpoints, flips))
+    return fingerprints[copies], starts, np.where(leads, _run_ends(cells, midpoints) - starts, 0)
+
+
+def _run_ends(*keys: np.ndarray) -> np.ndarray:
+    bounds = run_bounds(*keys)
+    return bounds[owners(bounds) + 1]
+
+
 def _star_forest(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A link from each value to the least one that the ``pairs`` connect it with."""
     values, ends = np.unique(pairs, return_inverse=True)

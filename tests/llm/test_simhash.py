@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from rooktally.llm import queries
+from rooktally.llm import anchors, queries
 from rooktally.llm.anchors import anchor_copies, near_links
+from rooktally.llm.simhash import near_duplicate_groups
 from tests.helpers import bag, settings
 from tests.llm.awkward_corpus import read_texts
 
@@ -88,6 +90,51 @@ def test_the_code_covers_every_half_within_one_bit(spark):
         assert ((anchor ^ half) % 2**32).bit_count() <= 1
 
 
+def test_a_fingerprint_has_few_copies(spark):
+    marks = variants(random.Random(3), 200, range(64), range(64))
+    assert anchor_copies(as_rows(spark, marks), 4).count() < 27 * len(marks)
+
+
+@pytest.mark.parametrize("distance", range(1, anchors.MAX_DISTANCE + 1))
+def test_pairs_that_only_one_half_can_link_are_linked(spark, distance):
+    rng, pairs = random.Random(distance), []
+    low, high = range(32), range(32, 64)
+    for near, far, most in [(low, high, distance // 2), (high, low, (distance - 1) // 2)]:
+        for count in range(most + 1):
+            choices = list(combinations(near, count))
+            for bits in choices * max(1000 // len(choices), 1):
+                mark = rng.getrandbits(64)
+                mask = sum(1 << bit for bit in [*bits, *rng.sample(far, distance - count)])
+                pairs.append((mark - 2**63, (mark ^ mask) - 2**63))
+    marks = {mark for pair in pairs for mark in pair}
+    links = near_links(as_rows(spark, marks), distance).collect()
+    groups = least_connected(marks, links)
+    assert all(groups[a] == groups[b] for a, b in pairs)
+
+
+def test_fingerprints_with_one_half_in_common_get_small_cells_and_few_copies(spark, monkeypatch):
+    rng, placed, in_cells = random.Random(4), [], anchors._in_cells
+    crowd = variants(rng, 1500, range(32, 64), [16])
+    marks = crowd | {mark ^ 3 << rng.randrange(31) ^ 3 << 40 for mark in sorted(crowd)[:100]}
+
+    def recorded(copies):
+        placed.append(in_cells(copies))
+        return placed[-1]
+
+    monkeypatch.setattr(anchors, "_in_cells", recorded)
+    links = near_links(as_rows(spark, marks), 4, cell_size=64).collect()
+    assert least_connected(marks, links) == plain_groups({mark: mark for mark in marks}, 4)
+    sizes = [size for _, size in placed[0].groupBy("cell").count().collect()]
+    assert max(sizes) < 3 * 64 and sum(sizes) < 60 * len(marks)
+
+
+def test_null_and_empty_texts_and_odd_ids_keep_their_groups(spark):
+    rows = [(5, None), (3, ""), (4, " \n"), (None, "a b"), (7, "a b"), (7, "a b"), (9, "A  b")]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(3, 3), (4, 3), (5, 3), (7, 7), (7, 7), (9, 7)]
+    assert bag(groups.select("doc_id", "component_id")) == bag(expected)
+
+
 def test_a_distance_that_needs_too_many_copies_is_refused(spark):
     with pytest.raises(ValueError, match="distance"):
         near_links(as_rows(spark, [1]), 8)
