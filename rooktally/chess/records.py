@@ -16,18 +16,26 @@ from rooktally.sources.scratch import checkpoint
 VALID_RESULTS = ("1-0", "0-1", "1/2-1/2", "*")
 
 
-def with_tags(records: DataFrame) -> DataFrame:
-    """The records that have any tag, with the map ``tags`` from each name to its first value."""
-    found = select_once(records, "*", pgn.all_tags(F.col("record")).alias("_found"))
-    tagged = found.where(F.size("_found") > 0).withColumn("_names", pgn.tag_names(F.col("_found")))
+def with_tags(records: DataFrame, keep_untagged: bool = False) -> DataFrame:
+    """The records that have any tag, with the map ``tags`` from each name to its first value.
+
+    With ``keep_untagged``, the other records stay too.
+    """
+    all_tags = pgn.all_tags(F.col("record")).alias("_found")
+    if keep_untagged:
+        found = records.select("*", all_tags)
+    else:
+        found = select_once(records, "*", all_tags).where(F.size("_found") > 0)
+    tagged = found.withColumn("_names", pgn.tag_names(F.col("_found")))
     tags = pgn.tag_map(F.col("_found"), F.col("_names"))
     return tagged.select(*records.columns, tags.alias("tags"))
 
 
-def parse_games(records: DataFrame) -> DataFrame:
+def parse_games(records: DataFrame, keep_untagged: bool = False) -> DataFrame:
     """A typed game for each record with any tag, in place of the column ``record``.
 
     A value that is missing or does not fit its type is null. All tags stay available in ``tags``.
+    With ``keep_untagged``, a record without any tag gives a row too.
     """
     tags = F.col("tags")
     played_on = pgn.tag_date(tags["Date"])
@@ -49,7 +57,7 @@ def parse_games(records: DataFrame) -> DataFrame:
         "moves": pgn.move_text(F.col("record")),
         "tag_count": F.size(tags),
     }
-    return with_tags(records).withColumns(columns).drop("record")
+    return with_tags(records, keep_untagged).withColumns(columns).drop("record")
 
 
 def game_record() -> Column:

@@ -88,12 +88,16 @@ def merge_games(records: DataFrame, table: StoredTable) -> DataFrame:
     numbered = select_once(records, *order, "record", number)
     # Each record without a number is a key of its own, so one pass yields both kinds of records.
     unnumbered = F.col("game_no").isNull()
-    keyed = numbered.withColumn("place", F.when(unnumbered, F.struct(*order)))
-    latest = materialize(latest_per_key(keyed, ["game_no", "place"], order).drop("place"))
-    before = table.read()
-    quarantine(table, latest.where(unnumbered).drop("game_no"))
-
-    games = parse_games(latest.where(~unnumbered)).withColumn("loaded_at", F.col("arrived_at"))
-    changes = materialize(games.select(*before.columns))
+    place = F.when(unnumbered, F.struct(*order))
+    keyed = numbered.withColumns({"refused": unnumbered, "place": place})
+    # The two kinds are stored apart. With the kind as the first key, that takes no further sort.
+    latest = latest_per_key(keyed, ["refused", "game_no", "place"], order)
+    latest = latest.withColumn("refusal", F.when(unnumbered, F.struct(*order, "record")))
+    games = parse_games(latest, keep_untagged=True).withColumn("loaded_at", F.col("arrived_at"))
+    columns = table.read().columns
+    parsed = materialize(games.select(*columns, "refusal", "refused"), partition_by=["refused"])
+    quarantine(table, parsed.where("refused").select("refusal.*"))
+
+    changes = parsed.where("NOT refused").select(*columns)
     updated = merge(table, changes, "game_no").withColumn("merge_action", F.lit("updated"))
     return changes.select("game_no").join(updated, "game_no", "left").fillna("inserted")

@@ -132,9 +132,12 @@ SELECT stage, concat_ws(' ', c0, c1, c2, c3) AS line FROM (
 def merge_archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """All games after merging in the archives, each ``kept``, ``updated`` or ``inserted``."""
     table = _stored_copy(spark, data_dir, "games", "merged_games")
+    before = table.read()
     actions = merge_games(split_records(spread(read_table(spark, data_dir, "pgn_files"))), table)
     games = scan(spark, table.name).select("game_no", "white", "black", "result")
-    return look_up(games, "game_no", actions, "left").fillna("kept", "merge_action")
+    # A merge makes no number more frequent, so the earlier rows are enough to find the hot ones.
+    labelled = look_up(games, "game_no", actions, "left", sample_from=before)
+    return labelled.fillna("kept", "merge_action")
 
 
 MERGE_ARCHIVE_GAMES_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -339,6 +340,39 @@ def test_parsed_games_keep_every_tag_and_take_resent_games(spark, run, tmp_path)
     assert values(table.quarantine.read().select("record_no")) == [4]
 
 
+def stored_games(spark, folder, *rows):
+    games = spark.createDataFrame(rows, "game_no long, white string")
+    return StoredTable.create(games, str(folder))
+
+
+def test_a_merge_stores_its_records_once_with_the_refused_ones_apart(spark, tmp_path, monkeypatch):
+    for name in ("materialize", "quarantine"):
+        monkeypatch.setattr(archives, name, Mock(wraps=getattr(archives, name)))
+    content = "".join(game_text("new", "b", "*", GameNo=no) for no in ["1", "2", "3", "none"])
+    records = split_records(deliveries(spark, (1, "a.pgn", content)))
+    archives.merge_games(records, stored_games(spark, tmp_path, (1, "old")))
+
+    _, refused = archives.quarantine.call_args.args
+    assert spark.read.parquet(*values(refused.selectExpr("input_file_name()"))).count() == 1
+    archives.materialize.assert_called_once()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_copes_with_null_repeated_and_unusable_numbers(spark, tmp_path):
+    kept = [(None, "old"), (3, None), (3, None)]
+    table = stored_games(spark, tmp_path, (1, "old"), (1, "older"), *kept)
+    games = (game_text("new", "b", "*", GameNo=no) for no in ["1", "2", "", "9" * 20])
+    file = (1, "a.pgn", "no tag at all\n" + "".join(games))
+    files = deliveries(spark, file, (2, "b.pgn", None), (3, "c.pgn", ""))
+
+    actions = archives.merge_games(split_records(files.union(files)), table)
+    assert bag(actions) == bag([(1, "updated"), (2, "inserted")])
+    assert bag(table.read()) == bag([*kept, (1, "new"), (2, "new")])
+    refused = table.quarantine.read()
+    assert refused.columns == ["arrived_at", "file_id", "record_no", "record"]
+    assert sorted(values(refused.select("record_no"))) == [1, 4, 5]
+
+
 def test_every_record_is_either_sound_or_faulty(spark, awkward_data, tmp_path):
     records = split_records(read_table(spark, awkward_data, "pgn_files"))
     sound, faulty = archives.validate_records(records, str(tmp_path / "out"))
